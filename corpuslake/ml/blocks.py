@@ -1,0 +1,79 @@
+"""Training rows held on the executors as numpy blocks, for fits that pass over them many times.
+
+``pyspark.ml`` fits one model at a time, so a cross-validated search reads its rows once per
+setting, fold and iteration. The fits in this package advance all their models in each pass:
+tasks return sums whose size depends on the models, never on the number of rows.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from corpuslake.runtime import materialize, parallelism, ship_package
+
+MAX_BLOCK_ROWS = 1 << 15
+_VALUES_PER_PARTITION = 16_000_000
+_VALUES_WORTH_A_TASK = 200_000
+_DIRECT_SUM_PARTITIONS = 32
+
+
+def partition_count(rows: DataFrame, values: int, work: int) -> int:
+    """Partitions for ``values`` stored numbers: enough to fit in memory, more if ``work`` per pass pays."""
+    busy = min(parallelism(rows.sparkSession), work // _VALUES_WORTH_A_TASK)
+    return max(1, busy, math.ceil(values / _VALUES_PER_PARTITION))
+
+
+def to_blocks(rows: DataFrame, prepare: Callable[[pa.RecordBatch], Any], max_rows: int = MAX_BLOCK_ROWS) -> RDD:
+    """Turn each run of at most ``max_rows`` rows into ``prepare``'s result, checkpointed once.
+
+    The blocks are handed over as an RDD because planning a query would double the time of a pass.
+    """
+    ship_package()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        run: list[pa.RecordBatch] = []
+        for piece in (batch.slice(at, max_rows) for batch in batches for at in range(0, len(batch), max_rows)):
+            if sum(map(len, run)) + len(piece) > max_rows:
+                yield run
+                run = []
+            run.append(piece)
+        if run:
+            yield run
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches):
+            yield pa.record_batch({"block": [pickle.dumps(prepare(pa.concat_batches(run)))]})
+
+    return materialize(rows.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _add(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    return tuple(map(np.add, left, right))
+
+
+class RowBlocks:
+    """Cached blocks of at least one row in all; the cache is released on leaving the ``with`` block."""
+
+    def __init__(self, rows: DataFrame, prepare: Callable[[pa.RecordBatch], Any], max_rows: int = 4096):
+        self._blocks = to_blocks(rows, prepare, max_rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> RowBlocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def total(self, measure: Callable[[Any], tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """One pass: the sums over all blocks of the arrays that ``measure`` returns."""
+        measured = self._blocks.map(measure)
+        if measured.getNumPartitions() <= _DIRECT_SUM_PARTITIONS:
+            return measured.reduce(_add)
+        return measured.treeReduce(_add, depth=3)

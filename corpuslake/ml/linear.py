@@ -1,0 +1,160 @@
+"""Logistic regressions and linear support vector machines for all settings and folds in shared passes."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from corpuslake.functions.arrays import to_matrix
+from corpuslake.ml.blocks import RowBlocks, partition_count
+from corpuslake.sources.store import Store
+
+# From margins signed by their labels, the losses and the losses' negated slopes.
+_Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Features with a last column of ones, and per member +1, -1 or 0 for a row it doesn't see.
+_Block = tuple[np.ndarray, np.ndarray]
+
+# The hinge's corner is rounded over this stretch of margin, so that gradients are continuous.
+_HINGE_ROUNDING = 0.1
+_MAX_PASSES = 100
+_REMEMBERED_STEPS = 30
+_MARGINS_PER_BLOCK = 1 << 18
+
+
+@dataclass(frozen=True)
+class LinearModels:
+    """``coefficients`` on the raw features, indexed by setting, member and feature; the last is the intercept."""
+
+    coefficients: np.ndarray
+
+    def margins(self, features: pa.Array, members: np.ndarray) -> np.ndarray:
+        """Margins as rows x settings x members asked."""
+        everyone = np.tensordot(to_matrix(features), self.coefficients[..., :-1], (1, 2)) + self.coefficients[..., -1]
+        return np.take_along_axis(everyone, members[:, None, :], axis=2)
+
+    def final(self, setting: int = 0) -> LinearModels:
+        """One setting's last member alone: under cross-validation, the one fitted on all rows."""
+        return LinearModels(self.coefficients[[setting], -1:])
+
+    def save(self, store: Store, name: str) -> None:
+        """Write the model as one small file."""
+        store.write_arrays(name, vars(self))
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> LinearModels:
+        """Read a model written by :meth:`save`."""
+        return cls(**store.read_arrays(name))
+
+
+def _log_loss(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, -signed), 0.5 - 0.5 * np.tanh(0.5 * signed)
+
+
+def _hinge_loss(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shortfall = 1 + _HINGE_ROUNDING / 2 - signed
+    slope = np.clip(shortfall / _HINGE_ROUNDING, 0, 1)
+    return slope * (shortfall - slope * (_HINGE_ROUNDING / 2)), slope
+
+
+def _prepare(batch: pa.RecordBatch) -> _Block:
+    targets = to_matrix(batch["targets"])
+    return np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))]), (2 * targets - 1) * (targets >= 0)
+
+
+def _moments(block: _Block) -> tuple[np.ndarray, ...]:
+    features, sign = block
+    return features.T @ features, np.abs(sign).T @ features, np.abs(sign).T @ features**2
+
+
+def _loss_and_gradient(loss: _Loss, coefficients: np.ndarray, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    features, sign = block[0], block[1].astype(float)[:, None, :]
+    losses, slopes = loss(sign * np.tensordot(features, coefficients, (1, 2)))
+    return (losses * np.abs(sign)).sum(axis=0), -np.tensordot(slopes * sign, features, (0, 0))
+
+
+def _whitening(products: np.ndarray) -> np.ndarray:
+    """Maps uncorrelated unit-variance directions to raw coefficients; constant directions are left out."""
+    mean = products[-1, :-1] / products[-1, -1]
+    covariance = products[:-1, :-1] / products[-1, -1] - np.outer(mean, mean)
+    variance = covariance.diagonal()
+    deviation = np.sqrt(np.where(variance > 1e-13 * mean**2, variance, np.inf))
+    values, vectors = np.linalg.eigh(covariance / np.outer(deviation, deviation))
+    directions = (vectors / deviation[:, None]).T[values > 1e-10] / np.sqrt(values[values > 1e-10, None])
+    return np.vstack([np.column_stack([directions, -directions @ mean]), np.eye(len(products))[-1]])
+
+
+def _minimize(objective: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], start: np.ndarray, tolerance: float) -> np.ndarray:
+    """L-BFGS on many convex problems at once, each backtracking on its own; unknowns are the last axis."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.vecdot(left, right)[..., None]
+
+    point, (value, gradient) = start, objective(start)
+    history: deque[tuple[np.ndarray, ...]] = deque(maxlen=_REMEMBERED_STEPS)
+    length = scale = np.ones_like(value)
+    for _ in range(_MAX_PASSES):
+        if np.abs(gradient).max() < tolerance:
+            break
+        direction, shares = -gradient, []
+        for step, change, inverse in reversed(history):
+            shares.append(inverse * dot(step, direction))
+            direction = direction - shares[-1] * change
+        direction = direction * scale
+        for step, change, inverse in history:
+            direction = direction + (shares.pop() - inverse * dot(change, direction)) * step
+
+        step = length * direction
+        new_value, new_gradient = objective(point + step)
+        # A step that overshoots is not taken, but it still tells about the curvature.
+        change = new_gradient - gradient
+        curved = dot(step, change) > 1e-20
+        inverse = np.divide(1, dot(step, change), out=np.zeros_like(value), where=curved)
+        scale = np.divide(dot(step, change), dot(change, change), out=scale.copy(), where=curved)
+        history.append((step, change, inverse))
+        better = new_value <= value + 1e-4 * dot(gradient, step)
+        length = np.where(better, 1, length / 3)
+        point, value = np.where(better, point + step, point), np.where(better, new_value, value)
+        gradient = np.where(better, new_gradient, gradient)
+    return point
+
+
+def _fit(rows: DataFrame, loss: _Loss, penalties: Sequence[float], tolerance: float) -> LinearModels:
+    count, width, members = rows.selectExpr("count(*)", "max(size(features))", "max(size(targets))").collect()[0]
+    if not count:
+        return LinearModels(np.zeros((len(penalties), 1, 1)))
+    models = len(penalties) * members
+    spread = rows.repartition(partition_count(rows, count * width, count * (width + 8 * models)), "id")
+    with RowBlocks(spread.select("features", "targets"), _prepare, max(_MARGINS_PER_BLOCK // (models + width), 1)) as blocks:
+        products, sums, squares = blocks.total(_moments)
+        to_raw = _whitening(products)
+        seen = np.maximum(sums[:, -1:], 1)
+        # A penalty on standardized coefficients is one on raw coefficients, weighted by the variances.
+        stiffness = np.multiply.outer(penalties, np.maximum(squares - sums**2 / seen, 0) / np.maximum(seen - 1, 1))
+
+        def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            raw = point @ to_raw
+            value, gradient = blocks.total(partial(_loss_and_gradient, loss, raw))
+            value = value + (stiffness * raw**2).sum(axis=2) / 2
+            return value[..., None] / seen, (gradient + stiffness * raw) @ to_raw.T / seen
+
+        return LinearModels(_minimize(objective, np.zeros((len(penalties), members, len(to_raw))), tolerance) @ to_raw)
+
+
+def fit_logistic(rows: DataFrame) -> LinearModels:
+    """An unpenalized logistic regression per member, from ``id``, dense ``features`` and ``targets``."""
+    return _fit(rows, _log_loss, [0.0], tolerance=1e-7)
+
+
+def fit_svm(rows: DataFrame, costs: Sequence[float]) -> LinearModels:
+    """A support vector machine per cost and member, from ``id``, dense ``features`` and ``targets``.
+
+    Each minimizes cost times the summed hinge loss plus half the squared coefficients, with the
+    features standardized by the rows that its member sees.
+    """
+    return _fit(rows, _hinge_loss, [1 / cost for cost in costs], tolerance=1e-5)

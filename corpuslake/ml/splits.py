@@ -1,0 +1,93 @@
+"""The two halves of a boosting pass: summing gradients per node and slot, and choosing splits from the sums."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+# Gradients are summed as whole multiples of 1 / _SCALE. Sums are then exact, so a model doesn't
+# depend on how rows are partitioned, and a block's two sums fit into one 64-bit number.
+_SCALE = 1 << 15
+_LOW_HALF = (1 << 32) - 1
+
+L2_PENALTY = 1.0
+MIN_LEAF_CURVATURE = 1.0
+# A row's curvature is at most 1/4.
+MIN_LEAF_ROWS = 4
+
+
+class Histogram(NamedTuple):
+    """Sums for the non-empty cells ``node * slots + slot``, ascending. Slot 0 holds a node's totals."""
+
+    cells: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def merge(self, other: Histogram) -> Histogram:
+        """The histogram of both sets of rows."""
+        cells, gradient, curvature = map(np.concatenate, zip(self, other))
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        return Histogram(cells[starts], *(np.add.reduceat(sums[order], starts) for sums in (gradient, curvature)))
+
+
+class Splits(NamedTuple):
+    """Each node's best question (0 if none helps), its gain, and the Newton steps for no, yes and unsplit."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    gain: np.ndarray
+    step_no: np.ndarray
+    step_yes: np.ndarray
+    step_whole: np.ndarray
+
+
+def gradient_histogram(
+    margin: np.ndarray, label: np.ndarray, weight: np.ndarray, node: np.ndarray, entries: tuple[np.ndarray, np.ndarray], slots: int
+) -> Histogram:
+    """Sum the log loss's derivatives. The arrays are members x rows; ``entries`` are rows and slots."""
+    p = 0.5 + 0.5 * np.tanh(0.5 * margin)
+    scaled = weight * _SCALE
+    packed = (np.rint(scaled * (p - label)).astype(np.int64) << 32) + np.rint(scaled * p * (1 - p)).astype(np.int64)
+
+    reached = np.bincount(node.ravel()) > 0
+    start = ((np.cumsum(reached) - 1) * slots).take(node)
+    sums = np.zeros(reached.sum() * slots, np.int64)
+    np.add.at(sums, start.ravel(), packed.ravel())
+    row, slot = entries
+    for member_start, member_packed in zip(start, packed):
+        np.add.at(sums, member_start.take(row) + slot, member_packed.take(row))
+
+    is_filled = sums != 0
+    is_filled[::slots] = True
+    filled = np.flatnonzero(is_filled)
+    skipped = (np.flatnonzero(reached) - np.arange(reached.sum())) * slots
+    sums = sums.take(filled)
+    return Histogram(filled + skipped.take(filled // slots), sums >> 32, sums & _LOW_HALF)
+
+
+def best_splits(histogram: Histogram, slot_group: np.ndarray) -> Splits:
+    """The question with the highest second-order gain at every node (Chen and Guestrin, 2016)."""
+    node = histogram.cells // len(slot_group)
+    slot = histogram.cells - node * len(slot_group)
+    totals = np.flatnonzero(slot == 0)
+    node_sizes = np.diff(totals, append=len(slot))
+    # Within a feature, the rows that answer a slot with yes are those of that slot and all before it.
+    runs = np.flatnonzero((np.diff(slot_group.take(slot), prepend=-1) != 0) | (slot == 0))
+    run_sizes = np.diff(runs, append=len(slot))
+
+    def sides(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(sums)
+        yes = running - np.repeat(running[runs] - sums[runs], run_sizes)
+        return (np.repeat(sums[totals], node_sizes) - yes) / _SCALE, yes / _SCALE
+
+    (g_no, g_yes), (h_no, h_yes) = sides(histogram.gradient), sides(histogram.curvature)
+    pull_no, pull_yes = g_no / (h_no + L2_PENALTY), g_yes / (h_yes + L2_PENALTY)
+    # Slot 0 has all rows on one side: it competes as the choice not to split, and wins ties.
+    allowed = (np.minimum(h_no, h_yes) >= MIN_LEAF_CURVATURE) | (slot == 0)
+    score = (g_no * pull_no + g_yes * pull_yes) * allowed
+    leaders = np.flatnonzero(score == np.repeat(np.maximum.reduceat(score, totals), node_sizes))
+    best = leaders[np.searchsorted(leaders, totals)]
+    return Splits(node[totals], slot[best], score[best] - score[totals], -pull_no[best], -pull_yes[best], -pull_yes[totals])

@@ -1,0 +1,227 @@
+"""Nearest neighbors without a distance matrix.
+
+Points are sorted so that near ones tend to follow each other, and cut into blocks of equal size.
+Distances are only ever taken between two blocks, so no clump of points can overload a task.
+Input is a bigint ``id`` with an array ``point``; output is ``id``, ``place``, ``neighbor_id``, ``distance``.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from corpuslake.functions.arrays import to_lists, to_matrix, to_numpy
+from corpuslake.operators.joins import lookup
+from corpuslake.operators.ordering import number_rows
+from corpuslake.operators.sampling import DEFAULT_SEED
+from corpuslake.runtime import materialize, parallelism, ship_package
+
+logger = logging.getLogger(__name__)
+
+# Each metric's exponent p: a distance is the p-th root of the summed p-th powers of the differences.
+METRICS = {"euclidean": 2, "manhattan": 1}
+
+_CODE_BITS = 62
+_BOX_FAN_OUT = 16
+_PROBES = 256
+_MAX_ORDERS = 512
+_ORDERS_AT_ONCE = 16
+
+
+def _into_blocks(rows: DataFrame, count: int, block_size: int, by: Sequence[str] = ()) -> DataFrame:
+    """Number ``block``s along each group's ``code``, none smaller than ``block_size`` unless it is alone."""
+    last = max(count // block_size - 1, 0)
+    ranked = number_rows(rows, ["code", "id"], "_rank", by)
+    return ranked.withColumn("block", F.expr(f"least((_rank - 1) div {block_size}, {last})"))
+
+
+def _spread(blocks: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Blocks are few bytes but much work, so they must not be coalesced by size."""
+    return blocks.repartition(max(parallelism(blocks.sparkSession), count // 100_000), *keys)
+
+
+def _smallest(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column numbers of each row's ``k`` smallest values."""
+    k = min(k, matrix.shape[1])
+    return np.repeat(np.arange(len(matrix)), k), np.argpartition(matrix, k - 1, axis=1)[:, :k].ravel()
+
+
+def _closest(candidates: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("distance", "neighbor_id"))
+    return candidates.select(*by, place.alias("place"), "neighbor_id", "distance").where(F.col("place") <= k)
+
+
+def _scan_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for power, queries, members in zip(batch["power"].to_pylist(), batch["queries"], batch["members"]):
+            queries, members = queries.values, members.values
+            coordinates = zip(to_matrix(queries.field("point")).T, to_matrix(members.field("point")).T)
+            powered = sum(np.abs(np.subtract.outer(ours, theirs)) ** power for ours, theirs in coordinates)
+            query, member = _smallest(powered, k)
+            distance = powered[query, member] ** (1 / power)
+            found = {
+                "power": np.full(len(query), power, np.int32),
+                "id": queries.field("id").take(query),
+                "neighbor_id": members.field("id").take(member),
+                "distance": distance,
+            }
+            yield pa.record_batch(found).filter(distance < to_numpy(queries.field("radius"))[query])
+
+
+def _scan(meetings: DataFrame, k: int) -> DataFrame:
+    """For rows of ``queries`` and block ``members``, each query's ``k`` nearest members inside its radius."""
+    schema = "power int, id bigint, neighbor_id bigint, distance double"
+    return meetings.select("power", "queries", "members").mapInArrow(partial(_scan_blocks, k), schema)
+
+
+def _box(low: str, high: str, size: int) -> list[Column]:
+    return [
+        F.expr(f"array({', '.join(f'{extreme}({source}[{axis}])' for axis in range(size))}) AS {name}")
+        for extreme, source, name in (("min", low, "low"), ("max", high, "high"))
+    ]
+
+
+def _blocks_in_reach(queries: DataFrame, blocks: DataFrame, n_blocks: int, size: int) -> DataFrame:
+    """Pair each query with the blocks whose bounding box comes within its radius.
+
+    Runs of blocks share a box, as do runs of runs; queries descend these levels by equi-joins.
+    """
+    gaps = (f"greatest(low[{axis}] - point[{axis}], point[{axis}] - high[{axis}], 0D)" for axis in range(size))
+    near = f"{' + '.join(f'pow({gap}, power)' for gap in gaps)} < pow(radius, power)"
+    reached = queries.withColumn("block", F.lit(0).cast("bigint"))
+    for level in reversed(range(max(1, math.ceil(math.log(n_blocks + 1, _BOX_FAN_OUT))))):
+        boxes = blocks.groupBy(F.expr(f"block div {_BOX_FAN_OUT**level} AS block")).agg(*_box("low", "high", size))
+        children = F.expr(f"explode(sequence(block * {_BOX_FAN_OUT}, (block + 1) * {_BOX_FAN_OUT} - 1))")
+        reached = lookup(reached.withColumn("block", children), boxes, "block").where(near).drop("low", "high")
+    return reached
+
+
+def nearest_neighbors(
+    points: DataFrame, k: int, metrics: Sequence[str] = ("euclidean",), block_size: int = 256
+) -> DataFrame:
+    """Every point's exact ``k`` nearest others under each ``metric``, for points of few dimensions.
+
+    Blocks follow a Z-order curve. A point's own block bounds how far its neighbors can be, and only
+    blocks within that bound are searched as well. Equal points are searched for once.
+    """
+    ship_package()
+    points = materialize(points.select("id", "point"))
+    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    indexed = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+    shape = indexed.selectExpr("count(*)", "max(size(point))", "min(array_min(point))", "max(array_max(point))")
+    count, size, low, high = (value or 0 for value in shape.collect()[0])
+    size = max(size, 1)
+
+    bits = max(min(_CODE_BITS // size, 30), 1)
+    cells = f"transform(slice(point, 1, {_CODE_BITS}), x -> bigint((x - {low}D) * {(2**bits - 1) / (high - low or 1)}D))"
+    code = f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> aggregate(cells, z, (y, c) -> y * 2 + bit_get(c, bit)))"
+    coded = indexed.withColumn("cells", F.expr(cells)).select(*indexed.columns, F.expr(code).alias("code"))
+    blocks = materialize(
+        _spread(_into_blocks(coded, count, max(block_size, k + 1)), count, "block")
+        .groupBy("block")
+        .agg(F.expr("collect_list(struct(id, point, copy_no)) AS members"), *_box("point", "point", size))
+    )
+
+    # A point finds itself too, so k + 1 are looked for throughout.
+    firsts = "transform(filter(members, m -> m.copy_no = 1), m -> struct(m.id, m.point, double('inf') AS radius))"
+    homes = blocks.withColumn("queries", F.expr(firsts))
+    homes = homes.withColumn("power", F.explode(F.lit([METRICS[metric] for metric in metrics])))
+    at_home = materialize(_scan(homes, k + 1))
+    radii = at_home.groupBy("power", "id").agg(F.max("distance").alias("radius")).where("radius > 0")
+    queries = blocks.selectExpr("block AS home", "inline(members)").join(radii, "id")
+
+    visits = _blocks_in_reach(_spread(queries, count, "power", "home"), blocks, count // block_size, size)
+    visitors = visits.where("block != home").groupBy("power", "home", "block").agg(
+        F.expr("collect_list(struct(id, point, radius)) AS queries")
+    )
+    away = _scan(lookup(visitors, blocks.select("block", "members"), "block"), k + 1)
+
+    lists = _closest(at_home.union(away), ["power", "id"], k + 1).groupBy("power", "id").agg(
+        F.expr("sort_array(collect_list(struct(place, neighbor_id, distance))) AS near")
+    )
+    by_point = materialize(lists.join(indexed, "id").select("point", "power", "near"))
+    others = F.expr(f"posexplode(slice(filter(near, other -> other.neighbor_id != id), 1, {k}))")
+    names = ", ".join(f"{power}, '{metric}'" for metric, power in METRICS.items())
+    return lookup(points, by_point, "point").select("power", "id", others).selectExpr(
+        f"decode(power, {names}) AS metric", "id", "pos + 1 AS place", "col.neighbor_id", "col.distance"
+    )
+
+
+def _nearest_members(k: int, queries: pa.StructArray, members: pa.StructArray) -> pa.RecordBatch:
+    """Each query's ``k`` nearest other members: chosen by inner products, then measured exactly."""
+    ours, theirs = to_matrix(queries.field("point")), to_matrix(members.field("point"))
+    our_ids, their_ids = to_numpy(queries.field("id")), to_numpy(members.field("id"))
+    center = np.median(theirs, axis=0)
+    remoteness = ((theirs - center) ** 2).sum(axis=1) - 2 * (ours - center) @ (theirs - center).T
+    remoteness[np.equal.outer(our_ids, their_ids)] = np.inf
+    query, member = _smallest(remoteness, k)
+    distance = np.linalg.norm(ours[query] - theirs[member], axis=1)
+    found = pa.record_batch({"id": our_ids[query], "neighbor_id": their_ids[member], "distance": distance})
+    return found.filter(our_ids[query] != their_ids[member])
+
+
+def _near_in_orders(points: DataFrame, count: int, planes: np.ndarray, center: np.ndarray, k: int, block_size: int) -> DataFrame:
+    """Each point's ``k`` nearest within its block, in one order per stack of hyperplanes."""
+
+    @F.arrow_udf("array<bigint>")
+    def sides(vectors: pa.Array) -> pa.Array:
+        above = (to_matrix(vectors) - center) @ planes > 0
+        return to_lists((above @ (1 << np.arange(_CODE_BITS))).T)
+
+    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest_members(k, block.values, block.values) for batch in batches for block in batch["members"])
+
+    coded = points.select("id", "point", F.posexplode(sides("point")).alias("order_no", "sides"))
+    # Inside a clump that no plane cuts, a coordinate takes over.
+    coded = coded.selectExpr("id", "point", "order_no", "struct(sides, point[int(sides % size(point))] AS x) AS code")
+    blocks = _spread(_into_blocks(coded, count, block_size, ["order_no"]), count * len(planes), "order_no", "block")
+    packed = blocks.groupBy("order_no", "block").agg(F.expr("collect_list(struct(id, point)) AS members"))
+    return packed.mapInArrow(within_blocks, "id bigint, neighbor_id bigint, distance double")
+
+
+def approximate_neighbors(
+    points: DataFrame, k: int, max_excess: float = 0.05, block_size: int = 512, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``k`` near others of every point by Euclidean distance, for points of many dimensions.
+
+    Blocks follow the sides of random hyperplanes on which points lie. The exact neighbors of a
+    few random probes are found in one scan; further orders are then tried until the distances
+    found for the probes exceed their exact ones by under half of ``max_excess``.
+    """
+    ship_package()
+    schema = "id bigint, neighbor_id bigint, distance double"
+    points = points.select("id", F.col("point").cast("array<double>"))
+    best = _closest(points.sparkSession.createDataFrame([], schema), ["id"], k).limit(0)
+    count = points.count()
+    if count < 2:
+        return best
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_PROBES).toArrow()
+    probes = drawn.to_struct_array().combine_chunks()
+    center = np.median(to_matrix(probes.field("point")), axis=0)
+    is_probe = f"id IN ({', '.join(map(str, drawn['id'].to_pylist()))})"
+
+    def probe_distances(neighbors: DataFrame) -> float:
+        return neighbors.where(is_probe).agg(F.sum("distance")).collect()[0][0]
+
+    scanned = points.mapInArrow(lambda batches: (_nearest_members(k, probes, b.to_struct_array()) for b in batches), schema)
+    allowed = (1 + max_excess / 2) * probe_distances(_closest(scanned, ["id"], k))
+
+    random, tried = np.random.default_rng(seed), 0
+    orders = 1 + math.ceil(math.log2(max(count // block_size, 1)))
+    while tried < _MAX_ORDERS:
+        planes = random.standard_normal((orders, len(center), _CODE_BITS))
+        found = _near_in_orders(points, count, planes, center, k, max(block_size, k + 1))
+        best = materialize(_closest(found.union(best.drop("place")).dropDuplicates(["id", "neighbor_id"]), ["id"], k))
+        if probe_distances(best) <= allowed:
+            return best
+        tried += orders
+        orders = min(tried, _ORDERS_AT_ONCE)
+    logger.warning("neighbors may be more than %.0f%% too far; raise block_size", 100 * max_excess)
+    return best

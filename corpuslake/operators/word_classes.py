@@ -1,0 +1,94 @@
+"""Parts of speech of English content words, learned from the corpus itself.
+
+Function words next to an occurrence hint at its class: "the ___ is", "very ___", "i ___". These
+hints are pooled per word over the whole corpus and weighed against the word's ending. No trained
+model is needed, and trade names and new coinages are tagged like any other word.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corpuslake.functions.tokens import WORD_PATTERN, words
+from corpuslake.functions.values import sql_strings
+from corpuslake.operators.joins import lookup
+from corpuslake.operators.tokenize import informative
+from corpuslake.operators.word_lists import WordList
+from corpuslake.runtime import materialize
+
+WORD_CLASSES = ("noun", "verb", "adjective", "adverb")
+
+# English function words, by what they lead one to expect next.
+_DETERMINERS = "the a an this these those my your our his her their its some any no every each another".split()
+_PREPOSITIONS = "of with for in on at about from by after before into over under without".split()
+_SUBJECTS = "i we you they he she it who".split()
+_AUXILIARIES = "to will would can could should must may might don't didn't doesn't won't can't i'll i'd never".split()
+_DEGREES = "very so too quite really pretty rather extremely simply more most hardly".split()
+_COPULAS = "is are was were be been it's that's looks look feels feel seems seem".split()
+_CONJUNCTIONS = "and or but because that which when if as than".split()
+
+# Word endings that mark a class; the first that fits counts.
+_ENDINGS = {
+    "adverb": "...ly",
+    "adjective": "...(?:ful|less|ous|ive|able|ible|ish|ical|ional)",
+    "noun": "...(?:tion|sion|ment|ness|ity|ship|ism|ance|ence)s?",
+    "verb": "...(?:ize|ify|ed|ing)",
+}
+# How much an ending weighs against the share of hints, which is at most 1. Nothing hints at adverbs.
+_ENDING_WEIGHTS = {"adverb": 1.1, "adjective": 1.1, "noun": 0.6, "verb": 0.6}
+# An occurrence follows its own hint if at least this share of its word's hints agree.
+_SECOND_USE_SHARE = 0.2
+
+
+def _among(column: str, *lists: list[str]) -> Column:
+    return F.expr(f"{column} IN ({sql_strings(word for listed in lists for word in listed)})")
+
+
+def _hinted_words(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Word occurrences with the class that their neighbors within the clause ``hint`` at, or null."""
+    closing_marks = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN + r"\s*([.,;:!?()]?)"), 1)
+    arrays = documents.select(key, words(text).alias("words"), closing_marks.alias("marks"))
+    # The same words, but null where a clause ends after them.
+    arrays = arrays.selectExpr(key, "words", "zip_with(words, marks, (w, m) -> if(m = '', w, NULL)) AS open")
+    zipped = "arrays_zip(words, open, concat(array(string(NULL)), open), slice(words, 2, size(words)))"
+    tokens = arrays.selectExpr(key, f"posexplode({zipped})").selectExpr(
+        key,
+        "pos + 1 AS word_no",
+        "col.words AS word",
+        "replace(col.`2`, '’', chr(39)) AS before",
+        "if(col.open IS NULL, NULL, col.`3`) AS after",
+    )
+    ends_phrase = F.isnull("after") | _among("after", _PREPOSITIONS, _SUBJECTS, _AUXILIARIES, _COPULAS, _CONJUNCTIONS)
+    hint = (
+        F.when(_among("before", _DETERMINERS, _PREPOSITIONS) & ends_phrase, "noun")
+        .when(_among("before", _SUBJECTS, _AUXILIARIES), "verb")
+        .when(_among("before", _DEGREES) | (_among("before", _COPULAS) & ends_phrase), "adjective")
+    )
+    return tokens.select(key, "word_no", "word", hint.alias("hint")).where("word IS NOT NULL")
+
+
+def tag_words(documents: DataFrame, key: str, text: str, stop_words: WordList, min_count: int = 1) -> DataFrame:
+    """``key``, ``word_no``, ``word`` and ``word_class`` for each occurrence of an informative word
+    that occurs at least ``min_count`` times. The classes are ``WORD_CLASSES``.
+    """
+    tokens = materialize(informative(_hinted_words(documents, key, text), stop_words, "word"))
+    shares = (F.expr(f"count_if(hint = '{name}') / greatest(count(hint), 1) AS {name}") for name in WORD_CLASSES)
+    profiles = tokens.groupBy("word").agg(F.expr("count(*) AS n"), *shares).where(F.col("n") >= min_count)
+
+    ending = F.coalesce(*(F.when(F.col("word").rlike(pattern + "$"), name) for name, pattern in _ENDINGS.items()))
+    evidence = (
+        F.struct(
+            (F.col(name) + F.when(F.col("ending") == name, _ENDING_WEIGHTS[name]).otherwise(0)).alias("weight"),
+            F.lit(-place).alias("precedence"),
+            F.lit(name).alias("name"),
+        )
+        for place, name in enumerate(WORD_CLASSES)
+    )
+    settled = F.coalesce(F.col("ending").isin("adverb", "adjective"), F.lit(False))
+    uses = F.array(*(F.when(~settled & (F.col(name) >= _SECOND_USE_SHARE), name) for name in WORD_CLASSES))
+    lexicon = profiles.withColumn("ending", ending).select(
+        "word", F.greatest(*evidence)["name"].alias("usual"), F.array_compact(uses).alias("uses")
+    )
+    word_class = F.expr("if(array_contains(uses, hint), hint, usual) AS word_class")
+    return lookup(tokens, materialize(lexicon), "word").select(key, "word_no", "word", word_class)
