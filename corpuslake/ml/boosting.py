@@ -10,6 +10,7 @@ trees before it as far as they have grown, and its leaves see them finished.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -215,7 +216,8 @@ class BoostingRun:
         self._state = self._spark.sparkContext.union([blocks.map(partial(_begin, bases)) for bases in shares])
         self._state.persist(StorageLevel.MEMORY_AND_DISK)
         self._checkpoint: str | None = None
-        self._step = self._snapshot_step = 0
+        # With no question to ask, every tree is finished as it stands.
+        self._step = self._snapshot_step = 0 if len(binning.cut) > 1 else sys.maxsize
 
     def __enter__(self) -> BoostingRun:
         return self

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.operators.joins import lookup
-from corpuslake.runtime import materialize, ship_package
+from corpuslake.runtime import materialize, materialize_as_table, ship_package
 
 _BATCHES_PER_CONTRACTION = 100
 
@@ -68,7 +68,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     kind = edges.schema["src"].dataType.simpleString()
 
     def contracted(links: DataFrame) -> DataFrame:
-        return materialize(links.mapInArrow(_contract, f"src {kind}, dst {kind}").where("src != dst").distinct())
+        shortcuts = links.mapInArrow(_contract, f"src {kind}, dst {kind}")
+        return materialize_as_table(shortcuts.where("src != dst").distinct())
 
     links = contracted(edges)
     while not _are_stars(links):

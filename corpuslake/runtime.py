@@ -70,6 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops: a written table starts afresh with its true size.
+
+    A checkpoint inherits Catalyst's size estimate. Joins multiply estimates, so in a loop their
+    digits double each time, until planning takes longer than the work.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows at hand, such as settings or coefficients, as a table that needs no Python worker."""
     fields = StructType.fromDDL(schema)
