@@ -35,14 +35,9 @@ class SparseRows:
 
     @classmethod
     def from_arrow(cls, vectors: pa.Array) -> SparseRows:
-        """From dense arrays, or from structs of an array of indices and an array of values."""
-        if pa.types.is_struct(vectors.type):
-            indices, values = vectors.flatten()
-            column = to_numpy(indices.flatten())
-        else:
-            values = vectors
-            column = np.tile(np.arange(to_matrix(vectors).shape[1]), len(vectors))
-        return cls(len(vectors), to_numpy(values.value_parent_indices()), column, to_numpy(values.flatten()))
+        """From structs of an array of indices and an array of values."""
+        indices, values = vectors.flatten()
+        return cls(len(vectors), *map(to_numpy, (values.value_parent_indices(), indices.flatten(), values.flatten())))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -21,6 +24,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: Any, kind: DataType | str) -> Column:
+    """Nested lists and dicts as one literal. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def sql_strings(values: Iterable[str]) -> str:
     """Any strings as a comma-separated list of SQL literals, in hex so that nothing needs escaping."""
     return ", ".join(f"string(X'{value.encode().hex()}')" for value in values)

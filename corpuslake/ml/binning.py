@@ -1,0 +1,163 @@
+"""Features reduced to the few questions that trees may ask about them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from corpuslake.functions.arrays import SparseRows, to_matrix, to_numpy
+
+_NO_FEATURE = np.iinfo(np.int32).max
+
+
+@dataclass(frozen=True)
+class DenseSlots:
+    """The slot of every row in every feature, as a matrix with one line per feature group."""
+
+    matrix: np.ndarray
+
+    def answers(self, group: np.ndarray, trees: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix of slots that covers the features which ``trees`` ask about, and each slot's line in it."""
+        return self.matrix, group
+
+    def add_up(
+        self, sums: np.ndarray, start: np.ndarray, amounts: np.ndarray, rows: np.ndarray, in_slots: np.ndarray
+    ) -> None:
+        """For each member, row and drawn feature, add the row's amount to ``sums[start + slot]``."""
+        drawn = self.matrix[in_slots[self.matrix.min(axis=1)]]
+        for slots in drawn.take(rows, axis=1):
+            np.add.at(sums, (start + slots.astype(np.intp)).ravel(), amounts.ravel())
+
+
+@dataclass(frozen=True)
+class SparseSlots:
+    """Each row's number of entries and their slots; what is left out lies in the last slot."""
+
+    lengths: np.ndarray
+    slots: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return SparseSlots, (self.lengths, self.slots)
+
+    @cached_property
+    def _entries(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(self.lengths)), self.lengths), self.slots.astype(np.intp)
+
+    def answers(self, group: np.ndarray, trees: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """See :meth:`DenseSlots.answers`. Features that no tree asks about share line 0, which is wiped."""
+        asked = np.zeros(group[-1] + 1, bool)
+        for questions in trees:
+            asked[group[questions]] = True
+        asked[0] = False
+        (row, slot), size, last = self._entries, len(self.lengths), len(group) - 1
+        line = (np.cumsum(asked) * asked)[group]
+        matrix = np.full((asked.sum() + 1, size), last, self.slots.dtype)
+        matrix.put((line * size)[slot] + row, self.slots)
+        matrix[0] = last
+        return matrix, line
+
+    def add_up(
+        self, sums: np.ndarray, start: np.ndarray, amounts: np.ndarray, rows: np.ndarray, in_slots: np.ndarray
+    ) -> None:
+        """See :meth:`DenseSlots.add_up`."""
+        row, slot = self._entries
+        if len(rows) < len(self.lengths) or not in_slots[1:-1].all():
+            place = np.full(len(self.lengths), -1)
+            place[rows] = np.arange(len(rows))
+            kept = np.flatnonzero((place[row] >= 0) & in_slots[slot])
+            row, slot = place[row[kept]], slot[kept]
+        for member_start, member_amounts in zip(start, amounts):
+            cells = member_start.take(row)
+            cells += slot
+            np.add.at(sums, cells, member_amounts.take(row))
+
+
+BinnedRows = DenseSlots | SparseSlots
+
+
+def _sort_keys(feature: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Complex numbers sort by their real part first, so one search finds both feature and cut."""
+    keys = feature.astype(complex)
+    keys.imag = -value
+    return keys
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The questions that trees may ask. Each *slot* asks whether its ``feature`` exceeds its ``cut``.
+
+    A feature's slots are adjacent, highest cut first, and a value lies in the first slot that it
+    answers with yes. One that answers no to all, like a null, lies in the very last slot. That slot
+    and slot 0 belong to no feature.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, bins: int, min_rows: int) -> tuple[Binning, int]:
+        """Cut the ``features`` at their quantiles. Returns the binning and the number of values seen.
+
+        Features are dense arrays, or structs of indices and positive values. Those filled in fewer
+        than ``min_rows`` rows are passed over. About ``bins`` cuts per feature are collected.
+        """
+        kind = rows.schema["features"].dataType
+        cuts = f"percentile_approx(value, array({', '.join(f'{step / bins}D' for step in range(bins))}), 1000)"
+        if isinstance(kind, ArrayType):
+            entries = rows.select(F.posexplode("features").alias("feature", "value"))
+        else:
+            both = F.arrays_zip(*(f"features.{name}" for name in kind.names))
+            entries = rows.select(F.inline(both).alias("feature", "value"))
+            cuts = f"array_append({cuts}, 0D)"
+        found = (
+            entries.withColumn("value", F.col("value").cast("double"))
+            .groupBy("feature")
+            .agg(F.expr(f"array_remove(array_distinct({cuts}), max(value)) AS cuts"), F.expr("count(value) AS n"))
+            .where(F.col("n") >= min_rows)
+            .toArrow()
+        )
+        lists = found["cuts"].combine_chunks()
+        feature = np.append([-1, _NO_FEATURE], to_numpy(found["feature"])[to_numpy(lists.value_parent_indices())])
+        cut = np.append([0, 0], to_numpy(lists.flatten()))
+        order = np.lexsort((-cut, feature))
+        return cls(feature[order], cut[order]), int(to_numpy(found["n"]).sum())
+
+    @cached_property
+    def group(self) -> np.ndarray:
+        """Each slot's feature, numbered without gaps; the first and the last slot are groups of their own."""
+        return np.cumsum(np.diff(self.feature, prepend=-1) != 0)
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return _sort_keys(self.feature, self.cut)
+
+    @property
+    def n_features(self) -> int:
+        """How many features can be asked about."""
+        return int(self.group[-1]) - 1
+
+    def apply(self, features: pa.Array) -> BinnedRows:
+        """Find the slots of a column of dense or sparse features."""
+        if pa.types.is_struct(features.type):
+            return self.apply_sparse(SparseRows.from_arrow(features))
+        values, last = to_matrix(features), len(self.cut) - 1
+        matrix = np.full((self.n_features + 1, len(values)), last, np.min_scalar_type(last))
+        for group, (first, end) in enumerate(pairwise(np.flatnonzero(np.diff(self.group)) + 1), 1):
+            slots = first + np.searchsorted(-self.cut[first:end], -values[:, self.feature[first]], side="right")
+            matrix[group] = np.where(slots < end, slots, last)
+        return DenseSlots(matrix)
+
+    def apply_sparse(self, rows: SparseRows) -> SparseSlots:
+        """Find the slots of sparse rows."""
+        slots = np.searchsorted(self._keys, _sort_keys(rows.column, rows.value), side="right")
+        kept = self.feature[slots] == rows.column
+        lengths = np.bincount(rows.row[kept], minlength=rows.size).astype(np.int32)
+        return SparseSlots(lengths, slots[kept].astype(np.min_scalar_type(len(self.cut) - 1)))

@@ -7,9 +7,11 @@ tasks return sums whose size depends on the models, never on the number of rows.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 from typing import Any
 
 import numpy as np
@@ -55,6 +57,20 @@ def to_blocks(rows: DataFrame, prepare: Callable[[pa.RecordBatch], Any], max_row
     return materialize(rows.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 
 
+@cache
+def ready_worker() -> None:
+    """Exempt a worker's imported modules from the garbage collection that Spark runs after every task.
+
+    That collection would otherwise take longer than a short pass does.
+    """
+    gc.freeze()
+
+
+def _measured(measure: Callable[[Any], tuple[np.ndarray, ...]], block: Any) -> tuple[np.ndarray, ...]:
+    ready_worker()
+    return measure(block)
+
+
 def _add(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     return tuple(map(np.add, left, right))
 
@@ -73,7 +89,7 @@ class RowBlocks:
 
     def total(self, measure: Callable[[Any], tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         """One pass: the sums over all blocks of the arrays that ``measure`` returns."""
-        measured = self._blocks.map(measure)
+        measured = self._blocks.map(partial(_measured, measure))
         if measured.getNumPartitions() <= _DIRECT_SUM_PARTITIONS:
             return measured.reduce(_add)
         return measured.treeReduce(_add, depth=3)

@@ -22,16 +22,17 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import SparseRows, to_matrix, to_numpy
-from corpuslake.ml.blocks import to_blocks
-from corpuslake.ml.splits import MIN_LEAF_ROWS, Histogram, Splits, best_splits, gradient_histogram
-from corpuslake.ml.trees import BinnedRows, Binning, BoostedTrees, Router
+from corpuslake.functions.arrays import to_matrix, to_numpy
+from corpuslake.ml.binning import BinnedRows, Binning
+from corpuslake.ml.blocks import ready_worker, to_blocks
+from corpuslake.ml.splits import MIN_LEAF_ROWS, Histogram, Splits, best_splits, histogram_of, log_loss_derivatives
+from corpuslake.ml.trees import BoostedTrees, Router
 from corpuslake.operators.sampling import DEFAULT_SEED
 from corpuslake.runtime import parallelism
 from corpuslake.sources import filesystem
 
 _ENTRIES_PER_PARTITION = 16_000_000
-_ENTRIES_WORTH_A_SHUFFLE = 400_000
+_SUMS_WORTH_A_SHUFFLE = 10_000_000
 _MEMBERS_PER_TASK = 320
 _PASSES_PER_SNAPSHOT = 4
 _PASSES_PER_CHECKPOINT = 32
@@ -108,7 +109,7 @@ _State = tuple[_Block, dict[int, np.ndarray]]
 
 
 def _prepare(binning: Broadcast[Binning], batch: pa.RecordBatch) -> _Block:
-    rows = binning.value.apply(SparseRows.from_arrow(batch["features"]))
+    rows = binning.value.apply(batch["features"])
     return _Block(rows, to_numpy(batch["draw"]).astype(np.uint64), to_matrix(batch["targets"]).T.copy())
 
 
@@ -116,19 +117,12 @@ def _begin(bases: dict[int, np.ndarray], block: _Block) -> _State:
     return block, {number: np.outer(base, np.ones(len(block.draws))).astype(np.float32) for number, base in bases.items()}
 
 
-def _draw(
-    block: _Block, router: Router, binning: Binning, setting: BoostingSetting, seed: Sequence[int]
-) -> tuple[np.ndarray | slice, tuple[np.ndarray, np.ndarray]]:
-    """The rows and entries that one tree learns from. Every task and pass draws the same for that tree."""
-    if setting.row_share == setting.feature_share == 1:
-        return slice(None), (router.entry_row, block.rows.slots)
+def _draw(block: _Block, binning: Binning, setting: BoostingSetting, seed: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """The rows that one tree learns from, and whether it may use each slot; the same in every task and pass."""
     random = np.random.default_rng(seed)
     in_rows = block.draws * (random.integers(2**64, dtype=np.uint64) | 1) <= setting.row_share * 2.0**64
-    n_features = binning.group[-1]
-    in_features = np.append(False, random.permutation(n_features) < max(1, round(setting.feature_share * n_features)))
-    kept = np.flatnonzero(np.repeat(in_rows, block.rows.lengths) & in_features[binning.group].take(block.rows.slots))
-    row = (np.cumsum(in_rows) - 1).take(router.entry_row.take(kept))
-    return np.flatnonzero(in_rows), (row, block.rows.slots.take(kept).astype(np.intp))
+    in_features = random.permutation(binning.n_features) < max(1, round(setting.feature_share * binning.n_features))
+    return np.flatnonzero(in_rows), np.concatenate([[False], in_features, [False]])[binning.group]
 
 
 def _settle(binning: Broadcast[Binning], lanes: Sequence[_Lane], state: _State) -> _State:
@@ -136,9 +130,9 @@ def _settle(binning: Broadcast[Binning], lanes: Sequence[_Lane], state: _State)
     block, margins = state
     router = Router(block.rows, binning.value, (lanes[number].questions for number in margins))
     for number, margin in margins.items():
-        lane, which = lanes[number], np.arange(len(margin))[:, None]
+        lane = lanes[number]
         for questions, values in zip(lane.questions, lane.values):
-            margin = margin + values.take(which * values.shape[1] + router.descend(questions, which, lane.setting.depth))
+            margin = margin + values.take(router.descend_all(questions, lane.setting.depth))
         margins[number] = margin
     return block, margins
 
@@ -149,16 +143,18 @@ def _block_histograms(
     block, margins = state
     router = Router(block.rows, binning, (lanes[number].questions for number in margins))
     for number, margin in margins.items():
-        lane, which = lanes[number], np.arange(len(margin))[:, None]
+        lane = lanes[number]
         label = block.targets[lane.members]
-        weight = (label == 0) * lane.class_weights[:, :1] + (label == 1) * lane.class_weights[:, 1:]
+        weight = (label >= 0).astype(np.float32)
+        if lane.setting.balanced:
+            weight *= np.take_along_axis(lane.class_weights, label, axis=1)
         for tree, (questions, values) in enumerate(zip(lane.questions, lane.values), lane.first):
             level = min(step - tree, lane.setting.depth)
-            node = which * values.shape[1] + router.descend(questions, which, level)
+            node = router.descend_all(questions, level)
             if level < lane.setting.depth:
-                rows, entries = _draw(block, router, binning, lane.setting, (seed, tree))
-                drawn = (array[:, rows] for array in (margin, label, weight, node))
-                yield (number, tree), gradient_histogram(*map(np.ascontiguousarray, drawn), entries, len(binning.cut))
+                rows, in_slots = _draw(block, binning, lane.setting, (seed, tree))
+                derivatives = log_loss_derivatives(*(array.take(rows, axis=1) for array in (margin, label, weight)))
+                yield (number, tree), histogram_of(block.rows, rows, in_slots, node.take(rows, axis=1), derivatives)
             margin = margin + values.take(node)
 
 
@@ -166,6 +162,7 @@ def _histograms(
     binning: Broadcast[Binning], lanes: Sequence[_Lane], step: int, seed: int, states: Iterable[_State]
 ) -> Iterable[tuple[tuple[int, int], Histogram]]:
     """One histogram per lane and growing tree, over a task's blocks."""
+    ready_worker()
     merged: dict[tuple[int, int], Histogram] = {}
     for state in states:
         for key, histogram in _block_histograms(binning.value, lanes, step, seed, state):
@@ -208,7 +205,8 @@ class BoostingRun:
         self._gains = [np.zeros(lane.questions.shape, np.float32) for lane in self._lanes]
         self._lanes_per_setting = len(runs)
         tasks = min(tasks, len(self._lanes))
-        self._row_partitions = row_partitions or max(needed, min(cores // tasks, entries // _ENTRIES_WORTH_A_SHUFFLE))
+        is_heavy = entries * run * max(setting.depth for setting in settings) >= _SUMS_WORTH_A_SHUFFLE
+        self._row_partitions = row_partitions or max(needed, cores // tasks if is_heavy else 1)
 
         drawn = rows.select(F.xxhash64(F.lit(f"boosting {seed}"), "id").alias("draw"), "features", "targets")
         blocks = to_blocks(drawn.repartition(self._row_partitions, "draw"), partial(_prepare, self._binning))
@@ -217,7 +215,7 @@ class BoostingRun:
         self._state.persist(StorageLevel.MEMORY_AND_DISK)
         self._checkpoint: str | None = None
         # With no question to ask, every tree is finished as it stands.
-        self._step = self._snapshot_step = 0 if len(binning.cut) > 1 else sys.maxsize
+        self._step = self._snapshot_step = 0 if binning.n_features else sys.maxsize
 
     def __enter__(self) -> BoostingRun:
         return self

@@ -6,7 +6,6 @@ all models at once, and shuffles only partial means.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from corpuslake.functions.values import constant
 from corpuslake.operators.ordering import quantiles, random_ranks
 from corpuslake.operators.sampling import DEFAULT_SEED
 from corpuslake.runtime import small_table
@@ -45,18 +45,20 @@ class Explainer:
 
     def mean_predictions(self, scenarios: Sequence[Mapping[str, Any]]) -> dict[str, list[float | None]]:
         """Each model's mean probability over all rows per scenario, which sets some predictors to values."""
-        texts = [json.dumps({"names": sorted(scenario), "values": scenario}, sort_keys=True) for scenario in scenarios]
-        numbers = {text: number for number, text in enumerate(dict.fromkeys(texts))}
+        settings = [frozenset(scenario.items()) for scenario in scenarios]
+        numbers = {setting: number for number, setting in enumerate(dict.fromkeys(settings))}
         kind = StructType().add("names", ArrayType(StringType())).add("values", self.rows.select(*self.predictors).schema)
-        listed = F.from_json(F.lit(f"[{', '.join(numbers)}]"), ArrayType(kind))
+        listed = constant([{"names": list(values), "values": values} for values in map(dict, numbers)], ArrayType(kind))
         copies = self.rows.select(*self.predictors, F.posexplode(listed).alias("_number", "_set"))
         changes = {
             name: F.expr(f"if(array_contains(_set.names, '{name}'), _set.values.`{name}`, `{name}`)")
             for name in sorted({name for scenario in scenarios for name in scenario})
         }
-        found = self._predictions(copies.withColumns(changes), "_number").groupBy("model", "_number").avg("p")
+        # Rounded so that equal predictions have equal means in whatever order their sums are added up.
+        mean = F.expr("round(avg(p), 12)")
+        found = self._predictions(copies.withColumns(changes), "_number").groupBy("model", "_number").agg(mean)
         means = {(model, number): mean for model, number, mean in found.collect()}
-        return {model: [means.get((model, numbers[text])) for text in texts] for model in self.models}
+        return {model: [means.get((model, numbers[setting])) for setting in settings] for model in self.models}
 
     def residual_quantiles(self, percents: Sequence[int] = range(0, 101, 10)) -> DataFrame:
         """The exact quantiles of each model's absolute ``residual``."""

@@ -1,0 +1,61 @@
+"""A Spark random forest of which only the first trees vote, so that it can be stopped early."""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corpuslake.functions.values import constant
+from corpuslake.operators.sampling import DEFAULT_SEED
+from corpuslake.sources.store import Store
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The first ``size`` trees of a ``model`` whose leaves hold the share of rows with ``label`` 1."""
+
+    model: RandomForestRegressionModel
+    size: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> Forest:
+        """Learn the 0/1 ``label`` from the ML ``vector``."""
+        learner = RandomForestRegressor(
+            featuresCol="vector",
+            leafCol="leaves",
+            numTrees=size,
+            maxDepth=8,
+            minInstancesPerNode=10,
+            featureSubsetStrategy="sqrt",
+            seed=seed,
+        )
+        return cls(learner.fit(rows), size)
+
+    def with_votes(self, rows: DataFrame) -> DataFrame:
+        """Add ``votes``, each tree's probability."""
+        # The description lists each tree's leaves from left to right, which is how Spark numbers them.
+        trees = re.split(r"Tree \d+ \(", self.model.toDebugString)[1 : self.size + 1]
+        shares = constant([[float(share) for share in re.findall(r"Predict: (\S+)", tree)] for tree in trees], "array<array<double>>")
+        leaves = F.slice(vector_to_array("leaves"), 1, self.size).cast("array<int>")
+        votes = F.zip_with(shares, leaves, lambda tree, leaf: tree[leaf])
+        return self.model.transform(rows).select(*rows.columns, votes.alias("votes"))
+
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the trees' mean vote as the column ``name``."""
+        mean = F.expr(f"aggregate(votes, 0D, (sum, vote) -> sum + vote) / {self.size}")
+        return self.with_votes(rows).select(*rows.columns, mean.alias(name))
+
+    def save(self, store: Store, name: str) -> None:
+        """Write the model and how many of its trees vote."""
+        self.model.write().overwrite().save(store.path(f"{name}/trees"))
+        store.write_json(f"{name}/size", self.size)
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> Forest:
+        """Read a forest written by :meth:`save`."""
+        return cls(RandomForestRegressionModel.load(store.path(f"{name}/trees")), store.read_json(f"{name}/size"))

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from corpuslake.ml.binning import BinnedRows
+
 # Gradients are summed as whole multiples of 1 / _SCALE. Sums are then exact, so a model doesn't
 # depend on how rows are partitioned, and a block's two sums fit into one 64-bit number.
 _SCALE = 1 << 15
@@ -44,24 +46,26 @@ class Splits(NamedTuple):
     step_whole: np.ndarray
 
 
-def gradient_histogram(
-    margin: np.ndarray, label: np.ndarray, weight: np.ndarray, node: np.ndarray, entries: tuple[np.ndarray, np.ndarray], slots: int
-) -> Histogram:
-    """Sum the log loss's derivatives. The arrays are members x rows; ``entries`` are rows and slots."""
+def log_loss_derivatives(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each row's weighted gradient and curvature, as the upper and lower half of one number."""
     p = 0.5 + 0.5 * np.tanh(0.5 * margin)
     scaled = weight * _SCALE
-    packed = (np.rint(scaled * (p - label)).astype(np.int64) << 32) + np.rint(scaled * p * (1 - p)).astype(np.int64)
+    return (np.rint(scaled * (p - label)).astype(np.int64) << 32) + np.rint(scaled * p * (1 - p)).astype(np.int64)
 
+
+def histogram_of(
+    binned: BinnedRows, rows: np.ndarray, in_slots: np.ndarray, node: np.ndarray, derivatives: np.ndarray
+) -> Histogram:
+    """Sum over the drawn ``rows`` and slots. ``node`` and ``derivatives`` are members x drawn rows."""
+    slots = len(in_slots)
     reached = np.bincount(node.ravel()) > 0
     start = ((np.cumsum(reached) - 1) * slots).take(node)
     sums = np.zeros(reached.sum() * slots, np.int64)
-    np.add.at(sums, start.ravel(), packed.ravel())
-    row, slot = entries
-    for member_start, member_packed in zip(start, packed):
-        np.add.at(sums, member_start.take(row) + slot, member_packed.take(row))
+    np.add.at(sums, start.ravel(), derivatives.ravel())
+    binned.add_up(sums, start, derivatives, rows, in_slots)
 
     is_filled = sums != 0
-    is_filled[::slots] = True
+    is_filled[::slots], is_filled[slots - 1 :: slots] = True, False
     filled = np.flatnonzero(is_filled)
     skipped = (np.flatnonzero(reached) - np.arange(reached.sum())) * slots
     sums = sums.take(filled)

@@ -4,120 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from corpuslake.functions.arrays import SparseRows, to_numpy
+from corpuslake.ml.binning import BinnedRows, Binning
 from corpuslake.sources.store import Store
 
+_FEW_QUESTIONS = 8
 _NODES_PER_STEP = 1 << 17
 _ROWS_PER_STEP = 4096
 
 
-def _sort_keys(feature: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Complex numbers sort by their real part first, so one search finds both feature and cut."""
-    keys = feature.astype(complex)
-    keys.imag = -value
-    return keys
-
-
-@dataclass(frozen=True)
-class BinnedRows:
-    """Each row's number of entries, and every entry's slot."""
-
-    lengths: np.ndarray
-    slots: np.ndarray
-
-
-@dataclass(frozen=True)
-class Binning:
-    """The questions that trees may ask. Each *slot* asks whether its ``feature`` exceeds its ``cut``.
-
-    A feature's slots are adjacent, highest cut first. An entry falls in the first slot that it
-    answers with yes; a null or left-out value answers no to all. Slot 0 asks nothing.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame, bins: int, min_rows: int) -> tuple[Binning, int]:
-        """Cut the ``features`` at their quantiles. Returns the binning and the number of entries seen.
-
-        Features are dense arrays, or structs of indices and positive values. Those filled in fewer
-        than ``min_rows`` rows are passed over. At most ``bins`` cuts per feature are collected.
-        """
-        kind = rows.schema["features"].dataType
-        cuts = f"percentile_approx(value, array({', '.join(f'{step / bins}D' for step in range(bins))}), 1000)"
-        if isinstance(kind, ArrayType):
-            entries = rows.select(F.posexplode("features").alias("feature", "value"))
-        else:
-            both = F.arrays_zip(*(f"features.{name}" for name in kind.names))
-            entries = rows.select(F.inline(both).alias("feature", "value"))
-            cuts = f"array_append({cuts}, 0D)"
-        summary = entries.withColumn("value", F.col("value").cast("double")).groupBy("feature").agg(
-            F.expr(f"array_remove(array_distinct({cuts}), max(value)) AS cuts"), F.expr("count(value) AS n")
-        )
-        found = summary.where(F.col("n") >= min_rows).toArrow()
-        lists = found["cuts"].combine_chunks()
-        feature = np.append(-1, to_numpy(found["feature"])[to_numpy(lists.value_parent_indices())])
-        cut = np.append(np.inf, to_numpy(lists.flatten()))
-        order = np.lexsort((-cut, feature))
-        return cls(feature[order], cut[order]), int(to_numpy(found["n"]).sum())
-
-    @cached_property
-    def group(self) -> np.ndarray:
-        """Each slot's feature, numbered without gaps; slot 0 is group 0."""
-        return np.cumsum(np.diff(self.feature, prepend=-1) != 0)
-
-    @cached_property
-    def _keys(self) -> np.ndarray:
-        return _sort_keys(self.feature, self.cut)
-
-    def apply(self, rows: SparseRows) -> BinnedRows:
-        """Find each entry's slot, dropping entries that answer no to every question."""
-        slots = np.searchsorted(self._keys, _sort_keys(rows.column, rows.value), side="right") % len(self.cut)
-        kept = self.feature[slots] == rows.column
-        lengths = np.bincount(rows.row[kept], minlength=rows.size).astype(np.int32)
-        return BinnedRows(lengths, slots[kept].astype(np.min_scalar_type(len(self.cut))))
-
-
 class Router:
-    """Sends rows down trees. Only the features that these trees ask about are laid out densely.
+    """Sends rows down the trees that it was made for.
 
     A tree is the array of its inner nodes' slots. Node i leads to 2i + 1 on no and to 2i + 2 on
     yes; a node with slot 0 passes all its rows to 2i + 1.
     """
 
     def __init__(self, rows: BinnedRows, binning: Binning, trees: Iterable[np.ndarray]):
-        asked = np.zeros(binning.group[-1] + 1, bool)
-        for questions in trees:
-            asked[binning.group[questions]] = True
-        asked[0] = False
-        width, never = asked.sum() + 1, len(binning.cut)
-        self.entry_row = np.repeat(np.arange(len(rows.lengths)), rows.lengths)
-        self._column = (np.cumsum(asked) * asked)[binning.group]
-        self._row_start = np.arange(len(rows.lengths)) * width
-        self._answers = np.full(len(rows.lengths) * width, never, rows.slots.dtype)
-        self._answers[self.entry_row * width + self._column.take(rows.slots)] = rows.slots
-        self._answers[self._row_start] = never
-
-    def descend(self, trees: np.ndarray, which: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each row reaches after ``levels`` steps in ``trees[which]``; rows are the last axis."""
-        first, column = which * trees.shape[-1], self._column.take(trees)
-        node = np.zeros(np.broadcast_shapes(which.shape, self._row_start.shape), np.intp)
-        for level in range(levels):
-            at = first + node if level else first
-            yes = self._answers.take(self._row_start + column.take(at)) <= trees.take(at)
-            node += node + 1
-            node += yes
+        self._answers, self._line = rows.answers(binning.group, trees)
+
+    def descend(self, trees: np.ndarray, which: np.ndarray, levels: int, node: np.ndarray | int = 0) -> np.ndarray:
+        """The node that each row reaches ``levels`` steps below ``node`` in ``trees[which]``; rows are the last axis."""
+        rows = np.arange(self._answers.shape[1])
+        first, line_start = which * trees.shape[-1], self._line.take(trees) * len(rows)
+        for _ in range(levels):
+            at = first + node
+            node = 2 * node + 1 + (self._answers.take(line_start.take(at) + rows) <= trees.take(at))
         return node
 
+    def descend_all(self, trees: np.ndarray, levels: int) -> np.ndarray:
+        """Every row down every tree. Returns trees x rows of nodes, numbered on through the trees."""
+        which = np.arange(len(trees))[:, None]
+        node = np.zeros((len(trees), self._answers.shape[1]), np.min_scalar_type(2 * trees.shape[1]))
+        for level in range(levels):
+            start = 2**level - 1
+            asking = start + np.flatnonzero(trees[:, start : 2 * start + 1].any(axis=0))
+            # Putting a few questions to all rows is faster than looking up each row's own question.
+            if len(asking) > _FEW_QUESTIONS:
+                node = self.descend(trees, which, levels - level, node)
+                break
+            below = 2 * node + 1
+            for at in asking.tolist():
+                below += (node == at) & (self._answers[self._line[trees[:, at]]] <= trees[:, at, None])
+            node = below
+        return which * (2 * trees.shape[1] + 1) + node
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -133,13 +67,13 @@ class BoostedTrees:
         """Log odds as rows x stages x members asked. A stage is a number of rounds, by default all."""
         pieces = (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(features), _ROWS_PER_STEP))
         return np.concatenate(
-            [self.sparse_margins(SparseRows.from_arrow(features[piece]), members[piece], stages) for piece in pieces]
+            [self.binned_margins(self.binning.apply(features[piece]), members[piece], stages) for piece in pieces]
         )
 
-    def sparse_margins(self, rows: SparseRows, members: np.ndarray, stages: Sequence[int] = ()) -> np.ndarray:
-        """:meth:`margins` for rows already in numpy form."""
+    def binned_margins(self, rows: BinnedRows, members: np.ndarray, stages: Sequence[int] = ()) -> np.ndarray:
+        """:meth:`margins` for rows whose slots are known."""
         rounds, n_members, n_leaves = self.leaves.shape
-        router = Router(self.binning.apply(rows), self.binning, [self.questions])
+        router = Router(rows, self.binning, [self.questions])
         steps = [self.base[members.T][None]]
         stride = max(1, _NODES_PER_STEP // members.size)
         for start in range(0, rounds, stride):

@@ -44,7 +44,7 @@ def _tile_sums(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     run_end = np.searchsorted(document_start + item, document_start + out_of_reach[item])
     own = np.flatnonzero(item % stripes == batches[0]["stripe"][0].as_py())
     own = own[np.argsort(item[own], kind="stable")]
-    step = np.cumsum(run_end[own] - own - 1) // _PRODUCTS_PER_STEP
+    step = (np.cumsum(np.bincount(item[own], run_end[own] - own - 1)) // _PRODUCTS_PER_STEP)[item[own]]
 
     for firsts in np.split(own, np.flatnonzero(np.diff(step)) + 1):
         lengths = run_end[firsts] - firsts - 1
@@ -88,7 +88,8 @@ def cross_products(
     sums = striped.repartitionById(shards * stripes, tile).mapInArrow(
         partial(_tile_sums, stripes), f"item1 {kind}, item2 {kind}, n bigint"
     )
-    return sums.groupBy("item1", "item2").agg(F.sum("n").alias("n"))
+    # A shard gives each pair once.
+    return sums if shards == 1 else sums.groupBy("item1", "item2").agg(F.sum("n").alias("n"))
 
 
 def both_orders(pairs: DataFrame) -> DataFrame:

@@ -60,11 +60,15 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     Each pair uses the ``n`` rows where both are filled; ``r`` is null if either is constant there.
     All pairs come from one aggregation.
     """
-    pairs = list(combinations_with_replacement(columns or numeric_columns(rows), 2))
-    cells = (
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.regr_count(x, y).alias("n"), pearson(x, y).alias("r"))
-        for x, y in pairs
+    names = list(columns or numeric_columns(rows))
+    # A row of nulls counts for nothing, but gives every pair its line even without rows.
+    filled = rows.select(names).unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    pairs = ", ".join(
+        f"named_struct('item1', '{first}', 'item2', '{second}', 'x', double(`{first}`), 'y', double(`{second}`))"
+        for first, second in combinations_with_replacement(names, 2)
     )
-    triangle = rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-    mirrored = "inline(array_distinct(array(named_struct('a', x, 'b', y), named_struct('a', y, 'b', x))))"
+    triangle = filled.selectExpr(f"inline(array({pairs}))").groupBy("item1", "item2").agg(
+        F.regr_count("x", "y").alias("n"), pearson("x", "y").alias("r")
+    )
+    mirrored = "inline(array_distinct(array(struct(item1, item2), struct(item2 AS item1, item1 AS item2))))"
     return triangle.selectExpr(f"{mirrored} AS (feature1, feature2)", "n", "r")

@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from corpuslake.functions.arrays import to_lists, to_matrix, to_numpy
 from corpuslake.operators.joins import lookup
 from corpuslake.operators.ordering import number_rows
 from corpuslake.operators.sampling import DEFAULT_SEED
-from corpuslake.runtime import materialize, parallelism, ship_package
+from corpuslake.runtime import batch_function, materialize, materialize_as_table, parallelism, ship_package, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,10 +37,10 @@ _ORDERS_AT_ONCE = 16
 
 
 def _into_blocks(rows: DataFrame, count: int, block_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Number ``block``s along each group's ``code``, none smaller than ``block_size`` unless it is alone."""
+    """Number ``block``s along ``code`` in groups of ``count`` rows; the last block takes the remainder."""
     last = max(count // block_size - 1, 0)
-    ranked = number_rows(rows, ["code", "id"], "_rank", by)
-    return ranked.withColumn("block", F.expr(f"least((_rank - 1) div {block_size}, {last})"))
+    ranked = number_rows(rows, [*by, "code", "id"], "_rank")
+    return ranked.withColumn("block", F.expr(f"least((_rank - 1) % {max(count, 1)} div {block_size}, {last})"))
 
 
 def _spread(blocks: DataFrame, count: int, *keys: str) -> DataFrame:
@@ -81,6 +82,17 @@ def _scan(meetings: DataFrame, k: int) -> DataFrame:
     return meetings.select("power", "queries", "members").mapInArrow(partial(_scan_blocks, k), schema)
 
 
+def _z_order(low: float, high: float, points: pa.Array) -> pa.Array:
+    """Each point's place on a space-filling curve: the bits of its coordinates, interleaved."""
+    coordinates = to_matrix(points).T[:_CODE_BITS]
+    bits = min(_CODE_BITS // len(coordinates), 30)
+    cells = ((coordinates - low) / (high - low or 1) * (2**bits - 1)).astype(np.int64)
+    code = np.zeros(len(points), np.int64)
+    for bit, axis in product(reversed(range(bits)), cells):
+        code = code << 1 | axis >> bit & 1
+    return pa.array(code)
+
+
 def _box(low: str, high: str, size: int) -> list[Column]:
     return [
         F.expr(f"array({', '.join(f'{extreme}({source}[{axis}])' for axis in range(size))}) AS {name}")
@@ -119,10 +131,7 @@ def nearest_neighbors(
     count, size, low, high = (value or 0 for value in shape.collect()[0])
     size = max(size, 1)
 
-    bits = max(min(_CODE_BITS // size, 30), 1)
-    cells = f"transform(slice(point, 1, {_CODE_BITS}), x -> bigint((x - {low}D) * {(2**bits - 1) / (high - low or 1)}D))"
-    code = f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> aggregate(cells, z, (y, c) -> y * 2 + bit_get(c, bit)))"
-    coded = indexed.withColumn("cells", F.expr(cells)).select(*indexed.columns, F.expr(code).alias("code"))
+    coded = indexed.withColumn("code", batch_function(partial(_z_order, low, high), "bigint")("point"))
     blocks = materialize(
         _spread(_into_blocks(coded, count, max(block_size, k + 1)), count, "block")
         .groupBy("block")
@@ -138,10 +147,10 @@ def nearest_neighbors(
     queries = blocks.selectExpr("block AS home", "inline(members)").join(radii, "id")
 
     visits = _blocks_in_reach(_spread(queries, count, "power", "home"), blocks, count // block_size, size)
-    visitors = visits.where("block != home").groupBy("power", "home", "block").agg(
+    visitors = visits.where("block != home").groupBy("power", "block", F.expr(f"home div {_BOX_FAN_OUT}")).agg(
         F.expr("collect_list(struct(id, point, radius)) AS queries")
     )
-    away = _scan(lookup(visitors, blocks.select("block", "members"), "block"), k + 1)
+    away = _scan(lookup(visitors.select("power", "block", "queries"), blocks.select("block", "members"), "block"), k + 1)
 
     lists = _closest(at_home.union(away), ["power", "id"], k + 1).groupBy("power", "id").agg(
         F.expr("sort_array(collect_list(struct(place, neighbor_id, distance))) AS near")
@@ -170,7 +179,6 @@ def _nearest_members(k: int, queries: pa.StructArray, members: pa.StructArray) -
 def _near_in_orders(points: DataFrame, count: int, planes: np.ndarray, center: np.ndarray, k: int, block_size: int) -> DataFrame:
     """Each point's ``k`` nearest within its block, in one order per stack of hyperplanes."""
 
-    @F.arrow_udf("array<bigint>")
     def sides(vectors: pa.Array) -> pa.Array:
         above = (to_matrix(vectors) - center) @ planes > 0
         return to_lists((above @ (1 << np.arange(_CODE_BITS))).T)
@@ -178,7 +186,7 @@ def _near_in_orders(points: DataFrame, count: int, planes: np.ndarray, center: n
     def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_nearest_members(k, block.values, block.values) for batch in batches for block in batch["members"])
 
-    coded = points.select("id", "point", F.posexplode(sides("point")).alias("order_no", "sides"))
+    coded = points.select("id", "point", F.posexplode(batch_function(sides, "array<bigint>")("point")).alias("order_no", "sides"))
     # Inside a clump that no plane cuts, a coordinate takes over.
     coded = coded.selectExpr("id", "point", "order_no", "struct(sides, point[int(sides % size(point))] AS x) AS code")
     blocks = _spread(_into_blocks(coded, count, block_size, ["order_no"]), count * len(planes), "order_no", "block")
@@ -198,7 +206,7 @@ def approximate_neighbors(
     ship_package()
     schema = "id bigint, neighbor_id bigint, distance double"
     points = points.select("id", F.col("point").cast("array<double>"))
-    best = _closest(points.sparkSession.createDataFrame([], schema), ["id"], k).limit(0)
+    best = _closest(small_table(points.sparkSession, [], schema), ["id"], k)
     count = points.count()
     if count < 2:
         return best
@@ -218,7 +226,7 @@ def approximate_neighbors(
     while tried < _MAX_ORDERS:
         planes = random.standard_normal((orders, len(center), _CODE_BITS))
         found = _near_in_orders(points, count, planes, center, k, max(block_size, k + 1))
-        best = materialize(_closest(found.union(best.drop("place")).dropDuplicates(["id", "neighbor_id"]), ["id"], k))
+        best = materialize_as_table(_closest(found.union(best.drop("place")).dropDuplicates(["id", "neighbor_id"]), ["id"], k))
         if probe_distances(best) <= allowed:
             return best
         tried += orders

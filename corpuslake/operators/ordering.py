@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslake.functions.values import constant
 from corpuslake.operators.frequency import count_by
 from corpuslake.operators.joins import shuffle_partitions
 from corpuslake.runtime import materialize
@@ -43,10 +44,19 @@ def running_sums(
     return _sums_over_ranges(ranged, order, values, by)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1 without gaps, in ascending ``order``, as the column ``name``."""
-    counted = running_sums(rows.withColumn("_one", F.lit(1)), order, ["_one"], by)
-    return counted.select(*rows.columns, F.col("_one_so_far").alias(name))
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, in ascending ``order``, as the column ``name``.
+
+    One distributed sort numbers each range's rows; only the ranges' sizes are collected.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    shifts, numbered = {}, 0
+    for part, first, size in sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()):
+        shifts[part] = numbered + 1 - first
+        numbered += size
+    by_range = constant([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return ranged.select(*rows.columns, (F.col("_place") + by_range[F.col("_range")]).alias(name))
 
 
 def random_ranks(rows: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.functions.statistics import sigmoid
+from corpuslake.ml.blocks import partition_count
 from corpuslake.ml.boosting import BoostingSetting
 from corpuslake.ml.early_stopping import Patience, boost_until_stalled, forest_until_stalled
+from corpuslake.ml.forest import Forest
 from corpuslake.ml.tabular import RecordEncoder
 from corpuslake.ml.trees import BoostedTrees
 from corpuslake.ml.validation import Margins, margin_column, margins_column, single_target
@@ -34,8 +35,7 @@ def labeled_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees known to have left (``label`` 1) or stayed (0), with their ``split`` and predictors."""
     known = read_spread(spark, data_dir, "employees").where("attrition IN ('Yes', 'No')")
     added = {"label": F.expr("int(attrition = 'Yes')"), "split": random_split(KEY, SPLIT_CHANCES)}
-    # The forest draws its samples by position, so the order is pinned down to make it repeatable.
-    return materialize(known.withColumns(added).drop("attrition").sortWithinPartitions(KEY))
+    return known.withColumns(added).drop("attrition")
 
 
 def predictors_of(employees: DataFrame) -> list[str]:
@@ -63,16 +63,20 @@ class AttritionModels:
 
     encoder: RecordEncoder
     linear: LogisticRegressionModel
-    forest: RandomForestRegressionModel
+    forest: Forest
     boost: BoostedTrees
 
     @classmethod
     def fit(cls, employees: DataFrame) -> AttritionModels:
         """Learn from the ``train`` rows; the ``valid`` rows only say when to stop adding trees."""
-        if employees.where("split = 'train'").isEmpty():
+        predictors, size = predictors_of(employees), employees.where("split = 'train'").count()
+        if not size:
             raise ValueError("no labeled employee falls in the train split")
-        encoder = RecordEncoder.fit(employees.where("split = 'train'"), predictors_of(employees))
-        train, valid = (_encoded(employees.where(F.col("split") == name), encoder) for name in ("train", "valid"))
+        # The forest draws its samples by position, so the rows' layout is pinned down to make it repeatable.
+        partitions = partition_count(employees, size * len(predictors), size * len(predictors))
+        seen = materialize(employees.where("split != 'test'").repartition(partitions, KEY).sortWithinPartitions(KEY))
+        encoder = RecordEncoder.fit(seen.where("split = 'train'"), predictors)
+        train, valid = (_encoded(seen.where(F.col("split") == name), encoder) for name in ("train", "valid"))
         elastic_net = LogisticRegression(featuresCol="vector", family="binomial", regParam=0.002, elasticNetParam=0.5)
         fits = {
             "linear": lambda: elastic_net.fit(train),
@@ -83,7 +87,7 @@ class AttritionModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each model's probability of leaving: ``p_linear``, ``p_forest``, ``p_boost``."""
-        scored = self.forest.transform(_encoded(rows, self.encoder)).withColumnRenamed("prediction", "p_forest")
+        scored = self.forest.with_probability(_encoded(rows, self.encoder), "p_forest")
         return self.linear.transform(scored).select(
             *rows.columns,
             vector_to_array("probability")[1].alias("p_linear"),
@@ -95,7 +99,7 @@ class AttritionModels:
         """Write the encoding and the three models under ``models``."""
         self.encoder.save(store, "models/encoder")
         self.linear.write().overwrite().save(store.path("models/linear"))
-        self.forest.write().overwrite().save(store.path("models/forest"))
+        self.forest.save(store, "models/forest")
         self.boost.save(store, "models/boost")
 
     @classmethod
@@ -104,7 +108,7 @@ class AttritionModels:
         return cls(
             RecordEncoder.load(store, "models/encoder"),
             LogisticRegressionModel.load(store.path("models/linear")),
-            RandomForestRegressionModel.load(store.path("models/forest")),
+            Forest.load(store, "models/forest"),
             BoostedTrees.load(store, "models/boost"),
         )
 

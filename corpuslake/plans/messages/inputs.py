@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.operators.duplicates import first_per_opening
-from corpuslake.sources.tables import read_table
+from corpuslake.sources.tables import keep_spread, read_spread, read_table
 
 KEY = "message_id"
 
 
 def kept_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled sheet without repeats: the lowest id of each opening, with the ``n_seen`` that share it."""
-    sheet = read_table(spark, data_dir, "sms_train").select(KEY, "target", "message")
-    return first_per_opening(sheet, "message", [KEY]).drop("opening")
+    sheet = read_table(spark, data_dir, "sms_train")
+    return keep_spread(first_per_opening(sheet.drop("sent_at"), "message", [KEY]).drop("opening"), sheet)
 
 
 def labeled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +29,5 @@ def only_labeled(kept: DataFrame) -> DataFrame:
 
 def with_score_sheet(train: DataFrame, data_dir: str) -> DataFrame:
     """``train`` and every message of the unlabeled sheet, told apart by ``origin``: train or score."""
-    score = read_table(train.sparkSession, data_dir, "sms_score").selectExpr("'score' AS origin", KEY, "message")
+    score = read_spread(train.sparkSession, data_dir, "sms_score").selectExpr("'score' AS origin", KEY, "message")
     return train.select(F.lit("train").alias("origin"), "*").unionByName(score, allowMissingColumns=True)

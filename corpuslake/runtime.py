@@ -33,6 +33,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
+            # Text is a lot of work per byte, so small shuffles should still use every core.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.session.timeZone": "UTC",
             # Model fits run hundreds of short Python tasks; loopback TCP adds 40 ms to each.
             "spark.python.unix.domain.socket.enabled": "true",
@@ -115,8 +117,12 @@ def ship_package() -> None:
 def batch_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A function from Arrow arrays to an Arrow array, as a column function that runs once per row."""
     ship_package()
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
     # Catalyst copies deterministic calls into the filters that use them, which would run them twice.
-    return F.arrow_udf(function, result_type).asNondeterministic()
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()
 
 
 def side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:

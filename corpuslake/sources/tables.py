@@ -33,20 +33,24 @@ SCHEMAS = {
     "stop_words": "word string, list_name string",
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+_TEXT_BYTES_PER_TASK = 64 << 20
+_MERGED_BELOW_BYTES = 512 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _file_bytes(scan: DataFrame) -> int:
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for heavy work per row: shuffled by its key only if its files would leave cores idle."""
-    table = read_table(spark, data_dir, name)
-    cores = parallelism(spark)
-    # Splits outnumber row groups when files are few, so as many splits as cores proves nothing.
-    if len(table.inputFiles()) >= cores or table.rdd.getNumPartitions() > 2 * cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    """A table for heavy work per row: shuffled by its key only if it may lack a row group for each core."""
+    table, cores = read_table(spark, data_dir, name), parallelism(spark)
+    return table.repartition(cores, table.columns[0]) if _file_bytes(table) < cores * _ROW_GROUP_BYTES else table
 
 
 def read_by_key(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,4 +59,13 @@ def read_by_key(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Moving the raw text once costs less than moving its words for each such step.
     """
     table = read_table(spark, data_dir, name)
-    return table.repartition(max(parallelism(spark), table.rdd.getNumPartitions()), table.columns[0])
+    return table.repartition(max(parallelism(spark), _file_bytes(table) // _TEXT_BYTES_PER_TASK), table.columns[0])
+
+
+def keep_spread(shuffled: DataFrame, scan: DataFrame) -> DataFrame:
+    """Rows that came from ``scan`` through a shuffle, spread again if Spark has merged them for their small size.
+
+    Spark sizes partitions by bytes, but a megabyte of text is already a lot of work.
+    """
+    cores = parallelism(scan.sparkSession)
+    return shuffled.repartition(cores, scan.columns[0]) if _file_bytes(scan) < cores * _MERGED_BELOW_BYTES else shuffled

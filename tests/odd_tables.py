@@ -7,11 +7,11 @@ from datetime import UTC, datetime, timedelta
 
 WORDS = (
     "the a of and not no never hardly good bad great harbor ship river plan running runs don't don’t "
-    "sooo x 42 b2b well-made café café 布星 зелтор NA GOOD Harbor snake_case infrequent"
+    "sooo x 42 b2b well-made café cafe\u0301 布星 зелтор NA GOOD Harbor snake_case infrequent"
 ).split()
-GAPS = (" ", " ", " ", " ", ", ", ". ", "! ", "?  ", "\n", "\r\n", "\t", "\x0b", " ", "​", " #", " @", "\x07")
+GAPS = (" ", " ", " ", " ", ", ", ". ", "! ", "?  ", "\n", "\r\n", "\t", "\x0b", "\u00a0", "\u200b", " #", " @", "\x07")
 TEXTS = (
-    None, "", " ", "NA", "!!!", "word", "﻿The harbor", "not", "🙂🙂", "see HTTP://example.test", "a'" * 3000 + "a",
+    None, "", " ", "NA", "!!!", "word", "\ufeffThe harbor", "not", "🙂🙂", "see HTTP://example.test", "a'" * 3000 + "a",
     "Same again. Same again. same again", " ".join(["ship ship"] * 25), "red sail " * 30, "deep river bank " * 30,
 )
 RECORDS = (
@@ -84,7 +84,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "movie_reviews": [{"review_key": f"m{number}", "review": text} for number, text in enumerate(texts(60, 15))],
         "job_titles": [
             {"posting_id": number, "category": draw.choice([None, "trades", "o'ffice"]), "jobtitle": text}
-            for number, text in enumerate([*texts(40, 8), "Kitchen help"])
+            for number, text in enumerate([*texts(40, 8), "\u212aitchen help", *["Good teacher"] * 5])
         ],
         "reviews": reviews + reviews[:5] + reviews[-1:] * 40,
         "review_export": [

@@ -16,7 +16,7 @@ from corpuslake.sources.store import Store
 from tests.support import rows_of
 
 FILES = {
-    "b [1] (2)%20.txt": "﻿One two\r\ntwo\n",
+    "b [1] (2)%20.txt": "\ufeffOne two\r\ntwo\n",
     "Empty.txt": "",
     "_draft.txt": "three",
     ".note: é.txt": "three",
