@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_numpy(values: pa.Array) -> np.ndarray:
@@ -39,12 +40,29 @@ class SparseRows:
         indices, values = vectors.flatten()
         return cls(len(vectors), *map(to_numpy, (values.value_parent_indices(), indices.flatten(), values.flatten())))
 
+    @classmethod
+    def from_terms(cls, terms: pa.Array, weights: pa.Array, known: pa.Array) -> SparseRows:
+        """From parallel arrays of terms and weights; a term's column is its place among the ``known`` ones."""
+        column = pc.index_in(terms.flatten(), known)
+        entries = (terms.value_parent_indices(), column, weights.flatten())
+        return cls(len(terms), *(to_numpy(part.filter(column.is_valid())) for part in entries))
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix."""
-        product = np.empty((self.size, matrix.shape[1]))
-        for place, factors in enumerate(np.ascontiguousarray(matrix.T)):
-            product[:, place] = np.bincount(self.row, self.value * factors[self.column], self.size)
-        return product
+        product = np.zeros((matrix.shape[1], self.size))
+        row, column, value = self.row.astype(np.intp), self.column.astype(np.intp), self.value.astype(float)
+        for sums, factors in zip(product, np.ascontiguousarray(matrix.T)):
+            np.add.at(sums, row, value * factors.take(column))
+        return product.T
+
+    def normalized(self) -> SparseRows:
+        """Each row divided by its sum."""
+        return replace(self, value=self.value / np.bincount(self.row, self.value)[self.row])
+
+    def by_row(self, entries: pa.Array | np.ndarray) -> pa.Array:
+        """One value per entry as a column with one array per row."""
+        offsets = np.searchsorted(self.row, np.arange(self.size + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
     def transposed(self, width: int) -> SparseRows:
         """The same entries with rows and columns swapped."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +62,29 @@ def ngrams_up_to(tokens: str, longest: int, separator: str = " ") -> Column:
     return F.concat(tokens, *(ngrams(tokens, n, separator) for n in range(2, longest + 1)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once even where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def tally(tokens: ColumnOrName) -> Column:
+    """The distinct tokens in code point order, as structs of ``term``, its count ``n`` and its share ``tf``."""
+
+    def runs(ordered: Column) -> Column:
+        def cell(end: Column, start: Column) -> Column:
+            n = (end - start).cast("bigint")
+            return F.struct(ordered[start].alias("term"), n.alias("n"), (n / F.size(ordered)).alias("tf"))
+
+        def cells(ends: Column) -> Column:
+            return F.transform(ends, lambda end, run: cell(end, F.coalesce(F.get(ends, run - 1), F.lit(0))))
+
+        places = F.sequence(F.lit(0), F.size(ordered))
+        run_ends = F.filter(places, lambda at: (at > 0) & ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at)))
+        return _once(run_ends, cells)
+
+    return _once(F.sort_array(tokens), runs)
+
+
 def is_informative(word: ColumnOrName) -> Column:
     """Whether a word has only letters, at least two, and none three times in a row."""
     return as_column(word).rlike(r"\A(?=\p{L}{2,}+\z)(?!.*?(.)\1\1)")

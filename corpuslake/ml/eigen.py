@@ -1,0 +1,108 @@
+"""Leading eigenvectors of a matrix that is known only by its products with blocks of vectors.
+
+The blocks have one row per term. They are arrays while a vocabulary is small, and tables otherwise.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from corpuslake.functions.arrays import to_lists, to_matrix
+from corpuslake.ml.blocks import RowBlocks
+from corpuslake.runtime import batch_function, materialize_as_table
+
+logger = logging.getLogger(__name__)
+
+SEARCH_BLOCKS = 5
+_MAX_PASSES = 200
+_RESIDUAL = 1e-4
+
+
+@dataclass(frozen=True)
+class ArrayBlock:
+    """Vectors as the columns of an array."""
+
+    values: np.ndarray
+
+    def times(self, matrix: np.ndarray) -> ArrayBlock:
+        """The combinations of the vectors that the columns of a small matrix give."""
+        return ArrayBlock(self.values @ np.ascontiguousarray(matrix))
+
+    def inner(self, other: ArrayBlock) -> np.ndarray:
+        """The inner products of these vectors with those of ``other``."""
+        return self.values.T @ other.values
+
+    def beside(self, other: ArrayBlock) -> ArrayBlock:
+        """These vectors followed by those of ``other``."""
+        return ArrayBlock(np.hstack([self.values, other.values]))
+
+
+def _both_matrices(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [to_matrix(column) for column in batch.columns]
+
+
+@dataclass(frozen=True)
+class TableBlock:
+    """Like :class:`ArrayBlock`, as a table with each ``term``'s entries in the array ``vector``."""
+
+    rows: DataFrame
+
+    def _with(self, other: TableBlock) -> DataFrame:
+        return self.rows.join(other.rows.toDF("term", "other").hint("merge"), "term")
+
+    def times(self, matrix: np.ndarray) -> TableBlock:
+        """See :meth:`ArrayBlock.times`."""
+        combined = batch_function(lambda vectors: to_lists(to_matrix(vectors) @ matrix), "array<double>")
+        return TableBlock(materialize_as_table(self.rows.withColumn("vector", combined("vector"))))
+
+    def inner(self, other: TableBlock) -> np.ndarray:
+        """See :meth:`ArrayBlock.inner`."""
+        with RowBlocks(self._with(other).drop("term"), _both_matrices) as blocks:
+            return blocks.total(lambda pair: (pair[0].T @ pair[1],))[0]
+
+    def beside(self, other: TableBlock) -> TableBlock:
+        """See :meth:`ArrayBlock.beside`."""
+        return TableBlock(self._with(other).selectExpr("term", "concat(vector, other) AS vector"))
+
+
+Block = TypeVar("Block", ArrayBlock, TableBlock)
+
+
+def _orthonormal(block: Block) -> Block:
+    strengths, rotation = np.linalg.eigh(block.inner(block))
+    kept = strengths > 1e-13 * strengths[-1]
+    return block.times(rotation[:, kept] / np.sqrt(strengths[kept]))
+
+
+def leading_eigenpairs(multiply: Callable[[Block], Block], start: Block, k: int) -> tuple[np.ndarray, Block]:
+    """The largest ``k`` eigenvalues of a positive semidefinite matrix, and their vectors.
+
+    A restarted block Lanczos search from somewhat more than ``k`` random vectors. ``multiply`` gets
+    a whole block per call, so a dozen passes over the data do what takes ``computeSVD`` hundreds.
+    """
+    basis = _orthonormal(_orthonormal(start))
+    image, width = multiply(basis), None
+    for _ in range(_MAX_PASSES):
+        values, rotation = (np.flip(part, -1) for part in np.linalg.eigh(basis.inner(image)))
+        width, searched = width or len(values), basis
+        leading = rotation[:, :width]
+        residuals = basis.beside(image).times(np.vstack([-leading * values[:width], leading]))
+        lengths = np.sqrt(residuals.inner(residuals).diagonal())
+        if np.all(lengths[:k] <= np.maximum(_RESIDUAL * values[:k], 1e-10 * values[0])):
+            break
+        if len(values) + width > SEARCH_BLOCKS * width:
+            basis, image = (block.times(rotation[:, : 2 * width]) for block in (basis, image))
+        directions = _orthonormal(residuals)
+        overlap = basis.inner(directions)
+        directions = _orthonormal(basis.beside(directions).times(np.vstack([-overlap, np.eye(overlap.shape[1])])))
+        basis, image = basis.beside(directions), image.beside(multiply(directions))
+    else:
+        logger.warning("the eigenvectors had not settled after %d passes", _MAX_PASSES)
+    return values[:k], searched.times(rotation[:, :k])

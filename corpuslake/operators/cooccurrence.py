@@ -1,8 +1,8 @@
-"""Which items share documents: the product of a document-item matrix with itself.
+"""Which terms share documents: the product of a document-term matrix with itself.
 
-A self join would shuffle one row for every two items of every document. Here the product is cut
-into tiles, each a bounded shard of the documents against a stripe of their items. A task sums its
-tile in memory, so neither a very long document nor an item found everywhere piles up in one task.
+A self join would shuffle one row for every two terms of every document. Here the product is cut
+into tiles, each a bounded shard of the documents against a stripe of their terms. A task sums its
+tile in memory, so neither a very long document nor a term found everywhere piles up in one task.
 """
 
 from __future__ import annotations
@@ -20,74 +20,78 @@ from pyspark.sql import functions as F
 from corpuslake.functions.arrays import to_numpy
 from corpuslake.functions.statistics import phi
 from corpuslake.operators.joins import lookup
+from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.vocabulary import vocabulary
 from corpuslake.runtime import materialize, parallelism, ship_package
 
 _CELLS_PER_SHARD = 2_000_000
 _PRODUCTS_PER_TILE = 500_000_000
-_PRODUCTS_PER_STEP = 4_000_000
+_PRODUCTS_PER_STEP = 1_000_000
+
+
+def _ordered_terms(cells: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms by level and name, each cell's term number, and each term's first out of reach."""
+    banded = "level" in cells.column_names
+    keys = ["level", "term", "reach"] if banded else ["term"]
+    terms = cells.group_by(keys).aggregate([]).sort_by([(key, "ascending") for key in keys])
+    names = terms["term"].combine_chunks()
+    if banded:
+        out_of_reach = np.searchsorted(to_numpy(terms["level"]), to_numpy(terms["reach"]), side="right")
+    else:
+        out_of_reach = np.full(len(names), len(names))
+    return names, to_numpy(pc.index_in(cells["term"], names)).astype(np.int64), out_of_reach
 
 
 def _tile_sums(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
+    if not (tile := list(batches)):
         return
-    documents = pa.concat_arrays([batch["cells"] for batch in batches])
+    documents = pa.concat_arrays([batch["cells"] for batch in tile])
     cells = pa.Table.from_struct_array(documents.flatten())
-    items = cells.group_by(["level", "item", "reach"]).aggregate([]).combine_chunks()
-    items = items.sort_by([("level", "ascending"), ("item", "ascending")])
-    names, width = items["item"].combine_chunks(), len(items)
-
-    # Cells are sorted like the items, so a cell's partners are a run of the cells right after it.
-    item = to_numpy(pc.index_in(cells["item"], names)).astype(np.int64)
-    document_start = to_numpy(documents.value_parent_indices()).astype(np.int64) * width
-    out_of_reach = np.searchsorted(to_numpy(items["level"]), to_numpy(items["reach"]), side="right")
-    run_end = np.searchsorted(document_start + item, document_start + out_of_reach[item])
-    own = np.flatnonzero(item % stripes == batches[0]["stripe"][0].as_py())
-    own = own[np.argsort(item[own], kind="stable")]
-    step = (np.cumsum(np.bincount(item[own], run_end[own] - own - 1)) // _PRODUCTS_PER_STEP)[item[own]]
-
-    for firsts in np.split(own, np.flatnonzero(np.diff(step)) + 1):
-        lengths = run_end[firsts] - firsts - 1
-        first = np.repeat(firsts, lengths)
-        second = np.arange(len(first)) + np.repeat(run_end[firsts] - np.cumsum(lengths), lengths)
-        codes = item[first] * width + item[second]
-        if "value" in cells.column_names:
-            value = to_numpy(cells["value"])
-            pairs, pair_of = np.unique(codes, return_inverse=True)
-            sums = np.bincount(pair_of, value[first] * value[second]).astype(np.int64)
-        else:
+    names, term, out_of_reach = _ordered_terms(cells)
+
+    # With each document's cells in term order, a cell's partners are a run of the cells after it.
+    document_start = to_numpy(documents.value_parent_indices()).astype(np.int64) * len(names)
+    order = np.argsort(document_start + term, kind="stable")
+    term = term[order]
+    value = to_numpy(cells["value"])[order] if "value" in cells.column_names else None
+    own = np.flatnonzero(term % stripes == tile[0]["stripe"][0].as_py())
+    own = own[np.argsort(term[own], kind="stable")]
+    partners = np.searchsorted(document_start + term, document_start[own] + out_of_reach[term[own]]) - own - 1
+
+    step = (np.cumsum(np.bincount(term[own], partners)) // _PRODUCTS_PER_STEP)[term[own]]
+    bounds = np.flatnonzero(np.diff(step)) + 1
+    for firsts, lengths in zip(np.split(own, bounds), np.split(partners, bounds)):
+        second = np.arange(lengths.sum()) + np.repeat(firsts + 1 + lengths - np.cumsum(lengths), lengths)
+        codes = np.repeat(term[firsts] * len(names), lengths) + term[second]
+        if value is None:
             pairs, sums = np.unique(codes, return_counts=True)
-        yield pa.record_batch({"item1": names.take(pairs // width), "item2": names.take(pairs % width), "n": sums})
+        else:
+            pairs, pair_of = np.unique(codes, return_inverse=True)
+            sums = np.bincount(pair_of, np.repeat(value[firsts], lengths) * value[second]).astype(float)
+        yield pa.record_batch([*map(names.take, np.divmod(pairs, len(names))), sums], ["item1", "item2", "n"])
 
 
-def cross_products(
-    cells: DataFrame, key: str, item: str, *, value: str | None = None, band: tuple[str, str] | None = None
-) -> DataFrame:
-    """One row per unordered pair (``item1``, ``item2``) of different items that share a document.
+def cross_products(documents: DataFrame, key: str) -> DataFrame:
+    """One row per unordered pair (``item1``, ``item2``) of terms that share a document, with their count ``n``.
 
-    ``cells`` has one row per document and item. ``n`` counts the shared documents, or sums the
-    products of the whole numbers in ``value``. ``band`` names two columns that give each item a
-    level and a reach at or above it; an item is then not paired with items beyond its reach.
+    Each document has ``cells``, one struct per distinct ``term``. If cells have a ``value``,
+    ``n`` sums the products of those instead. If they have a ``level`` and a ``reach`` at or above it,
+    both fixed per term, no term is paired with one whose level is beyond its reach. The documents
+    are read twice, so they should be materialized.
     """
     ship_package()
-    level, reach = map(F.col, band) if band else (F.lit(0), F.lit(0))
-    fields = [level.alias("level"), F.col(item).alias("item"), reach.alias("reach")]
-    if value:
-        fields.append(F.col(value).alias("value"))
-    documents = materialize(cells.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("cells")))
-
+    documents = documents.select(key, "cells").where("size(cells) > 1")
     sizes = documents.selectExpr("double(size(cells)) AS k").selectExpr("sum(k)", "sum(k * k)", "max(k * k)")
     n_cells, n_products, longest = (size or 1 for size in sizes.collect()[0])
     shards = math.ceil(n_cells / _CELLS_PER_SHARD)
     per_shard = (n_products / shards + longest) / 2
-    stripes = math.ceil(max(parallelism(cells.sparkSession) / shards, per_shard / _PRODUCTS_PER_TILE))
+    stripes = math.ceil(max(parallelism(documents.sparkSession) / shards, per_shard / _PRODUCTS_PER_TILE))
 
     striped = documents.withColumn("stripe", F.expr(f"explode(sequence(0, {stripes - 1}))"))
     tile = (F.pmod(F.xxhash64(key), F.lit(shards)) * stripes + F.col("stripe")).cast("int")
-    kind = cells.schema[item].dataType.simpleString()
-    sums = striped.repartitionById(shards * stripes, tile).mapInArrow(
-        partial(_tile_sums, stripes), f"item1 {kind}, item2 {kind}, n bigint"
-    )
+    tiles = striped.repartitionById(shards * stripes, tile)
+    kind = "double" if "value" in documents.schema["cells"].dataType.elementType.names else "bigint"
+    sums = tiles.mapInArrow(partial(_tile_sums, stripes), f"item1 string, item2 string, n {kind}")
     # A shard gives each pair once.
     return sums if shards == 1 else sums.groupBy("item1", "item2").agg(F.sum("n").alias("n"))
 
@@ -98,26 +102,30 @@ def both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.expr(orders), *pairs.drop("item1", "item2").columns)
 
 
-def correlated_items(counts: DataFrame, key: str, item: str, min_count: int, threshold: float) -> DataFrame:
-    """Unordered pairs whose presence in documents has ``phi`` above a positive threshold, with ``n_both``.
+def pair_counts(documents: DataFrame, key: str) -> DataFrame:
+    """For each unordered pair of different values in the arrays ``terms``, the ``n`` documents holding both."""
+    cells = "transform(array_distinct(terms), term -> struct(term)) AS cells"
+    return cross_products(materialize(documents.select(key, F.expr(cells))), key)
+
+
+def correlated_terms(documents: DataFrame, key: str, min_count: int, threshold: float) -> DataFrame:
+    """Unordered pairs whose presence in the arrays ``terms`` has ``phi`` above a threshold, with ``n_both``.
 
-    Only items that occur at least ``min_count`` times, and the documents holding one, take part.
-    phi is at most the square root of the ratio of two items' odds of being in a document (Xiong
+    Only terms that occur at least ``min_count`` times, and the documents holding one, take part.
+    phi is at most the square root of the ratio of two terms' odds of being in a document (Xiong
     et al., 2004), so pairs of very unequal support are ruled out without being counted.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    frequent = vocabulary(counts, item).where(F.col("term_count") >= min_count).select(item, "doc_count")
-    support = materialize(frequent)
-    present = lookup(counts.select(key, item), support, item)
-    total = F.lit(present.select(key).distinct().count())
-
-    # The support whose odds are 1 / threshold² times the item's own, with room for rounding.
-    holding = F.col("doc_count").cast("double")
-    reach = holding * total / (holding + threshold**2 * (total - holding)) + 1
-    varying = present.where(holding < total).withColumn("reach", reach)
-    pairs = cross_products(varying, key, item, band=("doc_count", "reach"))
+    support = materialize(vocabulary(documents).where(F.col("term_count") >= min_count).drop("term_count"))
+    present = materialize(vectorize(documents, support, key).where("size(cells) > 0"))
+    total = present.count()
+
+    # The support whose odds are 1 / threshold² times the term's own, with room for rounding.
+    reach = f"c.doc_count * {total}D / (c.doc_count + {threshold**2}D * ({total} - c.doc_count)) + 1"
+    banded = f"transform(cells, c -> struct(c.term, double(c.doc_count) AS level, {reach} AS reach))"
+    pairs = cross_products(present.withColumn("cells", F.expr(banded)), key)
     for side in "12":
         pairs = lookup(pairs, support.toDF(f"item{side}", f"n{side}"), f"item{side}")
-    scored = pairs.select("item1", "item2", F.col("n").alias("n_both"), phi("n", "n1", "n2", total).alias("phi"))
-    return scored.where(F.col("phi") > threshold)
+    scored = pairs.withColumn("phi", phi("n", "n1", "n2", F.lit(total)))
+    return scored.where(F.col("phi") > threshold).selectExpr("item1", "item2", "n AS n_both", "phi")

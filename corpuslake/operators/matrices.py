@@ -1,49 +1,82 @@
-"""Document-term matrices in their three forms: tidy cells, sparse rows and one column per term."""
+"""Document-term matrices: sparse rows over a vocabulary or by hashing, tidy cells, one column per term."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslake.functions.arrays import SparseRows, to_numpy
 from corpuslake.functions.values import ColumnOrName
-from corpuslake.operators.joins import lookup
+from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
+from corpuslake.operators.tokenize import term_counts
 from corpuslake.runtime import batch_function
 
 MAX_WIDE_COLUMNS = 2000
 
 
-def to_sparse_rows(cells: DataFrame, keys: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
-    """Gather each document's cells into parallel arrays, ascending by the first.
+def _count_numbers(lists: pa.Array, numbers: np.ndarray) -> SparseRows:
+    """How often each number occurs in each list, given one number per element; negative ones don't count."""
+    owners = to_numpy(lists.value_parent_indices()).astype(np.int64)
+    cells, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
+    return SparseRows(len(lists), cells >> 32, cells.astype(np.int32), counts)
+
+
+def _vectorize_in_place(documents: DataFrame, known: DataFrame) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(known.toArrow().sort_by("term"))
+
+    def cells_of(terms: pa.Array) -> pa.Array:
+        table = shared.value
+        counts = _count_numbers(terms, to_numpy(pc.index_in(terms.flatten(), table["term"]).fill_null(-1)))
+        described = [column.combine_chunks() for column in table.take(counts.column).columns]
+        fields = [*described, counts.value, counts.normalized().value]
+        return counts.by_row(pa.StructArray.from_arrays(fields, [*table.column_names, "n", "tf"]))
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in [*known.dtypes, ("n", "bigint"), ("tf", "double")])
+    return documents.withColumn("cells", batch_function(cells_of, f"array<struct<{fields}>>")("terms"))
+
+
+def _vectorize_by_join(documents: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    counts = salted_join(term_counts(documents, key, "terms").drop("tf"), known, ["term"])
+    shares = counts.withColumn("tf", F.col("n") / F.sum("n").over(Window.partitionBy(key)))
+    cells = F.sort_array(F.collect_list(F.struct(*known.columns, "n", "tf")))
+    rows = shares.groupBy(key).agg(cells.alias("cells"))
+    return documents.join(rows.hint("merge"), key, "left").withColumn("cells", F.coalesce("cells", F.array()))
+
+
+def vectorize(documents: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Replace each document's array ``terms`` by ``cells``, its sparse row over the ``known`` terms.
 
-    ``arrays`` maps a column of ``cells`` to the name of its array.
+    ``cells`` has one struct per distinct known term, in code point order: the columns of ``known``,
+    the count ``n``, and ``tf``, its share of the row. If ``known`` measures small enough to
+    broadcast, no document moves; otherwise it is joined by term.
     """
-    gathered = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*arrays))).alias("_cells"))
-    return gathered.select(*keys, *(F.col("_cells")[column].alias(name) for column, name in arrays.items()))
+    known = known.select("term", *known.drop("term").columns)
+    if fits_broadcast(known):
+        return _vectorize_in_place(documents, known).drop("terms")
+    return _vectorize_by_join(documents, known, key).drop("terms")
 
 
-def attach_sparse_rows(documents: DataFrame, cells: DataFrame, key: str, arrays: Mapping[str, str]) -> DataFrame:
-    """Add the arrays of :func:`to_sparse_rows` to every document, empty where it has no cell."""
-    joined = documents.join(to_sparse_rows(cells, [key], arrays).hint("merge"), key, "left")
-    return joined.withColumns({name: F.coalesce(name, F.array()) for name in arrays.values()})
+def tidy(rows: DataFrame, key: str) -> DataFrame:
+    """One row per document and cell of a :func:`vectorize` result."""
+    return rows.select(key, F.inline("cells"))
 
 
-def to_cells(matrix: DataFrame, dictionary: DataFrame, key: str, term: str = "term") -> DataFrame:
-    """Expand rows of ``indices`` and ``counts`` through a dictionary into ``key``, ``term``, ``n``."""
+def expand(matrix: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """Rows of ``indices`` and ``counts`` as ``key``, ``term`` and ``n``, by a dictionary of terms and indices."""
     cells = matrix.select(key, F.inline(F.arrays_zip("indices", "counts")).alias("index", "n"))
-    return lookup(cells, dictionary.select("index", term), "index").select(key, term, "n")
+    return lookup(cells, dictionary.select("index", "term"), "index").select(key, "term", "n")
 
 
-def to_wide(cells: DataFrame, key: str, term: str = "term", prefix: str = "n_") -> DataFrame:
-    """One zero-filled count column per term, for vocabularies small enough for a spreadsheet."""
-    terms = sorted(row[0] for row in cells.select(term).distinct().take(MAX_WIDE_COLUMNS + 1))
+def to_wide(cells: DataFrame, key: str, prefix: str = "n_") -> DataFrame:
+    """Tidy cells as one zero-filled count column per term, for vocabularies that fit in a spreadsheet."""
+    terms = sorted(row.term for row in cells.select("term").distinct().take(MAX_WIDE_COLUMNS + 1))
     if len(terms) > MAX_WIDE_COLUMNS:
         raise ValueError(f"more than {MAX_WIDE_COLUMNS} terms: keep this matrix as sparse rows")
-    maps = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(term, "n"))).alias("_counts"))
-    return maps.select(key, *(F.coalesce(maps["_counts"][name], F.lit(0)).alias(prefix + name) for name in terms))
+    maps = cells.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(term, n))) AS counts"))
+    return maps.select(key, *(F.zeroifnull(maps["counts"][term]).alias(prefix + term) for term in terms))
 
 
 def hash_buckets(terms: ColumnOrName, width: int) -> Column:
@@ -51,14 +84,10 @@ def hash_buckets(terms: ColumnOrName, width: int) -> Column:
     return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(width)))
 
 
-def _tally(lists: pa.Array) -> pa.Array:
-    owners = lists.value_parent_indices().to_numpy().astype(np.int64)
-    cells, counts = np.unique(owners << 32 | lists.flatten().to_numpy(), return_counts=True)
-    offsets = pa.array(np.searchsorted(cells >> 32, np.arange(len(lists) + 1)), pa.int32())
-    columns = (cells.astype(np.int32), counts)
-    return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(offsets, column) for column in columns], ["indices", "counts"]
-    )
+def _count_buckets(buckets: pa.Array) -> pa.Array:
+    counts = _count_numbers(buckets, to_numpy(buckets.flatten()))
+    lists = [counts.by_row(counts.column), counts.by_row(counts.value)]
+    return pa.StructArray.from_arrays(lists, ["indices", "counts"])
 
 
 def hashed_counts(terms: ColumnOrName, width: int) -> Column:
@@ -66,4 +95,4 @@ def hashed_counts(terms: ColumnOrName, width: int) -> Column:
 
     It needs no vocabulary and no shuffle.
     """
-    return batch_function(_tally, "indices array<int>, counts array<bigint>")(hash_buckets(terms, width))
+    return batch_function(_count_buckets, "indices array<int>, counts array<bigint>")(hash_buckets(terms, width))

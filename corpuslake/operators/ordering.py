@@ -98,9 +98,8 @@ def quantiles(
         lower, upper = "1 + ((n_total - 1) * pct) div 100", "1 + ((n_total - 1) * pct + 99) div 100"
     else:
         lower = upper = "greatest(1, (n_total * pct + 99) div 100)"
-    wanted = ", ".join(map(str, percents))
-    touched = f"filter(array({wanted}), pct -> {lower} <= n_so_far AND {upper} > n_so_far - n)"
-    ends = ranked.select(*by, "_value", "n_total", F.expr(f"explode({touched}) AS pct"))
+    candidates = ranked.withColumn("pct", F.explode(constant(list(percents), "array<int>")))
+    ends = candidates.where(f"{lower} <= n_so_far AND {upper} > n_so_far - n")
 
     between = "min(_value) + (max(_value) - min(_value)) * ((max(n_total) - 1) * pct % 100 / 100D)"
     return ends.groupBy(*by, "pct").agg(F.expr(between if interpolate else "min(_value)").alias(column))

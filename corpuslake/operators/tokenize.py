@@ -1,6 +1,6 @@
-"""Documents as tidy tables: one row per word, pair of neighboring words or sentence.
+"""Documents as tidy tables: one row per word, pair of neighboring words, sentence or counted term.
 
-Each function replaces the text column and repeats the document's other columns in every row.
+The ``*_rows`` functions drop the text column and repeat the document's other columns in every row.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions.cleaning import clean_words
-from corpuslake.functions.stemming import stemmed
-from corpuslake.functions.tokens import distinct_sentences, is_informative, words
-from corpuslake.operators.frequency import count_by
+from corpuslake.functions.stemming import all_stemmed
+from corpuslake.functions.tokens import distinct_sentences, is_informative, tally, words
+from corpuslake.functions.values import ColumnOrName
 from corpuslake.operators.word_lists import WordList
 
 
@@ -66,8 +66,16 @@ def informative(rows: DataFrame, stop_words: WordList, *columns: str) -> DataFra
     return rows
 
 
-def stem_counts(documents: DataFrame, key: str, text: str, stop_words: WordList, min_length: int = 3) -> DataFrame:
-    """The count ``n`` per document and ``term``: the stem of a cleaned word that is no stop word."""
-    cleaned = stop_words.drop_rows(documents.select(key, F.explode(clean_words(text)).alias("word")), "word")
-    terms = cleaned.select(key, stemmed("word").alias("term")).where(F.length("term") >= min_length)
-    return count_by(terms, key, "term")
+def term_counts(documents: DataFrame, key: str, terms: ColumnOrName, name: str = "term") -> DataFrame:
+    """One row per document and distinct value of an array: ``key``, ``name``, the count ``n`` and its share ``tf``.
+
+    Each document is counted within its own row, so nothing is shuffled.
+    """
+    return documents.select(key, F.inline(tally(terms)).alias(name, "n", "tf"))
+
+
+def stem_arrays(documents: DataFrame, key: str, text: str, stop_words: WordList, min_length: int = 3) -> DataFrame:
+    """Replace the text by the array ``terms``: the stems of its cleaned words that are no stop words."""
+    cleaned = stop_words.drop_from_arrays(documents.withColumn("terms", clean_words(text)).drop(text), key, "terms")
+    stems = cleaned.withColumn("terms", all_stemmed("terms"))
+    return stems.withColumn("terms", F.expr(f"filter(terms, term -> length(term) >= {min_length})"))

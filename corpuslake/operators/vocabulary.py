@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions.values import share_ceil, share_floor
-from corpuslake.operators.joins import lookup
 from corpuslake.operators.ordering import number_rows
-from corpuslake.runtime import materialize
 
 
-def vocabulary(counts: DataFrame, term: str = "term") -> DataFrame:
-    """From counts ``n`` per document and term, each term's ``term_count`` and ``doc_count``."""
-    return counts.groupBy(term).agg(F.expr("sum(n) AS term_count"), F.expr("count(*) AS doc_count"))
+def vocabulary(documents: DataFrame) -> DataFrame:
+    """Each ``term`` in the array column ``terms``, with its ``term_count`` and ``doc_count``.
+
+    Only partial counts per term are shuffled, never documents.
+    """
+    # A document lists all its terms and then each distinct one, so one aggregation gives both counts.
+    listed = documents.selectExpr("size(terms) AS length", "posexplode(concat(terms, array_distinct(terms)))")
+    return listed.groupBy(F.col("col").alias("term")).agg(
+        F.expr("count_if(pos < length) AS term_count"), F.expr("count_if(pos >= length) AS doc_count")
+    )
 
 
 def prune(
-    terms: DataFrame, n_documents: Column, *, min_count: int = 1, min_share: float = 0.0, max_share: float = 1.0
+    terms: DataFrame, n_documents: int, *, min_count: int = 1, min_share: float = 0.0, max_share: float = 1.0
 ) -> DataFrame:
     """The terms that occur often enough and in a share of the documents within the bounds, inclusive."""
-    fewest, most = share_ceil(n_documents, min_share), share_floor(n_documents, max_share)
+    fewest, most = share_ceil(F.lit(n_documents), min_share), share_floor(F.lit(n_documents), max_share)
     return terms.where((F.col("term_count") >= min_count) & F.col("doc_count").between(fewest, most))
 
 
-def keep_frequent(counts: DataFrame, min_count: int, term: str = "term") -> DataFrame:
-    """The counts per document of those terms that occur at least ``min_count`` times overall."""
-    frequent = vocabulary(counts, term).where(F.col("term_count") >= min_count).select(term)
-    return lookup(counts, materialize(frequent), term, "semi").select(counts.columns)
-
-
 def fold_rare(totals: DataFrame, term: str, min_count: int, bucket: str = "infrequent") -> DataFrame:
     """Merge the terms whose ``n`` is below ``min_count`` into one, summing all other columns."""
     folded = F.when(F.col("n") < min_count, bucket).otherwise(F.col(term)).alias(term)

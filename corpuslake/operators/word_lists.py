@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.functions.values import sql_strings
@@ -30,6 +31,11 @@ class WordList:
         self._table = materialize(listed.distinct()) if len(head) > most else None
         self._literals = sql_strings(sorted({row.word for row in head}))
 
+    @classmethod
+    def standard(cls, spark: SparkSession, language: str = "english") -> WordList:
+        """The stop words that come with Spark, for use without a table of one's own."""
+        return cls(small_table(spark, [], "word string"), StopWordsRemover.loadDefaultStopWords(language))
+
     def _holds(self, word: str) -> str:
         return f"`{word}` IN ({self._literals})" if self._literals else "false"
 
@@ -46,12 +52,16 @@ class WordList:
             rows = self.flag(rows, column, "_listed").where("NOT _listed").drop("_listed")
         return rows
 
+    def blank_in_arrays(self, documents: DataFrame, key: str, column: str) -> DataFrame:
+        """Replace the listed words in each document's array ``column`` by null, so that no new neighbors arise."""
+        if self._table is None:
+            blanked = f"transform(`{column}`, word -> if({self._holds('word')}, NULL, word))"
+            return documents.withColumn(column, F.expr(blanked))
+        tokens = self.flag(documents.select(key, F.posexplode(column)), "col", "listed")
+        in_order = "sort_array(collect_list(struct(pos, if(listed, NULL, col) AS word))).word AS _blanked"
+        joined = documents.join(tokens.groupBy(key).agg(F.expr(in_order)).hint("merge"), key, "left")
+        return joined.withColumn(column, F.coalesce("_blanked", F.array())).drop("_blanked")
+
     def drop_from_arrays(self, documents: DataFrame, key: str, column: str) -> DataFrame:
         """Take the listed words out of each document's array ``column``, keeping the order of the rest."""
-        if self._table is None:
-            unlisted = F.expr(f"filter(`{column}`, word -> NOT {self._holds('word')})")
-            return documents.withColumn(column, unlisted)
-        tokens = self.drop_rows(documents.select(key, F.posexplode(column).alias("_place", "_word")), "_word")
-        in_order = F.sort_array(F.collect_list(F.struct("_place", "_word")))["_word"]
-        kept = tokens.groupBy(key).agg(in_order.alias("_kept"))
-        return documents.join(kept, key, "left").withColumn(column, F.coalesce("_kept", F.array())).drop("_kept")
+        return self.blank_in_arrays(documents, key, column).withColumn(column, F.array_compact(column))

@@ -3,10 +3,10 @@
 from corpuslake.plans.messages.classifiers import (
     sms_balanced_scoring,
     sms_boosted_scoring,
-    sms_ensemble_vote,
     sms_feature_importance,
     sms_logistic_cv,
 )
+from corpuslake.plans.messages.ensemble import sms_ensemble_vote, sms_model_cutoffs
 from corpuslake.plans.messages.exploration import (
     sms_class_balance,
     sms_feature_correlation,
@@ -49,6 +49,7 @@ __all__ = [
     "sms_kmeans",
     "sms_length_density",
     "sms_logistic_cv",
+    "sms_model_cutoffs",
     "sms_naive_bayes_search",
     "sms_nearest_neighbors",
     "sms_normalized_features",

@@ -24,7 +24,7 @@ def labeled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def only_labeled(kept: DataFrame) -> DataFrame:
     """:func:`labeled_messages` from kept messages at hand."""
-    return kept.where("target IN ('yes', 'no')").selectExpr(KEY, "target", "message", "target = 'yes' AS actual")
+    return kept.where("target IN ('yes', 'no')").drop("n_seen").withColumn("actual", F.col("target") == "yes")
 
 
 def with_score_sheet(train: DataFrame, data_dir: str) -> DataFrame:

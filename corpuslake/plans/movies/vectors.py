@@ -7,43 +7,43 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.tokens import ngrams_up_to, words
 from corpuslake.ml.decomposition import topic_loadings
-from corpuslake.operators.frequency import count_by
-from corpuslake.operators.matrices import attach_sparse_rows, hashed_counts
+from corpuslake.operators.matrices import hashed_counts, tidy, vectorize
 from corpuslake.operators.projection import project
 from corpuslake.operators.sampling import DEFAULT_SEED, exact_sample
-from corpuslake.operators.weighting import apply_idf, fit_idf
+from corpuslake.operators.vocabulary import prune, vocabulary
+from corpuslake.operators.weighting import with_idf
 from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
-from corpuslake.sources.tables import read_by_key, read_spread, read_table
+from corpuslake.sources.tables import read_spread, read_table
 
 KEY = "review_key"
 # First and second person pronouns, which say nothing about a film.
 PRONOUNS = ("i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours")
 
 
-def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count ``n`` per review and ``term``: a word, or two that are neighbors once pronouns are gone."""
+def _term_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's ``terms``: its words, and each two that are neighbors once pronouns are gone."""
     remaining = F.filter(words("review"), lambda word: ~word.isin(*PRONOUNS))
-    reviews = read_by_key(spark, data_dir, "movie_reviews").select(KEY, remaining.alias("words"))
-    return count_by(reviews.select(KEY, F.explode(ngrams_up_to("words", 2, "_")).alias("term")), KEY, "term")
+    reviews = read_spread(spark, data_dir, "movie_reviews").select(KEY, remaining.alias("words"))
+    return reviews.select(KEY, ngrams_up_to("words", 2, "_").alias("terms"))
 
 
-def _pruned_vocabulary(counts: DataFrame, data_dir: str) -> DataFrame:
-    """The terms that occur at least 10 times, and in 0.1% to 50% of all reviews."""
-    n_reviews = read_table(counts.sparkSession, data_dir, "movie_reviews").count()
-    return fit_idf(counts, F.lit(n_reviews), min_count=10, min_share=0.001, max_share=0.5)
+def _pruned_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that occur at least 10 times, and in 0.1% to 50% of all reviews, with their weights."""
+    n_reviews = read_table(spark, data_dir, "movie_reviews").count()
+    terms = vocabulary(_term_arrays(spark, data_dir))
+    return with_idf(prune(terms, n_reviews, min_count=10, min_share=0.001, max_share=0.5), n_reviews)
 
 
 def movie_ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs that are neither too rare nor too common, with their counts."""
-    return _pruned_vocabulary(_term_counts(spark, data_dir), data_dir).select("term", "term_count", "doc_count")
+    return _pruned_vocabulary(spark, data_dir).select("term", "term_count", "doc_count")
 
 
 def movie_l1_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's counts over the pruned vocabulary, with weights that sum to one."""
-    counts = _term_counts(spark, data_dir)
-    kept = materialize(_pruned_vocabulary(counts, data_dir).select("term"))
-    return apply_idf(counts, kept, KEY).selectExpr(KEY, "term", "n", "tf AS weight")
+    kept = materialize(_pruned_vocabulary(spark, data_dir).select("term"))
+    return tidy(vectorize(_term_arrays(spark, data_dir), kept, KEY), KEY).withColumnRenamed("tf", "weight")
 
 
 def movie_hashed_vectors(spark: SparkSession, data_dir: str, *, width: int = 2**14) -> DataFrame:
@@ -65,16 +65,16 @@ def movie_lsa_topics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``vocabulary``, with the terms' weights, and their topic ``loadings``.
     """
     store = Store.for_job(spark, out_dir, "movie_lsa_topics")
-    counts = _term_counts(spark, data_dir)
-    vocabulary = store.write("vocabulary", _pruned_vocabulary(counts, data_dir))
-    cells = materialize(apply_idf(counts, vocabulary, KEY).selectExpr(KEY, "term", "n", "tf * idf AS weight"))
-    loadings = store.write("loadings", topic_loadings(cells, KEY, topics))
-
-    reviews = read_table(spark, data_dir, "movie_reviews").select(KEY)
-    rows = attach_sparse_rows(reviews, cells, KEY, {"term": "terms", "weight": "weights", "n": "counts"})
-    return project(rows, loadings, KEY, topics).selectExpr(
-        KEY, "aggregate(counts, 0L, (sum, n) -> sum + n) AS n_terms", "vector AS topics"
+    known = store.write("vocabulary", _pruned_vocabulary(spark, data_dir)).select("term", "idf")
+    rows = vectorize(_term_arrays(spark, data_dir), known, KEY).selectExpr(
+        KEY,
+        "aggregate(cells.n, 0L, (sum, n) -> sum + n) AS n_terms",
+        "cells.term AS terms",
+        "transform(cells, cell -> cell.tf * cell.idf) AS weights",
     )
+    rows = materialize(rows)
+    loadings = store.write("loadings", topic_loadings(rows, KEY, topics))
+    return project(rows, loadings, KEY, topics).selectExpr(KEY, "n_terms", "vector AS topics")
 
 
 def movie_sample_split(spark: SparkSession, data_dir: str, *, size: int = 4000, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -9,7 +9,7 @@ from corpuslake.functions.statistics import pearson
 from corpuslake.functions.values import at_decimals
 from corpuslake.operators.frequency import count_by, top_per_group
 from corpuslake.operators.sentiment import negation_aware_score, scored_words
-from corpuslake.operators.weighting import TIE_DECIMALS, tf_idf
+from corpuslake.operators.weighting import TIE_DECIMALS, tf_idf, with_pooled_tf
 from corpuslake.plans.reviews.inputs import informative_words, reviews
 from corpuslake.plans.word_lists import lexicons
 from corpuslake.runtime import materialize
@@ -18,7 +18,7 @@ from corpuslake.runtime import materialize
 def clothing_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The informative words that set each article's pooled reviews apart, by tf-idf; ties are kept."""
     tokens = informative_words(spark, data_dir, "clothing_id").where("clothing_id IS NOT NULL")
-    weights = tf_idf(materialize(count_by(tokens, "clothing_id", "word")), "clothing_id", "word", pooled=True)
+    weights = tf_idf(with_pooled_tf(materialize(count_by(tokens, "clothing_id", "word")), "clothing_id"), "word")
     leaders = top_per_group(weights, ["clothing_id"], k, at_decimals("tf_idf", TIE_DECIMALS))
     return leaders.select("clothing_id", "word", "n", "tf_idf")
 

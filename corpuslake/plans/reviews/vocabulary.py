@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.functions.stemming import stemmed
+from corpuslake.functions.tokens import words
 from corpuslake.functions.values import utc_month, whole_number
 from corpuslake.operators.collocations import collocation_test
 from corpuslake.operators.frequency import count_by, log_histogram
 from corpuslake.operators.joins import lookup
-from corpuslake.operators.matrices import to_sparse_rows
+from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.sketches import distinct_so_far, frequent_items
 from corpuslake.operators.tokenize import bigram_rows, informative, word_rows, words_in_context
-from corpuslake.operators.vocabulary import fold_rare, numbered, vocabulary
-from corpuslake.operators.weighting import share_of_document
+from corpuslake.operators.vocabulary import fold_rare, numbered
 from corpuslake.operators.word_classes import tag_words
 from corpuslake.plans.reviews.inputs import KEY, MIN_COUNT, informative_words, reviews
 from corpuslake.plans.speeches import inputs as speech_inputs
@@ -36,13 +36,14 @@ def review_bag_of_words(
     Reviews without such a word are left out.
     """
     store = Store.for_job(spark, out_dir, "review_bag_of_words")
-    record = (KEY, "clothing_id", "age", "rating")
-    counts = materialize(count_by(informative_words(spark, data_dir, *record[1:]), *record, "word"))
-    frequent = vocabulary(counts, "word").where(F.col("term_count") >= min_count)
-    known = store.write("vocabulary", numbered(frequent, "word"))
-    cells = lookup(counts, known.select("word", "index"), "word")
-    rows = to_sparse_rows(cells, record, {"index": "indices", "word": "words", "n": "counts"})
-    return store.write("features", rows.withColumn("age", whole_number("age"))).drop("indices")
+    records = materialize(reviews(spark, data_dir, "clothing_id", "age", "rating", "review_text"))
+    tokens = informative(word_rows(records, "review_text"), all_stop_words(spark, data_dir), "word")
+    frequent = count_by(tokens, F.col("word").alias("term")).where(F.col("n") >= min_count)
+    known = store.write("vocabulary", numbered(frequent)).drop("n")
+    typed = records.withColumns({"age": whole_number("age"), "terms": words("review_text")}).drop("review_text")
+    arrays = {"indices": F.col("cells.index"), "words": F.col("cells.term"), "counts": F.col("cells.n")}
+    rows = vectorize(typed, known, KEY).where("size(cells) > 0").withColumns(arrays).drop("cells")
+    return store.write("features", rows).drop("indices")
 
 
 def review_stem_counts(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
@@ -77,23 +78,29 @@ def frequency_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30)
     """The long tail of word use: log-scale histograms of review word counts and speech term frequencies."""
     tokens = word_rows(reviews(spark, data_dir, "review_text"), "review_text")
     counts = count_by(all_stop_words(spark, data_dir).drop_rows(tokens, "word"), "word")
-    shares = speech_inputs.word_counts(spark, data_dir).withColumn("share", share_of_document(speech_inputs.KEY))
+    shares = speech_inputs.word_counts(spark, data_dir)
     return (
         log_histogram(counts, "n", bins)
         .selectExpr("'review_counts' AS series", "*")
-        .union(log_histogram(shares, "share", bins).selectExpr("'speech_shares'", "*"))
+        .union(log_histogram(shares, "tf", bins).selectExpr("'speech_shares'", "*"))
     )
 
 
 def review_vocabulary_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_count: int = MIN_COUNT,
+    through: str | None = None,
 ) -> DataFrame:
     """Bring the vocabulary kept in ``out_dir`` up to date with the months that it hasn't seen.
 
     Returns the frequent informative words with the month in which each ``entered`` the vocabulary.
+    A month is loaded only once, so while one is still running, name the month before it in ``through``.
     """
     kept = MonthlyVocabulary(Store.for_job(spark, out_dir, "review_vocabulary_refresh"), min_count)
-    fresh = reviews(spark, data_dir, "received_at", "review_text", where=kept.is_new("received_at"))
+    fresh = reviews(spark, data_dir, "received_at", "review_text", where=kept.is_due("received_at", through))
     tokens = word_rows(fresh.select(KEY, utc_month("received_at").alias("month"), "review_text"), "review_text")
     kept.load(informative(tokens, all_stop_words(spark, data_dir), "word"), KEY)
     return kept.current()

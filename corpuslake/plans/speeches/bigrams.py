@@ -35,12 +35,12 @@ def speech_bigram_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def top_bigrams_by_speech(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The most frequent content bigrams of every speech; ties are kept."""
-    return top_per_group(content_bigram_counts(spark, data_dir), [KEY], k)
+    return top_per_group(content_bigram_counts(spark, data_dir).drop("tf"), [KEY], k)
 
 
 def bigram_tf_idf(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Each speech's most characteristic content bigrams by tf-idf; ties are kept."""
-    weights = tf_idf(content_bigram_counts(spark, data_dir), KEY, "bigram")
+    weights = tf_idf(content_bigram_counts(spark, data_dir), "bigram")
     return top_per_group(weights, [KEY], k, at_decimals("tf_idf", TIE_DECIMALS)).drop("place")
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.functions.statistics import correlation_p_value, pearson
-from corpuslake.functions.tokens import distinct_sentences, words
+from corpuslake.functions.tokens import distinct_sentences, tally, words
 from corpuslake.functions.values import at_decimals
-from corpuslake.operators.frequency import count_by, grand_total, top_per_group, top_with_ties
+from corpuslake.operators.frequency import grand_total, top_per_group, top_with_ties
 from corpuslake.operators.joins import lookup
-from corpuslake.operators.tokenize import word_rows
-from corpuslake.operators.weighting import TIE_DECIMALS, share_of_document, tf_idf
-from corpuslake.plans.speeches.inputs import KEY, content_word_counts, speeches, word_counts
+from corpuslake.operators.tokenize import term_counts, word_rows
+from corpuslake.operators.weighting import TIE_DECIMALS, tf_idf
+from corpuslake.plans.speeches.inputs import KEY, speeches, word_arrays, word_counts, word_totals
 from corpuslake.plans.word_lists import all_stop_words
 from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
@@ -31,26 +31,30 @@ def speech_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _content_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_stop_words(spark, data_dir).drop_rows(word_totals(spark, data_dir), "word")
+
+
 def top_content_words(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The most frequent content words of all speeches; ties are kept."""
-    content = all_stop_words(spark, data_dir).drop_rows(word_rows(speeches(spark, data_dir)), "word")
-    return top_with_ties(count_by(content, "word"), k)
+    return top_with_ties(_content_totals(spark, data_dir), k)
 
 
 def top_words_by_speech(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The most frequent content words of every speech; ties are kept."""
-    return top_per_group(content_word_counts(spark, data_dir), [KEY], k)
+    content = all_stop_words(spark, data_dir).drop_from_arrays(word_arrays(spark, data_dir), KEY, "terms")
+    return top_per_group(term_counts(content, KEY, "terms", "word").drop("tf"), [KEY], k)
 
 
 def _with_shares(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    shares = totals.select("word", F.col("n").alias("total"), (F.col("n") / grand_total(totals)).alias("corpus_share"))
-    return lookup(counts, shares, "word").selectExpr(KEY, "word", "n", "n / total AS word_share_by_doc", "corpus_share")
+    matched = lookup(counts, totals.withColumnRenamed("n", "total"), "word")
+    corpus_share = (F.col("total") / grand_total(totals)).alias("corpus_share")
+    return matched.select(KEY, "word", "n", F.expr("n / total AS word_share_by_doc"), corpus_share)
 
 
 def word_share_by_speech(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each content word's uses that falls in a speech, beside the word's share of the corpus."""
-    counts = content_word_counts(spark, data_dir)
-    return _with_shares(counts, materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))))
+    return _with_shares(word_counts(spark, data_dir), materialize(_content_totals(spark, data_dir)))
 
 
 def speech_frequency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,10 +64,9 @@ def speech_frequency_report(spark: SparkSession, data_dir: str, out_dir: str | N
     p-values under 1e-12 are given as 0. Writes ``word_counts``, ``top_words`` and ``word_shares``.
     """
     store = Store.for_job(spark, out_dir, "speech_frequency_report")
-    counts = content_word_counts(spark, data_dir)
-    totals = store.write("word_counts", counts.groupBy("word").agg(F.sum("n").alias("n")))
+    totals = store.write("word_counts", _content_totals(spark, data_dir))
     store.write("top_words", top_with_ties(totals, 10))
-    shares = store.write("word_shares", _with_shares(counts, totals))
+    shares = store.write("word_shares", _with_shares(word_counts(spark, data_dir), totals))
 
     r = F.when(F.count("*") >= 3, pearson("corpus_share", "word_share_by_doc"))
     tested = shares.groupBy(KEY).agg(F.count("*").alias("n_distinct"), r.alias("r"))
@@ -73,9 +76,9 @@ def speech_frequency_report(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def zipf_curve(spark: SparkSession, data_dir: str, *, rank_limit: int = 500) -> DataFrame:
     """Each speech's words ranked by count, with their term frequency, for ranks below ``rank_limit``."""
-    rank = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("n"), "word"))
-    ranked = word_counts(spark, data_dir).select(KEY, rank.alias("word_rank"), "word", "n")
-    return ranked.withColumn("term_freq", share_of_document(KEY)).where(F.col("word_rank") < rank_limit)
+    by_count = F.transform(tally("terms"), lambda cell: F.struct(-cell.n, cell.alias("cell")))
+    ranked = word_arrays(spark, data_dir).select(KEY, F.posexplode(F.slice(F.sort_array(by_count), 1, rank_limit - 1)))
+    return ranked.select(KEY, F.col("pos") + 1, "col.cell.*").toDF(KEY, "word_rank", "word", "n", "term_freq")
 
 
 def speech_tf_idf_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 10) -> DataFrame:
@@ -84,5 +87,5 @@ def speech_tf_idf_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``tf_idf`` for all speeches and words.
     """
     store = Store.for_job(spark, out_dir, "speech_tf_idf_report")
-    weights = store.write("tf_idf", tf_idf(word_counts(spark, data_dir), KEY, "word"))
+    weights = store.write("tf_idf", tf_idf(word_counts(spark, data_dir), "word"))
     return top_per_group(weights, [KEY], k, at_decimals("tf_idf", TIE_DECIMALS)).drop("place")

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpuslake.functions.tokens import ngrams, words
 from corpuslake.operators.frequency import count_by
-from corpuslake.operators.tokenize import bigram_rows, word_rows
+from corpuslake.operators.tokenize import term_counts, word_rows
 from corpuslake.plans.word_lists import all_stop_words
-from corpuslake.sources.tables import read_by_key, read_spread
+from corpuslake.sources.tables import read_spread
 
 KEY = "speech_id"
 
 
 def speeches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``speech_id`` and ``text``, for jobs that don't group by speech."""
+    """``speech_id`` and ``text``."""
     return read_spread(spark, data_dir, "speeches").select(KEY, "text")
 
 
-def speeches_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``speech_id`` and ``text``, partitioned so that grouping and ranking per speech need no shuffle."""
-    return read_by_key(spark, data_dir, "speeches").select(KEY, "text")
+def word_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``speech_id`` and its words as the array ``terms``."""
+    return speeches(spark, data_dir).select(KEY, words("text").alias("terms"))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +30,11 @@ def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count ``n`` per speech and ``word``."""
-    return count_by(word_rows(speeches_by_key(spark, data_dir)), KEY, "word")
-
-
-def content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`word_counts` without stop words."""
-    return all_stop_words(spark, data_dir).drop_rows(word_counts(spark, data_dir), "word")
+    """The count ``n`` per speech and ``word``, and its share ``tf`` of the speech."""
+    return term_counts(speeches(spark, data_dir), KEY, words("text"), "word")
 
 
 def content_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count ``n`` per speech and ``bigram`` in which neither word is a stop word."""
-    pairs = bigram_rows(speeches_by_key(spark, data_dir))
-    return count_by(all_stop_words(spark, data_dir).drop_rows(pairs, "word1", "word2"), KEY, "bigram")
+    """Like :func:`word_counts`, for each ``bigram`` in which neither word is a stop word."""
+    gapped = all_stop_words(spark, data_dir).blank_in_arrays(word_arrays(spark, data_dir), KEY, "terms")
+    return term_counts(gapped, KEY, F.array_compact(ngrams("terms", 2)), "bigram")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.operators.frequency import row_count
-from corpuslake.operators.joins import lookup
-from corpuslake.operators.matrices import attach_sparse_rows, to_cells
-from corpuslake.operators.tokenize import stem_counts
-from corpuslake.operators.vocabulary import numbered, vocabulary
-from corpuslake.plans.speeches.inputs import KEY, speeches, word_counts
+from corpuslake.operators.matrices import expand, vectorize
+from corpuslake.operators.tokenize import stem_arrays, term_counts
+from corpuslake.operators.vocabulary import numbered
+from corpuslake.plans.speeches.inputs import KEY, speeches, word_arrays, word_totals
 from corpuslake.plans.word_lists import basic_stop_words
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import read_table
@@ -25,10 +24,10 @@ def speech_term_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``matrix``, its ``terms`` and its ``dimensions``.
     """
     store = Store.for_job(spark, out_dir, "speech_term_matrix")
-    stop_words = basic_stop_words(spark, data_dir, SPOKEN_FILLERS)
-    matrix = store.write("matrix", stem_counts(speeches(spark, data_dir), KEY, "text", stop_words))
-    terms = store.write("terms", vocabulary(matrix))
-    sizes = terms.selectExpr("count(*) AS n_terms", "coalesce(sum(doc_count), 0) AS n_cells")
+    stems = stem_arrays(speeches(spark, data_dir), KEY, "text", basic_stop_words(spark, data_dir, SPOKEN_FILLERS))
+    matrix = store.write("matrix", term_counts(stems, KEY, "terms").drop("tf"))
+    totals = matrix.groupBy("term").agg(F.expr("sum(n) AS term_count"), F.expr("count(*) AS doc_count"))
+    sizes = store.write("terms", totals).selectExpr("count(*) AS n_terms", "coalesce(sum(doc_count), 0) AS n_cells")
     store.write("dimensions", sizes.withColumn("n_documents", row_count(read_table(spark, data_dir, "speeches"))))
     return matrix
 
@@ -39,10 +38,10 @@ def sparse_matrix_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     Writes ``dictionary`` and ``matrix``, and from these two the tidy ``counts`` again.
     """
     store = Store.for_job(spark, out_dir, "sparse_matrix_round_trip")
-    counts = word_counts(spark, data_dir)
-    dictionary = store.write("dictionary", numbered(counts.select("word").distinct(), "word"))
-    widths = read_table(spark, data_dir, "speeches").select(KEY, F.lit(dictionary.count()).cast("bigint").alias("width"))
-    rows = attach_sparse_rows(widths, lookup(counts, dictionary, "word"), KEY, {"index": "indices", "n": "counts"})
+    dictionary = store.write("dictionary", numbered(word_totals(spark, data_dir).selectExpr("word AS term")))
+    rows = vectorize(word_arrays(spark, data_dir), dictionary, KEY).selectExpr(
+        KEY, f"{dictionary.count()}L AS width", "cells.index AS indices", "cells.n AS counts"
+    )
     matrix = store.write("matrix", rows)
-    store.write("counts", to_cells(matrix, dictionary, KEY, "word"))
+    store.write("counts", expand(matrix, dictionary, KEY).withColumnRenamed("term", "word"))
     return matrix

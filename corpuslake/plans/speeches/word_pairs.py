@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.operators.cooccurrence import both_orders, correlated_items, cross_products
+from corpuslake.operators.cooccurrence import both_orders, correlated_terms, pair_counts
 from corpuslake.operators.frequency import count_by
-from corpuslake.plans.speeches.inputs import KEY, content_word_counts, word_counts
-from corpuslake.runtime import materialize
+from corpuslake.plans.speeches.inputs import KEY, word_arrays
+from corpuslake.plans.word_lists import all_stop_words
 from corpuslake.sources.store import Store
 
 
@@ -21,8 +21,8 @@ def word_pair_counts(
     answers from it; further words can be looked up there.
     """
     store = Store.for_job(spark, out_dir, "word_pair_counts")
-    pairs = both_orders(cross_products(content_word_counts(spark, data_dir), KEY, "word"))
-    return store.write("word_pairs", pairs).where(F.col("item1") == word)
+    content = all_stop_words(spark, data_dir).drop_from_arrays(word_arrays(spark, data_dir), KEY, "terms")
+    return store.write("word_pairs", both_orders(pair_counts(content, KEY))).where(F.col("item1") == word)
 
 
 def word_phi_graph(
@@ -34,7 +34,7 @@ def word_phi_graph(
     ``vertices``.
     """
     store = Store.for_job(spark, out_dir, "word_phi_graph")
-    pairs = correlated_items(materialize(word_counts(spark, data_dir)), KEY, "word", above + 1, threshold)
+    pairs = correlated_terms(word_arrays(spark, data_dir), KEY, above + 1, threshold)
     edges = store.write("edges", both_orders(pairs))
     store.write("vertices", count_by(edges, "item1").toDF("vertex", "degree"))
     return edges

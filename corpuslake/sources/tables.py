@@ -34,7 +34,6 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
-_TEXT_BYTES_PER_TASK = 64 << 20
 _MERGED_BELOW_BYTES = 512 << 10
 
 
@@ -53,15 +52,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores, table.columns[0]) if _file_bytes(table) < cores * _ROW_GROUP_BYTES else table
 
 
-def read_by_key(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table partitioned by its unique key, for jobs that group or rank within each document.
-
-    Moving the raw text once costs less than moving its words for each such step.
-    """
-    table = read_table(spark, data_dir, name)
-    return table.repartition(max(parallelism(spark), _file_bytes(table) // _TEXT_BYTES_PER_TASK), table.columns[0])
-
-
 def keep_spread(shuffled: DataFrame, scan: DataFrame) -> DataFrame:
     """Rows that came from ``scan`` through a shuffle, spread again if Spark has merged them for their small size.
 

@@ -16,6 +16,11 @@ from corpuslake.sources.store import Store
 _SCHEMA = "word string, n bigint, n_reviews bigint, entered string"
 
 
+def _end_of(month: str) -> datetime:
+    year, number = map(int, month.split("-"))
+    return datetime(year + number // 12, number % 12 + 1, 1, tzinfo=UTC)
+
+
 @dataclass(frozen=True)
 class MonthlyVocabulary:
     """Running word counts, rare words included, kept in a store.
@@ -33,13 +38,11 @@ class MonthlyVocabulary:
         names = filesystem.child_names(self.store.spark, self.store.path("loaded"))
         return [name.removesuffix(".json") for name in names]
 
-    def is_new(self, instant: str) -> Column:
-        """Whether a timestamp column lies after the loaded months; scans can skip files by it."""
+    def is_due(self, instant: str, through: str | None = None) -> Column:
+        """Whether a timestamp lies after the loaded months and not after ``through``; scans skip files by it."""
+        due = F.col(instant) < _end_of(through) if through else F.lit(True)
         months = self.loaded_months()
-        if not months:
-            return F.lit(True)
-        year, month = map(int, months[-1].split("-"))
-        return F.col(instant) >= datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
+        return due & (F.col(instant) >= _end_of(months[-1])) if months else due
 
     def counts(self) -> DataFrame:
         """Every word so far: ``n``, ``n_reviews``, and the month it ``entered``, null while it is rare."""

@@ -53,4 +53,5 @@ def test_projection_sums_known_terms_only(spark, either_size):
         [(1, ["a", "x", "b"], [2.0, 9.0, 1.0]), (2, ["x"], [1.0]), (3, [], [])],
         "id int, terms array<string>, weights array<double>",
     )
-    assert rows_of(project(documents, vectors, "id", 2)) == [(1, [2.5, 2.0], 3.0), (2, [0.0, 0.0], 0.0), (3, [0.0, 0.0], 0.0)]
+    found = project(documents, vectors, "id", 2).select("id", "vector", "known_weight")
+    assert rows_of(found) == [(1, [2.5, 2.0], 3.0), (2, [0.0, 0.0], 0.0), (3, [0.0, 0.0], 0.0)]

@@ -69,6 +69,13 @@ def test_ensemble_vote(spark, data_dir, store):
     assert written.min() >= 0.7
 
 
+def test_model_cutoffs_are_the_best_points_of_the_written_curves(spark, data_dir, store):
+    found = messages.sms_model_cutoffs(spark, data_dir, store.root).toPandas().set_index("model").sort_index()
+    curves = store.read("roc_curves").toPandas()
+    assert len(found) == 4 and found.youden.min() > 0.6
+    assert np.allclose(found.youden, (curves.tpr - curves.fpr).groupby(curves.model).max())
+
+
 def test_term_classifiers(spark, data_dir, store, n_labeled):
     found = messages.sms_term_classifiers(spark, data_dir, store.root).toPandas()
     test = check_split(found)

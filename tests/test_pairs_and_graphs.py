@@ -21,25 +21,25 @@ def matrix():
     return counts
 
 
-def cells_of(spark, matrix):
-    cells = [(int(row), int(column), int(matrix[row, column])) for row, column in np.argwhere(matrix)]
-    return spark.createDataFrame(cells, "doc int, item int, n long")
-
-
 def test_cross_products_over_many_tiles(spark, matrix, monkeypatch):
     monkeypatch.setattr(cooccurrence, "_CELLS_PER_SHARD", 500)
     monkeypatch.setattr(cooccurrence, "_PRODUCTS_PER_TILE", 2000)
+    rows = [[(f"{term:02}", n) for term, n in enumerate(counts) if n][::-1] for counts in matrix.tolist()]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc int, cells array<struct<term: string, value: int>>")
     products = np.triu(matrix.T @ matrix, 1)
-    found = cooccurrence.cross_products(cells_of(spark, matrix), "doc", "item", value="n")
-    assert rows_of(found) == [(first, second, products[first, second]) for first, second in np.argwhere(products)]
+    expected = [(f"{first:02}", f"{second:02}", products[first, second]) for first, second in np.argwhere(products)]
+    assert rows_of(cooccurrence.cross_products(documents, "doc")) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.65])
 def test_pruning_by_support_loses_no_correlated_pair(spark, matrix, threshold):
+    rows = [np.repeat(np.arange(len(counts)), counts).astype(str).tolist() for counts in matrix]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc int, terms array<string>")
+    pairs = cooccurrence.correlated_terms(documents, "doc", 1, threshold).collect()
+    found = sorted((sorted([int(pair.item1), int(pair.item2)]), pair.phi) for pair in pairs)
     correlations = np.triu(np.corrcoef(matrix[:, :-1].T > 0), 1)
-    found = cooccurrence.correlated_items(cells_of(spark, matrix), "doc", "item", 1, threshold).collect()
-    assert found and sorted(sorted(row[:2]) for row in found) == np.argwhere(correlations > threshold).tolist()
-    assert all(row.phi == pytest.approx(correlations[min(row[:2]), max(row[:2])]) for row in found)
+    strong = np.argwhere(correlations > threshold).tolist()
+    assert strong and found == [(pair, pytest.approx(correlations[*pair])) for pair in strong]
 
 
 def test_components_of_a_scattered_chain_a_hub_and_a_loop(spark, either_size):

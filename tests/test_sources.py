@@ -47,8 +47,7 @@ def test_an_empty_folder_has_no_documents(spark, tmp_path):
 
 def test_top_words_of_one_file(spark, tmp_path, store):
     (tmp_path / "talk.txt").write_text("The ship, the SHIP\nand a sail\r\nrope")
-    stop_words = WordList(spark.createDataFrame([("the",), ("and",), ("a",)], "word string"))
-    found = file_top_words(spark, str(tmp_path / "talk.txt"), stop_words, store.root, k=2)
+    found = file_top_words(spark, str(tmp_path / "talk.txt"), WordList.standard(spark), store.root, k=2)
     assert rows_of(found) == [("rope", 1, 0.25, "25.0%"), ("sail", 1, 0.25, "25.0%"), ("ship", 2, 0.5, "50.0%")]
     assert ("the", 2) in rows_of(store.read("word_counts"))
 

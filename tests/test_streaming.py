@@ -108,15 +108,15 @@ def test_compaction_changes_no_row(spark, tmp_path, store):
 
 
 def test_vocabulary_resumes_without_counting_a_month_twice(spark, tmp_path, store, monkeypatch):
-    def refresh(*texts):
+    def refresh(*texts, through=None):
         rows = [{"review_id": month, "review_text": text, "received_at": day(28, month)} for month, text in enumerate(texts, 10)]
         folder = write_tables(tmp_path / f"tables{len(texts)}", reviews=rows)
-        return rows_of(review_vocabulary_refresh(spark, folder, store.root, min_count=3))
+        return rows_of(review_vocabulary_refresh(spark, folder, store.root, min_count=3, through=through))
 
     def fail(*_):
         raise OSError("lost before the month was recorded")
 
-    assert refresh("wool wool silk") == []
+    assert refresh("wool wool silk", "wool silk silk", through="2024-10") == []
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost before"):
         patch.setattr(Store, "write_json", fail)
         refresh("wool wool silk", "wool")

@@ -12,13 +12,15 @@ import pytest
 import regex
 
 from corpuslake.functions.stemming import stem
-from corpuslake.ml.decomposition import PrincipalComponents, leading_eigenpairs
+from corpuslake.ml.decomposition import PrincipalComponents
+from corpuslake.ml.eigen import ArrayBlock, leading_eigenpairs
 from corpuslake.operators.matrices import to_wide
 from corpuslake.operators.sketches import frequent_items
 from corpuslake.operators.word_classes import tag_words
 from corpuslake.operators.word_lists import WordList
 from corpuslake.plans import messages, movies, reviews, speeches
 from corpuslake.plans.statements import statement
+from corpuslake.runtime import materialize
 from tests.support import plain_words, read_pandas, rows_of, run_sql
 
 
@@ -95,23 +97,34 @@ def test_principal_components_and_their_scores(spark, tables, store):
     assert len(scores) == len(matrix) and np.allclose(scores.mean(axis=0), 0) and np.allclose(np.cov(scores.T), np.diag(expected))
 
 
-def test_wide_matrices_are_decomposed_iteratively(spark):
+def test_constant_terms_have_no_component(spark):
+    rows = [(1, ["all", "x", "y"], [2, 1, 3]), (2, ["all"], [2]), (3, ["all", "x", "y"], [2, 2, 6])]
+    documents = spark.createDataFrame(rows, "doc int, terms array<string>, weights array<bigint>")
+    components = PrincipalComponents.fit(documents, "doc", 400)
+    assert components.n_terms == 2 and components.variances == pytest.approx([2, 0])
+
+
+def test_wide_matrices_are_decomposed_iteratively(spark, either_size):
     random = np.random.default_rng(0)
-    matrix = random.poisson(random.gamma(0.3, 1, (500, 4)) @ random.gamma(0.3, 1, (4, 200)))
+    matrix = random.poisson(random.gamma(0.3, 3, (300, 2)) @ random.gamma(1, 1, (2, 240)))
     matrix[:, 0] = 2
-    counts = spark.createDataFrame([(int(doc), f"t{term}", int(matrix[doc, term])) for doc, term in np.argwhere(matrix)], ["doc", "term", "n"])
-    varying = matrix[:, matrix.std(axis=0) > 0]
-    components = PrincipalComponents.fit(counts, "doc", 500, 6, max_direct_terms=0)
-    assert components.n_terms == varying.shape[1]
-    assert np.allclose(components.variances, np.linalg.eigvalsh(np.corrcoef(varying.T))[::-1][:6])
+    rows = [(doc, np.flatnonzero(n).astype(str).tolist(), n[n > 0].tolist()) for doc, n in enumerate(matrix)]
+    documents = materialize(spark.createDataFrame(rows, "doc int, terms array<string>, weights array<bigint>"))
+    components = PrincipalComponents.fit(documents, "doc", 2)
+    expected = np.linalg.eigvalsh(np.corrcoef(matrix[:, 1:].T))[::-1][:2]
+    assert components.n_terms == 239 and np.allclose(components.variances, expected)
+    scores = np.stack(components.scores(documents, "doc").toPandas().scores)
+    assert np.allclose(scores.mean(axis=0), 0) and np.allclose(scores.var(axis=0, ddof=1), expected)
 
 
 @pytest.mark.parametrize(("size", "rank"), [(4, 4), (45, 45), (300, 3), (300, 300)])
 def test_leading_eigenpairs(size, rank):
-    factor = np.random.default_rng(0).standard_normal((size, rank))
+    random = np.random.default_rng(0)
+    factor, start = random.standard_normal((size, rank)), ArrayBlock(random.standard_normal((size, min(size, 30))))
     matrix = factor @ factor.T
-    values, vectors = leading_eigenpairs(matrix.__matmul__, size, 10)
-    assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:10]) and np.allclose(vectors.T @ vectors, np.eye(len(values)))
+    values, vectors = leading_eigenpairs(lambda block: ArrayBlock(matrix @ block.values), start, 10)
+    assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:10])
+    assert np.allclose(vectors.inner(vectors), np.eye(len(values)))
 
 
 def test_latent_topics(spark, tables, store):
@@ -144,12 +157,12 @@ def test_wide_form_fills_zeros(spark):
 
 
 def check_frequent(found, counts, min_share, error):
-    estimates = {value: estimate for value, estimate, _ in found}
-    assert {total for *_, total in found} == {counts.total()}
-    assert all(value in estimates for value, n in counts.items() if n >= min_share * counts.total())
+    estimates, total = {value: estimate for value, estimate, _ in found}, counts.total()
+    assert {row.total for row in found} == {total}
+    assert all(value in estimates for value, n in counts.items() if n >= min_share * total)
     for value, estimate in estimates.items():
-        assert counts[value] >= (min_share - 2 * error) * counts.total()
-        assert abs(estimate - counts[value]) <= error * counts.total()
+        assert counts[value] >= (min_share - 2 * error) * total
+        assert abs(estimate - counts[value]) <= error * total
 
 
 def test_frequent_items_among_far_more_values_than_the_sketch_holds(spark):
