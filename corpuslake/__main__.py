@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not given.out:
         result.show(truncate=40)
     elif given.csv:
-        write_csv(result, Store(spark, given.out).path("result"))
+        with Store(spark, given.out).new_version("result") as path:
+            write_csv(result, path)
     else:
         Store(spark, given.out).write("result", result)
 

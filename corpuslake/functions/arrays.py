@@ -52,7 +52,7 @@ class SparseRows:
         product = np.zeros((matrix.shape[1], self.size))
         row, column, value = self.row.astype(np.intp), self.column.astype(np.intp), self.value.astype(float)
         for sums, factors in zip(product, np.ascontiguousarray(matrix.T)):
-            np.add.at(sums, row, value * factors.take(column))
+            sums += np.bincount(row, value * factors.take(column), self.size)
         return product.T
 
     def normalized(self) -> SparseRows:

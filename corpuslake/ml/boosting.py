@@ -11,208 +11,95 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import to_matrix, to_numpy
-from corpuslake.ml.binning import BinnedRows, Binning
-from corpuslake.ml.blocks import ready_worker, to_blocks
-from corpuslake.ml.splits import MIN_LEAF_ROWS, Histogram, Splits, best_splits, histogram_of, log_loss_derivatives
-from corpuslake.ml.trees import BoostedTrees, Router
+from corpuslake.ml.binning import Binning
+from corpuslake.ml.blocks import to_blocks
+from corpuslake.ml.boosting_pass import Lane, add_trees, at_start, task_histograms, to_block
+from corpuslake.ml.splits import MIN_LEAF_ROWS, Histogram, best_splits
+from corpuslake.ml.trees import BoostedTrees, BoostingSetting
 from corpuslake.operators.sampling import DEFAULT_SEED
 from corpuslake.runtime import parallelism
 from corpuslake.sources import filesystem
 
-_ENTRIES_PER_PARTITION = 16_000_000
-_SUMS_WORTH_A_SHUFFLE = 10_000_000
+_VALUES_PER_PARTITION = 16_000_000
+_MARGINS_PER_TASK = 64_000_000
 _MEMBERS_PER_TASK = 320
+_SUMS_WORTH_A_SHUFFLE = 10_000_000
+_MERGE_FAN_IN = 64
 _PASSES_PER_SNAPSHOT = 4
 _PASSES_PER_CHECKPOINT = 32
 
 
-@dataclass(frozen=True)
-class BoostingSetting:
-    """How to boost. The shares are drawn anew for each tree; ``balanced`` weighs both classes equally."""
-
-    rounds: int
-    depth: int
-    rate: float
-    feature_share: float = 1.0
-    row_share: float = 1.0
-    max_leaves: int | None = None
-    balanced: bool = False
-
+class _Layout(NamedTuple):
+    """How a pass is cut into tasks: ``model_groups`` times ``row_partitions`` of them."""
 
-class _Block(NamedTuple):
-    rows: BinnedRows
-    draws: np.ndarray
-    targets: np.ndarray
+    members_per_lane: int
+    model_groups: int
+    row_partitions: int
 
 
-@dataclass(frozen=True)
-class _Lane:
-    """One setting for a run of members, with its trees from round ``first`` on.
-
-    ``values`` has a value for inner nodes too: what an unfinished tree says for the time being.
-    """
-
-    setting: BoostingSetting
-    members: slice
-    class_weights: np.ndarray
-    base: np.ndarray
-    questions: np.ndarray
-    values: np.ndarray
-    first: int = 0
-
-    @classmethod
-    def start(cls, setting: BoostingSetting, members: slice, class_sizes: np.ndarray, slots: int) -> _Lane:
-        sizes = np.maximum(class_sizes[members], 0.5)
-        weights = sizes.min(axis=1, keepdims=True) / sizes if setting.balanced else np.ones_like(sizes)
-        no, yes = (sizes * weights).T
-        inner, shape = 2**setting.depth - 1, (setting.rounds, len(sizes))
-        questions = np.zeros((*shape, inner), np.min_scalar_type(slots))
-        values = np.zeros((*shape, 2 * inner + 1), np.float32)
-        return cls(setting, members, weights.astype(np.float32), np.log(yes / no), questions, values)
-
-    def finished_before(self, step: int) -> int:
-        """How many trees are complete when pass ``step`` begins."""
-        return min(max(step - self.setting.depth + 1, 0), self.setting.rounds)
-
-    def excerpt(self, first: int, end: int) -> _Lane:
-        return replace(self, questions=self.questions[first:end].copy(), values=self.values[first:end].copy(), first=first)
-
-    def grow(self, tree: int, splits: Splits, gains: np.ndarray) -> None:
-        """Add a level to one tree of every member."""
-        questions, values = self.questions[tree], self.values[tree]
-        member, node = np.divmod(splits.node, values.shape[1])
-        split = splits.slot > 0
-        if self.setting.max_leaves:
-            place = np.empty(len(node), int)
-            place[np.lexsort((-splits.gain, member))] = np.arange(len(node)) - np.searchsorted(member, member)
-            split &= place < self.setting.max_leaves - 1 - np.count_nonzero(questions, axis=1)[member]
-        questions[member, node] = splits.slot * split
-        gains[tree, member, node] = splits.gain * split
-        values[member, 2 * node + 1] = self.setting.rate * np.where(split, splits.step_no, splits.step_whole)
-        values[member, 2 * node + 2] = self.setting.rate * splits.step_yes * split
-
-
-# A block with the margins that its rows have reached in each of a task's lanes.
-_State = tuple[_Block, dict[int, np.ndarray]]
-
-
-def _prepare(binning: Broadcast[Binning], batch: pa.RecordBatch) -> _Block:
-    rows = binning.value.apply(batch["features"])
-    return _Block(rows, to_numpy(batch["draw"]).astype(np.uint64), to_matrix(batch["targets"]).T.copy())
-
-
-def _begin(bases: dict[int, np.ndarray], block: _Block) -> _State:
-    return block, {number: np.outer(base, np.ones(len(block.draws))).astype(np.float32) for number, base in bases.items()}
-
-
-def _draw(block: _Block, binning: Binning, setting: BoostingSetting, seed: Sequence[int]) -> tuple[np.ndarray, ...]:
-    """The rows that one tree learns from, and whether it may use each slot; the same in every task and pass."""
-    random = np.random.default_rng(seed)
-    in_rows = block.draws * (random.integers(2**64, dtype=np.uint64) | 1) <= setting.row_share * 2.0**64
-    in_features = random.permutation(binning.n_features) < max(1, round(setting.feature_share * binning.n_features))
-    return np.flatnonzero(in_rows), np.concatenate([[False], in_features, [False]])[binning.group]
-
-
-def _settle(binning: Broadcast[Binning], lanes: Sequence[_Lane], state: _State) -> _State:
-    """Add finished trees to the stored margins."""
-    block, margins = state
-    router = Router(block.rows, binning.value, (lanes[number].questions for number in margins))
-    for number, margin in margins.items():
-        lane = lanes[number]
-        for questions, values in zip(lane.questions, lane.values):
-            margin = margin + values.take(router.descend_all(questions, lane.setting.depth))
-        margins[number] = margin
-    return block, margins
-
-
-def _block_histograms(
-    binning: Binning, lanes: Sequence[_Lane], step: int, seed: int, state: _State
-) -> Iterator[tuple[tuple[int, int], Histogram]]:
-    block, margins = state
-    router = Router(block.rows, binning, (lanes[number].questions for number in margins))
-    for number, margin in margins.items():
-        lane = lanes[number]
-        label = block.targets[lane.members]
-        weight = (label >= 0).astype(np.float32)
-        if lane.setting.balanced:
-            weight *= np.take_along_axis(lane.class_weights, label, axis=1)
-        for tree, (questions, values) in enumerate(zip(lane.questions, lane.values), lane.first):
-            level = min(step - tree, lane.setting.depth)
-            node = router.descend_all(questions, level)
-            if level < lane.setting.depth:
-                rows, in_slots = _draw(block, binning, lane.setting, (seed, tree))
-                derivatives = log_loss_derivatives(*(array.take(rows, axis=1) for array in (margin, label, weight)))
-                yield (number, tree), histogram_of(block.rows, rows, in_slots, node.take(rows, axis=1), derivatives)
-            margin = margin + values.take(node)
-
-
-def _histograms(
-    binning: Broadcast[Binning], lanes: Sequence[_Lane], step: int, seed: int, states: Iterable[_State]
-) -> Iterable[tuple[tuple[int, int], Histogram]]:
-    """One histogram per lane and growing tree, over a task's blocks."""
-    ready_worker()
-    merged: dict[tuple[int, int], Histogram] = {}
-    for state in states:
-        for key, histogram in _block_histograms(binning.value, lanes, step, seed, state):
-            merged[key] = merged[key].merge(histogram) if key in merged else histogram
-    return merged.items()
+def _plan_layout(settings: Sequence[BoostingSetting], members: int, rows: int, values: int, cores: int) -> _Layout:
+    """Bound what a task holds; then give spare cores models first, which needs no shuffle, and rows next."""
+    partitions = max(1, math.ceil(values / _VALUES_PER_PARTITION))
+    models = len(settings) * members
+    groups = max(cores // partitions, math.ceil(models / _MEMBERS_PER_TASK))
+    per_lane = math.ceil(members / math.ceil(groups / len(settings)))
+    groups = min(groups, len(settings) * math.ceil(members / per_lane))
+    partitions = max(partitions, math.ceil(rows * models / groups / _MARGINS_PER_TASK))
+    if values * per_lane * max(setting.depth for setting in settings) >= _SUMS_WORTH_A_SHUFFLE:
+        partitions = max(partitions, cores // groups)
+    return _Layout(per_lane, groups, partitions)
 
 
 def _class_sizes(rows: DataFrame) -> np.ndarray:
     """Each member's numbers of no and yes rows."""
-    sizes = rows.select(F.posexplode("targets")).groupBy("pos").agg(*(F.expr(f"count_if(col = {n})") for n in (0, 1)))
-    return np.array([row[1:] for row in sorted(sizes.collect())] or [(0, 0)], float)
+    counts = (F.expr(f"count_if(col = {label})") for label in (0, 1))
+    sizes = rows.select(F.posexplode("targets")).groupBy("pos").agg(*counts)
+    return np.array([row[1:] for row in sorted(sizes.collect())] or [(0, 0)])
+
+
+def _merged(histograms: RDD, parts: int, tasks: int) -> RDD:
+    """Add up each key's ``parts`` histograms, in two levels if they are too many for one task."""
+    if parts > _MERGE_FAN_IN:
+        fan_in = math.isqrt(parts)
+        grouped = histograms.mapPartitionsWithIndex(
+            lambda part, pairs: (((key, part // fan_in), histogram) for key, histogram in pairs)
+        )
+        histograms = grouped.reduceByKey(Histogram.merge, tasks * fan_in).map(lambda pair: (pair[0][0], pair[1]))
+    return histograms.reduceByKey(Histogram.merge, tasks) if parts > 1 else histograms
 
 
 class BoostingRun:
     """A fit in progress, which can be looked at and continued; see :func:`fit_boosted` for the input.
 
-    The work is cut both ways: by models, which needs no shuffle, and by rows once there are enough
-    of them to pay for shuffling histograms. No task holds more than a bounded number of either.
+    The rows' margins are cached and checkpointed every so often, so a lost executor costs only the
+    passes since then, and only for its own blocks.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        settings: Sequence[BoostingSetting],
-        *,
-        bins: int = 32,
-        seed: int = DEFAULT_SEED,
-        row_partitions: int | None = None,
+        self, rows: DataFrame, settings: Sequence[BoostingSetting], *, bins: int = 32, seed: int = DEFAULT_SEED
     ):
         self._spark, self._seed = rows.sparkSession, seed
-        binning, entries = Binning.fit(rows, bins, MIN_LEAF_ROWS)
+        binning, values = Binning.fit(rows, bins, MIN_LEAF_ROWS)
         self._binning = self._spark.sparkContext.broadcast(binning)
-        sizes, cores = _class_sizes(rows), parallelism(self._spark)
+        sizes = _class_sizes(rows)
+        self._layout = _plan_layout(settings, len(sizes), sizes.sum(axis=1).max(), values, parallelism(self._spark))
 
-        needed = max(1, math.ceil((entries + sizes.sum(axis=1).max()) / _ENTRIES_PER_PARTITION))
-        tasks = max(cores // needed, math.ceil(len(settings) * len(sizes) / _MEMBERS_PER_TASK))
-        run = math.ceil(len(sizes) / math.ceil(tasks / len(settings)))
-        runs = [slice(start, start + run) for start in range(0, len(sizes), run)]
-        self._lanes = [_Lane.start(setting, members, sizes, len(binning.cut)) for setting in settings for members in runs]
-        self._gains = [np.zeros(lane.questions.shape, np.float32) for lane in self._lanes]
+        width = self._layout.members_per_lane
+        runs = [slice(start, start + width) for start in range(0, len(sizes), width)]
+        self._lanes = [Lane.start(setting, run, sizes, len(binning.cut)) for setting in settings for run in runs]
         self._lanes_per_setting = len(runs)
-        tasks = min(tasks, len(self._lanes))
-        is_heavy = entries * run * max(setting.depth for setting in settings) >= _SUMS_WORTH_A_SHUFFLE
-        self._row_partitions = row_partitions or max(needed, cores // tasks if is_heavy else 1)
-
-        drawn = rows.select(F.xxhash64(F.lit(f"boosting {seed}"), "id").alias("draw"), "features", "targets")
-        blocks = to_blocks(drawn.repartition(self._row_partitions, "draw"), partial(_prepare, self._binning))
-        shares = ({n: self._lanes[n].base for n in range(task, len(self._lanes), tasks)} for task in range(tasks))
-        self._state = self._spark.sparkContext.union([blocks.map(partial(_begin, bases)) for bases in shares])
-        self._state.persist(StorageLevel.MEMORY_AND_DISK)
+        self._gains = [np.zeros(lane.questions.shape, np.float32) for lane in self._lanes]
+
+        self._state = self._starting_state(rows).persist(StorageLevel.MEMORY_AND_DISK)
         self._checkpoint: str | None = None
         # With no question to ask, every tree is finished as it stands.
         self._step = self._snapshot_step = 0 if binning.n_features else sys.maxsize
@@ -224,8 +111,16 @@ class BoostingRun:
         self._state.unpersist()
         self._replace_checkpoint(None)
 
+    def _starting_state(self, rows: DataFrame) -> RDD:
+        _, groups, partitions = self._layout
+        drawn = rows.select(F.xxhash64(F.lit(f"boosting {self._seed}"), "id").alias("draw"), "features", "targets")
+        blocks = to_blocks(drawn.repartition(partitions, "draw"), partial(to_block, self._binning))
+        bases = [(number, lane.base) for number, lane in enumerate(self._lanes)]
+        by_group = [blocks.map(partial(at_start, dict(bases[group::groups]))) for group in range(groups)]
+        return self._spark.sparkContext.union(by_group)
+
     def _replace_checkpoint(self, newer: str | None) -> None:
-        """Remove the checkpoint that this run wrote last, once nothing depends on it."""
+        """Remove the checkpoint that this run itself wrote last, once nothing depends on it."""
         if self._checkpoint:
             system, location = filesystem.resolve(self._spark, self._checkpoint)
             system.delete(location, True)
@@ -233,12 +128,9 @@ class BoostingRun:
 
     def _snapshot(self) -> RDD:
         """Store the margins as of the finished trees, so that later passes needn't replay them."""
-        finished = [
-            lane.excerpt(lane.finished_before(self._snapshot_step), lane.finished_before(self._step))
-            for lane in self._lanes
-        ]
-        self._snapshot_step = self._step
-        state = self._state.map(partial(_settle, self._binning, finished)).persist(StorageLevel.MEMORY_AND_DISK)
+        since, self._snapshot_step = self._snapshot_step, self._step
+        finished = [lane.excerpt(lane.finished_before(since), lane.finished_before(self._step)) for lane in self._lanes]
+        state = self._state.map(partial(add_trees, self._binning, finished)).persist(StorageLevel.MEMORY_AND_DISK)
         if self._step % _PASSES_PER_CHECKPOINT == 0:
             state.checkpoint()
         return state
@@ -247,32 +139,34 @@ class BoostingRun:
         earlier, binning = self._state, self._binning
         if self._step - self._snapshot_step == _PASSES_PER_SNAPSHOT:
             self._state = self._snapshot()
+
         recent = [lane.excerpt(lane.finished_before(self._snapshot_step), self._step + 1) for lane in self._lanes]
-        histograms = self._state.mapPartitions(partial(_histograms, binning, recent, self._step, self._seed))
-        if self._row_partitions > 1:
-            growing = sum(lane.setting.depth for lane in self._lanes)
-            histograms = histograms.reduceByKey(Histogram.merge, min(growing, parallelism(self._spark)))
-        for (number, tree), splits in histograms.mapValues(lambda sums: best_splits(sums, binning.value.group)).collect():
+        partial_sums = self._state.mapPartitions(partial(task_histograms, binning, recent, self._step, self._seed))
+        growing = sum(lane.setting.depth for lane in self._lanes)
+        histograms = _merged(partial_sums, self._layout.row_partitions, min(growing, parallelism(self._spark)))
+        chosen = histograms.mapValues(lambda histogram: best_splits(histogram, binning.value.group))
+        for (number, tree), splits in chosen.collect():
             self._lanes[number].grow(tree, splits, self._gains[number])
+
         if self._state is not earlier:
             earlier.unpersist()
             if self._state.isCheckpointed():
                 self._replace_checkpoint(self._state.getCheckpointFile())
         self._step += 1
 
+    def _model(self, own: slice) -> BoostedTrees:
+        lanes = self._lanes[own]
+        questions = np.hstack([lane.questions for lane in lanes])
+        leaves = np.hstack([lane.values[..., questions.shape[-1] :] for lane in lanes])
+        base = np.concatenate([lane.base for lane in lanes])
+        return BoostedTrees(self._binning.value, base, questions, leaves, np.hstack(self._gains[own]))
+
     def grow_to(self, rounds: int) -> list[BoostedTrees]:
         """Continue until ``rounds`` trees are finished, or all that a setting has; one model per setting."""
         while any(lane.finished_before(self._step) < min(rounds, lane.setting.rounds) for lane in self._lanes):
             self._run_pass()
-        models = []
-        for start in range(0, len(self._lanes), self._lanes_per_setting):
-            own = slice(start, start + self._lanes_per_setting)
-            lanes = self._lanes[own]
-            inner = lanes[0].questions.shape[-1]
-            by_node = ([lane.questions for lane in lanes], [lane.values[..., inner:] for lane in lanes], self._gains[own])
-            base = np.concatenate([lane.base for lane in lanes])
-            models.append(BoostedTrees(self._binning.value, base, *(np.hstack(parts)[:rounds] for parts in by_node)))
-        return models
+        starts = range(0, len(self._lanes), self._lanes_per_setting)
+        return [self._model(slice(start, start + starts.step)).first_rounds(rounds) for start in starts]
 
 
 def fit_boosted(

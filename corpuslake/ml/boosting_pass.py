@@ -1,0 +1,147 @@
+"""What the tasks of a boosting pass do with their blocks of rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+
+from corpuslake.functions.arrays import to_matrix, to_numpy
+from corpuslake.ml.binning import BinnedRows, Binning
+from corpuslake.ml.blocks import ready_worker
+from corpuslake.ml.splits import Histogram, Splits, histogram_of, log_loss_derivatives
+from corpuslake.ml.trees import BoostingSetting, Router
+
+
+class Block(NamedTuple):
+    """A run of rows: their slots, a random number each, and ``targets`` as members x rows."""
+
+    rows: BinnedRows
+    draws: np.ndarray
+    targets: np.ndarray
+
+
+class ScoredBlock(NamedTuple):
+    """A block with the margins, members x rows, that it has reached in each lane of its task."""
+
+    block: Block
+    margins: dict[int, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Lane:
+    """The unit of work: one setting for a run of members, with its trees from round ``first`` on.
+
+    ``values`` has a value for inner nodes too: what an unfinished tree says for the time being.
+    """
+
+    setting: BoostingSetting
+    members: slice
+    class_weights: np.ndarray
+    base: np.ndarray
+    questions: np.ndarray
+    values: np.ndarray
+    first: int = 0
+
+    @classmethod
+    def start(cls, setting: BoostingSetting, members: slice, class_sizes: np.ndarray, slots: int) -> Lane:
+        """A lane of empty trees that starts from each member's log odds, given its numbers of no and yes rows."""
+        sizes = np.maximum(class_sizes[members], 0.5)
+        weights = sizes.min(axis=1, keepdims=True) / sizes if setting.balanced else np.ones_like(sizes)
+        no, yes = (sizes * weights).T
+        inner, shape = 2**setting.depth - 1, (setting.rounds, len(sizes))
+        questions = np.zeros((*shape, inner), np.min_scalar_type(slots))
+        values = np.zeros((*shape, 2 * inner + 1), np.float32)
+        return cls(setting, members, weights.astype(np.float32), np.log(yes / no), questions, values)
+
+    def finished_before(self, step: int) -> int:
+        """How many trees are complete when pass ``step`` begins. Tree t gets its root in pass t."""
+        return min(max(step - self.setting.depth + 1, 0), self.setting.rounds)
+
+    def excerpt(self, first: int, end: int) -> Lane:
+        """The lane with only some of its trees, to be sent to tasks."""
+        trees = slice(first, end)
+        return replace(self, questions=self.questions[trees].copy(), values=self.values[trees].copy(), first=first)
+
+    def grow(self, tree: int, splits: Splits, gains: np.ndarray) -> None:
+        """Add a level to one tree of every member, and note its splits in ``gains``."""
+        questions, values = self.questions[tree], self.values[tree]
+        member, node = np.divmod(splits.node, values.shape[1])
+        split = splits.slot > 0
+        if self.setting.max_leaves:
+            place = np.empty(len(node), int)
+            place[np.lexsort((-splits.gain, member))] = np.arange(len(node)) - np.searchsorted(member, member)
+            split &= place < self.setting.max_leaves - 1 - np.count_nonzero(questions, axis=1)[member]
+        questions[member, node] = splits.slot * split
+        gains[tree, member, node] = splits.gain * split
+        values[member, 2 * node + 1] = self.setting.rate * np.where(split, splits.step_no, splits.step_whole)
+        values[member, 2 * node + 2] = self.setting.rate * splits.step_yes * split
+
+
+def to_block(binning: Broadcast[Binning], batch: pa.RecordBatch) -> Block:
+    """A batch of ``features``, ``draw`` and ``targets`` in the form that passes work on."""
+    rows = binning.value.apply(batch["features"])
+    return Block(rows, to_numpy(batch["draw"]).astype(np.uint64), to_matrix(batch["targets"]).T.copy())
+
+
+def at_start(bases: dict[int, np.ndarray], block: Block) -> ScoredBlock:
+    """The block with every row at its members' starting margins."""
+    ones = np.ones(len(block.draws))
+    return ScoredBlock(block, {lane: np.outer(base, ones).astype(np.float32) for lane, base in bases.items()})
+
+
+def add_trees(binning: Broadcast[Binning], lanes: Sequence[Lane], scored: ScoredBlock) -> ScoredBlock:
+    """Add the lanes' finished trees to the block's margins."""
+    router = Router(scored.block.rows, binning.value, (lanes[number].questions for number in scored.margins))
+    margins = {}
+    for number, margin in scored.margins.items():
+        lane = lanes[number]
+        for questions, values in zip(lane.questions, lane.values):
+            margin = margin + values.take(router.descend_all(questions, lane.setting.depth))
+        margins[number] = margin
+    return ScoredBlock(scored.block, margins)
+
+
+def _draw(block: Block, binning: Binning, setting: BoostingSetting, seed: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """The rows that one tree learns from, and whether it may use each slot; the same in every task and pass."""
+    random = np.random.default_rng(seed)
+    in_rows = block.draws * (random.integers(2**64, dtype=np.uint64) | 1) <= setting.row_share * 2.0**64
+    in_features = random.permutation(binning.n_features) < max(1, round(setting.feature_share * binning.n_features))
+    return np.flatnonzero(in_rows), np.concatenate([[False], in_features, [False]])[binning.group]
+
+
+def _block_histograms(
+    binning: Binning, lanes: Sequence[Lane], step: int, seed: int, scored: ScoredBlock
+) -> Iterator[tuple[tuple[int, int], Histogram]]:
+    block, margins = scored
+    router = Router(block.rows, binning, (lanes[number].questions for number in margins))
+    for number, margin in margins.items():
+        lane = lanes[number]
+        label = block.targets[lane.members]
+        weight = (label >= 0).astype(np.float32)
+        if lane.setting.balanced:
+            weight *= np.take_along_axis(lane.class_weights, label, axis=1)
+        for tree, (questions, values) in enumerate(zip(lane.questions, lane.values), lane.first):
+            level = min(step - tree, lane.setting.depth)
+            node = router.descend_all(questions, level)
+            if level < lane.setting.depth:
+                rows, in_slots = _draw(block, binning, lane.setting, (seed, tree))
+                derivatives = log_loss_derivatives(*(array.take(rows, axis=1) for array in (margin, label, weight)))
+                yield (number, tree), histogram_of(block.rows, rows, in_slots, node.take(rows, axis=1), derivatives)
+            margin = margin + values.take(node)
+
+
+def task_histograms(
+    binning: Broadcast[Binning], lanes: Sequence[Lane], step: int, seed: int, blocks: Iterable[ScoredBlock]
+) -> Iterable[tuple[tuple[int, int], Histogram]]:
+    """One histogram per lane and growing tree, over a task's blocks."""
+    ready_worker()
+    merged: dict[tuple[int, int], Histogram] = {}
+    for scored in blocks:
+        for key, histogram in _block_histograms(binning.value, lanes, step, seed, scored):
+            merged[key] = merged[key].merge(histogram) if key in merged else histogram
+    return merged.items()

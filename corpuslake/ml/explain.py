@@ -47,7 +47,8 @@ class Explainer:
         """Each model's mean probability over all rows per scenario, which sets some predictors to values."""
         settings = [frozenset(scenario.items()) for scenario in scenarios]
         numbers = {setting: number for number, setting in enumerate(dict.fromkeys(settings))}
-        kind = StructType().add("names", ArrayType(StringType())).add("values", self.rows.select(*self.predictors).schema)
+        record = self.rows.select(*self.predictors).schema
+        kind = StructType().add("names", ArrayType(StringType())).add("values", record)
         listed = constant([{"names": list(values), "values": values} for values in map(dict, numbers)], ArrayType(kind))
         copies = self.rows.select(*self.predictors, F.posexplode(listed).alias("_number", "_set"))
         changes = {
@@ -82,7 +83,9 @@ class Explainer:
         compared = losses.selectExpr("model", "predictor", base, "loss").where("predictor != ''")
         return compared.withColumn("importance", F.expr("loss - base_loss"))
 
-    def partial_dependence(self, population: DataFrame, predictors: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    def partial_dependence(
+        self, population: DataFrame, predictors: Sequence[str], percents: Sequence[int]
+    ) -> DataFrame:
         """Each model's ``mean_p`` with a numeric predictor set to each of its quantiles in ``population``."""
         values = population.unpivot([], list(predictors), "predictor", "grid_value")
         grid = quantiles(values, "grid_value", percents, ["predictor"], interpolate=False)
@@ -112,8 +115,8 @@ class Explainer:
         schema = "model string, step int, predictor string, contribution double, mean_p double, prediction double"
         if record is None:
             return small_table(self.rows.sparkSession, [], schema)
-        orders = {}
-        for model, (base, *alone) in self.mean_predictions([{}, *({name: record[name]} for name in self.predictors)]).items():
+        orders, one_at_a_time = {}, [{name: record[name]} for name in self.predictors]
+        for model, (base, *alone) in self.mean_predictions([{}, *one_at_a_time]).items():
             effects = {name: abs(mean - base) for name, mean in zip(self.predictors, alone)}
             orders[model] = sorted(effects, key=effects.get, reverse=True)
 

@@ -40,9 +40,9 @@ class Forest:
         """Add ``votes``, each tree's probability."""
         # The description lists each tree's leaves from left to right, which is how Spark numbers them.
         trees = re.split(r"Tree \d+ \(", self.model.toDebugString)[1 : self.size + 1]
-        shares = constant([[float(share) for share in re.findall(r"Predict: (\S+)", tree)] for tree in trees], "array<array<double>>")
+        shares = [[float(share) for share in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
         leaves = F.slice(vector_to_array("leaves"), 1, self.size).cast("array<int>")
-        votes = F.zip_with(shares, leaves, lambda tree, leaf: tree[leaf])
+        votes = F.zip_with(constant(shares, "array<array<double>>"), leaves, lambda tree, leaf: tree[leaf])
         return self.model.transform(rows).select(*rows.columns, votes.alias("votes"))
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
@@ -52,7 +52,8 @@ class Forest:
 
     def save(self, store: Store, name: str) -> None:
         """Write the model and how many of its trees vote."""
-        self.model.write().overwrite().save(store.path(f"{name}/trees"))
+        with store.new_version(f"{name}/trees") as path:
+            self.model.save(path)
         store.write_json(f"{name}/size", self.size)
 
     @classmethod

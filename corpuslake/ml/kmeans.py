@@ -25,10 +25,12 @@ def _prepare(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cluster_sums(centers: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Per start: each cluster's summed points and size, and the total squared distance."""
     points, copies = block
     remoteness = (centers**2).sum(axis=2, keepdims=True) - 2 * centers @ points.T
     belongs = (remoteness.argmin(axis=1)[:, None] == np.arange(centers.shape[1])[:, None]) * copies
-    return belongs @ points, belongs.sum(axis=2, keepdims=True), (remoteness.min(axis=1) + (points**2).sum(axis=1)) @ copies
+    squared_distances = remoteness.min(axis=1) + (points**2).sum(axis=1)
+    return belongs @ points, belongs.sum(axis=2, keepdims=True), squared_distances @ copies
 
 
 def best_centers(points: DataFrame, k: int, starts: int, seed: int = DEFAULT_SEED) -> np.ndarray:
@@ -43,7 +45,8 @@ def best_centers(points: DataFrame, k: int, starts: int, seed: int = DEFAULT_SEE
     random = np.random.default_rng(seed)
     centers = np.stack([random.choice(drawn, k, replace=False) for _ in range(starts)])
     values = distinct.count() * drawn.shape[1]
-    with RowBlocks(distinct.repartition(partition_count(points, values, values * starts * k), "point"), _prepare) as blocks:
+    spread = distinct.repartition(partition_count(points, values, values * starts * k), "point")
+    with RowBlocks(spread, _prepare) as blocks:
         for _ in range(_MAX_PASSES):
             sums, sizes, costs = blocks.total(partial(_cluster_sums, centers))
             earlier, centers = centers, np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
@@ -54,6 +57,8 @@ def best_centers(points: DataFrame, k: int, starts: int, seed: int = DEFAULT_SEE
 
 def nearest_center(centers: np.ndarray) -> Column:
     """The number, from 1, of the center nearest to ``point``."""
-    squares = (" + ".join(f"pow(point[{axis}] - ({x!r}D), 2)" for axis, x in enumerate(center)) for center in centers.tolist())
+    squares = (
+        " + ".join(f"pow(point[{axis}] - ({x!r}D), 2)" for axis, x in enumerate(center)) for center in centers.tolist()
+    )
     distances = F.expr(f"array({', '.join(squares) or '0D'})")
     return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -1,0 +1,62 @@
+"""L-BFGS on many convex problems at once, so that one pass over the data evaluates a step of each."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# From points, whose unknowns are the last axis, the values (last axis of length 1) and gradients.
+Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+_MAX_EVALUATIONS = 100
+_REMEMBERED_STEPS = 30
+_SUFFICIENT_DECREASE = 1e-4
+
+
+class _Step(NamedTuple):
+    move: np.ndarray
+    gradient_change: np.ndarray
+    inverse_curvature: np.ndarray
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.vecdot(left, right)[..., None]
+
+
+def _direction(gradient: np.ndarray, history: Sequence[_Step], scale: np.ndarray) -> np.ndarray:
+    direction, shares = -gradient, []
+    for move, change, inverse in reversed(history):
+        shares.append(inverse * _dot(move, direction))
+        direction = direction - shares[-1] * change
+    direction = direction * scale
+    for move, change, inverse in history:
+        direction = direction + (shares.pop() - inverse * _dot(change, direction)) * move
+    return direction
+
+
+def minimize(objective: Objective, start: np.ndarray, tolerance: float) -> np.ndarray:
+    """The best points found once every gradient is within ``tolerance``, or after a fixed number of tries."""
+    point, (value, gradient) = start, objective(start)
+    history: deque[_Step] = deque(maxlen=_REMEMBERED_STEPS)
+    length = scale = np.ones_like(value)
+    for _ in range(_MAX_EVALUATIONS):
+        if np.abs(gradient).max() < tolerance:
+            break
+        move = length * _direction(gradient, history, scale)
+        new_value, new_gradient = objective(point + move)
+
+        # A move that overshoots is not made, but it still tells about the curvature.
+        change = new_gradient - gradient
+        curvature = _dot(move, change)
+        curved = curvature > 1e-20
+        history.append(_Step(move, change, np.divide(1, curvature, out=np.zeros_like(value), where=curved)))
+        scale = np.divide(curvature, _dot(change, change), out=scale.copy(), where=curved)
+
+        better = new_value <= value + _SUFFICIENT_DECREASE * _dot(gradient, move)
+        length = np.where(better, 1, length / 3)
+        point = np.where(better, point + move, point)
+        value, gradient = np.where(better, new_value, value), np.where(better, new_gradient, gradient)
+    return point

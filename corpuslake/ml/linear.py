@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from corpuslake.functions.arrays import to_matrix
 from corpuslake.ml.blocks import RowBlocks, partition_count
+from corpuslake.ml.lbfgs import minimize
 from corpuslake.sources.store import Store
 
 # From margins signed by their labels, the losses and the losses' negated slopes.
@@ -22,8 +22,6 @@ _Block = tuple[np.ndarray, np.ndarray]
 
 # The hinge's corner is rounded over this stretch of margin, so that gradients are continuous.
 _HINGE_ROUNDING = 0.1
-_MAX_PASSES = 100
-_REMEMBERED_STEPS = 30
 _MARGINS_PER_BLOCK = 1 << 18
 
 
@@ -89,48 +87,14 @@ def _whitening(products: np.ndarray) -> np.ndarray:
     return np.vstack([np.column_stack([directions, -directions @ mean]), np.eye(len(products))[-1]])
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], start: np.ndarray, tolerance: float) -> np.ndarray:
-    """L-BFGS on many convex problems at once, each backtracking on its own; unknowns are the last axis."""
-
-    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.vecdot(left, right)[..., None]
-
-    point, (value, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, ...]] = deque(maxlen=_REMEMBERED_STEPS)
-    length = scale = np.ones_like(value)
-    for _ in range(_MAX_PASSES):
-        if np.abs(gradient).max() < tolerance:
-            break
-        direction, shares = -gradient, []
-        for step, change, inverse in reversed(history):
-            shares.append(inverse * dot(step, direction))
-            direction = direction - shares[-1] * change
-        direction = direction * scale
-        for step, change, inverse in history:
-            direction = direction + (shares.pop() - inverse * dot(change, direction)) * step
-
-        step = length * direction
-        new_value, new_gradient = objective(point + step)
-        # A step that overshoots is not taken, but it still tells about the curvature.
-        change = new_gradient - gradient
-        curved = dot(step, change) > 1e-20
-        inverse = np.divide(1, dot(step, change), out=np.zeros_like(value), where=curved)
-        scale = np.divide(dot(step, change), dot(change, change), out=scale.copy(), where=curved)
-        history.append((step, change, inverse))
-        better = new_value <= value + 1e-4 * dot(gradient, step)
-        length = np.where(better, 1, length / 3)
-        point, value = np.where(better, point + step, point), np.where(better, new_value, value)
-        gradient = np.where(better, new_gradient, gradient)
-    return point
-
-
 def _fit(rows: DataFrame, loss: _Loss, penalties: Sequence[float], tolerance: float) -> LinearModels:
     count, width, members = rows.selectExpr("count(*)", "max(size(features))", "max(size(targets))").collect()[0]
     if not count:
         return LinearModels(np.zeros((len(penalties), 1, 1)))
     models = len(penalties) * members
     spread = rows.repartition(partition_count(rows, count * width, count * (width + 8 * models)), "id")
-    with RowBlocks(spread.select("features", "targets"), _prepare, max(_MARGINS_PER_BLOCK // (models + width), 1)) as blocks:
+    block_rows = max(_MARGINS_PER_BLOCK // (models + width), 1)
+    with RowBlocks(spread.select("features", "targets"), _prepare, block_rows) as blocks:
         products, sums, squares = blocks.total(_moments)
         to_raw = _whitening(products)
         seen = np.maximum(sums[:, -1:], 1)
@@ -143,7 +107,7 @@ def _fit(rows: DataFrame, loss: _Loss, penalties: Sequence[float], tolerance: fl
             value = value + (stiffness * raw**2).sum(axis=2) / 2
             return value[..., None] / seen, (gradient + stiffness * raw) @ to_raw.T / seen
 
-        return LinearModels(_minimize(objective, np.zeros((len(penalties), members, len(to_raw))), tolerance) @ to_raw)
+        return LinearModels(minimize(objective, np.zeros((len(penalties), members, len(to_raw))), tolerance) @ to_raw)
 
 
 def fit_logistic(rows: DataFrame) -> LinearModels:

@@ -94,4 +94,5 @@ def best_splits(histogram: Histogram, slot_group: np.ndarray) -> Splits:
     score = (g_no * pull_no + g_yes * pull_yes) * allowed
     leaders = np.flatnonzero(score == np.repeat(np.maximum.reduceat(score, totals), node_sizes))
     best = leaders[np.searchsorted(leaders, totals)]
-    return Splits(node[totals], slot[best], score[best] - score[totals], -pull_no[best], -pull_yes[best], -pull_yes[totals])
+    gain = score[best] - score[totals]
+    return Splits(node[totals], slot[best], gain, -pull_no[best], -pull_yes[best], -pull_yes[totals])

@@ -34,7 +34,7 @@ class RecordEncoder:
         means = rows.selectExpr("count(*)", *(f"coalesce(avg(`{name}`), 0D)" for name in numbers)).collect()[0][1:]
         levels: dict[str, list[str]] = {name: [] for name in predictors if name not in numbers}
         if levels:
-            counts = count_by(rows.unpivot([], list(levels), "name", "level").where("level IS NOT NULL"), "name", "level")
+            counts = count_by(rows.unpivot([], list(levels), "name", "level").dropna(), "name", "level")
             place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("n"), "level"))
             for row in sorted(counts.withColumn("place", place).where(F.col("place") <= MAX_LEVELS).collect()):
                 levels[row.name].append(row.level)
@@ -43,7 +43,9 @@ class RecordEncoder:
     def features(self) -> Column:
         """The feature array of a row with the fitted predictors."""
         numbers = [f"coalesce(double(`{name}`), {mean!r}D)" for name, mean in self.means.items()]
-        indicators = [f"double(`{name}` <=> {sql_strings([level])})" for name, own in self.levels.items() for level in own]
+        indicators = [
+            f"double(`{name}` <=> {sql_strings([level])})" for name, own in self.levels.items() for level in own
+        ]
         return F.expr(f"array({', '.join(numbers + indicators)})")
 
     def save(self, store: Store, name: str) -> None:

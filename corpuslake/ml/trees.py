@@ -16,6 +16,19 @@ _NODES_PER_STEP = 1 << 17
 _ROWS_PER_STEP = 4096
 
 
+@dataclass(frozen=True)
+class BoostingSetting:
+    """How to boost. The shares are drawn anew for each tree; ``balanced`` weighs both classes equally."""
+
+    rounds: int
+    depth: int
+    rate: float
+    feature_share: float = 1.0
+    row_share: float = 1.0
+    max_leaves: int | None = None
+    balanced: bool = False
+
+
 class Router:
     """Sends rows down the trees that it was made for.
 
@@ -27,7 +40,7 @@ class Router:
         self._answers, self._line = rows.answers(binning.group, trees)
 
     def descend(self, trees: np.ndarray, which: np.ndarray, levels: int, node: np.ndarray | int = 0) -> np.ndarray:
-        """The node that each row reaches ``levels`` steps below ``node`` in ``trees[which]``; rows are the last axis."""
+        """Where each row is ``levels`` steps below ``node`` in ``trees[which]``; rows are the last axis."""
         rows = np.arange(self._answers.shape[1])
         first, line_start = which * trees.shape[-1], self._line.take(trees) * len(rows)
         for _ in range(levels):

@@ -62,7 +62,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     """
     names = list(columns or numeric_columns(rows))
     # A row of nulls counts for nothing, but gives every pair its line even without rows.
-    filled = rows.select(names).unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    filled = rows.select(names).unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     pairs = ", ".join(
         f"named_struct('item1', '{first}', 'item2', '{second}', 'x', double(`{first}`), 'y', double(`{second}`))"
         for first, second in combinations_with_replacement(names, 2)

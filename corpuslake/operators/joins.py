@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from corpuslake.runtime import materialize
 
@@ -27,14 +27,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
     if isinstance(kind, StringType | BinaryType):
         return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     if not isinstance(kind, ArrayType):
         return "8L"
-    if isinstance(kind.elementType, ArrayType | StringType | BinaryType):
-        item = _bytes_of("item", kind.elementType)
-        return f"16L + coalesce(aggregate({value}, 0L, (size, item) -> size + {item}), 0)"
-    return f"16L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind.elementType, NumericType):
+        return f"16L + 8L * coalesce(array_size({value}), 0)"
+    return f"16L + coalesce(aggregate({value}, 0L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 0)"
 
 
 def fits_broadcast(table: DataFrame) -> bool:

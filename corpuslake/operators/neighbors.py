@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 # Each metric's exponent p: a distance is the p-th root of the summed p-th powers of the differences.
 METRICS = {"euclidean": 2, "manhattan": 1}
 
+_FOUND = "id bigint, neighbor_id bigint, distance double"
 _CODE_BITS = 62
 _BOX_FAN_OUT = 16
 _PROBES = 256
@@ -78,8 +79,7 @@ def _scan_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _scan(meetings: DataFrame, k: int) -> DataFrame:
     """For rows of ``queries`` and block ``members``, each query's ``k`` nearest members inside its radius."""
-    schema = "power int, id bigint, neighbor_id bigint, distance double"
-    return meetings.select("power", "queries", "members").mapInArrow(partial(_scan_blocks, k), schema)
+    return meetings.select("power", "queries", "members").mapInArrow(partial(_scan_blocks, k), f"power int, {_FOUND}")
 
 
 def _z_order(low: float, high: float, points: pa.Array) -> pa.Array:
@@ -150,7 +150,8 @@ def nearest_neighbors(
     visitors = visits.where("block != home").groupBy("power", "block", F.expr(f"home div {_BOX_FAN_OUT}")).agg(
         F.expr("collect_list(struct(id, point, radius)) AS queries")
     )
-    away = _scan(lookup(visitors.select("power", "block", "queries"), blocks.select("block", "members"), "block"), k + 1)
+    meetings = lookup(visitors.select("power", "block", "queries"), blocks.select("block", "members"), "block")
+    away = _scan(meetings, k + 1)
 
     lists = _closest(at_home.union(away), ["power", "id"], k + 1).groupBy("power", "id").agg(
         F.expr("sort_array(collect_list(struct(place, neighbor_id, distance))) AS near")
@@ -176,7 +177,9 @@ def _nearest_members(k: int, queries: pa.StructArray, members: pa.StructArray) -
     return found.filter(our_ids[query] != their_ids[member])
 
 
-def _near_in_orders(points: DataFrame, count: int, planes: np.ndarray, center: np.ndarray, k: int, block_size: int) -> DataFrame:
+def _near_in_orders(
+    points: DataFrame, count: int, planes: np.ndarray, center: np.ndarray, k: int, block_size: int
+) -> DataFrame:
     """Each point's ``k`` nearest within its block, in one order per stack of hyperplanes."""
 
     def sides(vectors: pa.Array) -> pa.Array:
@@ -186,12 +189,13 @@ def _near_in_orders(points: DataFrame, count: int, planes: np.ndarray, center: n
     def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_nearest_members(k, block.values, block.values) for batch in batches for block in batch["members"])
 
-    coded = points.select("id", "point", F.posexplode(batch_function(sides, "array<bigint>")("point")).alias("order_no", "sides"))
+    signed = points.withColumn("sides", batch_function(sides, "array<bigint>")("point"))
+    coded = signed.select("id", "point", F.posexplode("sides").alias("order_no", "sides"))
     # Inside a clump that no plane cuts, a coordinate takes over.
     coded = coded.selectExpr("id", "point", "order_no", "struct(sides, point[int(sides % size(point))] AS x) AS code")
     blocks = _spread(_into_blocks(coded, count, block_size, ["order_no"]), count * len(planes), "order_no", "block")
     packed = blocks.groupBy("order_no", "block").agg(F.expr("collect_list(struct(id, point)) AS members"))
-    return packed.mapInArrow(within_blocks, "id bigint, neighbor_id bigint, distance double")
+    return packed.mapInArrow(within_blocks, _FOUND)
 
 
 def approximate_neighbors(
@@ -204,9 +208,8 @@ def approximate_neighbors(
     found for the probes exceed their exact ones by under half of ``max_excess``.
     """
     ship_package()
-    schema = "id bigint, neighbor_id bigint, distance double"
     points = points.select("id", F.col("point").cast("array<double>"))
-    best = _closest(small_table(points.sparkSession, [], schema), ["id"], k)
+    best = _closest(small_table(points.sparkSession, [], _FOUND), ["id"], k)
     count = points.count()
     if count < 2:
         return best
@@ -218,15 +221,18 @@ def approximate_neighbors(
     def probe_distances(neighbors: DataFrame) -> float:
         return neighbors.where(is_probe).agg(F.sum("distance")).collect()[0][0]
 
-    scanned = points.mapInArrow(lambda batches: (_nearest_members(k, probes, b.to_struct_array()) for b in batches), schema)
-    allowed = (1 + max_excess / 2) * probe_distances(_closest(scanned, ["id"], k))
+    def near_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest_members(k, probes, batch.to_struct_array()) for batch in batches)
+
+    allowed = (1 + max_excess / 2) * probe_distances(_closest(points.mapInArrow(near_probes, _FOUND), ["id"], k))
 
     random, tried = np.random.default_rng(seed), 0
     orders = 1 + math.ceil(math.log2(max(count // block_size, 1)))
     while tried < _MAX_ORDERS:
         planes = random.standard_normal((orders, len(center), _CODE_BITS))
         found = _near_in_orders(points, count, planes, center, k, max(block_size, k + 1))
-        best = materialize_as_table(_closest(found.union(best.drop("place")).dropDuplicates(["id", "neighbor_id"]), ["id"], k))
+        candidates = found.union(best.drop("place")).dropDuplicates(["id", "neighbor_id"])
+        best = materialize_as_table(_closest(candidates, ["id"], k))
         if probe_distances(best) <= allowed:
             return best
         tried += orders

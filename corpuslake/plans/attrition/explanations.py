@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpuslake.ml.explain import Explainer
 from corpuslake.plans.attrition.models import KEY, MODELS, AttritionModels, labeled_employees, predictors_of
+from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def _explainer(spark: SparkSession, data_dir: str, model_dir: str | None) -> Exp
         models, rows = AttritionModels.load(store), store.read("validation_rows")
     else:
         employees = labeled_employees(spark, data_dir)
-        models, rows = AttritionModels.fit(employees), employees.where("split = 'valid'")
+        models, rows = AttritionModels.fit(employees), materialize(employees.where("split = 'valid'"))
     return Explainer(models.score, MODELS, rows, KEY, predictors_of(rows))
 
 
@@ -38,7 +39,11 @@ def attrition_permutation_importance(spark: SparkSession, data_dir: str, *, mode
 
 
 def attrition_partial_dependence(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, predictors: Sequence[str] = ("age", "monthly_income")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    predictors: Sequence[str] = ("age", "monthly_income"),
 ) -> DataFrame:
     """Each model's mean prediction as a numeric predictor runs through every second percentile."""
     staff = read_table(spark, data_dir, "employees")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.statistics import sigmoid
 from corpuslake.ml.blocks import partition_count
-from corpuslake.ml.boosting import BoostingSetting
 from corpuslake.ml.early_stopping import Patience, boost_until_stalled, forest_until_stalled
 from corpuslake.ml.forest import Forest
 from corpuslake.ml.tabular import RecordEncoder
-from corpuslake.ml.trees import BoostedTrees
+from corpuslake.ml.trees import BoostedTrees, BoostingSetting
 from corpuslake.ml.validation import Margins, margin_column, margins_column, single_target
 from corpuslake.operators.evaluation import score_quality
 from corpuslake.operators.sampling import random_split
@@ -98,7 +97,8 @@ class AttritionModels:
     def save(self, store: Store) -> None:
         """Write the encoding and the three models under ``models``."""
         self.encoder.save(store, "models/encoder")
-        self.linear.write().overwrite().save(store.path("models/linear"))
+        with store.new_version("models/linear") as path:
+            self.linear.save(path)
         self.forest.save(store, "models/forest")
         self.boost.save(store, "models/boost")
 

@@ -71,7 +71,9 @@ def sms_nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     return nearest_neighbors(_points(spark, data_dir), k, ("euclidean", "manhattan")).withColumnRenamed("id", KEY)
 
 
-def sms_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 2, starts: int = 25) -> DataFrame:
+def sms_kmeans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 2, starts: int = 25
+) -> DataFrame:
     """Each kept message's k-means cluster by its standardized log counts, and its distance to the mean.
 
     Clusters are numbered in the order of their lowest message id. Writes ``clusters`` with their

@@ -13,7 +13,6 @@ from corpuslake.functions.tokens import words
 from corpuslake.functions.values import utc_month, whole_number
 from corpuslake.operators.collocations import collocation_test
 from corpuslake.operators.frequency import count_by, log_histogram
-from corpuslake.operators.joins import lookup
 from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.sketches import distinct_so_far, frequent_items
 from corpuslake.operators.tokenize import bigram_rows, informative, word_rows, words_in_context

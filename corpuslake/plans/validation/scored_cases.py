@@ -61,7 +61,9 @@ def youden_cutoff(spark: SparkSession, data_dir: str, out_dir: str | None = None
     scores = _scores(_cases(spark, data_dir))
     chosen = materialize(best_cutoff(store.write("roc_curves", roc_curve(scores, ["model"])), ["model"]))
     relabeled = lookup(scores, chosen.select("model", "cutoff"), "model")
-    store.write("labels", relabeled.select("model", "case_id", "score", yes_no(F.expr("score >= cutoff")).alias("label")))
+    store.write(
+        "labels", relabeled.select("model", "case_id", "score", yes_no(F.expr("score >= cutoff")).alias("label"))
+    )
     return chosen
 
 
@@ -74,7 +76,9 @@ def majority_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None
     n_yes = count_votes(F.col(model) > 0.5 for model in MODELS).alias("n_yes")
     votes = _cases(spark, data_dir).select("case_id", "actual", n_yes).withColumn("predicted", F.col("n_yes") >= needed)
     store.write("confusion", confusion(votes))
-    return votes.select("case_id", "n_yes", yes_no(F.col("predicted")).alias("vote"), F.expr("predicted = actual AS correct"))
+    return votes.select(
+        "case_id", "n_yes", yes_no(F.col("predicted")).alias("vote"), F.expr("predicted = actual AS correct")
+    )
 
 
 def residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,12 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Materialized rows over at least as many partitions as there are cores, ahead of heavy work per row."""
+    partitions = rows.rdd.getNumPartitions()
+    return rows.repartition(max(parallelism(rows.sparkSession), partitions), key)
+
+
 def ship_package() -> None:
     """Make this package importable in the active session's Python workers, installed there or not."""
     spark = SparkSession.active()

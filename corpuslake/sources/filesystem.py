@@ -33,9 +33,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file, making its folder if needed."""
+    """Write one small new file, making its folder if needed."""
     system, location = resolve(spark, path)
-    stream = system.create(location)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 import json
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,10 +19,17 @@ from corpuslake.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+_VERSION = re.compile(r"v\d{6}")
+_FINISHED = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Store:
-    """Named Parquet tables and small model files under one root folder."""
+    """Named Parquet tables and small model files under one root folder.
+
+    Each write of a name makes a new version, ``<root>/<name>/v000001`` and so on, and reads get the
+    latest finished one. A write thus replaces a table all at once or not at all, and removes nothing.
+    """
 
     spark: SparkSession
     root: str
@@ -32,14 +41,38 @@ class Store:
         logger.info("%s writes to %s", job, store.root)
         return store
 
+    def _versions(self, name: str) -> list[str]:
+        return list(filter(_VERSION.fullmatch, filesystem.child_names(self.spark, f"{self.root}/{name}")))
+
+    def _latest(self, name: str) -> str | None:
+        paths = (f"{self.root}/{name}/{version}" for version in reversed(self._versions(name)))
+        return next((path for path in paths if filesystem.exists(self.spark, f"{path}/{_FINISHED}")), None)
+
     def path(self, name: str) -> str:
-        """Where the table or file called ``name`` lies."""
-        return f"{self.root}/{name}"
+        """The folder of the latest finished version of ``name``."""
+        if path := self._latest(name):
+            return path
+        raise FileNotFoundError(f"{self.root} holds nothing called {name}")
+
+    def names_in(self, folder: str, after: str = "") -> list[str]:
+        """The sorted names beyond ``after`` that have been written as ``<folder>/<name>``."""
+        names = filesystem.child_names(self.spark, f"{self.root}/{folder}")
+        return [name for name in names if name > after and self._latest(f"{folder}/{name}")]
+
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """A path to write to, which becomes the version that readers get once the ``with`` block has ended."""
+        number = 1 + max((int(version[1:]) for version in self._versions(name)), default=0)
+        path = f"{self.root}/{name}/v{number:06d}"
+        yield path
+        if not filesystem.exists(self.spark, f"{path}/{_FINISHED}"):
+            filesystem.write_bytes(self.spark, f"{path}/{_FINISHED}", b"")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table in place of an earlier one of that name, and return it as stored."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write a table and return it as stored."""
+        with self.new_version(name) as path:
+            rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_rows(self, name: str, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
         """Write a few rows at hand, such as a model's coefficients, as a table."""
@@ -53,16 +86,18 @@ class Store:
         """Save model parameters as one ``.npz`` file."""
         content = io.BytesIO()
         np.savez_compressed(content, **arrays)
-        filesystem.write_bytes(self.spark, self.path(f"{name}.npz"), content.getvalue())
+        with self.new_version(name) as path:
+            filesystem.write_bytes(self.spark, f"{path}/arrays.npz", content.getvalue())
 
     def read_arrays(self, name: str) -> dict[str, np.ndarray]:
         """Model parameters saved by :meth:`write_arrays`."""
-        return dict(np.load(io.BytesIO(filesystem.read_bytes(self.spark, self.path(f"{name}.npz")))))
+        return dict(np.load(io.BytesIO(filesystem.read_bytes(self.spark, f"{self.path(name)}/arrays.npz"))))
 
     def write_json(self, name: str, value: Any) -> None:
         """Save settings or a few figures as one ``.json`` file."""
-        filesystem.write_bytes(self.spark, self.path(f"{name}.json"), json.dumps(value, indent=1).encode())
+        with self.new_version(name) as path:
+            filesystem.write_bytes(self.spark, f"{path}/value.json", json.dumps(value, indent=1).encode())
 
     def read_json(self, name: str) -> Any:
         """A value saved by :meth:`write_json`."""
-        return json.loads(filesystem.read_bytes(self.spark, self.path(f"{name}.json")))
+        return json.loads(filesystem.read_bytes(self.spark, f"{self.path(name)}/value.json"))

@@ -74,11 +74,16 @@ def update_daily_sentiment(reviews: DataFrame, polar_words: DataFrame, store: St
     """
     ship_package()
     dated = reviews.where("posted_at IS NOT NULL").select(
-        "review_id", "clothing_id", utc_date("posted_at").alias("posted_on"), null_if_missing("review_text").alias("text")
+        "review_id",
+        "clothing_id",
+        utc_date("posted_at").alias("posted_on"),
+        null_if_missing("review_text").alias("text"),
     )
     # On a stream, dropDuplicates sends every copy to one task, so most copies are dropped before it.
     once = dated.mapInArrow(_thin_out_copies, dated.schema).dropDuplicates(["review_id"])
-    tokens = once.select("review_id", "clothing_id", "posted_on", F.posexplode_outer(words("text")).alias("place", "word"))
+    tokens = once.select(
+        "review_id", "clothing_id", "posted_on", F.posexplode_outer(words("text")).alias("place", "word")
+    )
     sides = polar_words.groupBy("word").agg(*polarity_counts())
     daily = lookup(tokens, sides, "word", "left").groupBy("clothing_id", "posted_on").agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS n_reviews"),

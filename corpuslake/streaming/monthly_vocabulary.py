@@ -35,8 +35,7 @@ class MonthlyVocabulary:
 
     def loaded_months(self) -> list[str]:
         """The months merged so far, oldest first, as ``YYYY-MM``."""
-        names = filesystem.child_names(self.store.spark, self.store.path("loaded"))
-        return [name.removesuffix(".json") for name in names]
+        return self.store.names_in("loaded")
 
     def is_due(self, instant: str, through: str | None = None) -> Column:
         """Whether a timestamp lies after the loaded months and not after ``through``; scans skip files by it."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.runtime import small_table
-from corpuslake.sources import filesystem
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import SCHEMAS
 
@@ -38,20 +37,16 @@ class StreamTable:
         """Process what has arrived since the last call, passing each batch through ``prepare``."""
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            self.store.write(f"{self.name}/batches/{number:012d}", prepare(rows).withColumn("_batch", F.expr(f"{number}L")))
+            numbered = prepare(rows).withColumn("_batch", F.lit(number).cast("bigint"))
+            self.store.write(f"{self.name}/batches/{number:012d}", numbered)
 
         writer = stream.writeStream.outputMode("update" if self.keys else "append").foreachBatch(write_batch)
-        writer = writer.option("checkpointLocation", self.store.path(f"{self.name}/progress"))
+        writer = writer.option("checkpointLocation", f"{self.store.root}/{self.name}/progress")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def _finished(self, kind: str, after: str = "") -> list[str]:
-        spark, folder = self.store.spark, self.store.path(f"{self.name}/{kind}")
-        numbers = (number for number in filesystem.child_names(spark, folder) if number > after)
-        return [number for number in numbers if filesystem.exists(spark, f"{folder}/{number}/_SUCCESS")]
-
     def _live_parts(self) -> list[str]:
-        snapshot = self._finished("snapshots")[-1:]
-        batches = self._finished("batches", *snapshot)
+        snapshot = self.store.names_in(f"{self.name}/snapshots")[-1:]
+        batches = self.store.names_in(f"{self.name}/batches", *snapshot)
         return [f"snapshots/{number}" for number in snapshot] + [f"batches/{number}" for number in batches]
 
     def _latest(self, parts: Sequence[str]) -> DataFrame:

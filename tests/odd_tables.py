@@ -59,7 +59,9 @@ def odd_tables() -> dict[str, list[dict]]:
         }
         for number, text in enumerate(texts(60, 30), -3)
     ]
-    messages = [*texts(60, 12), "é" * 100 + " one", "É" * 100 + " two", "🙂" * 99 + "a", "🙂" * 99 + "b", *["Auto reply"] * 40]
+    messages = [
+        *texts(60, 12), "é" * 100 + " one", "É" * 100 + " two", "🙂" * 99 + "a", "🙂" * 99 + "b", *["Auto reply"] * 40
+    ]
     cases = [
         {"case_id": number, "actual": draw.choice(["yes", "no", "no", "YES", None])}
         | {"p_svm": probability(), "p_boost": probability(), "p_bayes": draw.choice([0.0, 1.0]), "p_logit": None}
@@ -73,8 +75,12 @@ def odd_tables() -> dict[str, list[dict]]:
         ("bad", "valence", None, -3), ("plan", "valence", None, 0), ("great", "valence", None, None),
         ("unheard", "business", "legal", None),
     ]
-    stop_words = [("the", "basic"), ("the", "basic"), ("the", "wide"), ("a", "basic"), ("don't", "basic"), ("not", "wide")]
-    vectors = [None, [], [1.0] * 63, [None] * 64, [float("nan")] * 64, [float("inf")] * 64, *[[0.5] * 64] * 3, [0.0] * 64]
+    stop_words = [
+        ("the", "basic"), ("the", "basic"), ("the", "wide"), ("a", "basic"), ("don't", "basic"), ("not", "wide")
+    ]
+    vectors = [
+        None, [], [1.0] * 63, [None] * 64, [float("nan")] * 64, [float("inf")] * 64, *[[0.5] * 64] * 3, [0.0] * 64
+    ]
     return {
         "speeches": [
             {"speech_id": number, "file_name": f"talk {number}.txt", "modified_at": instant(), "text": text}

@@ -18,7 +18,11 @@ from tests.support import rows_of
 @pytest.fixture
 def explainer(spark):
     rows = spark.range(600).selectExpr(
-        "id", "int(id % 6) AS x", "decode(id % 5, 0, 'high', 1, NULL, 'low') AS kind", "int(id % 7) AS unused", "int(id % 6 > 2) AS label"
+        "id",
+        "int(id % 6) AS x",
+        "decode(id % 5, 0, 'high', 1, NULL, 'low') AS kind",
+        "int(id % 7) AS unused",
+        "int(id % 6 > 2) AS label",
     )
     p = F.expr("x / 10 + if(kind <=> 'high', 0.25D, 0D)")
     return Explainer(lambda frame: frame.withColumn("p_sum", p), ["sum"], rows, "id", ["x", "kind", "unused"])
@@ -32,7 +36,9 @@ def test_only_used_predictors_have_importance(explainer):
 
 def test_partial_dependence_follows_the_slope(explainer):
     found = rows_of(explainer.partial_dependence(explainer.rows, ["x"], [0, 50, 100]))
-    assert [row[2:] for row in found] == [(0, 0, pytest.approx(0.05)), (50, 2, pytest.approx(0.25)), (100, 5, pytest.approx(0.55))]
+    assert [row[2:] for row in found] == [
+        (0, 0, pytest.approx(0.05)), (50, 2, pytest.approx(0.25)), (100, 5, pytest.approx(0.55))
+    ]
 
 
 def test_level_response_sets_the_level_in_all_rows(explainer):
@@ -49,7 +55,9 @@ def test_breakdown_can_set_a_predictor_to_null(explainer):
 
 def test_encoder_keeps_nulls_and_unseen_levels(spark, store):
     schema = "x int, kind string"
-    RecordEncoder.fit(spark.createDataFrame([(1, "a"), (3, "b"), (None, None)], schema), ["x", "kind"]).save(store, "encoder")
+    RecordEncoder.fit(
+        spark.createDataFrame([(1, "a"), (3, "b"), (None, None)], schema), ["x", "kind"]
+    ).save(store, "encoder")
     fresh = spark.createDataFrame([(None, "new"), (7, "b")], schema)
     assert rows_of(fresh.select(RecordEncoder.load(store, "encoder").features())) == [([2.0, 0, 0],), ([7.0, 0, 1],)]
 

@@ -10,15 +10,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import to_lists
+from corpuslake.ml import boosting
 from corpuslake.ml.adaptive_search import next_points, opening_points
-from corpuslake.ml.boosting import BoostingRun, BoostingSetting, fit_boosted
+from corpuslake.ml.boosting import BoostingRun, fit_boosted
 from corpuslake.ml.early_stopping import Patience
 from corpuslake.ml.kernel_bayes import KernelBayes, fit_kernel_bayes
 from corpuslake.ml.kmeans import best_centers
 from corpuslake.ml.linear import LinearModels, fit_logistic, fit_svm
-from corpuslake.ml.trees import BoostedTrees
+from corpuslake.ml.trees import BoostedTrees, BoostingSetting
 from corpuslake.ml.validation import CrossValidation, single_target
-from tests.support import plain_auc
 
 RANDOM = np.random.default_rng(0)
 # Four small counts and a constant. The label follows the first two, and the next two only together.
@@ -27,7 +27,9 @@ Y = X[:, 0] - X[:, 1] + 3 * ((X[:, 2] > 2) ^ (X[:, 3] > 2)) + RANDOM.logistic(si
 
 
 def table_of(spark, features=X, actual=Y):
-    rows = spark.createDataFrame(pa.table({"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual}))
+    rows = spark.createDataFrame(
+        pa.table({"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual})
+    )
     return rows.select("*", single_target(F.col("actual")))
 
 
@@ -73,10 +75,12 @@ def test_staggered_trees_learn_as_well_as_trees_grown_one_by_one(spark):
     assert model.gain_by_feature(5)[4] == 0
 
 
-def test_boosting_ignores_partitioning_and_survives_the_loss_of_its_caches(spark):
+def test_boosting_ignores_partitioning_and_survives_the_loss_of_its_caches(spark, monkeypatch):
     setting = BoostingSetting(40, 3, 0.3, feature_share=0.7, row_share=0.6)
     (whole,) = fit_boosted(table_of(spark), [setting])
-    with BoostingRun(table_of(spark).repartition(5), [setting], row_partitions=3) as run:
+    monkeypatch.setattr(boosting, "_VALUES_PER_PARTITION", X.size // 5)
+    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 2)
+    with BoostingRun(table_of(spark).repartition(3), [setting]) as run:
         run.grow_to(35)
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
@@ -87,7 +91,9 @@ def test_boosting_ignores_partitioning_and_survives_the_loss_of_its_caches(spark
 def test_sparse_and_dense_features_give_the_same_trees(spark, store):
     dense = table_of(spark)
     indices = "filter(sequence(0, 4), i -> features[i] > 0)"
-    sparse = dense.withColumn("features", F.expr(f"struct({indices} AS indices, filter(features, x -> x > 0) AS counts)"))
+    sparse = dense.withColumn(
+        "features", F.expr(f"struct({indices} AS indices, filter(features, x -> x > 0) AS counts)")
+    )
     setting = BoostingSetting(6, 3, 0.5)
     fit_boosted(sparse, [setting])[0].save(store, "trees")
     assert margins_of(BoostedTrees.load(store, "trees")) == pytest.approx(margins_of(fit_boosted(dense, [setting])[0]))
@@ -102,7 +108,12 @@ def test_leaf_limit_and_class_balance(spark):
 
 @pytest.mark.parametrize(
     "fit",
-    [fit_logistic, fit_kernel_bayes, lambda rows: fit_svm(rows, [1.0]), lambda rows: fit_boosted(rows, [BoostingSetting(5, 3, 0.5)])[0]],
+    [
+        fit_logistic,
+        fit_kernel_bayes,
+        lambda rows: fit_svm(rows, [1.0]),
+        lambda rows: fit_boosted(rows, [BoostingSetting(5, 3, 0.5)])[0],
+    ],
     ids=["logistic", "bayes", "svm", "boosting"],
 )
 def test_a_member_learns_nothing_from_its_held_out_rows(spark, fit):
@@ -123,7 +134,9 @@ def test_held_out_scores_come_from_the_member_that_left_the_row_out(spark):
 
 
 def spark_coefficients(spark, estimator):
-    model = estimator.fit(table_of(spark).select(array_to_vector("features").alias("features"), F.expr("double(actual) AS label")))
+    model = estimator.fit(
+        table_of(spark).select(array_to_vector("features").alias("features"), F.expr("double(actual) AS label"))
+    )
     return [*model.coefficients, model.intercept]
 
 

@@ -106,7 +106,9 @@ def test_fractions_are_rounded_exactly(spark):
 
 def test_percent_labels_round_halves_up(spark):
     rows = spark.createDataFrame([(1, 16), (1, 3), (5, 5)], "part long, whole long")
-    assert [row[0] for row in rows.select(values.percent_label(rows.part, rows.whole)).collect()] == ["6.3%", "33.3%", "100.0%"]
+    assert [
+        row[0] for row in rows.select(values.percent_label(rows.part, rows.whole)).collect()
+    ] == ["6.3%", "33.3%", "100.0%"]
 
 
 def test_any_string_survives_as_a_sql_literal(spark):

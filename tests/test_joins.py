@@ -41,7 +41,9 @@ def test_broadcast_follows_the_measured_size(spark, skewed, table):
 
 def test_word_list_keeps_order_and_repeats(spark, either_size):
     listed = WordList(spark.createDataFrame([("the",), ("the",), ("it's",)], "word string"), extra=["get"])
-    documents = spark.createDataFrame([(1, ["b", "the", "a", "get", "b"]), (2, ["it's"]), (3, [])], "id int, words array<string>")
+    documents = spark.createDataFrame(
+        [(1, ["b", "the", "a", "get", "b"]), (2, ["it's"]), (3, [])], "id int, words array<string>"
+    )
     assert rows_of(listed.drop_from_arrays(documents, "id", "words")) == [(1, ["b", "a", "b"]), (2, []), (3, [])]
     tokens = documents.select("id", F.explode("words").alias("word"))
     assert rows_of(listed.drop_rows(tokens, "word")) == [(1, "a"), (1, "b"), (1, "b")]

@@ -43,7 +43,9 @@ def check_scoring(found, store, data_dir, n_labeled, least_auc):
 
 
 def test_boosted_scoring(spark, data_dir, store, n_labeled):
-    check_scoring(messages.sms_boosted_scoring(spark, data_dir, store.root).toPandas(), store, data_dir, n_labeled, 0.85)
+    check_scoring(
+        messages.sms_boosted_scoring(spark, data_dir, store.root).toPandas(), store, data_dir, n_labeled, 0.85
+    )
     assert sum(store.read("repeats_dropped").first()) == len(read_pandas(data_dir, "sms_train"))
     assert store.read("class_shares").toPandas().share.sum() == pytest.approx(1)
 
@@ -79,7 +81,9 @@ def test_model_cutoffs_are_the_best_points_of_the_written_curves(spark, data_dir
 def test_term_classifiers(spark, data_dir, store, n_labeled):
     found = messages.sms_term_classifiers(spark, data_dir, store.root).toPandas()
     test = check_split(found)
-    assert len(found) == n_labeled and all(balanced_accuracy(test.target, test[column]) >= 0.7 for column in found.columns[3:])
+    assert len(found) == n_labeled and all(
+        balanced_accuracy(test.target, test[column]) >= 0.7 for column in found.columns[3:]
+    )
     assert store.read("results").dropna().count() == 3
 
 
@@ -102,7 +106,8 @@ def test_feature_importance(spark, data_dir, store):
 def test_naive_bayes_search(spark, data_dir, store, n_labeled):
     found = messages.sms_naive_bayes_search(spark, data_dir, store.root).toPandas().sort_values("place")
     assert found.accuracy.is_monotonic_decreasing and found.auc.iloc[0] >= 0.8 and set(found.n_messages) == {n_labeled}
-    assert store.read("fold_results").count() == 5 * 30 and KernelBayes.load(store, "best_model").evidence.shape[:3] == (1, 1, 18)
+    assert store.read("fold_results").count() == 5 * 30
+    assert KernelBayes.load(store, "best_model").evidence.shape[:3] == (1, 1, 18)
 
 
 def check_search(found, store, settings, folds):
@@ -148,7 +153,9 @@ def plain_kmeans_total(points, random):
 def test_kmeans(spark, data_dir, store, points):
     found = messages.sms_kmeans(spark, data_dir, store.root).toPandas().sort_values("message_id")
     means = np.array([points[found.cluster == cluster].mean(axis=0) for cluster in (1, 2)])
-    assert found.cluster.iloc[0] == 1 and np.allclose(found.distance, np.linalg.norm(points[:, None] - means, axis=2).min(axis=1))
+    assert found.cluster.iloc[0] == 1 and np.allclose(
+        found.distance, np.linalg.norm(points[:, None] - means, axis=2).min(axis=1)
+    )
     total, random = (found.distance**2).sum(), np.random.default_rng(0)
     assert total <= 1.001 * min(plain_kmeans_total(points, random) for _ in range(25))
     assert store.read("clusters").toPandas().sum_of_squares.sum() == pytest.approx(total)

@@ -19,7 +19,9 @@ from tests.support import plain_auc, plan_of, rows_of
 def rows(spark):
     """One class holds most rows, one is null, and a third of the values tie."""
     return spark.range(1501).selectExpr(
-        "id", "CASE WHEN id % 10 = 0 THEN 'rare' WHEN id % 10 > 1 THEN 'hot' END AS kind", "if(id % 3 = 0, 5, id * 7 % 101) AS value"
+        "id",
+        "CASE WHEN id % 10 = 0 THEN 'rare' WHEN id % 10 > 1 THEN 'hot' END AS kind",
+        "if(id % 3 = 0, 5, id * 7 % 101) AS value",
     )
 
 
@@ -37,8 +39,11 @@ def test_top_per_group_is_cut_before_the_shuffle(rows):
 def test_running_sums_and_numbers(rows, either_size):
     found = running_sums(rows, ["id"], ["value"], ["kind"]).toPandas().sort_values("id")
     groups = found.groupby("kind", dropna=False).value
-    assert list(found.value_so_far) == list(groups.cumsum()) and list(found.value_total) == list(groups.transform("sum"))
-    assert list(number_rows(rows, ["value", "id"], "number").toPandas().sort_values(["value", "id"]).number) == list(range(1, 1502))
+    assert list(found.value_so_far) == list(groups.cumsum())
+    assert list(found.value_total) == list(groups.transform("sum"))
+    assert list(
+        number_rows(rows, ["value", "id"], "number").toPandas().sort_values(["value", "id"]).number
+    ) == list(range(1, 1502))
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
@@ -66,7 +71,9 @@ def test_stratified_split_is_exact_and_independent_of_storage(rows):
     assert rows_of(split) != rows_of(stratified_split(rows, "id", "kind", 0.7, seed=1))
 
 
-@pytest.mark.parametrize(("size", "max_share", "expected"), [(100, 0.8, 100), (4000, 0.8, 1200), (10, 0.0001, 0), (2000, 1, 1501)])
+@pytest.mark.parametrize(
+    ("size", "max_share", "expected"), [(100, 0.8, 100), (4000, 0.8, 1200), (10, 0.0001, 0), (2000, 1, 1501)]
+)
 def test_exact_sample_sizes(rows, size, max_share, expected):
     marked = exact_sample(rows, "id", size, max_share)
     assert marked.count() == 1501 and marked.where("drawn").count() == expected

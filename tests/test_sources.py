@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from corpuslake.__main__ import main
 from corpuslake.operators.word_lists import WordList
@@ -38,7 +39,9 @@ def test_folder_ingest_takes_every_text_file_whole_and_can_be_repeated(spark, tm
             ("b [1] (2)%20.txt", 4, 14, 3, 2),
         ]
         assert all(FILES[row.file_name] == row.text for row in store.read("documents").collect())
-        assert rows_of(store.read("words")) == [(1, 1, "three"), (3, 1, "three"), (4, 1, "one"), (4, 2, "two"), (4, 3, "two")]
+        assert rows_of(store.read("words")) == [
+            (1, 1, "three"), (3, 1, "three"), (4, 1, "one"), (4, 2, "two"), (4, 3, "two")
+        ]
 
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
@@ -83,6 +86,15 @@ def test_store_replaces_tables_and_keeps_small_files(spark, store):
     assert store.read_json("setting") == {"rate": 0.5}
 
 
+def test_a_failed_write_leaves_the_earlier_table(spark, store):
+    earlier = store.write("numbers", spark.range(5))
+    with pytest.raises(PySparkException):
+        store.write("numbers", spark.range(9).selectExpr("id div (id - 8) AS id"))
+    assert store.read("numbers").count() == earlier.count() == 5
+    with pytest.raises(FileNotFoundError):
+        store.read("letters")
+
+
 def test_each_run_gets_its_own_place_in_the_shared_folder(spark):
     first, second = (Store.for_job(spark, None, "job").root for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))

@@ -60,7 +60,10 @@ def test_word_counts(spark, store, either_size, run_with_a_crash):
 def test_a_late_message_replaces_the_one_kept(store, run_with_a_crash):
     # The messages are made up for the test.
     deliveries = [
-        [{"message_id": 1, "message": "hello", "sent_at": None}, {"message_id": 2, "message": "Hello", "sent_at": day(9)}],
+        [
+            {"message_id": 1, "message": "hello", "sent_at": None},
+            {"message_id": 2, "message": "Hello", "sent_at": day(9)},
+        ],
         [{"message_id": 5, "message": "HELLO", "target": "no", "sent_at": day(1)}, {"message_id": 6, "message": ""}],
         [{"message_id": 7, "message": "hello", "sent_at": day(1)}, {"message_id": 3, "message": None}],
     ]
@@ -70,10 +73,16 @@ def test_a_late_message_replaces_the_one_kept(store, run_with_a_crash):
 
 def test_each_message_is_scored_once(spark, store, run_with_a_crash):
     # The messages are made up for the test.
-    labeled = spark.createDataFrame([(True, "win win"), (False, "see you"), (False, None)], "actual boolean, text string")
+    labeled = spark.createDataFrame(
+        [(True, "win win"), (False, "see you"), (False, None)], "actual boolean, text string"
+    )
     WordBayes.fit(labeled, "text").save(store)
     model = WordBayes.load(store)
-    deliveries = [[{"message_id": 1, "message": "Win, win!"}], [{"message_id": 2, "message": None}], [{"message_id": 3, "message": "see it"}]]
+    deliveries = [
+        [{"message_id": 1, "message": "Win, win!"}],
+        [{"message_id": 2, "message": None}],
+        [{"message_id": 3, "message": "see it"}],
+    ]
     assert run_with_a_crash("sms_score", deliveries, lambda stream: jobs.update_predictions(stream, model, store)) == [
         (1, pytest.approx(math.log(9 / 2)), "yes"),
         (2, pytest.approx(math.log(1 / 2)), "no"),
@@ -82,14 +91,18 @@ def test_each_message_is_scored_once(spark, store, run_with_a_crash):
 
 
 def test_late_and_redelivered_reviews_count_once(spark, store, run_with_a_crash):
-    polar = spark.createDataFrame([("fine", "positive"), ("fine", "negative"), ("bad", "negative")], "word string, sentiment string")
+    polar = spark.createDataFrame(
+        [("fine", "positive"), ("fine", "negative"), ("bad", "negative")], "word string, sentiment string"
+    )
     first = {"review_id": 1, "clothing_id": None, "review_text": "Fine, not bad", "posted_at": day(2)}
     deliveries = [
         [first, first, {"review_id": 2, "clothing_id": 7, "review_text": "NA", "posted_at": day(2, month=6)}],
         [first, {"review_id": 3, "clothing_id": None, "review_text": "bad", "posted_at": day(2)}],
         [{"review_id": 4, "clothing_id": 7, "review_text": "bad", "posted_at": None}],
     ]
-    assert run_with_a_crash("reviews", deliveries, lambda stream: jobs.update_daily_sentiment(stream, polar, store)) == [
+    assert run_with_a_crash(
+        "reviews", deliveries, lambda stream: jobs.update_daily_sentiment(stream, polar, store)
+    ) == [
         (None, date(2024, 1, 2), 2, 1, 3, -2),
         (7, date(2024, 6, 2), 1, 0, 0, 0),
     ]
@@ -104,12 +117,15 @@ def test_compaction_changes_no_row(spark, tmp_path, store):
         if number == 2:
             table.compact()
     assert rows_of(table.read()) == [("no", 1), ("yes", 3)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000002", "000000000003"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"000000000002", "000000000003"}
 
 
 def test_vocabulary_resumes_without_counting_a_month_twice(spark, tmp_path, store, monkeypatch):
     def refresh(*texts, through=None):
-        rows = [{"review_id": month, "review_text": text, "received_at": day(28, month)} for month, text in enumerate(texts, 10)]
+        rows = [
+            {"review_id": month, "review_text": text, "received_at": day(28, month)}
+            for month, text in enumerate(texts, 10)
+        ]
         folder = write_tables(tmp_path / f"tables{len(texts)}", reviews=rows)
         return rows_of(review_vocabulary_refresh(spark, folder, store.root, min_count=3, through=through))
 
@@ -122,5 +138,7 @@ def test_vocabulary_resumes_without_counting_a_month_twice(spark, tmp_path, stor
         refresh("wool wool silk", "wool")
     # The first month's text has changed, but a loaded month isn't read again.
     for _ in range(2):
-        assert refresh("lace lace lace", "wool", "silk silk wool") == [("silk", 3, 2, "2024-12"), ("wool", 4, 3, "2024-11")]
+        assert refresh("lace lace lace", "wool", "silk silk wool") == [
+            ("silk", 3, 2, "2024-12"), ("wool", 4, 3, "2024-11")
+        ]
     assert MonthlyVocabulary(store, 3).loaded_months() == ["2024-10", "2024-11", "2024-12"]

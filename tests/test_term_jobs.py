@@ -48,7 +48,9 @@ def test_speech_term_matrix(spark, tables, store):
     stop_words = basic_stop_words(tables) | {"where", "can", "i", "get"}
     table = read_pandas(tables, "speeches")
     cells = Counter((row.speech_id, term) for row in table.itertuples() for term in plain_terms(row.text, stop_words))
-    assert rows_of(speeches.speech_term_matrix(spark, tables, store.root)) == sorted((*cell, n) for cell, n in cells.items())
+    assert rows_of(
+        speeches.speech_term_matrix(spark, tables, store.root)
+    ) == sorted((*cell, n) for cell, n in cells.items())
     assert rows_of(store.read("dimensions")) == [(len({term for _, term in cells}), len(cells), len(table))]
 
 
@@ -64,7 +66,9 @@ def test_the_whole_pair_table_is_written(spark, odd_dir, store):
     stop_words = set(read_pandas(odd_dir, "stop_words").word)
     bags = [set(plain_words(text)) - stop_words for text in read_pandas(odd_dir, "speeches").text]
     pairs = Counter((first, second) for bag in bags for first in bag for second in bag - {first})
-    assert rows_of(store.read("word_pairs").select("item1", "item2", "n")) == sorted((*pair, n) for pair, n in pairs.items())
+    assert rows_of(
+        store.read("word_pairs").select("item1", "item2", "n")
+    ) == sorted((*pair, n) for pair, n in pairs.items())
 
 
 def test_stem_counts(spark, tables):
@@ -73,7 +77,9 @@ def test_stem_counts(spark, tables):
     good = [word for word in totals if regex.fullmatch(r"\p{L}{2,}", word) and not regex.search(r"(.)\1\1", word)]
     forms = pd.DataFrame({"stem": map(stem, good), "n": [totals[word] for word in good]})
     forms.loc[forms.groupby("stem").n.transform("sum") < 10, "stem"] = "infrequent"
-    assert rows_of(reviews.review_stem_counts(spark, tables)) == list(forms.groupby("stem").n.agg(["sum", "size"]).itertuples(name=None))
+    assert rows_of(reviews.review_stem_counts(spark, tables)) == list(
+        forms.groupby("stem").n.agg(["sum", "size"]).itertuples(name=None)
+    )
 
 
 def message_term_matrix(tables):
@@ -85,16 +91,22 @@ def message_term_matrix(tables):
 
 def test_frequent_term_matrix(spark, tables):
     cells = message_term_matrix(tables).stack()
-    assert rows_of(messages.sms_frequent_term_matrix(spark, tables)) == sorted((*cell, n) for cell, n in cells[cells > 0].items())
+    assert rows_of(messages.sms_frequent_term_matrix(spark, tables)) == sorted(
+        (*cell, n) for cell, n in cells[cells > 0].items()
+    )
 
 
 def test_principal_components_and_their_scores(spark, tables, store):
     matrix = message_term_matrix(tables)
     expected = np.linalg.eigvalsh(matrix.corr())[::-1][:400]
     found = messages.sms_pca_variance(spark, tables, store.root).toPandas().sort_values("component")
-    assert np.allclose(found.variance, expected) and np.allclose(found.cumulative_share, expected.cumsum() / matrix.shape[1])
+    assert np.allclose(found.variance, expected) and np.allclose(
+        found.cumulative_share, expected.cumsum() / matrix.shape[1]
+    )
     scores = np.stack(store.read("scores").toPandas().scores)
-    assert len(scores) == len(matrix) and np.allclose(scores.mean(axis=0), 0) and np.allclose(np.cov(scores.T), np.diag(expected))
+    assert len(scores) == len(matrix) and np.allclose(scores.mean(axis=0), 0) and np.allclose(
+        np.cov(scores.T), np.diag(expected)
+    )
 
 
 def test_constant_terms_have_no_component(spark):
@@ -166,8 +178,12 @@ def check_frequent(found, counts, min_share, error):
 
 
 def test_frequent_items_among_far_more_values_than_the_sketch_holds(spark):
-    values = spark.range(0, 200_000, numPartitions=300).selectExpr("string(if(id % 3 = 0, id % 7 * (id % 11), id)) AS value")
-    check_frequent(frequent_items(values, "value", 0.01, 0.002).collect(), Counter(values.toPandas().value), 0.01, 0.002)
+    values = spark.range(0, 200_000, numPartitions=300).selectExpr(
+        "string(if(id % 3 = 0, id % 7 * (id % 11), id)) AS value"
+    )
+    check_frequent(
+        frequent_items(values, "value", 0.01, 0.002).collect(), Counter(values.toPandas().value), 0.01, 0.002
+    )
 
 
 def test_top_bigram_estimates(spark, tables):
@@ -196,8 +212,12 @@ def test_word_classes_from_context_and_endings(spark):
         "Love the stitching. We ordered a replacement.",
         None,
     ]
-    stop_words = WordList(spark.createDataFrame([(word,) for word in "the it is very and they with we".split()], "word string"))
-    tagged = rows_of(tag_words(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text", stop_words))
+    stop_words = WordList(
+        spark.createDataFrame([(word,) for word in "the it is very and they with we".split()], "word string")
+    )
+    tagged = rows_of(
+        tag_words(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text", stop_words)
+    )
     assert " ".join(f"{word}/{word_class}" for _, _, word, word_class in tagged) == (
         "love/verb fabric/noun soft/adjective drapes/verb nicely/adverb "
         "fit/noun great/adjective fit/verb blorp/noun soft/adjective blorp/noun zorgful/adjective "
