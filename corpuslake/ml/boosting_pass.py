@@ -94,6 +94,12 @@ def at_start(bases: dict[int, np.ndarray], block: Block) -> ScoredBlock:
     return ScoredBlock(block, {lane: np.outer(base, ones).astype(np.float32) for lane, base in bases.items()})
 
 
+def _nodes(router: Router, questions: np.ndarray, levels: int) -> np.ndarray:
+    """Each row's node in each member's tree, numbered on through the members."""
+    first = np.arange(len(questions))[:, None] * (2 * questions.shape[1] + 1)
+    return first + router.descend_all(questions, levels)
+
+
 def add_trees(binning: Broadcast[Binning], lanes: Sequence[Lane], scored: ScoredBlock) -> ScoredBlock:
     """Add the lanes' finished trees to the block's margins."""
     router = Router(scored.block.rows, binning.value, (lanes[number].questions for number in scored.margins))
@@ -101,7 +107,7 @@ def add_trees(binning: Broadcast[Binning], lanes: Sequence[Lane], scored: Scored
     for number, margin in scored.margins.items():
         lane = lanes[number]
         for questions, values in zip(lane.questions, lane.values):
-            margin = margin + values.take(router.descend_all(questions, lane.setting.depth))
+            margin = margin + values.take(_nodes(router, questions, lane.setting.depth))
         margins[number] = margin
     return ScoredBlock(scored.block, margins)
 
@@ -127,7 +133,7 @@ def _block_histograms(
             weight *= np.take_along_axis(lane.class_weights, label, axis=1)
         for tree, (questions, values) in enumerate(zip(lane.questions, lane.values), lane.first):
             level = min(step - tree, lane.setting.depth)
-            node = router.descend_all(questions, level)
+            node = _nodes(router, questions, level)
             if level < lane.setting.depth:
                 rows, in_slots = _draw(block, binning, lane.setting, (seed, tree))
                 derivatives = log_loss_derivatives(*(array.take(rows, axis=1) for array in (margin, label, weight)))

@@ -49,21 +49,19 @@ class Router:
         return node
 
     def descend_all(self, trees: np.ndarray, levels: int) -> np.ndarray:
-        """Every row down every tree. Returns trees x rows of nodes, numbered on through the trees."""
-        which = np.arange(len(trees))[:, None]
+        """Where every row is after ``levels`` steps in every tree, as trees x rows."""
         node = np.zeros((len(trees), self._answers.shape[1]), np.min_scalar_type(2 * trees.shape[1]))
         for level in range(levels):
             start = 2**level - 1
             asking = start + np.flatnonzero(trees[:, start : 2 * start + 1].any(axis=0))
             # Putting a few questions to all rows is faster than looking up each row's own question.
             if len(asking) > _FEW_QUESTIONS:
-                node = self.descend(trees, which, levels - level, node)
-                break
+                return self.descend(trees, np.arange(len(trees))[:, None], levels - level, node)
             below = 2 * node + 1
             for at in asking.tolist():
                 below += (node == at) & (self._answers[self._line[trees[:, at]]] <= trees[:, at, None])
             node = below
-        return which * (2 * trees.shape[1] + 1) + node
+        return node
 
 
 @dataclass(frozen=True)
@@ -86,13 +84,16 @@ class BoostedTrees:
     def binned_margins(self, rows: BinnedRows, members: np.ndarray, stages: Sequence[int] = ()) -> np.ndarray:
         """:meth:`margins` for rows whose slots are known."""
         rounds, n_members, n_leaves = self.leaves.shape
-        router = Router(rows, self.binning, [self.questions])
+        router, depth = Router(rows, self.binning, [self.questions]), n_leaves.bit_length() - 1
         steps = [self.base[members.T][None]]
         stride = max(1, _NODES_PER_STEP // members.size)
         for start in range(0, rounds, stride):
             questions, leaves = self.questions[start : start + stride], self.leaves[start : start + stride]
             which = np.arange(len(questions))[:, None, None] * n_members + members.T
-            node = router.descend(questions, which, n_leaves.bit_length() - 1)
+            if n_members == 1:
+                node = router.descend_all(questions[:, 0], depth)[:, None]
+            else:
+                node = router.descend(questions, which, depth)
             steps.append(leaves.take(which * n_leaves + node - (n_leaves - 1)))
         return np.cumsum(np.concatenate(steps), axis=0, dtype=float)[list(stages or [rounds])].transpose(2, 0, 1)
 

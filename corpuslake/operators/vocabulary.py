@@ -15,8 +15,9 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     Only partial counts per term are shuffled, never documents.
     """
     # A document lists all its terms and then each distinct one, so one aggregation gives both counts.
-    listed = documents.selectExpr("size(terms) AS length", "posexplode(concat(terms, array_distinct(terms)))")
-    return listed.groupBy(F.col("col").alias("term")).agg(
+    sized = documents.withColumn("length", F.size("terms"))
+    listed = sized.selectExpr("length", "posexplode(concat(terms, array_distinct(terms))) AS (pos, term)")
+    return listed.groupBy("term").agg(
         F.expr("count_if(pos < length) AS term_count"), F.expr("count_if(pos >= length) AS doc_count")
     )
 

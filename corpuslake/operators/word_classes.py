@@ -19,10 +19,11 @@ from corpuslake.runtime import materialize
 
 WORD_CLASSES = ("noun", "verb", "adjective", "adverb")
 
-# English function words, by what they lead one to expect next.
+# English function words, by what they say about their neighbors.
 _DETERMINERS = "the a an this these those my your our his her their its some any no every each another".split()
 _PREPOSITIONS = "of with for in on at about from by after before into over under without".split()
 _SUBJECTS = "i we you they he she it who".split()
+_OBJECTS = "me him us them the my your our".split()
 _AUXILIARIES = "to will would can could should must may might don't didn't doesn't won't can't i'll i'd never".split()
 _DEGREES = "very so too quite really pretty rather extremely simply more most hardly".split()
 _COPULAS = "is are was were be been it's that's looks look feels feel seems seem".split()
@@ -30,15 +31,17 @@ _CONJUNCTIONS = "and or but because that which when if as than".split()
 
 # Word endings that mark a class; the first that fits counts.
 _ENDINGS = {
-    "adverb": "...ly",
+    "adverb": "...(?:ly|ever)",
     "adjective": "...(?:ful|less|ous|ive|able|ible|ish|ical|ional)",
     "noun": "...(?:tion|sion|ment|ness|ity|ship|ism|ance|ence)s?",
     "verb": "...(?:ize|ify|ed|ing)",
 }
-# How much an ending weighs against the share of hints, which is at most 1. Nothing hints at adverbs.
-_ENDING_WEIGHTS = {"adverb": 1.1, "adjective": 1.1, "noun": 0.6, "verb": 0.6}
-# An occurrence follows its own hint if at least this share of its word's hints agree.
-_SECOND_USE_SHARE = 0.2
+# How much an ending weighs against the share of a word's occurrences with a hint. Nothing hints at adverbs.
+_ENDING_WEIGHTS = {"adverb": 1.1, "adjective": 1.1, "noun": 0.3, "verb": 0.3}
+# Most content words are nouns, so an occurrence without a hint counts as this much of a hint at one.
+_UNHINTED_VOTE = 0.1
+# An occurrence follows its own hint if at least this share of its word's occurrences have the same.
+_SECOND_USE_SHARE = 0.15
 
 
 def _among(column: str, *lists: list[str]) -> Column:
@@ -62,7 +65,8 @@ def _hinted_words(documents: DataFrame, key: str, text: str) -> DataFrame:
     ends_phrase = F.isnull("after") | _among("after", _PREPOSITIONS, _SUBJECTS, _AUXILIARIES, _COPULAS, _CONJUNCTIONS)
     hint = (
         F.when(_among("before", _DETERMINERS, _PREPOSITIONS) & ends_phrase, "noun")
-        .when(_among("before", _SUBJECTS, _AUXILIARIES), "verb")
+        .when(_among("before", _SUBJECTS, _AUXILIARIES) | _among("word", _COPULAS), "verb")
+        .when(_among("after", _OBJECTS) & ~F.coalesce(_among("before", _DETERMINERS), F.lit(False)), "verb")
         .when(_among("before", _DEGREES) | (_among("before", _COPULAS) & ends_phrase), "adjective")
     )
     return tokens.select(key, "word_no", "word", hint.alias("hint")).where("word IS NOT NULL")
@@ -73,7 +77,9 @@ def tag_words(documents: DataFrame, key: str, text: str, stop_words: WordList, m
     that occurs at least ``min_count`` times. The classes are ``WORD_CLASSES``.
     """
     tokens = materialize(informative(_hinted_words(documents, key, text), stop_words, "word"))
-    shares = (F.expr(f"count_if(hint = '{name}') / greatest(count(hint), 1) AS {name}") for name in WORD_CLASSES)
+    votes = {name: F.count_if(F.col("hint") == name) for name in WORD_CLASSES}
+    votes["noun"] += _UNHINTED_VOTE * F.count_if(F.isnull("hint"))
+    shares = ((count / F.count("*")).alias(name) for name, count in votes.items())
     profiles = tokens.groupBy("word").agg(F.expr("count(*) AS n"), *shares).where(F.col("n") >= min_count)
 
     ending = F.coalesce(*(F.when(F.col("word").rlike(pattern + "$"), name) for name, pattern in _ENDINGS.items()))

@@ -16,7 +16,7 @@ tested AS (
     SELECT speech_id, count(*) AS n_distinct, count(*) % 2 AS odd,
            CASE WHEN count(*) >= 3 AND min(corpus_share) < max(corpus_share)
                      AND min(word_share_by_doc) < max(word_share_by_doc)
-                THEN greatest(-1, least(1, corr(corpus_share, word_share_by_doc))) END AS r
+                THEN round(corr(corpus_share, word_share_by_doc), 14) END AS r
     FROM shares
     GROUP BY speech_id
 ),

@@ -23,26 +23,27 @@ from corpuslake.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # Text is a lot of work per byte, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Model fits run hundreds of short Python tasks, and loopback TCP adds 40 ms to each. Socket paths must be short.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
+
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Any other session works too."""
-    builder = SparkSession.builder.appName("corpuslake").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.adaptive.enabled": "true",
-            # Text is a lot of work per byte, so small shuffles should still use every core.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-            "spark.sql.session.timeZone": "UTC",
-            # Model fits run hundreds of short Python tasks; loopback TCP adds 40 ms to each.
-            "spark.python.unix.domain.socket.enabled": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("corpuslake").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

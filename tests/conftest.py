@@ -6,11 +6,10 @@ import os
 
 import pytest
 
-from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
 from corpuslake.runtime import build_session
 from corpuslake.sources.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import settings_changed, write_tables
+from tests.support import NOTHING_FITS, settings_changed, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,13 +37,7 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def nothing_fits(spark):
-    """Treat every table as too large to broadcast, and keep small shuffles in many partitions."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings_changed(spark, settings):
+    with settings_changed(spark, NOTHING_FITS):
         yield
 
 

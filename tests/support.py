@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,13 +13,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
 from corpuslake.sources.tables import SCHEMAS
 
+# Treats every table as too large to broadcast, and keeps small shuffles in many partitions.
+NOTHING_FITS = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def run_selected_jobs(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[Callable, Future]:
+    """Run each ``job`` that the module's selected tests take, several at a time, since each alone is mostly waiting."""
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
 
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -64,7 +81,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns and, in any order, the same rows; floats may differ by rounding."""
 
     def in_order(table: pa.Table) -> list[tuple]:
@@ -72,8 +89,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         rows = zip(*(column.to_pylist() for column in table.columns))
         return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in exact])
 
-    assert actual.columns == expected.column_names
-    ours, theirs = in_order(actual.toArrow()), in_order(expected)
+    assert actual.column_names == expected.column_names
+    ours, theirs = in_order(actual), in_order(expected)
     for our_row, their_row in zip(ours, theirs):
         for our, their in zip(our_row, their_row):
             both_floats = isinstance(our, float) and isinstance(their, float)
