@@ -30,6 +30,7 @@ from corpuslake.runtime import parallelism
 from corpuslake.sources import filesystem
 
 _VALUES_PER_PARTITION = 16_000_000
+_MOST_VALUES_PER_PARTITION = 128_000_000
 _MARGINS_PER_TASK = 64_000_000
 _MEMBERS_PER_TASK = 320
 _SUMS_WORTH_A_SHUFFLE = 10_000_000
@@ -48,7 +49,8 @@ class _Layout(NamedTuple):
 
 def _plan_layout(settings: Sequence[BoostingSetting], members: int, rows: int, values: int, cores: int) -> _Layout:
     """Bound what a task holds; then give spare cores models first, which needs no shuffle, and rows next."""
-    partitions = max(1, math.ceil(values / _VALUES_PER_PARTITION))
+    # Every partition sends its own histograms, so partitions grow once there is one for each core.
+    partitions = math.ceil(max(1, min(cores, values / _VALUES_PER_PARTITION), values / _MOST_VALUES_PER_PARTITION))
     models = len(settings) * members
     groups = max(cores // partitions, math.ceil(models / _MEMBERS_PER_TASK))
     per_lane = math.ceil(members / math.ceil(groups / len(settings)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from corpuslake.ml.blocks import ready_worker
 from corpuslake.ml.splits import Histogram, Splits, histogram_of, log_loss_derivatives
 from corpuslake.ml.trees import BoostingSetting, Router
 
+_BLOCKS_PER_MERGE = 8
+
 
 class Block(NamedTuple):
     """A run of rows: their slots, a random number each, and ``targets`` as members x rows."""
@@ -146,8 +149,10 @@ def task_histograms(
 ) -> Iterable[tuple[tuple[int, int], Histogram]]:
     """One histogram per lane and growing tree, over a task's blocks."""
     ready_worker()
-    merged: dict[tuple[int, int], Histogram] = {}
+    gathered: dict[tuple[int, int], list[Histogram]] = defaultdict(list)
     for scored in blocks:
         for key, histogram in _block_histograms(binning.value, lanes, step, seed, scored):
-            merged[key] = merged[key].merge(histogram) if key in merged else histogram
-    return merged.items()
+            gathered[key].append(histogram)
+            if len(gathered[key]) > _BLOCKS_PER_MERGE:
+                gathered[key] = [Histogram.merge(*gathered[key])]
+    return [(key, Histogram.merge(*histograms)) for key, histograms in gathered.items()]

@@ -26,9 +26,11 @@ class Histogram(NamedTuple):
     gradient: np.ndarray
     curvature: np.ndarray
 
-    def merge(self, other: Histogram) -> Histogram:
-        """The histogram of both sets of rows."""
-        cells, gradient, curvature = map(np.concatenate, zip(self, other))
+    def merge(self, *others: Histogram) -> Histogram:
+        """The histogram of all these sets of rows."""
+        if not others:
+            return self
+        cells, gradient, curvature = map(np.concatenate, zip(self, *others))
         order = np.argsort(cells, kind="stable")
         cells = cells[order]
         starts = np.flatnonzero(np.diff(cells, prepend=-1))

@@ -22,7 +22,8 @@ def word_pair_counts(
     """
     store = Store.for_job(spark, out_dir, "word_pair_counts")
     content = all_stop_words(spark, data_dir).drop_from_arrays(word_arrays(spark, data_dir), KEY, "terms")
-    return store.write("word_pairs", both_orders(pair_counts(content, KEY))).where(F.col("item1") == word)
+    pairs = both_orders(pair_counts(content, KEY))
+    return store.write("word_pairs", pairs).where(F.col("item1") == word)
 
 
 def word_phi_graph(

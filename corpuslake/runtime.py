@@ -29,6 +29,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Text is a lot of work per byte, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,8 @@ from corpuslake.runtime import small_table
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import SCHEMAS
 
+_BATCHES_BEFORE_COMPACTION = 32
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with the schema of ``table``."""
@@ -43,6 +45,8 @@ class StreamTable:
         writer = stream.writeStream.outputMode("update" if self.keys else "append").foreachBatch(write_batch)
         writer = writer.option("checkpointLocation", f"{self.store.root}/{self.name}/progress")
         writer.trigger(availableNow=True).start().awaitTermination()
+        if self.keys and len(self._live_parts()) > _BATCHES_BEFORE_COMPACTION:
+            self.compact()
 
     def _live_parts(self) -> list[str]:
         snapshot = self.store.names_in(f"{self.name}/snapshots")[-1:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -88,6 +90,13 @@ def test_boosting_ignores_partitioning_and_survives_the_loss_of_its_caches(spark
     assert np.array_equal(whole.questions, spread.questions) and np.array_equal(whole.leaves, spread.leaves)
 
 
+def test_boosting_ignores_how_a_partition_is_cut_into_blocks(spark, monkeypatch):
+    setting = BoostingSetting(5, 3, 0.3, row_share=0.6)
+    (whole,) = fit_boosted(table_of(spark), [setting])
+    monkeypatch.setattr(boosting, "to_blocks", partial(boosting.to_blocks, max_rows=50))
+    assert np.array_equal(whole.leaves, fit_boosted(table_of(spark), [setting])[0].leaves)
+
+
 def test_sparse_and_dense_features_give_the_same_trees(spark, store):
     dense = table_of(spark)
     indices = "filter(sequence(0, 4), i -> features[i] > 0)"

@@ -14,6 +14,7 @@ import regex
 from corpuslake.functions.stemming import stem
 from corpuslake.ml.decomposition import PrincipalComponents
 from corpuslake.ml.eigen import ArrayBlock, leading_eigenpairs
+from corpuslake.ml.word_vectors import closest_words, learn_word_vectors
 from corpuslake.operators.matrices import to_wide
 from corpuslake.operators.sketches import frequent_items
 from corpuslake.operators.word_classes import tag_words
@@ -118,13 +119,13 @@ def test_constant_terms_have_no_component(spark):
 
 def test_wide_matrices_are_decomposed_iteratively(spark, either_size):
     random = np.random.default_rng(0)
-    matrix = random.poisson(random.gamma(0.3, 3, (300, 2)) @ random.gamma(1, 1, (2, 240)))
+    matrix = random.poisson(random.gamma(0.3, 3, (300, 2)) @ random.gamma(1, 1, (2, 340)))
     matrix[:, 0] = 2
     rows = [(doc, np.flatnonzero(n).astype(str).tolist(), n[n > 0].tolist()) for doc, n in enumerate(matrix)]
     documents = materialize(spark.createDataFrame(rows, "doc int, terms array<string>, weights array<bigint>"))
     components = PrincipalComponents.fit(documents, "doc", 2)
     expected = np.linalg.eigvalsh(np.corrcoef(matrix[:, 1:].T))[::-1][:2]
-    assert components.n_terms == 239 and np.allclose(components.variances, expected)
+    assert components.n_terms == 339 and np.allclose(components.variances, expected)
     scores = np.stack(components.scores(documents, "doc").toPandas().scores)
     assert np.allclose(scores.mean(axis=0), 0) and np.allclose(scores.var(axis=0, ddof=1), expected)
 
@@ -150,6 +151,15 @@ def test_latent_topics(spark, tables, store):
     assert store.read("loadings").count() == store.read("vocabulary").count() == shares.shape[1]
 
 
+def test_words_of_one_trade_get_close_vectors(spark, either_size):
+    trades = [["teacher", "school", "tutor"], ["cook", "kitchen", "chef"]]
+    rows = [(number, np.roll(trades[number % 2] * 2, number).tolist()) for number in range(600)]
+    documents = materialize(spark.createDataFrame([*rows, (-1, ["rare"]), (-2, [])], "id int, words array<string>"))
+    vectors = materialize(learn_word_vectors(documents, "id", size=2, passes=5))
+    assert vectors.count() == 6 and closest_words(vectors, "rare", 2).isEmpty()
+    assert {row.word for row in closest_words(vectors, "teacher", 2).collect()} == {"school", "tutor"}
+
+
 def test_hashed_vectors(spark, tables):
     found = movies.movie_hashed_vectors(spark, tables).toPandas().merge(read_pandas(tables, "movie_reviews"))
     by_words = {}
