@@ -56,7 +56,7 @@ class Transducer:
         state_of(sorted(lexicon), 0, 0)
         if len(states) >> (31 - _LABEL_BITS):
             raise ValueError(f"{len(states)} states are too many; take fewer words")
-        rows = [(state << _LABEL_BITS | label, *rest) for arcs, state in states.items() for label, *rest in arcs]
+        rows = sorted((state << _LABEL_BITS | label, *rest) for arcs, state in states.items() for label, *rest in arcs)
         ids = np.array([token for output in outputs for token in output], np.int32)
         return cls(*np.array(rows, np.int32).reshape(-1, 3).T.copy(), offsets_of(list(map(len, outputs))), ids)
 
