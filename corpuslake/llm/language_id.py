@@ -33,8 +33,9 @@ _STEPS, _BATCH = 1500, 16
 # Each step sees a text through one of these numbers of its subwords, so that long texts teach short ones too.
 _GLIMPSES = (24, 64, 160)
 _CALIBRATION_EVERY = 5
+_SNIPPET_BYTES = (4, 8, 16, 32, 64)
 # The scales, and the numbers of subwords that earn half of a scale, among which calibration chooses.
-_SCALES, _HALF_TRUSTS = np.geomspace(0.25, 4, 17), (8, 16, 32, 64, 128)
+_SCALES, _HALF_TRUSTS = np.geomspace(0.25, 4, 17), (8, 16, 32, 64, 128, 256)
 
 # The buckets of a text's subwords, and how often each occurs.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -67,7 +68,9 @@ def _bags(column: pa.Array) -> pa.Array:
     bags = [np.unique(found[(found > 0) & usable], return_counts=True) for found, usable in zip(rows, has_letter)]
     offsets = offsets_of([len(buckets) for buckets, _ in bags])
     buckets, counts = (Ragged(np.concatenate(part).astype(np.int32), offsets).to_lists() for part in zip(*bags))
-    return struct_of(buckets=buckets, counts=counts)
+    middles = (found[len(found) // 2 :][: _SNIPPET_BYTES[len(found) % len(_SNIPPET_BYTES)]] for found in rows)
+    snippets = pa.array([found[found > 0].astype(np.int32) for found in middles], pa.list_(pa.int32()))
+    return struct_of(buckets=buckets, counts=counts, snippet=snippets)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -133,7 +136,7 @@ class LanguageModel:
         are such, the model knows no language and rejects everything.
         """
         examples = labeled.select(F.col(label).cast("string").alias("label"), text_of(text).alias("text"))
-        to_bag = chunked_function(_bags, "buckets array<int>, counts array<int>")
+        to_bag = chunked_function(_bags, "buckets array<int>, counts array<int>, snippet array<int>")
         sample = with_fields(sample_texts(examples, max_examples, seed), to_bag("text")).where("size(buckets) > 0")
         sample = sample.drop("text").toArrow()
         if not len(sample):
@@ -148,16 +151,18 @@ class LanguageModel:
         # Only the directions that the softmax reads are kept, each as one row: no more than there are languages.
         directions, weights = np.linalg.qr(weights)
         model = cls(languages, directions.T @ embeddings.T, weights)
-        return model._calibrated(checked, labels[held_back], precision, seed) if checked else model
+        snippets = [sample["snippet"][order[row]].values.to_numpy() for row in np.flatnonzero(held_back)]
+        return model._calibrated(checked, snippets, labels[held_back], precision) if checked else model
 
     def _probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         logits = np.einsum("td,dl->tl", means.astype(float), self.weights.astype(float))
         return _softmax(logits * (self.scale * sizes / (sizes + self.half_trust))[:, None])
 
-    def _calibrated(self, bags: Sequence[Bag], labels: np.ndarray, precision: float, seed: int) -> LanguageModel:
-        """Held-back texts count twice, whole and as a short glimpse, since whole ones are seldom in doubt."""
-        random, size = np.random.default_rng(seed), _GLIMPSES[0]
-        views = [*bags, *((_glimpse(bag, size, random), np.ones(size)) for bag in bags)]
+    def _calibrated(
+        self, bags: Sequence[Bag], snippets: Sequence[np.ndarray], labels: np.ndarray, precision: float
+    ) -> LanguageModel:
+        """Held-back texts count twice, whole and as a few words from their middle, since whole ones are seldom in doubt."""
+        views = [*bags, *((snippet, np.ones(len(snippet))) for snippet in snippets)]
         labels, sizes = np.tile(labels, 2), np.array([counts.sum() for _, counts in views])
         means = np.array([self.embeddings[:, buckets] @ counts for buckets, counts in views]) / sizes[:, None]
 
