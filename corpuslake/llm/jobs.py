@@ -153,3 +153,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 20, query
     """Find, for each vector whose id is divisible by 20, the 20 nearest among all others."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbors(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        document_languages,
+        toxicity_scores,
+        near_duplicate_components,
+        repeated_strings,
+        benchmark_contamination,
+        bpe_round_trip,
+        unigram_token_counts,
+        document_shards,
+        nearest_embeddings,
+    )
+}

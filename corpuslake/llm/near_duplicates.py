@@ -7,7 +7,7 @@
    bucket whose members ended up in different components. Those members go through an exact filter on
    their rarest shingles, and the few pairs that pass it are confirmed too.
 
-So components come out as if all pairs of every bucket had been compared, however large the bucket.
+So two similar documents that share any bucket end up in one component, however large that bucket is.
 """
 
 from __future__ import annotations

@@ -101,7 +101,7 @@ class PieceCounter:
         """The number of pieces in the best cut of a normalized string.
 
         Matches come by their end, the longest first, and only a strictly better score replaces an
-        earlier one. So on a tie the longer last piece wins, as it does in the tokenizer.
+        earlier one. So on a tie the longer last piece wins, as in the ``tokenizers`` library.
         """
         matches = self._automaton.iter(stretch)
         if not self._characters.issuperset(stretch):
