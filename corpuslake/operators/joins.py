@@ -67,8 +67,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     # A null key matches nothing, so its rows may go anywhere.
     unmatchable = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     ways = F.coalesce("_pieces", F.when(unmatchable, shares).otherwise(1))
-    left = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), ways).alias("_salt"))
-    right = right.select(*table.columns, F.expr("explode(sequence(0L, coalesce(_pieces, 1L) - 1)) AS _salt"))
+    hashable = ["`{}`".format(name.replace("`", "``")) for name, kind in rows.dtypes if "map<" not in kind]
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), ways)).drop("_pieces")
+    right = right.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_pieces, 1L) - 1))")).drop("_pieces")
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
