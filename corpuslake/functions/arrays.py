@@ -41,11 +41,11 @@ class SparseRows:
         return cls(len(vectors), *map(to_numpy, (values.value_parent_indices(), indices.flatten(), values.flatten())))
 
     @classmethod
-    def from_terms(cls, terms: pa.Array, weights: pa.Array, known: pa.Array) -> SparseRows:
-        """From parallel arrays of terms and weights; a term's column is its place among the ``known`` ones."""
+    def from_terms(cls, terms: pa.Array, known: pa.Array) -> SparseRows:
+        """A 1 for each occurrence in arrays of terms; a term's column is its place among the ``known`` ones."""
         column = pc.index_in(terms.flatten(), known)
-        entries = (terms.value_parent_indices(), column, weights.flatten())
-        return cls(len(terms), *(to_numpy(part.filter(column.is_valid())) for part in entries))
+        row, column = (to_numpy(part.filter(column.is_valid())) for part in (terms.value_parent_indices(), column))
+        return cls(len(terms), row, column, np.ones(len(row)))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix."""

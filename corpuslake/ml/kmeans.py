@@ -1,58 +1,38 @@
-"""k-means from many random starts, all advanced by the same passes over the points."""
+"""The best of many runs of Spark's k-means."""
 
 from __future__ import annotations
 
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import to_matrix, to_numpy
-from corpuslake.ml.blocks import RowBlocks, partition_count
+from corpuslake.ml.classifiers import training_layout
 from corpuslake.operators.frequency import count_by
 from corpuslake.operators.sampling import DEFAULT_SEED
-from corpuslake.runtime import materialize
+from corpuslake.runtime import cached, materialize, side_by_side
 
-_MAX_PASSES = 300
-# Centers have settled once their squared movement is this small a part of the mean squared distance.
-_TOLERANCE = 1e-10
 
-
-def _prepare(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return to_matrix(batch["point"]), to_numpy(batch["n"]).astype(float)
-
-
-def _cluster_sums(centers: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Per start: each cluster's summed points and size, and the total squared distance."""
-    points, copies = block
-    remoteness = (centers**2).sum(axis=2, keepdims=True) - 2 * centers @ points.T
-    belongs = (remoteness.argmin(axis=1)[:, None] == np.arange(centers.shape[1])[:, None]) * copies
-    squared_distances = remoteness.min(axis=1) + (points**2).sum(axis=1)
-    return belongs @ points, belongs.sum(axis=2, keepdims=True), squared_distances @ copies
-
-
-def best_centers(points: DataFrame, k: int, starts: int, seed: int = DEFAULT_SEED) -> np.ndarray:
+def best_centers(points: DataFrame, k: int, starts: int, max_iterations: int = 1000) -> np.ndarray:
     """The ``k`` centers, one per row, of the start that ends with the least total squared distance.
 
-    Starts are random distinct values of the array column ``point``. Equal points are counted once.
+    Starts are random distinct values of the array column ``point``. Equal points are one weighted row.
+    It is an error if the best start has not settled within ``max_iterations``.
     """
     distinct = materialize(count_by(points, "point"))
-    drawn = np.array([row.point for row in distinct.orderBy(F.xxhash64(F.lit(seed), "point")).take(starts * k)])
-    if len(drawn) <= k:
-        return drawn
-    random = np.random.default_rng(seed)
-    centers = np.stack([random.choice(drawn, k, replace=False) for _ in range(starts)])
-    values = distinct.count() * drawn.shape[1]
-    spread = distinct.repartition(partition_count(points, values, values * starts * k), "point")
-    with RowBlocks(spread, _prepare) as blocks:
-        for _ in range(_MAX_PASSES):
-            sums, sizes, costs = blocks.total(partial(_cluster_sums, centers))
-            earlier, centers = centers, np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-            if np.all((sizes * (centers - earlier) ** 2).sum(axis=(1, 2)) <= _TOLERANCE * costs):
-                break
-    return centers[costs.argmin()]
+    if not (first := distinct.first()):
+        return np.zeros((0, 0))
+    rows = training_layout(distinct, "point", k * len(first.point)).select(array_to_vector("point").alias("features"), "n")
+    run = partial(KMeans, k=k, initMode="random", weightCol="n", maxIter=max_iterations)
+    with cached(rows):
+        runs = {start: partial(run(seed=DEFAULT_SEED + start).fit, rows) for start in range(starts)}
+        best = min(side_by_side(points.sparkSession, runs).values(), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        raise RuntimeError(f"k-means has not settled in {max_iterations} iterations")
+    return np.array(best.clusterCenters())
 
 
 def nearest_center(centers: np.ndarray) -> Column:

@@ -1,58 +1,33 @@
-"""Records with numbers and categories as feature arrays."""
+"""Records with numbers and categories as feature vectors."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame
 
-from corpuslake.functions.values import sql_strings
 from corpuslake.operators.distributions import numeric_columns
-from corpuslake.operators.frequency import count_by
-from corpuslake.sources.store import Store
 
-MAX_LEVELS = 200
 
+def fit_encoder(rows: DataFrame, predictors: Sequence[str]) -> PipelineModel:
+    """A pipeline that adds ``features``: numbers as they are, and a sparse indicator for every level of a string.
 
-@dataclass(frozen=True)
-class RecordEncoder:
-    """Numbers as they are, with nulls at their mean; strings as one indicator per level, in no order.
-
-    No row is ever dropped: a null, a level not seen in the fit, or one rarer than the ``MAX_LEVELS``
-    most common, sets none of its column's indicators.
+    No row and no level is ever dropped. A null number stands at the mean, a null string is a level of its
+    own, and a level that the fit has not seen sets none of its column's indicators.
     """
-
-    means: dict[str, float]
-    levels: dict[str, list[str]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, predictors: Sequence[str]) -> RecordEncoder:
-        """Learn the means and levels of ``predictors``."""
-        numbers = numeric_columns(rows.select(*predictors))
-        means = rows.selectExpr("count(*)", *(f"coalesce(avg(`{name}`), 0D)" for name in numbers)).collect()[0][1:]
-        levels: dict[str, list[str]] = {name: [] for name in predictors if name not in numbers}
-        if levels:
-            counts = count_by(rows.unpivot([], list(levels), "name", "level").dropna(), "name", "level")
-            place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("n"), "level"))
-            for row in sorted(counts.withColumn("place", place).where(F.col("place") <= MAX_LEVELS).collect()):
-                levels[row.name].append(row.level)
-        return cls(dict(zip(numbers, means)), levels)
-
-    def features(self) -> Column:
-        """The feature array of a row with the fitted predictors."""
-        numbers = [f"coalesce(double(`{name}`), {mean!r}D)" for name, mean in self.means.items()]
-        indicators = [
-            f"double(`{name}` <=> {sql_strings([level])})" for name, own in self.levels.items() for level in own
-        ]
-        return F.expr(f"array({', '.join(numbers + indicators)})")
-
-    def save(self, store: Store, name: str) -> None:
-        """Write the means and levels as JSON."""
-        store.write_json(name, vars(self))
-
-    @classmethod
-    def load(cls, store: Store, name: str) -> RecordEncoder:
-        """Read an encoder written by :meth:`save`."""
-        return cls(**store.read_json(name))
+    numbers = numeric_columns(rows.select(*predictors))
+    size, *means = rows.selectExpr("count(*)", *(f"coalesce(avg(`{name}`), 0D)" for name in numbers)).first()
+    strings = [name for name in predictors if size and name not in numbers]
+    filled = {f"_number{n}": f"coalesce(double(`{name}`), {means[n]!r}D)" for n, name in enumerate(numbers)}
+    # Spark ML names indicators after their levels, and a name must not be empty.
+    levels = {f"_level{n}": f"coalesce('=' || `{name}`, 'null')" for n, name in enumerate(strings)}
+    codes, indicators = ([f"{name}_{step}" for name in levels] for step in ("code", "indicators"))
+
+    prepared = ", ".join(["*", *(f"{value} AS {name}" for name, value in (filled | levels).items())])
+    stages = [SQLTransformer(statement=f"SELECT {prepared} FROM __THIS__")]
+    if levels:
+        stages.append(StringIndexer(inputCols=list(levels), outputCols=codes, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=codes, outputCols=indicators))
+    return Pipeline(stages=[*stages, VectorAssembler(inputCols=[*filled, *indicators], outputCol="features")]).fit(rows)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import SparseRows, to_numpy
+from corpuslake.functions.tokens import tally
 from corpuslake.functions.values import ColumnOrName
 from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
 from corpuslake.operators.tokenize import term_counts
 from corpuslake.runtime import batch_function
 
-MAX_WIDE_COLUMNS = 2000
+MAX_WIDE_COLUMNS = 20_000
 
 
 def _count_numbers(lists: pa.Array, numbers: np.ndarray) -> SparseRows:
@@ -70,29 +71,26 @@ def expand(matrix: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     return lookup(cells, dictionary.select("index", "term"), "index").select(key, "term", "n")
 
 
-def to_wide(cells: DataFrame, key: str, prefix: str = "n_") -> DataFrame:
-    """Tidy cells as one zero-filled count column per term, for vocabularies that fit in a spreadsheet."""
-    terms = sorted(row.term for row in cells.select("term").distinct().take(MAX_WIDE_COLUMNS + 1))
-    if len(terms) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} terms: keep this matrix as sparse rows")
-    maps = cells.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(term, n))) AS counts"))
-    return maps.select(key, *(F.zeroifnull(maps["counts"][term]).alias(prefix + term) for term in terms))
+def to_wide(rows: DataFrame, known: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+    """Replace the ``cells`` of a :func:`vectorize` result by one zero-filled count column per term.
 
-
-def hash_buckets(terms: ColumnOrName, width: int) -> Column:
-    """The bucket from 0 to ``width - 1`` of each term in an array; it depends on the term alone."""
-    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(width)))
-
-
-def _count_buckets(buckets: pa.Array) -> pa.Array:
-    counts = _count_numbers(buckets, to_numpy(buckets.flatten()))
-    lists = [counts.by_row(counts.column), counts.by_row(counts.value)]
-    return pa.StructArray.from_arrays(lists, ["indices", "counts"])
+    ``known`` numbers the terms by ``index`` from 0. Columns are named like ``w1_able``, by number and term,
+    so that they clash neither with other columns nor with terms that Spark would take for the same.
+    """
+    terms = [term for _, term in sorted(known.select("index", "term").take(max_columns + 1))]
+    if len(terms) > max_columns:
+        raise ValueError(f"more than {max_columns} terms: keep this matrix as sparse rows")
+    # Each count follows the zeros that lie between it and the cell before.
+    gap = "int(cell.index - coalesce(get(cells, at - 1).index, -1) - 1)"
+    filled = f"flatten(transform(cells, (cell, at) -> array_repeat(0, {gap}) || array(int(cell.n))))"
+    dense = rows.withColumn("cells", F.expr(filled))
+    counts = (f"coalesce(get(cells, {at}), 0) AS `w{at + 1}_{term.replace('`', '``')}`" for at, term in enumerate(terms))
+    return dense.selectExpr(*rows.drop("cells").columns, *counts)
 
 
 def hashed_counts(terms: ColumnOrName, width: int) -> Column:
-    """An array of terms as a sparse row of fixed width: a struct of ascending ``indices`` and ``counts``.
+    """An array of terms as a sparse row of fixed width, with no vocabulary and no shuffle.
 
-    It needs no vocabulary and no shuffle.
+    Each struct has a bucket from 0 to ``width - 1`` as its ``term``, in ascending order, and its count ``n``.
     """
-    return batch_function(_count_buckets, "indices array<int>, counts array<bigint>")(hash_buckets(terms, width))
+    return tally(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(width))))

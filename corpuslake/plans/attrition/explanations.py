@@ -1,7 +1,7 @@
 """What the attrition models respond to, measured on their validation rows.
 
-``model_dir`` is the output of ``attrition_model_comparison``. Without it, a job trains those same
-models first.
+``model_dir`` is the output of ``attrition_model_comparison``. Without it, a job explains the models that
+this session saved last, and trains them first if there are none.
 """
 
 from __future__ import annotations
@@ -12,20 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.ml.explain import Explainer
-from corpuslake.plans.attrition.models import KEY, MODELS, AttritionModels, labeled_employees, predictors_of
-from corpuslake.runtime import materialize
-from corpuslake.sources.store import Store
+from corpuslake.plans.attrition.models import KEY, MODELS, AttritionModels, attrition_model_comparison, predictors_of
+from corpuslake.plans.trained import trained_by
 from corpuslake.sources.tables import read_table
 
 
 def _explainer(spark: SparkSession, data_dir: str, model_dir: str | None) -> Explainer:
-    if model_dir:
-        store = Store(spark, model_dir)
-        models, rows = AttritionModels.load(store), store.read("validation_rows")
-    else:
-        employees = labeled_employees(spark, data_dir)
-        models, rows = AttritionModels.fit(employees), materialize(employees.where("split = 'valid'"))
-    return Explainer(models.score, MODELS, rows, KEY, predictors_of(rows))
+    store = trained_by(spark, attrition_model_comparison, data_dir, "employees", model_dir)
+    rows = store.read("validation_rows")
+    return Explainer(AttritionModels.load(store).score, MODELS, rows, KEY, predictors_of(rows))
 
 
 def attrition_residuals(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.functions.statistics import sigmoid
-from corpuslake.ml.blocks import partition_count
-from corpuslake.ml.early_stopping import Patience, boost_until_stalled, forest_until_stalled
-from corpuslake.ml.forest import Forest
-from corpuslake.ml.tabular import RecordEncoder
-from corpuslake.ml.trees import BoostedTrees, BoostingSetting
-from corpuslake.ml.validation import Margins, margin_column, margins_column, single_target
+from corpuslake.ml.classifiers import Boosting, Classifier, fit_forest, fit_logistic, training_layout
+from corpuslake.ml.early_stopping import Patience
+from corpuslake.ml.tabular import fit_encoder
 from corpuslake.operators.evaluation import score_quality
 from corpuslake.operators.sampling import random_split
-from corpuslake.runtime import materialize, side_by_side
+from corpuslake.plans.trained import remember
+from corpuslake.runtime import cached, side_by_side
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import read_spread
 
@@ -27,7 +25,6 @@ MODELS = ("linear", "forest", "boost")
 SPLIT_CHANCES = {"train": 0.7, "valid": 0.15, "test": 0.15}
 MAX_TREES = 1000
 PATIENCE = Patience(checks=10, min_gain=0.005)
-BOOSTING = BoostingSetting(rounds=MAX_TREES, depth=3, rate=0.2, feature_share=0.8, row_share=0.8)
 
 
 def labeled_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,75 +39,55 @@ def predictors_of(employees: DataFrame) -> list[str]:
     return employees.drop(KEY, "label", "split").columns
 
 
-def _encoded(rows: DataFrame, encoder: RecordEncoder) -> DataFrame:
-    return rows.withColumn("features", encoder.features()).withColumn("vector", array_to_vector("features"))
+def _fit_boost(rows: DataFrame, rounds: int) -> Classifier:
+    return Boosting(rounds, depth=3, rate=0.2, feature_share=0.8, row_share=0.8).fit(rows)
 
 
-def _fit_boost(train: DataFrame, valid: DataFrame) -> BoostedTrees:
-    def validation_auc(margins: Margins) -> DataFrame:
-        scored = valid.select(F.expr("label = 1 AS actual"), margins_column(margins, F.lit([0])).alias("scores"))
-        return score_quality(scored.select("actual", F.posexplode("scores").alias("setting", "score")), ["setting"])
-
-    rows = train.select(F.col(KEY).alias("id"), "features", single_target(F.col("label")))
-    trees, curve = boost_until_stalled(rows, BOOSTING, PATIENCE, validation_auc)
-    return trees.first_rounds(len(curve))
+def _until_stalled(fit: Callable[[DataFrame, int], Classifier], train: DataFrame, valid: DataFrame) -> Classifier:
+    curve = PATIENCE.curve(lambda size: score_quality(fit(train, size).scores_by_size(valid), ["trees"]), MAX_TREES)
+    return fit(train, len(curve))
 
 
 @dataclass(frozen=True)
 class AttritionModels:
     """An elastic-net logistic regression, a random forest and boosted trees on one encoding of the records."""
 
-    encoder: RecordEncoder
-    linear: LogisticRegressionModel
-    forest: Forest
-    boost: BoostedTrees
+    encoder: PipelineModel
+    by_name: dict[str, Classifier]
 
     @classmethod
     def fit(cls, employees: DataFrame) -> AttritionModels:
         """Learn from the ``train`` rows; the ``valid`` rows only say when to stop adding trees."""
-        predictors, size = predictors_of(employees), employees.where("split = 'train'").count()
-        if not size:
-            raise ValueError("no labeled employee falls in the train split")
-        # The forest draws its samples by position, so the rows' layout is pinned down to make it repeatable.
-        partitions = partition_count(employees, size * len(predictors), size * len(predictors))
-        seen = materialize(employees.where("split != 'test'").repartition(partitions, KEY).sortWithinPartitions(KEY))
-        encoder = RecordEncoder.fit(seen.where("split = 'train'"), predictors)
-        train, valid = (_encoded(seen.where(F.col("split") == name), encoder) for name in ("train", "valid"))
-        elastic_net = LogisticRegression(featuresCol="vector", family="binomial", regParam=0.002, elasticNetParam=0.5)
-        fits = {
-            "linear": lambda: elastic_net.fit(train),
-            "forest": lambda: forest_until_stalled(train, valid, PATIENCE, MAX_TREES),
-            "boost": lambda: _fit_boost(train, valid),
-        }
-        return cls(encoder, **side_by_side(employees.sparkSession, fits))
+        predictors = predictors_of(employees)
+        seen = training_layout(employees.where("split != 'test'"), KEY, len(predictors))
+        encoder = fit_encoder(seen.where("split = 'train'"), predictors)
+        with cached(encoder.transform(seen).selectExpr("split", "label = 1 AS actual", "features")) as encoded:
+            train, valid = (encoded.where(F.col("split") == name) for name in ("train", "valid"))
+            fits = {
+                "linear": partial(fit_logistic, train, penalty=0.002, l1_share=0.5),
+                "forest": partial(_until_stalled, fit_forest, train, valid),
+                "boost": partial(_until_stalled, _fit_boost, train, valid),
+            }
+            return cls(encoder, side_by_side(employees.sparkSession, fits))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each model's probability of leaving: ``p_linear``, ``p_forest``, ``p_boost``."""
-        scored = self.forest.with_probability(_encoded(rows, self.encoder), "p_forest")
-        return self.linear.transform(scored).select(
-            *rows.columns,
-            vector_to_array("probability")[1].alias("p_linear"),
-            "p_forest",
-            sigmoid(margin_column(self.boost.margins)).alias("p_boost"),
-        )
+        scored = self.encoder.transform(rows).select(*rows.columns, "features")
+        for name, model in self.by_name.items():
+            scored = model.with_probability(scored, f"p_{name}")
+        return scored.drop("features")
 
     def save(self, store: Store) -> None:
         """Write the encoding and the three models under ``models``."""
-        self.encoder.save(store, "models/encoder")
-        with store.new_version("models/linear") as path:
-            self.linear.save(path)
-        self.forest.save(store, "models/forest")
-        self.boost.save(store, "models/boost")
+        with store.new_version("models/encoder") as path:
+            saves = {name: partial(model.save, store, f"models/{name}") for name, model in self.by_name.items()}
+            side_by_side(store.spark, saves | {"encoder": partial(self.encoder.save, path)})
 
     @classmethod
     def load(cls, store: Store) -> AttritionModels:
         """Read models written by :meth:`save`."""
-        return cls(
-            RecordEncoder.load(store, "models/encoder"),
-            LogisticRegressionModel.load(store.path("models/linear")),
-            Forest.load(store, "models/forest"),
-            BoostedTrees.load(store, "models/boost"),
-        )
+        by_name = {name: Classifier.load(store, f"models/{name}") for name in MODELS}
+        return cls(PipelineModel.load(store.path("models/encoder")), by_name)
 
 
 def attrition_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,4 +105,5 @@ def attrition_model_comparison(spark: SparkSession, data_dir: str, out_dir: str
     valid = predictions.where("split = 'valid'").withColumn("actual", F.col("label") == 1)
     scores = valid.unpivot("actual", [F.col(f"p_{model}").alias(model) for model in MODELS], "model", "score")
     store.write("validation_auc", score_quality(scores, ["model"], cutoff=0.5))
+    remember(store, attrition_model_comparison, data_dir, "employees")
     return predictions

@@ -18,8 +18,6 @@ from corpuslake.plans.word_lists import lexicons
 from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 
-_WORD_VECTOR_PASSES = 3
-
 
 def with_text_features(messages: DataFrame) -> DataFrame:
     """Add the 18 counts and ratios of each ``message``."""
@@ -43,7 +41,7 @@ def with_all_features(messages: DataFrame, data_dir: str, dimensions: int, store
     The vectors are learned from these messages, without labels, and written as ``word_vectors``.
     """
     described = materialize(with_text_features(messages).withColumn("words", words("message")))
-    vectors = store.write("word_vectors", learn_word_vectors(described, "id", dimensions, _WORD_VECTOR_PASSES))
+    vectors = store.write("word_vectors", learn_word_vectors(described, "id", dimensions))
     sentiment = document_sentiment(described, lexicons(messages.sparkSession, data_dir), ["id"], "message")
     axes = {f"vector_{axis + 1}": F.expr(f"vector[{axis}]") for axis in range(dimensions)}
     rows = mean_vectors(described, vectors, "id", dimensions).join(sentiment, "id").withColumns(axes)

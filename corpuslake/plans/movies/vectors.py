@@ -56,7 +56,7 @@ def movie_hashed_vectors(spark: SparkSession, data_dir: str, *, width: int = 2**
         F.expr("bigint(size(array_distinct(terms))) AS n_distinct"),
         hashed_counts("terms", width).alias("vector"),
     )
-    return sized.selectExpr(KEY, "n_terms", "n_distinct", "vector.indices AS buckets", "vector.counts AS counts")
+    return sized.selectExpr(KEY, "n_terms", "n_distinct", "vector.term AS buckets", "vector.n AS counts")
 
 
 def movie_lsa_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, topics: int = 10) -> DataFrame:
@@ -66,15 +66,12 @@ def movie_lsa_topics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     store = Store.for_job(spark, out_dir, "movie_lsa_topics")
     known = store.write("vocabulary", _pruned_vocabulary(spark, data_dir)).select("term", "idf")
-    rows = vectorize(_term_arrays(spark, data_dir), known, KEY).selectExpr(
-        KEY,
-        "aggregate(cells.n, 0L, (sum, n) -> sum + n) AS n_terms",
-        "cells.term AS terms",
-        "transform(cells, cell -> cell.tf * cell.idf) AS weights",
+    reviews = materialize(_term_arrays(spark, data_dir))
+    loadings = store.write("loadings", topic_loadings(reviews, known, topics))
+    weighted = loadings.join(known, "term").withColumn("vector", F.expr("transform(vector, x -> x * idf)"))
+    return project(reviews, materialize(weighted), KEY, topics).selectExpr(
+        KEY, "n_known AS n_terms", "transform(vector, x -> x / greatest(n_known, 1)) AS topics"
     )
-    rows = materialize(rows)
-    loadings = store.write("loadings", topic_loadings(rows, KEY, topics))
-    return project(rows, loadings, KEY, topics).selectExpr(KEY, "n_terms", "vector AS topics")
 
 
 def movie_sample_split(spark: SparkSession, data_dir: str, *, size: int = 4000, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -17,12 +17,13 @@ MIN_COUNT = 10
 def reviews(spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
     """``review_id`` and ``columns`` of each review, once however often it was delivered.
 
+    Copies are equal in all columns, so ask only for those needed: they are all read and compared.
     A ``review_text`` that is a missing-value token is null. ``where`` is applied at the scan.
     """
     table = read_table(spark, data_dir, "reviews")
     if where is not None:
         table = table.where(where)
-    return table.withColumn("review_text", null_if_missing("review_text")).select(KEY, *columns).dropDuplicates([KEY])
+    return table.withColumn("review_text", null_if_missing("review_text")).select(KEY, *columns).distinct()
 
 
 def informative_words(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

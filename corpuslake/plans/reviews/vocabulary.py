@@ -11,21 +11,35 @@ from pyspark.sql import functions as F
 from corpuslake.functions.stemming import stemmed
 from corpuslake.functions.tokens import words
 from corpuslake.functions.values import utc_month, whole_number
+from corpuslake.ml.word_classes import Tagger
 from corpuslake.operators.collocations import collocation_test
 from corpuslake.operators.frequency import count_by, log_histogram
 from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.sketches import distinct_so_far, frequent_items
 from corpuslake.operators.tokenize import bigram_rows, informative, word_rows, words_in_context
 from corpuslake.operators.vocabulary import fold_rare, numbered
-from corpuslake.operators.word_classes import tag_words
+from corpuslake.operators.word_lists import WordList
 from corpuslake.plans.reviews.inputs import KEY, MIN_COUNT, informative_words, reviews
 from corpuslake.plans.speeches import inputs as speech_inputs
 from corpuslake.plans.word_lists import all_stop_words
 from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
+from corpuslake.sources.tables import read_spread
 from corpuslake.streaming.monthly_vocabulary import MonthlyVocabulary
 
 
+def bags_of_words(records: DataFrame, stop_words: WordList, min_count: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Materialized reviews as their ``cells`` over the frequent informative words, and those words.
+
+    Ages become numbers, and reviews without such a word are left out. Writes ``vocabulary``.
+    """
+    tokens = informative(word_rows(records, "review_text"), stop_words, "word")
+    frequent = count_by(tokens, F.col("word").alias("term")).where(F.col("n") >= min_count)
+    known = store.write("vocabulary", numbered(frequent)).drop("n")
+    typed = records.withColumns({"age": whole_number("age"), "terms": words("review_text")}).drop("review_text")
+    return vectorize(typed, known, KEY).where("size(cells) > 0"), known
+
+
 def review_bag_of_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_count: int = MIN_COUNT
 ) -> DataFrame:
@@ -36,13 +50,9 @@ def review_bag_of_words(
     """
     store = Store.for_job(spark, out_dir, "review_bag_of_words")
     records = materialize(reviews(spark, data_dir, "clothing_id", "age", "rating", "review_text"))
-    tokens = informative(word_rows(records, "review_text"), all_stop_words(spark, data_dir), "word")
-    frequent = count_by(tokens, F.col("word").alias("term")).where(F.col("n") >= min_count)
-    known = store.write("vocabulary", numbered(frequent)).drop("n")
-    typed = records.withColumns({"age": whole_number("age"), "terms": words("review_text")}).drop("review_text")
+    rows, _ = bags_of_words(records, all_stop_words(spark, data_dir), min_count, store)
     arrays = {"indices": F.col("cells.index"), "words": F.col("cells.term"), "counts": F.col("cells.n")}
-    rows = vectorize(typed, known, KEY).where("size(cells) > 0").withColumns(arrays).drop("cells")
-    return store.write("features", rows).drop("indices")
+    return store.write("features", rows.withColumns(arrays).drop("cells")).drop("indices")
 
 
 def review_stem_counts(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
@@ -67,10 +77,15 @@ def review_collocations(
     return tested
 
 
-def review_word_classes(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
-    """Each occurrence of a frequent informative word, tagged as noun, verb, adjective or adverb."""
-    texts = reviews(spark, data_dir, "review_text")
-    return tag_words(texts, KEY, "review_text", all_stop_words(spark, data_dir), min_count)
+def review_word_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each occurrence of an informative word, tagged as noun, verb, adjective, adverb or other.
+
+    The tagger learns from the table ``tagged_sentences``, and is written as ``tagger``.
+    """
+    tagger = Tagger.fit(read_spread(spark, data_dir, "tagged_sentences"))
+    tagger.save(Store.for_job(spark, out_dir, "review_word_classes"))
+    tagged = tagger.tag(reviews(spark, data_dir, "review_text"), KEY, "review_text")
+    return informative(tagged, all_stop_words(spark, data_dir), "word")
 
 
 def frequency_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
@@ -96,13 +111,14 @@ def review_vocabulary_refresh(
     """Bring the vocabulary kept in ``out_dir`` up to date with the months that it hasn't seen.
 
     Returns the frequent informative words with the month in which each ``entered`` the vocabulary.
-    A month is loaded only once, so while one is still running, name the month before it in ``through``.
+    The newest month may still be running, so it is counted afresh each time until a later one has
+    reviews. ``through`` names a month that is known to have ended, and loads no further.
     """
     kept = MonthlyVocabulary(Store.for_job(spark, out_dir, "review_vocabulary_refresh"), min_count)
     fresh = reviews(spark, data_dir, "received_at", "review_text", where=kept.is_due("received_at", through))
     tokens = word_rows(fresh.select(KEY, utc_month("received_at").alias("month"), "review_text"), "review_text")
-    kept.load(informative(tokens, all_stop_words(spark, data_dir), "word"), KEY)
-    return kept.current()
+    totals = kept.load(informative(tokens, all_stop_words(spark, data_dir), "word"), KEY, all_ended=bool(through))
+    return totals.where("entered IS NOT NULL")
 
 
 def approx_top_bigrams(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.operators.cooccurrence import both_orders, correlated_terms, pair_counts
@@ -11,6 +11,17 @@ from corpuslake.plans.speeches.inputs import KEY, word_arrays
 from corpuslake.plans.word_lists import all_stop_words
 from corpuslake.sources.store import Store
 
+_PAIR_BUCKETS = 16
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_PAIR_BUCKETS))
+
+
+def companions(word_pairs: DataFrame, word: str) -> DataFrame:
+    """Look a word up in a stored pair table. Only its bucket is opened, and of that only the pages that hold it."""
+    return word_pairs.where((F.col("bucket") == _bucket(F.lit(word))) & (F.col("item1") == word)).drop("bucket")
+
 
 def word_pair_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, word: str = "harbor"
@@ -18,12 +29,12 @@ def word_pair_counts(
     """The companions of one content word, with the number of speeches they share with it.
 
     Writes ``word_pairs``, the symmetric table of all content words that share a speech, and
-    answers from it; further words can be looked up there.
+    answers from it; :func:`companions` looks up further words there.
     """
     store = Store.for_job(spark, out_dir, "word_pair_counts")
     content = all_stop_words(spark, data_dir).drop_from_arrays(word_arrays(spark, data_dir), KEY, "terms")
-    pairs = both_orders(pair_counts(content, KEY))
-    return store.write("word_pairs", pairs).where(F.col("item1") == word)
+    pairs = both_orders(pair_counts(content, KEY)).withColumn("bucket", _bucket(F.col("item1")))
+    return companions(store.write("word_pairs", pairs.sortWithinPartitions("bucket", "item1"), ["bucket"]), word)
 
 
 def word_phi_graph(

@@ -7,8 +7,9 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -33,9 +34,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Model fits run hundreds of short Python tasks, and loopback TCP adds 40 ms to each. Socket paths must be short.
+# Loopback TCP adds 40 ms to every Python task. Socket paths must be short.
 _LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
+_MOST_SIDE_BY_SIDE = 16
+
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -97,10 +100,13 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Materialized rows over at least as many partitions as there are cores, ahead of heavy work per row."""
-    partitions = rows.rdd.getNumPartitions()
-    return rows.repartition(max(parallelism(rows.sparkSession), partitions), key)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' memory for the many passes of a ``with`` block."""
+    try:
+        yield rows.cache()
+    finally:
+        rows.unpersist()
 
 
 def ship_package() -> None:
@@ -133,8 +139,8 @@ def batch_function(function: Callable[..., pa.Array], result_type: str) -> Calla
     return F.arrow_udf(on_batch, result_type).asNondeterministic()
 
 
-def side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+def side_by_side(spark: SparkSession, tasks: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Any]:
     """Run independent chains of short Spark jobs at the same time, so that they fill each other's gaps."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
-        return {name: future.result() for name, future in running.items()}
+    with ThreadPoolExecutor(_MOST_SIDE_BY_SIDE) as pool:
+        targets = [inheritable_thread_target(spark)(task) for task in tasks.values()]
+        return dict(zip(tasks, pool.map(lambda target: target(), targets)))

@@ -31,6 +31,7 @@ SCHEMAS = {
     "sms_train": "message_id bigint, target string, message string, sent_at timestamp",
     "speeches": "speech_id bigint, file_name string, modified_at timestamp, text string",
     "stop_words": "word string, list_name string",
+    "tagged_sentences": "sentence_id bigint, tokens array<struct<word: string, word_class: string>>",
 }
 
 _ROW_GROUP_BYTES = 128 << 20

@@ -27,7 +27,8 @@ class MonthlyVocabulary:
 
     ``counts/<month>`` holds the totals as of that month. A month counts as loaded once its entry
     in ``loaded/`` exists, which is written last: a load that stops halfway is simply done again.
-    Months are loaded whole and oldest first, so load a month only after it has ended.
+    The newest month gets no such entry unless it is known to have ended. Its totals are provisional,
+    and the next load makes them anew from those of the month before.
     """
 
     store: Store
@@ -44,18 +45,14 @@ class MonthlyVocabulary:
         return due & (F.col(instant) >= _end_of(months[-1])) if months else due
 
     def counts(self) -> DataFrame:
-        """Every word so far: ``n``, ``n_reviews``, and the month it ``entered``, null while it is rare."""
+        """Every word of the loaded months: ``n``, ``n_reviews``, and the month it ``entered``, null while it is rare."""
         months = self.loaded_months()
         if not months:
             return small_table(self.store.spark, [], _SCHEMA)
         return self.store.spark.read.schema(_SCHEMA).parquet(self.store.path(f"counts/{months[-1]}"))
 
-    def current(self) -> DataFrame:
-        """The :meth:`counts` of the words that have occurred at least ``min_count`` times."""
-        return self.counts().where("entered IS NOT NULL")
-
-    def load(self, tokens: DataFrame, key: str) -> None:
-        """Merge word occurrences (``key``, ``month``, ``word``), passing over months already loaded."""
+    def load(self, tokens: DataFrame, key: str, all_ended: bool = False) -> DataFrame:
+        """Merge word occurrences (``key``, ``month``, ``word``) after the loaded months, and return the totals."""
         fresh = tokens.where(F.col("month") > max(self.loaded_months(), default=""))
         monthly = count_by(fresh, key, "month", "word").groupBy("month", "word").agg(
             F.expr("sum(n) AS n"), F.expr("count(*) AS n_reviews")
@@ -64,7 +61,8 @@ class MonthlyVocabulary:
         staged = self.store.write("staged", monthly, partition_by=["month"])
         folders = filesystem.child_names(self.store.spark, self.store.path("staged"))
         totals = self.counts()
-        for month in (name.removeprefix("month=") for name in folders if name.startswith("month=")):
+        months = [name.removeprefix("month=") for name in folders if name.startswith("month=")]
+        for month in months:
             added = staged.where(f"month = '{month}'").selectExpr("word", "n", "n_reviews", "string(NULL)")
             merged = totals.union(added).groupBy("word").agg(
                 F.expr("sum(n) AS n"),
@@ -72,4 +70,6 @@ class MonthlyVocabulary:
                 F.expr(f"coalesce(min(entered), if(sum(n) >= {self.min_count}, '{month}', NULL)) AS entered"),
             )
             totals = self.store.write(f"counts/{month}", merged)
-            self.store.write_json(f"loaded/{month}", {"month": month, "min_count": self.min_count})
+            entry = f"loaded/{month}" if all_ended or month != months[-1] else "provisional"
+            self.store.write_json(entry, {"month": month, "min_count": self.min_count})
+        return totals

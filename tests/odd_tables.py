@@ -110,6 +110,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "scored_cases": cases + cases[:1] * 45,
         "sentiment_lexicon": [dict(zip(("word", "lexicon", "sentiment", "score"), row)) for row in lexicon],
         "stop_words": [{"word": word, "list_name": name} for word, name in stop_words],
+        "tagged_sentences": [
+            {"sentence_id": number, "tokens": tokens and [dict(zip(("word", "word_class"), token)) for token in tokens]}
+            for number, tokens in enumerate([None, [], [(None, "noun"), ("x", "?")], *[[("Good", "adjective"), ("ship", "noun")]] * 3])
+        ],
         "embeddings": [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)],
         "employees": [
             {

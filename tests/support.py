@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,12 +30,47 @@ NOTHING_FITS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Spark runs several jobs for every tree however few the rows, so tests ask the slowest jobs for smaller models
+# and searches. With FULL_MODELS=1 in the environment they run at their defaults.
+SMALLER_MODELS = {
+    "job_category_model": {"rounds": 8},
+    "review_liked_hashed_model": {"rounds": 20},
+    "review_liked_tf_idf_model": {"rounds": 12},
+    "sms_balanced_scoring": {"max_rounds": 32},
+    "sms_boosted_scoring": {"rounds": 8},
+    "sms_boosting_adaptive_search": {
+        "waves": (4, 2, 2),
+        "ranges": {"rounds": (2, 10), "depth": (1, 4), "rate": (0.05, 0.8), "feature_share": (0.4, 1), "row_share": (0.3, 1)},
+    },
+    "sms_boosting_grid_search": {
+        "grid": {"rounds": (2, 5), "depth": (1, 3), "rate": (0.3,), "feature_share": (0.6,), "row_share": (0.5,)}
+    },
+    "sms_ensemble_vote": {"rounds": 12},
+    "sms_feature_importance": {"rounds": 25},
+    "sms_model_cutoffs": {"rounds": 12},
+    "sms_svm_search": {"costs": (0.01, 1.0)},
+    "sms_term_classifiers": {"costs": (0.01, 0.1), "rounds": (4, 8)},
+}
+
+
+def model_size(job: Callable) -> dict:
+    return {} if os.environ.get("FULL_MODELS") else SMALLER_MODELS.get(job.__name__, {})
+
+
+def run_job(job: Callable, *arguments: object) -> DataFrame:
+    return job(*arguments, **model_size(job))
+
 
 def run_selected_jobs(spark: SparkSession, request: pytest.FixtureRequest, data_dir: str) -> dict[Callable, Future]:
     """Run each ``job`` that the module's selected tests take, several at a time, since each alone is mostly waiting."""
     jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(5) as pool:
-        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+    results = {}
+    # Explanations come second, to find their models trained.
+    for explains in (False, True):
+        with ThreadPoolExecutor(5) as pool:
+            turn = (job for job in jobs if explains == ("explanations" in f"{job.__module__}.{job.__name__}"))
+            results |= {job: pool.submit(lambda job: run_job(job, spark, data_dir).toArrow(), job) for job in turn}
+    return results
 
 
 @contextmanager

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import SparseRows
 from corpuslake.ml.explain import Explainer
-from corpuslake.ml.explain_text import WordExplainer
-from corpuslake.ml.tabular import RecordEncoder
+from corpuslake.ml.explain_text import explain_words
+from corpuslake.ml.tabular import fit_encoder
 from tests.support import rows_of
 
 
@@ -53,27 +50,28 @@ def test_breakdown_can_set_a_predictor_to_null(explainer):
     assert list(found.prediction) == pytest.approx([0.5] * 4)
 
 
-def test_encoder_keeps_nulls_and_unseen_levels(spark, store):
+def test_encoder_keeps_nulls_and_unseen_levels(spark):
     schema = "x int, kind string"
-    RecordEncoder.fit(
-        spark.createDataFrame([(1, "a"), (3, "b"), (None, None)], schema), ["x", "kind"]
-    ).save(store, "encoder")
-    fresh = spark.createDataFrame([(None, "new"), (7, "b")], schema)
-    assert rows_of(fresh.select(RecordEncoder.load(store, "encoder").features())) == [([2.0, 0, 0],), ([7.0, 0, 1],)]
+    encoder = fit_encoder(spark.createDataFrame([(1, ""), (3, "b"), (None, None)], schema), ["x", "kind"])
+    fresh = encoder.transform(spark.createDataFrame([(None, "new"), (7, "b"), (8, None)], schema))
+    assert [list(row.features) for row in fresh.collect()] == [[2, 0, 0, 0], [7, 0, 1, 0], [8, 0, 0, 1]]
+
+
+def test_encoder_keeps_three_hundred_levels_apart(spark):
+    rows = spark.range(3000).selectExpr("string(id % 300) AS kind")
+    vectors = [row.features for row in fit_encoder(rows, ["kind"]).transform(rows).collect()]
+    assert len({tuple(vector.indices) for vector in vectors}) == 300 and all(len(vector.indices) == 1 for vector in vectors)
 
 
 def test_word_weights_recover_a_linear_model(spark):
-    effects = np.zeros((3000, 1))
-    effects[:2, 0] = -1.5, 0.8
-    filler = [f"w{number}" for number in range(2, 1500)]
-    documents = [
-        (1, ["bad", "the", "good", "bad"], [0, -1, 1, 0]),
-        (2, ["good"], [1]),
-        (3, [], []),
-        (4, [*filler, "good"], [*range(2, 1500), 1]),
-    ]
-    frame = spark.createDataFrame(documents, "id int, tokens array<string>, token_features array<int>")
-    found = WordExplainer(partial(SparseRows.times, matrix=effects), k=2).explain(frame, "id").toPandas()
+    def score(rows):
+        margin = "0.8D * size(filter(terms, term -> term = 'good')) - 1.5D * size(filter(terms, term -> term = 'bad'))"
+        return rows.withColumn("p", F.expr(f"1 / (1 + exp(-({margin})))"))
+
+    long = [*(f"w{number}" for number in range(2000)), "good"]
+    documents = [(1, ["bad", "the", "good", "bad"]), (2, ["good"]), (3, []), (4, long)]
+    frame = spark.createDataFrame(documents, "id int, tokens array<string>").selectExpr("*", "tokens AS terms")
+    found = explain_words(frame, "id", score, k=2).toPandas()
     found = found.set_index(["id", "place"]).sort_index()
     assert list(found.index) == [(1, 1), (1, 2), (2, 1), (4, 1), (4, 2)]
     assert list(found.word[:4]) == ["bad", "good", "good", "good"] and list(found.label) == [0, 0, 1, 1, 1]

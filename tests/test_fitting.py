@@ -1,4 +1,4 @@
-"""The shared-pass fits against Spark's own single fits and against brute force."""
+"""Fitting, cross-validating and tuning models."""
 
 from __future__ import annotations
 
@@ -7,20 +7,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import to_lists
-from corpuslake.ml import boosting
 from corpuslake.ml.adaptive_search import next_points, opening_points
-from corpuslake.ml.boosting import BoostingRun, fit_boosted
+from corpuslake.ml.classifiers import Boosting, Classifier, fit_forest, fit_logistic, fit_svm, training_layout
 from corpuslake.ml.early_stopping import Patience
 from corpuslake.ml.kernel_bayes import KernelBayes, fit_kernel_bayes
 from corpuslake.ml.kmeans import best_centers
-from corpuslake.ml.linear import LinearModels, fit_logistic, fit_svm
-from corpuslake.ml.trees import BoostedTrees, BoostingSetting
-from corpuslake.ml.validation import CrossValidation, single_target
+from corpuslake.ml.validation import CrossValidation
 
 RANDOM = np.random.default_rng(0)
 # Four small counts and a constant. The label follows the first two, and the next two only together.
@@ -29,145 +24,83 @@ Y = X[:, 0] - X[:, 1] + 3 * ((X[:, 2] > 2) ^ (X[:, 3] > 2)) + RANDOM.logistic(si
 
 
 def table_of(spark, features=X, actual=Y):
-    rows = spark.createDataFrame(
-        pa.table({"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual})
-    )
-    return rows.select("*", single_target(F.col("actual")))
+    rows = spark.createDataFrame(pa.table({"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual}))
+    return training_layout(rows, "id", features.shape[1])
 
 
 def margins_of(model, features=X, member=0):
     return model.margins(to_lists(features), np.full((len(features), 1), member))[:, 0, 0]
 
 
-def plain_tree(gradient, curvature, rows, depth):
-    """Each row's Newton step in the tree that tries every possible split."""
+def scores_of(rows):
+    return rows.toPandas().sort_values("id").score.to_numpy()
 
-    def quality(part):
-        return gradient[part].sum() ** 2 / (curvature[part].sum() + 1)
 
-    sides = [rows & (column > cut) for column in X.T for cut in np.unique(column)]
-    sides = [side for side in sides if min(curvature[side].sum(), curvature[rows & ~side].sum()) >= 1]
-    best = max(sides, key=lambda side: quality(side) + quality(rows & ~side), default=None)
-    if depth == 0 or best is None or quality(best) + quality(rows & ~best) <= quality(rows):
-        return rows * -gradient[rows].sum() / (curvature[rows].sum() + 1)
-    return sum(plain_tree(gradient, curvature, side, depth - 1) for side in (best, rows & ~best))
+def test_a_fit_ignores_how_its_input_is_partitioned(spark, store):
+    rows = table_of(spark, X + RANDOM.normal(size=X.shape))
+    boosting = Boosting(4, 3, 0.3, feature_share=0.7, row_share=0.6)
+    one, other = (boosting.fit(training_layout(rows.repartition(parts), "id", 8000)) for parts in (2, 7))
+    other.save(store, "trees")
+    assert np.array_equal(scores_of(one.with_margin(rows)), scores_of(Classifier.load(store, "trees").with_margin(rows)))
 
 
-def plain_boosting(rounds, depth, rate):
-    margin = np.full(len(Y), np.log(Y.mean() / (1 - Y.mean())))
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-margin))
-        margin = margin + rate * plain_tree(p - Y, p * (1 - p), np.ones(len(Y), bool), depth)
-    return margin
+def test_scores_by_size_are_those_of_smaller_ensembles(spark):
+    rows = table_of(spark)
+    boosted, forest = Boosting(27, 1, 0.3).fit(rows), fit_forest(rows, 4)
+    staged = boosted.scores_by_size(rows)
+    assert scores_of(staged.where("trees = 27")) == pytest.approx(scores_of(boosted.with_margin(rows)))
+    assert scores_of(staged.where("trees = 3")) == pytest.approx(scores_of(Boosting(3, 1, 0.3).fit(rows).with_margin(rows)))
+    votes = scores_of(forest.scores_by_size(rows).where("trees = 4"))
+    assert votes / 4 == pytest.approx(scores_of(forest.with_probability(rows)))
 
 
-def log_loss(margin):
-    return np.logaddexp(0, np.where(Y, -margin, margin)).mean()
+def test_balanced_classes_weigh_the_same(spark):
+    rows = table_of(spark)
+    trees = Boosting(1, 2, 0.5, balanced=True).fit(rows)
+    margins = scores_of(trees.with_margin(rows))
+    assert margins[Y].mean() == pytest.approx(-margins[~Y].mean())
+    assert scores_of(trees.with_probability(rows)) == pytest.approx(1 / (1 + np.exp(-2 * margins)))
 
 
-@pytest.mark.parametrize(("rounds", "depth"), [(1, 3), (10, 1)])
-def test_one_tree_or_stumps_equal_exhaustive_search(spark, rounds, depth):
-    (model,) = fit_boosted(table_of(spark), [BoostingSetting(rounds, depth, 0.5)])
-    assert margins_of(model) == pytest.approx(plain_boosting(rounds, depth, 0.5), abs=1e-3)
+def test_each_row_is_scored_once_per_repeat_by_a_fit_that_has_not_seen_it(spark):
+    def trial(mark, train, test):
+        return test.withColumns({"score": F.lit(mark), "seen": F.col("id").isin([row.id for row in train.collect()])})
 
-
-def test_staggered_trees_learn_as_well_as_trees_grown_one_by_one(spark):
-    (model,) = fit_boosted(table_of(spark), [BoostingSetting(30, 4, 0.3)])
-    assert log_loss(margins_of(model)) < 1.1 * log_loss(plain_boosting(30, 4, 0.3))
-    assert model.gain_by_feature(5)[4] == 0
-
-
-def test_boosting_ignores_partitioning_and_survives_the_loss_of_its_caches(spark, monkeypatch):
-    setting = BoostingSetting(40, 3, 0.3, feature_share=0.7, row_share=0.6)
-    (whole,) = fit_boosted(table_of(spark), [setting])
-    monkeypatch.setattr(boosting, "_VALUES_PER_PARTITION", X.size // 5)
-    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 2)
-    with BoostingRun(table_of(spark).repartition(3), [setting]) as run:
-        run.grow_to(35)
-        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-            cached.unpersist(True)
-        (spread,) = run.grow_to(40)
-    assert np.array_equal(whole.questions, spread.questions) and np.array_equal(whole.leaves, spread.leaves)
-
-
-def test_boosting_ignores_how_a_partition_is_cut_into_blocks(spark, monkeypatch):
-    setting = BoostingSetting(5, 3, 0.3, row_share=0.6)
-    (whole,) = fit_boosted(table_of(spark), [setting])
-    monkeypatch.setattr(boosting, "to_blocks", partial(boosting.to_blocks, max_rows=50))
-    assert np.array_equal(whole.leaves, fit_boosted(table_of(spark), [setting])[0].leaves)
-
-
-def test_sparse_and_dense_features_give_the_same_trees(spark, store):
-    dense = table_of(spark)
-    indices = "filter(sequence(0, 4), i -> features[i] > 0)"
-    sparse = dense.withColumn(
-        "features", F.expr(f"struct({indices} AS indices, filter(features, x -> x > 0) AS counts)")
-    )
-    setting = BoostingSetting(6, 3, 0.5)
-    fit_boosted(sparse, [setting])[0].save(store, "trees")
-    assert margins_of(BoostedTrees.load(store, "trees")) == pytest.approx(margins_of(fit_boosted(dense, [setting])[0]))
-
-
-def test_leaf_limit_and_class_balance(spark):
-    (model,) = fit_boosted(table_of(spark), [BoostingSetting(15, 4, 0.5, max_leaves=7, balanced=True)])
-    assert np.count_nonzero(model.questions, axis=2).max() == 6
-    p = 1 / (1 + np.exp(-margins_of(model)))
-    assert p[~Y].mean() == pytest.approx(1 - p[Y].mean(), abs=0.01)
-
-
-@pytest.mark.parametrize(
-    "fit",
-    [
-        fit_logistic,
-        fit_kernel_bayes,
-        lambda rows: fit_svm(rows, [1.0]),
-        lambda rows: fit_boosted(rows, [BoostingSetting(5, 3, 0.5)])[0],
-    ],
-    ids=["logistic", "bayes", "svm", "boosting"],
-)
-def test_a_member_learns_nothing_from_its_held_out_rows(spark, fit):
-    rows = CrossValidation(folds=3, repeats=2).assign(table_of(spark).drop("targets"))
-    alone = rows.where("NOT array_contains(held_out, 4)").withColumn("targets", single_target(F.col("actual")))
-    assert margins_of(fit(rows), member=4) == pytest.approx(margins_of(fit(alone)), abs=0.1)
-
-
-def test_held_out_scores_come_from_the_member_that_left_the_row_out(spark):
     validation = CrossValidation(folds=3, repeats=2)
-    rows = validation.assign(table_of(spark).drop("targets"))
-    # Every coefficient is 0 but the intercept, which spells out the setting and the member.
-    telling = LinearModels(np.pad(np.add.outer([0.0, 100.0], np.arange(7))[..., None], [(0, 0), (0, 0), (5, 0)]))
-    scores = validation.held_out_scores(rows, telling.margins).join(rows.select("id", "targets"), "id").toPandas()
-    member = (scores.repeat_no - 1) * 3 + scores.fold - 1
-    assert len(scores) == 4 * len(Y) and (scores.score == 100 * scores.setting + member).all()
-    assert all(targets[own] == -1 and list(targets).count(-1) == 2 for targets, own in zip(scores.targets, member))
+    rows = validation.assign(table_of(spark, X[:60], Y[:60]))
+    scores = validation.scores(rows, [partial(trial, 0), partial(trial, 1)]).toPandas()
+    assert len(scores) == len(scores.groupby(["id", "setting", "repeat_no"])) == 4 * 60
+    assert (scores.score == scores.setting).all() and not scores.seen.any() and set(scores.fold) == {1, 2, 3}
 
 
-def spark_coefficients(spark, estimator):
-    model = estimator.fit(
-        table_of(spark).select(array_to_vector("features").alias("features"), F.expr("double(actual) AS label"))
-    )
-    return [*model.coefficients, model.intercept]
+def test_a_kernel_bayes_member_learns_nothing_from_its_held_out_rows(spark):
+    validation = CrossValidation(folds=3, repeats=2)
+    rows = validation.assign(table_of(spark))
+    members, alone = fit_kernel_bayes(rows, folds=6), fit_kernel_bayes(rows.where("NOT array_contains(held_out, 4)"))
+    assert margins_of(members, member=4) == pytest.approx(margins_of(alone), abs=0.1)
+    scores = members.held_out_scores(rows, validation).where("repeat_no = 2 AND fold = 2").toPandas()
+    assert list(scores.score) == pytest.approx(margins_of(members, member=4)[scores.id])
 
 
-def test_logistic_regression_agrees_with_spark_ml(spark, store):
-    fit_logistic(table_of(spark)).save(store, "logit")
-    expected = spark_coefficients(spark, LogisticRegression(tol=1e-12))
-    assert LinearModels.load(store, "logit").coefficients.ravel() == pytest.approx(expected, abs=1e-4)
+def test_logistic_regression_is_unpenalized_and_reports_when_it_gives_up(spark):
+    rows = table_of(spark)
+    fitted = fit_logistic(rows)
+    assert (scores_of(fitted.with_probability(rows)) - Y) @ X / len(Y) == pytest.approx(0, abs=1e-4)
+    assert fitted.converged and not fit_logistic(rows, max_iterations=2).converged
 
 
 def test_logistic_regression_copes_with_repeated_features_and_separable_classes(spark):
-    features = np.column_stack([X[:, 0], X[:, 0], 1e6 * X[:, 1]])
-    assert ((margins_of(fit_logistic(table_of(spark, features, X[:, 0] > 2)), features) > 0) == (X[:, 0] > 2)).all()
+    rows = table_of(spark, np.column_stack([X[:, 0], X[:, 0], 1e6 * X[:, 1]]), X[:, 0] > 2)
+    assert ((scores_of(fit_logistic(rows).with_margin(rows)) > 0) == (X[:, 0] > 2)).all()
 
 
-@pytest.mark.parametrize("cost", [0.01, 5.0])
-def test_svm_reaches_the_objective_of_spark_ml(spark, cost):
-    def objective(coefficients):
-        hinge = np.maximum(0, 1 - (2 * Y - 1) * (X @ coefficients[:-1] + coefficients[-1]))
-        return cost * hinge.sum() + ((coefficients[:-1] * X.std(axis=0, ddof=1)) ** 2).sum() / 2
+def test_the_cost_of_an_svm_weighs_the_summed_hinge_loss(spark):
+    def objective(model):
+        hinge = np.maximum(0, 1 - (2 * Y - 1) * (X @ model.coefficients + model.intercept))
+        return 0.002 * hinge.sum() + ((model.coefficients * X.std(axis=0, ddof=1)).toArray() ** 2).sum() / 2
 
-    theirs = spark_coefficients(spark, LinearSVC(regParam=1 / (cost * len(Y))))
-    assert objective(fit_svm(table_of(spark), [cost]).coefficients.ravel()) <= 1.002 * objective(np.array(theirs))
+    lower, own, higher = (objective(fit_svm(table_of(spark), cost).model) for cost in (0.001, 0.002, 0.004))
+    assert own < min(lower, higher)
 
 
 def test_kernel_bayes_agrees_with_densities_over_all_rows(spark, store):
@@ -186,6 +119,21 @@ def test_kmeans_weighs_copies_and_finds_the_best_split(spark):
     assert np.allclose(sorted(centers.tolist()), [[0, 0.1], [9, 0.5]])
 
 
+def test_kmeans_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        best_centers(table_of(spark).selectExpr("features AS point"), 5, starts=1, max_iterations=1)
+
+
+def test_ensembles_grow_until_patience_runs_out(spark):
+    def evaluate(size):
+        sizes.append(size)
+        return spark.range(1, size + 1).selectExpr("id AS trees", "least(id, 40) / 50 AS auc")
+
+    sizes = []
+    assert len(Patience(5).curve(evaluate, 1000)) == 45 and sizes == [32, 128]
+    assert len(Patience(5).curve(evaluate, 35)) == 35
+
+
 def test_patience():
     assert Patience(2).stopping_point([0.5, 0.6, 0.6, 0.59, 0.9]) == 4
     assert Patience(2).stopping_point([0.5, 0.6, 0.6, 0.601]) is None

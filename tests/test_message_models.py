@@ -7,12 +7,12 @@ import math
 import numpy as np
 import pytest
 
+from corpuslake.ml.classifiers import Classifier
 from corpuslake.ml.kernel_bayes import KernelBayes
-from corpuslake.ml.linear import LinearModels
-from corpuslake.ml.trees import BoostedTrees
 from corpuslake.plans import messages
+from corpuslake.plans.messages.tuning import BOOSTING_GRID, COSTS
 from corpuslake.plans.statements import statement
-from tests.support import balanced_accuracy, plain_auc, read_pandas, run_sql
+from tests.support import balanced_accuracy, model_size, plain_auc, read_pandas, run_job, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -44,17 +44,19 @@ def check_scoring(found, store, data_dir, n_labeled, least_auc):
 
 def test_boosted_scoring(spark, data_dir, store, n_labeled):
     check_scoring(
-        messages.sms_boosted_scoring(spark, data_dir, store.root).toPandas(), store, data_dir, n_labeled, 0.85
+        run_job(messages.sms_boosted_scoring, spark, data_dir, store.root).toPandas(), store, data_dir, n_labeled, 0.85
     )
     assert sum(store.read("repeats_dropped").first()) == len(read_pandas(data_dir, "sms_train"))
     assert store.read("class_shares").toPandas().share.sum() == pytest.approx(1)
 
 
 def test_balanced_scoring_stops_after_its_best_round(spark, data_dir, store, n_labeled):
-    found = messages.sms_balanced_scoring(spark, data_dir, store.root).toPandas()
+    found = run_job(messages.sms_balanced_scoring, spark, data_dir, store.root).toPandas()
     check_scoring(found, store, data_dir, n_labeled, 0.8)
     curve = store.read("auc_by_round").toPandas().set_index("round").auc.sort_index()
-    assert set(found.rounds) == {curve.idxmax()} and len(curve) == min(curve.idxmax() + 20, 500)
+    most = model_size(messages.sms_balanced_scoring).get("max_rounds", 500)
+    assert set(found.rounds) == {curve.idxmax()} and len(curve) == min(curve.idxmax() + 20, most)
+    assert Classifier.load(store, "model").model.getNumTrees == curve.idxmax()
 
 
 def check_split(found):
@@ -63,7 +65,7 @@ def check_split(found):
 
 
 def test_ensemble_vote(spark, data_dir, store):
-    found = messages.sms_ensemble_vote(spark, data_dir, store.root).toPandas()
+    found = run_job(messages.sms_ensemble_vote, spark, data_dir, store.root).toPandas()
     assert ((found.filter(like="pred_").eq("yes").sum(axis=1) >= 3) == (found.vote == "yes")).all()
     test, written = check_split(found), store.read("test_confusion").toPandas().set_index("model").label_auc
     for column in found.columns[3:]:
@@ -71,15 +73,20 @@ def test_ensemble_vote(spark, data_dir, store):
     assert written.min() >= 0.7
 
 
-def test_model_cutoffs_are_the_best_points_of_the_written_curves(spark, data_dir, store):
-    found = messages.sms_model_cutoffs(spark, data_dir, store.root).toPandas().set_index("model").sort_index()
+def test_model_cutoffs_are_chosen_on_train_rows_and_judged_on_test_rows(spark, data_dir, store):
+    found = run_job(messages.sms_model_cutoffs, spark, data_dir, store.root).toPandas().set_index("model").sort_index()
     curves = store.read("roc_curves").toPandas()
     assert len(found) == 4 and found.youden.min() > 0.6
-    assert np.allclose(found.youden, (curves.tpr - curves.fpr).groupby(curves.model).max())
+    chosen = curves.merge(found.cutoff.reset_index()).sort_values("model")
+    assert np.allclose(chosen.tpr - chosen.fpr, (curves.tpr - curves.fpr).groupby(curves.model).max())
+    relabeled = store.read("predictions").toPandas()
+    test = check_split(relabeled)
+    assert set(curves.tp + curves.fp + curves.fn + curves.tn) == {len(relabeled) - len(test)}
+    assert np.allclose(found.youden, [2 * balanced_accuracy(test.target, test[f"pred_{name}"]) - 1 for name in found.index])
 
 
 def test_term_classifiers(spark, data_dir, store, n_labeled):
-    found = messages.sms_term_classifiers(spark, data_dir, store.root).toPandas()
+    found = run_job(messages.sms_term_classifiers, spark, data_dir, store.root).toPandas()
     test = check_split(found)
     assert len(found) == n_labeled and all(
         balanced_accuracy(test.target, test[column]) >= 0.7 for column in found.columns[3:]
@@ -97,7 +104,7 @@ def test_logistic_regression_uses_the_published_folds(spark, data_dir, store):
 
 
 def test_feature_importance(spark, data_dir, store):
-    found = messages.sms_feature_importance(spark, data_dir, store.root).toPandas().sort_values("place")
+    found = run_job(messages.sms_feature_importance, spark, data_dir, store.root).toPandas().sort_values("place")
     assert found.importance.sum() == pytest.approx(1) and found.importance.is_monotonic_decreasing
     assert {"n_digits", "n_caps"} & set(found.feature[:3])
     assert store.read("useful_features").columns == ["message_id", "target", *found.feature]
@@ -118,21 +125,26 @@ def check_search(found, store, settings, folds):
 
 
 def test_svm_search(spark, data_dir, store):
-    best = check_search(messages.sms_svm_search(spark, data_dir, store.root).toPandas(), store, 12, 30)
-    assert store.read_json("best_setting") == {"cost": best.cost}
-    assert LinearModels.load(store, "best_model").coefficients.shape == (1, 1, 19)
+    costs = model_size(messages.sms_svm_search).get("costs", COSTS)
+    best = check_search(run_job(messages.sms_svm_search, spark, data_dir, store.root).toPandas(), store, len(costs), 30)
+    assert store.read_json("best_setting") == {"cost": best.cost} and store.read("fold_results").toPandas().converged.all()
+    assert len(Classifier.load(store, "best_model").model.coefficients) == 18
 
 
 def test_boosting_grid_search(spark, data_dir, store):
-    best = check_search(messages.sms_boosting_grid_search(spark, data_dir, store.root).toPandas(), store, 243, 30)
-    assert BoostedTrees.load(store, "best_model").leaves.shape == (best.rounds, 1, 2**best.depth)
+    grid = model_size(messages.sms_boosting_grid_search).get("grid", BOOSTING_GRID)
+    found = run_job(messages.sms_boosting_grid_search, spark, data_dir, store.root).toPandas()
+    best, model = check_search(found, store, math.prod(map(len, grid.values())), 30), Classifier.load(store, "best_model").model
+    assert (model.getNumTrees, model.getMaxDepth()) == (best.rounds, best.depth)
 
 
 def test_boosting_adaptive_search(spark, data_dir, store):
-    found = messages.sms_boosting_adaptive_search(spark, data_dir, store.root).toPandas()
-    check_search(found, store, 30, 5)
+    opening, *guided = model_size(messages.sms_boosting_adaptive_search).get("waves", (10, 20))
+    found = run_job(messages.sms_boosting_adaptive_search, spark, data_dir, store.root).toPandas()
+    check_search(found, store, opening + sum(guided), 5)
     phases = found.groupby("phase").auc
-    assert dict(phases.size()) == {"opening": 10, "guided": 20} and phases.mean()["guided"] > phases.mean()["opening"]
+    assert dict(phases.size()) == {"opening": opening, "guided": sum(guided)}
+    assert phases.mean()["guided"] > phases.mean()["opening"]
 
 
 def test_nearest_neighbors(spark, data_dir, points):

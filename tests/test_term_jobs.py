@@ -13,16 +13,15 @@ import regex
 
 from corpuslake.functions.stemming import stem
 from corpuslake.ml.decomposition import PrincipalComponents
-from corpuslake.ml.eigen import ArrayBlock, leading_eigenpairs
+from corpuslake.ml.word_classes import Tagger
 from corpuslake.ml.word_vectors import closest_words, learn_word_vectors
-from corpuslake.operators.matrices import to_wide
+from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
+from corpuslake.operators.matrices import to_wide, vectorize
 from corpuslake.operators.sketches import frequent_items
-from corpuslake.operators.word_classes import tag_words
-from corpuslake.operators.word_lists import WordList
 from corpuslake.plans import messages, movies, reviews, speeches
 from corpuslake.plans.statements import statement
 from corpuslake.runtime import materialize
-from tests.support import plain_words, read_pandas, rows_of, run_sql
+from tests.support import plain_words, plan_of, read_pandas, rows_of, run_sql, settings_changed
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -63,7 +62,8 @@ def test_stored_matrix_expands_to_the_word_counts(spark, tables, store):
 
 
 def test_the_whole_pair_table_is_written(spark, odd_dir, store):
-    speeches.word_pair_counts(spark, odd_dir, store.root)
+    lookup = plan_of(speeches.word_pair_counts(spark, odd_dir, store.root))
+    assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+", lookup)
     stop_words = set(read_pandas(odd_dir, "stop_words").word)
     bags = [set(plain_words(text)) - stop_words for text in read_pandas(odd_dir, "speeches").text]
     pairs = Counter((first, second) for bag in bags for first in bag for second in bag - {first})
@@ -111,35 +111,27 @@ def test_principal_components_and_their_scores(spark, tables, store):
 
 
 def test_constant_terms_have_no_component(spark):
-    rows = [(1, ["all", "x", "y"], [2, 1, 3]), (2, ["all"], [2]), (3, ["all", "x", "y"], [2, 2, 6])]
-    documents = spark.createDataFrame(rows, "doc int, terms array<string>, weights array<bigint>")
-    components = PrincipalComponents.fit(documents, "doc", 400)
+    rows = [(1, list("aaxyyy")), (2, list("aa")), (3, list("aaxxyyyyyy"))]
+    components = PrincipalComponents.fit(spark.createDataFrame(rows, "doc int, terms array<string>"), "doc", 400)
     assert components.n_terms == 2 and components.variances == pytest.approx([2, 0])
 
 
-def test_wide_matrices_are_decomposed_iteratively(spark, either_size):
+def test_wide_matrices_are_decomposed_whole_or_refused(spark):
     random = np.random.default_rng(0)
     matrix = random.poisson(random.gamma(0.3, 3, (300, 2)) @ random.gamma(1, 1, (2, 340)))
     matrix[:, 0] = 2
-    rows = [(doc, np.flatnonzero(n).astype(str).tolist(), n[n > 0].tolist()) for doc, n in enumerate(matrix)]
-    documents = materialize(spark.createDataFrame(rows, "doc int, terms array<string>, weights array<bigint>"))
+    rows = [(doc, np.repeat(np.arange(340), n).astype(str).tolist()) for doc, n in enumerate(matrix)]
+    documents = materialize(spark.createDataFrame(rows, "doc int, terms array<string>"))
     components = PrincipalComponents.fit(documents, "doc", 2)
     expected = np.linalg.eigvalsh(np.corrcoef(matrix[:, 1:].T))[::-1][:2]
     assert components.n_terms == 339 and np.allclose(components.variances, expected)
-    scores = np.stack(components.scores(documents, "doc").toPandas().scores)
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        scores = np.stack(components.scores(documents, "doc").toPandas().scores)
+        with pytest.raises(ValueError, match="correlations of 339 terms"):
+            PrincipalComponents.fit(documents, "doc", 2)
     assert np.allclose(scores.mean(axis=0), 0) and np.allclose(scores.var(axis=0, ddof=1), expected)
 
 
-@pytest.mark.parametrize(("size", "rank"), [(4, 4), (45, 45), (300, 3), (300, 300)])
-def test_leading_eigenpairs(size, rank):
-    random = np.random.default_rng(0)
-    factor, start = random.standard_normal((size, rank)), ArrayBlock(random.standard_normal((size, min(size, 30))))
-    matrix = factor @ factor.T
-    values, vectors = leading_eigenpairs(lambda block: ArrayBlock(matrix @ block.values), start, 10)
-    assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:10])
-    assert np.allclose(vectors.inner(vectors), np.eye(len(values)))
-
-
 def test_latent_topics(spark, tables, store):
     found = movies.movie_lsa_topics(spark, tables, store.root).toPandas().set_index("review_key")
     cells = run_sql(statement(movies.movie_l1_matrix), tables).to_pandas()
@@ -151,13 +143,20 @@ def test_latent_topics(spark, tables, store):
     assert store.read("loadings").count() == store.read("vocabulary").count() == shares.shape[1]
 
 
-def test_words_of_one_trade_get_close_vectors(spark, either_size):
+def test_words_of_one_trade_get_close_vectors_on_any_cluster(spark):
     trades = [["teacher", "school", "tutor"], ["cook", "kitchen", "chef"]]
     rows = [(number, np.roll(trades[number % 2] * 2, number).tolist()) for number in range(600)]
     documents = materialize(spark.createDataFrame([*rows, (-1, ["rare"]), (-2, [])], "id int, words array<string>"))
     vectors = materialize(learn_word_vectors(documents, "id", size=2, passes=5))
     assert vectors.count() == 6 and closest_words(vectors, "rare", 2).isEmpty()
     assert {row.word for row in closest_words(vectors, "teacher", 2).collect()} == {"school", "tutor"}
+    in_one_task = rows_of(learn_word_vectors(documents, "id", size=2, passes=5, partitions=1))
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "100", "spark.sql.shuffle.partitions": "1"}):
+        again = learn_word_vectors(documents.coalesce(1), "id", size=2, passes=5)
+        assert {row.word for row in closest_words(again, "teacher", 2).collect()} == {"school", "tutor"}
+        assert rows_of(learn_word_vectors(documents.coalesce(1), "id", size=2, passes=5, partitions=1)) == in_one_task
+        with pytest.raises(ValueError, match="vectors of 6 words"):
+            learn_word_vectors(documents, "id", size=100)
 
 
 def test_hashed_vectors(spark, tables):
@@ -173,9 +172,10 @@ def test_hashed_vectors(spark, tables):
 
 
 def test_wide_form_fills_zeros(spark):
-    cells = spark.createDataFrame([(1, "id", 2), (1, "b", 1), (2, "b", 3)], "id int, term string, n long")
-    wide = to_wide(cells, "id")
-    assert wide.columns == ["id", "n_b", "n_id"] and rows_of(wide) == [(1, 1, 2), (2, 3, 0)]
+    documents = spark.createDataFrame([(1, ["id", "b", "id"]), (2, ["c"] * 3), (3, [])], "id int, terms array<string>")
+    known = spark.createDataFrame(list(enumerate(["b", "c", "id"])), "index long, term string")
+    wide = to_wide(vectorize(documents, known, "id"), known)
+    assert wide.columns == ["id", "w1_b", "w2_c", "w3_id"] and rows_of(wide) == [(1, 1, 0, 2), (2, 0, 3, 0), (3, 0, 0, 0)]
 
 
 def check_frequent(found, counts, min_share, error):
@@ -215,22 +215,28 @@ def test_vocabulary_size_estimates(spark, tables):
         assert n_bigrams == pytest.approx(len({pair for words in texts for pair in pairwise(words)}), rel=0.05, abs=2)
 
 
-def test_word_classes_from_context_and_endings(spark):
-    texts = [
-        "I love the fabric. It is very soft, and it drapes nicely.",
-        "The fit is great! They fit with the blorp. A soft blorp, very zorgful.",
-        "Love the stitching. We ordered a replacement.",
-        None,
+def test_tagger_is_right_on_sentences_and_words_that_it_has_not_seen(spark, data_dir, store):
+    sentences = spark.read.parquet(f"{data_dir}/tagged_sentences.parquet").where("size(tokens) > 0")
+    sentences = sentences.selectExpr("*", "array_join(tokens.word, ' ') AS text")
+    train, test = sentences.where("pmod(hash(text), 4) > 0"), sentences.where("pmod(hash(text), 4) = 0")
+    Tagger.fit(train).save(store)
+    found = {row[:2]: row.word_class for row in Tagger.load(store).tag(test, "sentence_id", "text").collect()}
+    known = {word for row in train.collect() for word in plain_words(row.text)}
+    outcomes = pd.DataFrame(
+        (word in known, found[row.sentence_id, number] == word_class)
+        for row in test.collect()
+        for number, (word, word_class) in enumerate(((w, c) for token, c in row.tokens for w in plain_words(token)), 1)
+        if word_class in ("noun", "verb", "adjective", "adverb")
+    ).groupby(0)[1]
+    assert outcomes.size().sum() >= 200 and outcomes.mean()[True] >= 0.93 and outcomes.mean()[False] >= 0.75
+
+
+def test_every_informative_word_is_tagged(spark, tables):
+    stop_words = set(read_pandas(tables, "stop_words").word)
+    expected = [
+        (row.review_id, number, word)
+        for row in review_words(tables).itertuples()
+        for number, word in enumerate(row.words, 1)
+        if word not in stop_words and regex.fullmatch(r"\p{L}{2,}", word) and not regex.search(r"(.)\1\1", word)
     ]
-    stop_words = WordList(
-        spark.createDataFrame([(word,) for word in "the it is very and they with we".split()], "word string")
-    )
-    tagged = rows_of(
-        tag_words(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text", stop_words)
-    )
-    assert " ".join(f"{word}/{word_class}" for _, _, word, word_class in tagged) == (
-        "love/verb fabric/noun soft/adjective drapes/verb nicely/adverb "
-        "fit/noun great/adjective fit/verb blorp/noun soft/adjective blorp/noun zorgful/adjective "
-        "love/verb stitching/noun ordered/verb replacement/noun"
-    )
-    assert [row[1] for row in tagged[:3]] == [2, 4, 8]
+    assert rows_of(reviews.review_word_classes(spark, tables).dropna().drop("word_class")) == sorted(expected)
