@@ -13,6 +13,13 @@ from corpuslake.sources.store import Store
 from corpuslake.sources.tables import SCHEMAS
 
 _BATCHES_BEFORE_COMPACTION = 32
+# State grows with the result, so it is kept in RocksDB, off the heap, unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -21,6 +28,13 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
+def _span(part: str) -> range:
+    """The batches in a part, which is named after its last one and, for a snapshot, its first."""
+    kind, name = part.split("/")
+    last, _, first = name.partition("-")
+    return range(int(last if kind == "batches" else first or 0), int(last) + 1)
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A Parquet table that one stream appends to, or upserts into if ``keys`` are given.
@@ -42,16 +56,21 @@ class StreamTable:
             numbered = prepare(rows).withColumn("_batch", F.lit(number).cast("bigint"))
             self.store.write(f"{self.name}/batches/{number:012d}", numbered)
 
+        for setting, value in _STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(setting, stream.sparkSession.conf.get(setting, None) or value)
         writer = stream.writeStream.outputMode("update" if self.keys else "append").foreachBatch(write_batch)
         writer = writer.option("checkpointLocation", f"{self.store.root}/{self.name}/progress")
         writer.trigger(availableNow=True).start().awaitTermination()
-        if self.keys and len(self._live_parts()) > _BATCHES_BEFORE_COMPACTION:
+        if len(self._live_parts()) > _BATCHES_BEFORE_COMPACTION:
             self.compact()
 
     def _live_parts(self) -> list[str]:
-        snapshot = self.store.names_in(f"{self.name}/snapshots")[-1:]
-        batches = self.store.names_in(f"{self.name}/batches", *snapshot)
-        return [f"snapshots/{number}" for number in snapshot] + [f"batches/{number}" for number in batches]
+        snapshots: list[str] = []
+        for name in self.store.names_in(f"{self.name}/snapshots"):
+            covered = _span(f"snapshots/{name}")
+            snapshots = [*(part for part in snapshots if _span(part)[0] not in covered), f"snapshots/{name}"]
+        folded = f"{_span(snapshots[-1])[-1]:012d}" if snapshots else ""
+        return snapshots + [f"batches/{number}" for number in self.store.names_in(f"{self.name}/batches", folded)]
 
     def _latest(self, parts: Sequence[str]) -> DataFrame:
         reader = self.store.spark.read.schema(f"{self.schema}, _batch bigint")
@@ -66,7 +85,15 @@ class StreamTable:
         return self._latest(parts).drop("_batch") if parts else small_table(self.store.spark, [], self.schema)
 
     def compact(self) -> None:
-        """Fold the finished batches into one snapshot, after which readers no longer open them."""
+        """Fold the finished batches into a snapshot, after which readers no longer open them.
+
+        A table without keys leaves a snapshot alone until as many batches have followed it, so that it has
+        few parts and each row is rewritten only a logarithmic number of times.
+        """
         parts = self._live_parts()
+        while not self.keys and parts and len(_span(parts[0])) > sum(len(_span(part)) for part in parts[1:]):
+            parts.pop(0)
         if len(parts) > 1:
-            self.store.write(f"{self.name}/snapshots/{parts[-1].rpartition('/')[2]}", self._latest(parts))
+            first, last = _span(parts[0])[0], _span(parts[-1])[-1]
+            name = f"{last:012d}-{first:012d}" if first else f"{last:012d}"
+            self.store.write(f"{self.name}/snapshots/{name}", self._latest(parts))

@@ -118,6 +118,17 @@ def test_compaction_changes_no_row(spark, tmp_path, store):
             table.compact()
     assert rows_of(table.read()) == [("no", 1), ("yes", 3)]
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"000000000002", "000000000003"}
+    assert "RocksDB" in (tmp_path / "out/sizes/progress/offsets/0").read_text()
+
+
+def test_an_append_table_keeps_few_parts(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("corpuslake.streaming.tables._BATCHES_BEFORE_COMPACTION", 2)
+    table = StreamTable(store, "ids", "message_id bigint")
+    for number in range(7):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "sms_score", [{"message_id": number}])
+        table.catch_up(read_inbox(spark, str(tmp_path / "inbox"), "sms_score").select("message_id"))
+        assert rows_of(table.read()) == list(zip(range(number + 1)))
+        assert len({path.split("/")[-3] for path in table.read().inputFiles()}) <= 2
 
 
 def test_vocabulary_resumes_without_counting_a_month_twice(spark, tmp_path, store, monkeypatch):
@@ -141,4 +152,14 @@ def test_vocabulary_resumes_without_counting_a_month_twice(spark, tmp_path, stor
         assert refresh("lace lace lace", "wool", "silk silk wool") == [
             ("silk", 3, 2, "2024-12"), ("wool", 4, 3, "2024-11")
         ]
-    assert MonthlyVocabulary(store, 3).loaded_months() == ["2024-10", "2024-11", "2024-12"]
+    assert MonthlyVocabulary(store, 3).loaded_months() == ["2024-10", "2024-11"]
+    assert store.read_json("provisional")["month"] == "2024-12"
+
+
+def test_a_refresh_in_mid_month_loses_nothing(spark, tmp_path, store):
+    days = [day(20, 5), day(10, 6), day(25, 6), day(3, 12)]
+    rows = [{"review_id": number, "review_text": "wool " * 4, "received_at": at} for number, at in enumerate(days)]
+    early, late = (write_tables(tmp_path / str(count), reviews=rows[:count]) for count in (2, 4))
+    assert review_vocabulary_refresh(spark, early, store.root).isEmpty()
+    resumed = rows_of(review_vocabulary_refresh(spark, late, store.root))
+    assert resumed == rows_of(review_vocabulary_refresh(spark, late)) == [("wool", 16, 4, "2024-06")]
