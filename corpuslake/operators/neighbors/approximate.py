@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -16,11 +15,9 @@ from corpuslake.operators.neighbors.blocks import CODE_BITS, FOUND, closest, int
 from corpuslake.operators.sampling import DEFAULT_SEED
 from corpuslake.runtime import batch_function, materialize_as_table, ship_package, small_table
 
-logger = logging.getLogger(__name__)
-
-_PROBES = 256
 _MAX_ORDERS = 512
 _ORDERS_AT_ONCE = 16
+_WIDEST_BLOCK = 4096
 
 
 def _nearest_members(k: int, queries: pa.StructArray, members: pa.StructArray) -> pa.RecordBatch:
@@ -58,13 +55,19 @@ def _near_in_orders(
 
 
 def approximate_neighbors(
-    points: DataFrame, k: int, max_excess: float = 0.05, block_size: int = 512, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    k: int,
+    max_excess: float = 0.05,
+    block_size: int = 512,
+    n_probes: int = 1024,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``k`` near others of every point by Euclidean distance, for points of many dimensions.
 
-    Blocks follow the sides of random hyperplanes on which points lie. The exact neighbors of a
-    few random probes are found in one scan; further orders are then tried until the distances
-    found for the probes exceed their exact ones by under half of ``max_excess``.
+    Blocks follow the sides of random hyperplanes on which points lie. The exact neighbors of
+    ``n_probes`` points are found in one scan; further orders are then tried until the distances
+    found for the probes exceed their exact ones by under half of ``max_excess``. If many orders
+    don't achieve that, the blocks are widened; it is an error if that fails too.
     """
     ship_package()
     points = points.select("id", F.col("point").cast("array<double>"))
@@ -72,7 +75,7 @@ def approximate_neighbors(
     count = points.count()
     if count < 2:
         return best
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_PROBES).toArrow()
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n_probes).toArrow()
     probes = drawn.to_struct_array().combine_chunks()
     center = np.median(to_matrix(probes.field("point")), axis=0)
     is_probe = f"id IN ({', '.join(map(str, drawn['id'].to_pylist()))})"
@@ -95,6 +98,7 @@ def approximate_neighbors(
         if probe_distances(best) <= allowed:
             return best
         tried += orders
+        if orders == _ORDERS_AT_ONCE and block_size < _WIDEST_BLOCK:
+            block_size *= 2
         orders = min(tried, _ORDERS_AT_ONCE)
-    logger.warning("neighbors may be more than %.0f%% too far; raise block_size", 100 * max_excess)
-    return best
+    raise RuntimeError(f"neighbors are still over {max_excess:.0%} too far after {tried} orders; raise max_excess")
