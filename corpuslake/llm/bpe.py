@@ -20,7 +20,7 @@ from corpuslake.llm.merges import Merges
 from corpuslake.llm.pretokenize import split_words
 from corpuslake.llm.ragged import Ragged
 from corpuslake.llm.tallies import tally
-from corpuslake.llm.texts import chunked_function, text_of
+from corpuslake.llm.texts import chunked_function, struct_of, text_of, with_fields
 from corpuslake.llm.transducer import Transducer
 from corpuslake.runtime import new_folder
 from corpuslake.sources import filesystem
@@ -76,6 +76,10 @@ class BpeTokenizer:
     def _encode(self, texts: pa.Array) -> pa.Array:
         return encode_texts(self.merges, Transducer.memory_mapped(SparkFiles.get(self.lexicon_file)), texts)
 
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        return struct_of(token_ids=ids, decoded=self.merges.decode(ids))
+
     def encode(self, documents: DataFrame, *, text: str = "text", output: str = "token_ids") -> DataFrame:
         """``documents`` with the ids of each whole text. No special tokens are added; one in a text gets its id.
 
@@ -91,3 +95,8 @@ class BpeTokenizer:
         character give U+FFFD. A column called ``output`` is replaced, and all others pass through.
         """
         return rows.withColumn(output, chunked_function(self.merges.decode, "string")(ids))
+
+    def round_trip(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
+        both = chunked_function(self._round_trip, "token_ids array<int>, decoded string", _CHUNK_BYTES)
+        return with_fields(documents, both(text_of(text)))

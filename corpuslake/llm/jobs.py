@@ -91,7 +91,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str |
     """Encode every document with a byte-level BPE tokenizer, decode it again, and give digests of both."""
     documents = read_table(spark, data_dir, "documents")
     tokenizer = BpeTokenizer.compile(documents, tokenizer_file or tokenizer_path(BPE_FILE))
-    return tokenizer.decode(tokenizer.encode(documents)).select("doc_id", *token_digests())
+    return tokenizer.round_trip(documents).select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
