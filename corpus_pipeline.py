@@ -82,7 +82,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no ids, and repeated rows stay repeated.
     """
     tokenizer = BpeTokenizer.compile(docs, jobs.tokenizer_path(jobs.BPE_FILE))
-    return tokenizer.decode(tokenizer.encode(docs)).select("doc_id", *jobs.token_digests(), "token_ids")
+    return tokenizer.round_trip(docs).select("doc_id", *jobs.token_digests(), "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
