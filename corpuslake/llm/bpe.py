@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpuslake.llm.merges import Merges
 from corpuslake.llm.pretokenize import split_words
 from corpuslake.llm.ragged import Ragged
-from corpuslake.llm.tallies import tally
+from corpuslake.llm.tallies import most_frequent, tally
 from corpuslake.llm.texts import chunked_function, struct_of, text_of, with_fields
 from corpuslake.llm.transducer import Transducer
 from corpuslake.runtime import new_folder
@@ -63,8 +63,7 @@ class BpeTokenizer:
         spark = documents.sparkSession
         merges = Merges.from_json(filesystem.read_bytes(spark, tokenizer_file))
         counts = tally(documents.select(text_of(text)), partial(_words, list(merges.special_tokens)), "binary")
-        short = counts.where(F.length("value") <= _LONGEST_LEXICON_WORD)
-        words = short.orderBy(F.desc("n"), "value").limit(lexicon_words).toArrow()["value"].combine_chunks()
+        words = most_frequent(counts.where(f"n > 1 AND length(value) <= {_LONGEST_LEXICON_WORD}"), lexicon_words)
         lexicon = dict(zip(words.to_pylist(), (tuple(ids.tolist()) for ids in merges.merge(Ragged.of_bytes(words)))))
         lexicon |= {token: (number,) for token, number in merges.special_tokens.items()}
 

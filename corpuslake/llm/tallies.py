@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.llm.texts import chunks
-from corpuslake.runtime import ship_package
+from corpuslake.runtime import materialize_as_table, ship_package
 
 _COUNTED_BYTES = 16 << 20
 
@@ -27,3 +28,16 @@ def tally(texts: DataFrame, find: Callable[[pa.Array], pa.Array], value_type: st
     ship_package()
     counts = texts.mapInArrow(partial(_count, find), f"value {value_type}, n bigint")
     return counts.groupBy("value").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame, most: int) -> pa.Array:
+    """The values above the lowest count that leaves no more than ``most`` of them.
+
+    Sorting with so large a limit would send that many rows from every partition to one task. Here only
+    the few distinct counts are sorted.
+    """
+    counts = materialize_as_table(counts)
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).take(most + 1)
+    so_far = accumulate(level["count"] for level in levels)
+    floor = next((level.n for level, taken in zip(levels, so_far) if taken > most), 0)
+    return counts.where(F.col("n") > floor).toArrow()["value"].combine_chunks()
