@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corpuslake.llm.multi_index import BinaryCoder, MultiIndex
 from corpuslake.llm.ragged import Ragged
+from corpuslake.llm.samples import sample_rows
 from corpuslake.runtime import materialize_as_table, parallelism, ship_package
 
 logger = logging.getLogger(__name__)
@@ -167,10 +168,10 @@ def nearest_neighbors(
     queries, rows = _usable(queries, key, vector), _usable(candidates, key, vector)
     dimensions = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
     indexed = _Candidates(rows, (rows.count() >> substring_bits) + 1, dimensions)
-    sample = rows.orderBy(F.xxhash64("id")).limit(rotation_sample).toArrow()
+    sample = sample_rows(rows, "id", rotation_sample).toArrow()
     coder = BinaryCoder.fit(_matrix(sample["vector"], dimensions), substrings, substring_bits)
 
-    probes = materialize_as_table(queries.orderBy(F.xxhash64("id")).limit(recall_queries))
+    probes = materialize_as_table(sample_rows(queries, "id", recall_queries, seed=1))
     exact = indexed.nearest(probes, k, partial(_compare_all, k))
     for margin in _MARGINS:
         found = indexed.nearest(queries, k, partial(_probe_index, k, coder, margin))

@@ -1,30 +1,48 @@
-"""Bounded, repeatable samples for fitting small models."""
+"""Bounded, repeatable samples for fitting small models.
+
+A sample is the rows with the least ``draw``, a hash. Since draws are even, a count tells about where the
+last one lies, and only rows up to twice as far are ranked. No task ranks much more than the sample.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslake.runtime import small_table
 
+_DRAWS = 1 << 62
+
+
+def _draw(column: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(_DRAWS)).alias("draw")
+
+
+def _safe_cutoff(wanted: int, count: int) -> int:
+    return min(_DRAWS * (2 * wanted + 50) // max(count, 1), _DRAWS)
+
+
+def sample_rows(rows: DataFrame, key: str, most: int, seed: int = 0) -> DataFrame:
+    """At most ``most`` of some stored rows with a unique key, in the order of their draws."""
+    return rows.where(_draw(key, seed) <= _safe_cutoff(most, rows.count())).orderBy(_draw(key, seed)).limit(most)
+
 
 def sample_texts(examples: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """At most ``most`` distinct rows of (``label`` string, ``text``), with an equal allowance for each label.
+    """At most ``most`` distinct rows of (``label`` string, ``text``) and their ``draw``, as many for each label.
 
-    The rows are those with the least ``draw``, a hash of the text that is returned with them. They thus
-    depend neither on ids nor on partitioning, and a text with a million copies counts once. Only hashes
-    are ranked; texts outside the sample are never shuffled. Rows without a label are left out.
+    Draws follow from the text, so the sample depends neither on ids nor on partitioning, and a text with
+    a million copies counts once. Texts outside it are never shuffled. Rows without a label are left out.
     """
-    drawn = examples.where("label IS NOT NULL").select("label", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
-    labels = drawn.select("label").distinct().count()
-    if labels > most:
-        raise ValueError(f"a sample of {most} rows cannot hold {labels} labels")
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    # Spark applies a limit on row numbers within each task first, but only to limits of up to a thousand.
-    local_place = F.row_number().over(Window.partitionBy("label", F.pmod("draw", F.lit(1024))).orderBy("draw"))
-    ranked = drawn.select("label", "draw").distinct()
-    for number in (local_place, place):
-        ranked = ranked.withColumn("place", number).where(F.col("place") <= most // max(labels, 1))
-    last = ranked.groupBy("label").agg(F.max("draw")).collect()
-    cutoffs = small_table(examples.sparkSession, last, "label string, cutoff bigint")
-    return drawn.join(F.broadcast(cutoffs), "label").where("draw <= cutoff").select(drawn.columns).distinct()
+    drawn = examples.where("label IS NOT NULL").select("label", "text", _draw("text", seed))
+
+    def up_to(cutoffs: list[tuple[str, int]]) -> DataFrame:
+        table = small_table(examples.sparkSession, cutoffs, "label string, cutoff bigint")
+        return drawn.join(F.broadcast(table), "label").where("draw <= cutoff").drop("cutoff")
+
+    counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).take(most + 1)
+    if len(counts) > most:
+        raise ValueError(f"a sample of {most} rows cannot hold all labels")
+    allowance = most // max(len(counts), 1)
+    likely = up_to([(label, _safe_cutoff(allowance, count)) for label, count in counts]).drop("text").distinct()
+    ranked = likely.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+    return up_to(ranked.where(F.col("place") <= allowance).groupBy("label").agg(F.max("draw")).collect()).distinct()
