@@ -1,12 +1,12 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017).
 
-Spark draws a bounded sample and turns it into subword counts, the small model is fitted to these by
-stochastic gradient descent, and every document is then scored where it lies.
+Spark draws a bounded sample and turns each text into a fixed number of its subwords, the small model
+is fitted to these by stochastic gradient descent, and every document is then scored where it lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslake.functions.arrays import to_lists, to_matrix
 from corpuslake.llm.hashing import LOW_BYTES, eight_bytes, top_bits
-from corpuslake.llm.ragged import Ragged, offsets_of
+from corpuslake.llm.ragged import Ragged, offsets_of, ranges
 from corpuslake.llm.samples import sample_texts
 from corpuslake.llm.texts import LETTER, MARK, categories, chunked_function, struct_of, text_of, with_fields
 from corpuslake.sources.store import Store
@@ -30,15 +31,15 @@ _DIMENSIONS = 16
 
 _LEARNING_RATE = 0.5
 _STEPS, _BATCH = 1500, 16
-# Each step sees a text through one of these numbers of its subwords, so that long texts teach short ones too.
-_GLIMPSES = (24, 64, 160)
+# An example is so many subwords, spread evenly over its whole text. Each step sees a random few of them, so
+# that long texts teach short ones too.
+_EXAMPLE_SUBWORDS, _GLIMPSES = 1024, (24, 64, 160)
 _CALIBRATION_EVERY = 5
-_SNIPPET_BYTES = (4, 8, 16, 32, 64)
+_SNIPPET_SUBWORDS = (16, 32, 64, 128, 256)
 # The scales, and the numbers of subwords that earn half of a scale, among which calibration chooses.
 _SCALES, _HALF_TRUSTS = np.geomspace(0.25, 4, 17), (8, 16, 32, 64, 128, 256)
 
-# The buckets of a text's subwords, and how often each occurs.
-Bag = tuple[np.ndarray, np.ndarray]
+_EXAMPLE = "usable boolean, size bigint, subwords array<int>, snippet array<int>"
 
 
 def _letters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -62,15 +63,21 @@ def _subwords(texts: Ragged) -> Iterator[np.ndarray]:
         yield buckets
 
 
-def _bags(column: pa.Array) -> pa.Array:
+def _subword_counts(texts: Ragged) -> np.ndarray:
+    return sum(np.maximum(texts.lengths - length + 1, 0) for length in _SUBWORD_BYTES)
+
+
+def _examples(column: pa.Array) -> pa.Array:
+    """Of each text: its number of subwords, an even selection of them, and those of a few words in its middle."""
     texts, has_letter = _letters(column)
-    rows = Ragged(np.column_stack(list(_subwords(texts))), texts.offsets)
-    bags = [np.unique(found[(found > 0) & usable], return_counts=True) for found, usable in zip(rows, has_letter)]
-    offsets = offsets_of([len(buckets) for buckets, _ in bags])
-    buckets, counts = (Ragged(np.concatenate(part).astype(np.int32), offsets).to_lists() for part in zip(*bags))
-    middles = (found[len(found) // 2 :][: _SNIPPET_BYTES[len(found) % len(_SNIPPET_BYTES)]] for found in rows)
-    snippets = pa.array([found[found > 0].astype(np.int32) for found in middles], pa.list_(pa.int32()))
-    return struct_of(buckets=buckets, counts=counts, snippet=snippets)
+    in_order = np.column_stack(list(_subwords(texts))).astype(np.int32)
+    found, sizes = np.append(in_order[in_order > 0], np.int32(0)), _subword_counts(texts)
+    starts = offsets_of(sizes)[:-1]
+    spread = (np.arange(_EXAMPLE_SUBWORDS) + np.random.default_rng(0).random(_EXAMPLE_SUBWORDS)) / _EXAMPLE_SUBWORDS
+    selection = found[starts[:, None] + (sizes[:, None] * spread).astype(np.int64)]
+    lengths = np.minimum(np.take(_SNIPPET_SUBWORDS, texts.lengths, mode="wrap"), sizes - sizes // 2)
+    snippets = Ragged(found[ranges(starts + sizes // 2, lengths)], offsets_of(lengths))
+    return struct_of(usable=has_letter, size=sizes, subwords=to_lists(selection), snippet=snippets.to_lists())
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -78,21 +85,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _glimpse(bag: Bag, size: int, random: np.random.Generator) -> np.ndarray:
-    buckets, counts = bag
-    running = np.cumsum(counts)
-    return buckets[np.searchsorted(running, random.random(size) * running[-1], "right")]
-
-
-def _descend(bags: Sequence[Bag], labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _descend(examples: np.ndarray, labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and softmax weights. Embeddings start at zero, so a subword never seen says nothing."""
     random = np.random.default_rng(seed)
     embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, _DIMENSIONS), np.float32)
     weights = random.normal(size=(_DIMENSIONS, classes)).astype(np.float32)
     chances = 1 / np.bincount(labels)[labels]
-    for step, batch in enumerate(random.choice(len(bags), (_STEPS, _BATCH), p=chances / chances.sum())):
+    for step, batch in enumerate(random.choice(len(examples), (_STEPS, _BATCH), p=chances / chances.sum())):
         size, rate = _GLIMPSES[step % len(_GLIMPSES)], _LEARNING_RATE * (1 - step / _STEPS)
-        buckets = np.array([_glimpse(bags[number], size, random) for number in batch])
+        buckets = examples[batch[:, None], random.integers(_EXAMPLE_SUBWORDS, size=(_BATCH, size))]
         hidden = embeddings[buckets].mean(axis=1)
         errors = _softmax(hidden @ weights)
         errors[np.arange(_BATCH), labels[batch]] -= 1
@@ -136,35 +137,29 @@ class LanguageModel:
         are such, the model knows no language and rejects everything.
         """
         examples = labeled.select(F.col(label).cast("string").alias("label"), text_of(text).alias("text"))
-        to_bag = chunked_function(_bags, "buckets array<int>, counts array<int>, snippet array<int>")
-        sample = with_fields(sample_texts(examples, max_examples, seed), to_bag("text")).where("size(buckets) > 0")
-        sample = sample.drop("text").toArrow()
+        sample = with_fields(sample_texts(examples, max_examples, seed), chunked_function(_examples, _EXAMPLE)("text"))
+        sample = sample.where("usable").drop("text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
         if not len(sample):
             return cls(np.array([UNDETERMINED]), np.zeros((1, (1 << _BUCKET_BITS) + 1), np.float32), np.zeros((1, 1)))
-        order = pc.sort_indices(sample, [("label", "ascending"), ("draw", "ascending")]).to_pylist()
-        languages, labels = np.unique(sample["label"].take(order).to_pylist(), return_inverse=True)
-        bags = [tuple(sample[name][row].values.to_numpy() for name in ("buckets", "counts")) for row in order]
+        languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
         held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_EVERY == 0
-        learned, checked = ([bags[row] for row in np.flatnonzero(rows)] for rows in (~held_back, held_back))
 
+        learned = to_matrix(sample["subwords"].filter(~held_back).combine_chunks())
         embeddings, weights = _descend(learned, labels[~held_back], len(languages), seed)
         # Only the directions that the softmax reads are kept, each as one row: no more than there are languages.
         directions, weights = np.linalg.qr(weights)
         model = cls(languages, directions.T @ embeddings.T, weights)
-        snippets = [sample["snippet"][order[row]].values.to_numpy() for row in np.flatnonzero(held_back)]
-        return model._calibrated(checked, snippets, labels[held_back], precision) if checked else model
+        return model._calibrated(sample.filter(held_back), labels[held_back], precision) if held_back.any() else model
 
     def _probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         logits = np.einsum("td,dl->tl", means.astype(float), self.weights.astype(float))
         return _softmax(logits * (self.scale * sizes / (sizes + self.half_trust))[:, None])
 
-    def _calibrated(
-        self, bags: Sequence[Bag], snippets: Sequence[np.ndarray], labels: np.ndarray, precision: float
-    ) -> LanguageModel:
-        """Held-back texts count twice, whole and as a few words from their middle, since whole ones are seldom in doubt."""
-        views = [*bags, *((snippet, np.ones(len(snippet))) for snippet in snippets)]
-        labels, sizes = np.tile(labels, 2), np.array([counts.sum() for _, counts in views])
-        means = np.array([self.embeddings[:, buckets] @ counts for buckets, counts in views]) / sizes[:, None]
+    def _calibrated(self, examples: pa.Table, labels: np.ndarray, precision: float) -> LanguageModel:
+        """Each held-back text counts twice, whole and as its snippet, since whole ones are seldom in doubt."""
+        wholes, snippets = (Ragged.of_lists(examples[name].combine_chunks()) for name in ("subwords", "snippet"))
+        means = np.array([self.embeddings[:, buckets].mean(axis=1) for buckets in (*wholes, *snippets)])
+        labels, sizes = np.tile(labels, 2), np.append(examples["size"], snippets.lengths)
 
         def log_loss(model: LanguageModel) -> float:
             return -np.log(model._probabilities(means, sizes)[np.arange(len(labels)), labels] + 1e-4).mean()
@@ -175,7 +170,7 @@ class LanguageModel:
         right = np.cumsum((probabilities.argmax(axis=1) == labels)[by_score])
         precise = by_score[right >= precision * np.arange(1, len(labels) + 1)]
         needed = probabilities[precise[-1]].max() if len(precise) and precise[-1] != by_score[-1] else 0.0
-        familiar = [np.average(self.embeddings[0, buckets] != 0, weights=counts) for buckets, counts in bags]
+        familiar = [np.mean(self.embeddings[0, buckets] != 0) for buckets in wholes]
         return replace(model, min_score=max(self.min_score, needed), min_familiar=np.quantile(familiar, 0.05) / 2)
 
     def predict(self, column: pa.Array) -> pa.Array:
@@ -186,7 +181,7 @@ class LanguageModel:
             values = [direction.take(buckets) for direction in self.embeddings]
             sums += [np.add.reduceat(direction, starts) for direction in values]
             seen += np.add.reduceat(values[0] != 0, starts, dtype=np.int32)
-        sizes = np.maximum(sum(np.maximum(texts.lengths - length + 1, 0) for length in _SUBWORD_BYTES), 1)
+        sizes = np.maximum(_subword_counts(texts), 1)
         probabilities = self._probabilities((sums / sizes).T, sizes)
         language = np.where(has_letter, self.languages[probabilities.argmax(axis=1)], UNDETERMINED)
         score = np.where(language != UNDETERMINED, probabilities.max(axis=1), 0.0)
