@@ -28,12 +28,14 @@ def risks(margins: np.ndarray, positive: np.ndarray, prior: float) -> tuple[floa
 
 
 def fit_positive_unlabeled(
-    rows: SparseRows, width: int, positive: np.ndarray, prior: float, *, penalty: float, steps: int = 400
+    rows: SparseRows, positive: np.ndarray, prior: float, penalties: np.ndarray, steps: int = 400
 ) -> tuple[np.ndarray, float]:
     """The weights and the intercept, for rows that are known to be ``positive`` or else unlabeled.
 
-    Features are evidence for the positive class, so weights stay at or above zero; ``penalty`` is on their squares.
+    Features are evidence for the positive class, so weights stay at or above zero. Each adds to the
+    risk its own entry of ``penalties`` times its size.
     """
+    width = len(penalties)
     columns = rows.transposed(width)
     shares = np.where(positive, prior / positive.sum(), 1 / (~positive).sum())
     parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
@@ -44,7 +46,7 @@ def fit_positive_unlabeled(
         of_negatives = shares * np.where(positive, -1, 1) * sigmoid(margins)
         overfitted = risks(margins, positive, prior)[1] < 0
         slopes = -of_negatives if overfitted else of_negatives - shares * positive * sigmoid(-margins)
-        gradient = np.append(columns.times(slopes[:, None])[:, 0] + penalty * weights, slopes.sum())
+        gradient = np.append(columns.times(slopes[:, None])[:, 0] + penalties, slopes.sum())
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
         direction = mean / (1 - _MEAN_DECAY**step) / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-12)

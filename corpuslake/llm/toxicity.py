@@ -28,29 +28,32 @@ from corpuslake.sources.store import Store
 _BEGINNING_BYTES = (4, 5, 6, 7)
 # Counts are divided by a text's words plus this many, so that one cue does not decide a very short text.
 _PADDING_WORDS = 20
-_PENALTY = 3e-5
+# A weight costs as much as the loss of so many toxic texts, divided by how surprising its cue is.
+_PENALTY = 2
 _SIEVE_BITS = 18
-# A cue is in at least so many toxic texts, too many for chance (chi-squared at 1%), and multiplies the odds by this.
-_MIN_TOXIC_TEXTS, _SIGNIFICANT, _MIN_ODDS_RATIO = 3, 6.63, 4
+# A cue is seen so often in toxic texts, too often for chance (chi-squared at 1%), and multiplies the odds by this.
+_MIN_SIGHTINGS, _SIGNIFICANT, _MIN_ODDS_RATIO = 3, 6.63, 4
 
 
-def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each text's words and their beginnings as 64-bit numbers, and its number of words."""
-    words = Words.of(texts)
+def _terms(words: Words) -> np.ndarray:
+    """A row of 64-bit numbers for each word: itself and its beginnings, 0 where it is too short for one."""
     blocks, lengths = eight_bytes(words.data)[words.starts], words.ends - words.starts
     beginnings = [(blocks & LOW_BYTES[size]) * (lengths >= size) for size in _BEGINNING_BYTES]
-    terms = np.column_stack([words.hashes().values, *beginnings])
-    return Ragged(terms.ravel().view(np.int64), words.offsets * terms.shape[1]), np.diff(words.offsets)
+    return np.column_stack([words.hashes().values, *beginnings]).view(np.int64)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    terms, _ = _terms(texts)
-    return pa.array(terms.keep(terms.values != 0).distinct().values)
+def _terms_of_distinct_words(texts: pa.Array) -> pa.Array:
+    """A word counts once in a text however often it stands there, and a beginning once for each word with it."""
+    words = Words.of(texts)
+    terms = Ragged(_terms(words), words.offsets)
+    firsts = terms.values[np.unique(terms.values[:, 0] + terms.owners, return_index=True)[1]]
+    return pa.array(firsts[firsts != 0])
 
 
 def _densities(cues: np.ndarray, texts: pa.Array) -> SparseRows:
     """How often per hundred words each text has each of the sorted ``cues``."""
-    terms, sizes = _terms(texts)
+    words = Words.of(texts)
+    terms, sizes = Ragged(_terms(words).ravel(), words.offsets * (1 + len(_BEGINNING_BYTES))), np.diff(words.offsets)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[top_bits(cues.view(np.uint64), _SIEVE_BITS)] = True
     terms = terms.keep(sieve[top_bits(terms.values.view(np.uint64), _SIEVE_BITS)])
@@ -64,16 +67,17 @@ def _density_vectors(cues: np.ndarray, texts: pa.Array) -> pa.Array:
     return struct_of(indices=rows.by_row(rows.column.astype(np.int32)), values=rows.by_row(rows.value))
 
 
-def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float, max_cues: int) -> np.ndarray:
-    """The sorted terms that are most surprisingly common in the toxic texts."""
-    among_toxic, among_all = (materialize_as_table(tally(texts, _distinct_terms, "bigint")) for texts in (toxic, unlabeled))
+def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms that are most surprisingly common in the toxic texts, and the G statistic of each."""
+    among_toxic, among_all = (materialize_as_table(tally(texts, _terms_of_distinct_words, "bigint")) for texts in (toxic, unlabeled))
     scale = F.try_divide(*(counts.agg(F.sum("n")).scalar() for counts in (among_toxic, among_all)))
-    terms = among_toxic.where(F.col("n") >= _MIN_TOXIC_TEXTS).join(among_all.toDF("value", "usual"), "value", "left")
+    terms = among_toxic.where(F.col("n") >= _MIN_SIGHTINGS).join(among_all.toDF("value", "usual"), "value", "left")
     terms = terms.withColumn("expected", (F.coalesce("usual", F.lit(0)) + 0.5) * scale)
     terms = terms.withColumn("surprise", F.expr("2 * (n * ln(n / expected) - n + expected)"))
     min_lift = _MIN_ODDS_RATIO / (1 - prior + _MIN_ODDS_RATIO * prior)
     cues = terms.where((F.col("surprise") >= _SIGNIFICANT) & (F.col("n") >= min_lift * F.col("expected")))
-    return np.sort(cues.orderBy(F.desc("surprise"), "value").limit(max_cues).toArrow()["value"].to_numpy())
+    cues = cues.orderBy(F.desc("surprise"), "value").limit(max_cues).toArrow().sort_by("value")
+    return cues["value"].to_numpy(), cues["surprise"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ class ToxicityModel:
             return materialize_as_table(sample_texts(examples, max_examples, seed))
 
         known, unknown = sample(toxic, "toxic"), sample(unlabeled, "unlabeled")
-        cues = _cues(known.select("text"), unknown.select("text"), prior, max_cues)
+        cues, surprise = _cues(known.select("text"), unknown.select("text"), prior, max_cues)
         if not len(cues) or prior in (0, 1):
             with np.errstate(divide="ignore"):
                 return cls(cues[:0], np.zeros(0), float(np.log(prior) - np.log(1 - prior)))
@@ -118,7 +122,8 @@ class ToxicityModel:
         examples = known.union(unknown).select((F.col("label") == "toxic").alias("toxic"), "draw", to_vector("text"))
         positive, _, vectors = examples.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")]).columns
         rows = SparseRows.from_arrow(vectors.combine_chunks())
-        return cls(cues, *fit_positive_unlabeled(rows, len(cues), to_numpy(positive), prior, penalty=_PENALTY))
+        penalties = _PENALTY * prior / to_numpy(positive).sum() / surprise
+        return cls(cues, *fit_positive_unlabeled(rows, to_numpy(positive), prior, penalties))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
