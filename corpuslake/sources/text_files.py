@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from corpuslake.runtime import materialize, parallelism, ship_package
+from corpuslake.runtime import new_folder, parallelism, ship_package, small_table
 from corpuslake.sources import filesystem
 
+_LISTING = "file_name string, size bigint"
+_NAMES_PER_PAGE = 100_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
@@ -33,18 +35,11 @@ def read_documents(spark: SparkSession, folder: str, suffix: str = ".txt") -> Da
 
     Line breaks and byte order marks are kept. Spark's whole-text reader passes over empty files
     and names that start with ``_`` or ``.``, which would shift every later document number, so
-    the names are listed first and tasks of about equal bytes then read the files.
+    the names are listed into a table page by page, and tasks of about equal bytes then read the files.
     """
     ship_package()
     uri = filesystem.qualified(spark, folder)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(uri)
-        files = [entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file]
-        names = pa.array([entry.base_name for entry in files], pa.string())
-        sizes = pa.array([entry.size for entry in files], pa.int64())
-        yield pa.record_batch({"file_name": names, "size": sizes})
-
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
         pending, size = [], 0
@@ -59,8 +54,11 @@ def read_documents(spark: SparkSession, folder: str, suffix: str = ".txt") -> Da
         if pending:
             yield pa.RecordBatch.from_pylist(pending)
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_name string, size bigint")
-    listing = materialize(listing.where(F.col("file_name").endswith(suffix)))
-    cost = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
+    names, cost = new_folder(spark, "listing"), 0
+    files = ((name, size) for name, size in filesystem.files_in(spark, folder) if name.endswith(suffix))
+    while (page := list(islice(files, _NAMES_PER_PAGE))) or not filesystem.exists(spark, names):
+        small_table(spark, page, _LISTING).coalesce(1).write.mode("append").parquet(names)
+        cost += sum(size + _OPEN_COST for _, size in page)
     tasks = max(parallelism(spark), cost // _BYTES_PER_TASK)
-    return listing.repartition(tasks, "file_name").mapInArrow(read_files, "file_name string, text string")
+    listing = spark.read.schema(_LISTING).parquet(names).repartition(tasks, "file_name")
+    return listing.mapInArrow(read_files, "file_name string, text string")
