@@ -132,9 +132,11 @@ def flag_contamination(
     )
     digest, copy = unused_name(documents, "digest"), unused_name(documents, "copy")
     closest = F.expr(
-        "min_by(struct(true AS contaminated, item_id, score, first + start + 1 AS first_word, first + end AS last_word),"
+        "min_by(struct(true AS contaminated, item_id, score,"
+        " first + start + 1 AS first_word, first + end AS last_word),"
         " struct(-score, item_id IS NULL, item_id, first + start))"
     )
     found = materialize_as_table(copies.groupBy(F.col("digest").alias(digest)).agg(closest.alias(copy)))
-    flagged = with_fields(lookup(documents.withColumn(digest, _digest(text_of(text))), found, digest, "left"), F.col(copy))
+    keyed = documents.withColumn(digest, _digest(text_of(text)))
+    flagged = with_fields(lookup(keyed, found, digest, "left"), F.col(copy))
     return flagged.withColumn("contaminated", F.col(copy).isNotNull()).drop(digest, copy)

@@ -66,7 +66,8 @@ def archived_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
         )
     )
     responses, revisits = records.where("refers_to IS NULL"), records.where("refers_to IS NOT NULL")
-    sizes = materialize_as_table(responses.selectExpr("page_id AS refers_to", "payload_digest", "payload_bytes").distinct())
+    sizes = responses.selectExpr("page_id AS refers_to", "payload_digest", "payload_bytes")
+    sizes = materialize_as_table(sizes.distinct())
     return responses.unionByName(revisits.drop("payload_bytes").join(sizes, ["refers_to", "payload_digest"], "left"))
 
 

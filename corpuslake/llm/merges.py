@@ -35,7 +35,7 @@ def _check_supported(definition: dict) -> None:
 
 @dataclass(frozen=True)
 class Merges:
-    """Token ``i`` stands for ``tokens[i]``. The pair ``pairs[j]`` has rank ``ranks[j]`` and becomes ``results[rank]``."""
+    """Id ``i`` stands for ``tokens[i]``. Pair ``pairs[j]`` has rank ``ranks[j]`` and becomes ``results[rank]``."""
 
     tokens: pa.Array
     special_tokens: dict[bytes, int]

@@ -81,7 +81,8 @@ class MultiIndex:
         Each further bit of radius looks into one more table, at one more flip than before.
         """
         keys, steps = self._keys(code), range(covered + 1, radius + 1)
-        probes = np.concatenate([keys[step % self.tables] ^ _flips(self._substring_bits, step // self.tables) for step in steps])
+        rings = (divmod(step, self.tables) for step in steps)
+        probes = np.concatenate([keys[table] ^ _flips(self._substring_bits, count) for count, table in rings])
         return self._rows[ranges(self._starts[probes], self._counts[probes])]
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:

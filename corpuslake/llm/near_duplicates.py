@@ -85,7 +85,8 @@ class _Comparison:
         )
         shared = _with_summary(shingles, spread.where("crosses").drop("crosses"), "shingle")
         rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle"))
-        bounded = shared.withColumn("rest", rest).withColumn("room", F.expr(f"rest * {part + whole}L DIV {part} - size"))
+        room = F.expr(f"rest * {part + whole}L DIV {part} - size")
+        bounded = shared.withColumn("rest", rest).withColumn("room", room)
         return materialize_as_table(bounded.where(f"room * {whole} >= size * {part}").drop("uses", "rest"))
 
     def pairs_across(self, members: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _components(texts: DataFrame, sketches: DataFrame, width: int, similarity: F
     candidates = materialize_as_table(_edges(members).distinct())
 
     involved = materialize_as_table(candidates.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
-    comparison = _Comparison(materialize_as_table(lookup(texts, involved, "doc_id", "semi").distinct()), width, similarity)
+    involved_texts = materialize_as_table(lookup(texts, involved, "doc_id", "semi").distinct())
+    comparison = _Comparison(involved_texts, width, similarity)
     components = materialize_as_table(connected_components(comparison.confirmed(candidates).union(_edges(copies))))
 
     placed = materialize_as_table(_with_component(members.drop("center"), components))

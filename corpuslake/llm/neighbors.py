@@ -116,12 +116,15 @@ class _Candidates:
             return pa.table({"query_id": np.repeat(block.ids, list(map(len, rows)))} | found)
 
         shard, block = f"pmod(xxhash64(id), {shards})", f"pmod(xxhash64(id, 1), {blocks})"
-        tiles = self.rows.selectExpr("*", "false AS asks", f"explode(sequence({shard}, {shards * blocks - 1}, {shards})) AS tile")
-        tiles = tiles.union(queries.selectExpr("*", "true", f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1))"))
+        of_shard = F.expr(f"explode(sequence({shard}, {shards * blocks - 1}, {shards})) AS tile")
+        of_block = F.expr(f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1)) AS tile")
+        tiles = self.rows.select("*", F.lit(False).alias("asks"), of_shard)
+        tiles = tiles.union(queries.select("*", F.lit(True), of_block))
         tiles = tiles.repartition(2 * shards * blocks, "tile")
         found = tiles.groupBy("tile").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return materialize_as_table(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return materialize_as_table(ranked.where(F.col("rank") <= k))
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

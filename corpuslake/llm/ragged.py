@@ -80,7 +80,8 @@ class Ragged:
 
     def replaced(self, which: np.ndarray, others: Ragged) -> Ragged:
         """With ``others`` in place of the sequences with these numbers."""
-        both = Ragged(np.append(self.values, others.values), np.append(self.offsets[:-1], self.offsets[-1] + others.offsets))
+        offsets = np.append(self.offsets[:-1], self.offsets[-1] + others.offsets)
+        both = Ragged(np.append(self.values, others.values), offsets)
         numbers = np.arange(len(self))
         numbers[which] = np.arange(len(self), len(both))
         return both.take(numbers)

@@ -61,8 +61,9 @@ def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     _, first, number = np.unique(sightings["hash"], return_index=True, return_inverse=True)
     counts = np.bincount(number, sightings["weight"]).astype(np.int64)[number]
     which = np.flatnonzero((counts > 1) | (sightings["weight"] == 0))
-    keys, others = bucket["bucket"][0].as_py() << 32 | sightings["hash"][which].astype(np.int64), first[number] != np.arange(len(number))
-    counted = {"key": pa.array(keys, mask=others[which]), "count": pa.array(counts[which], mask=others[which])}
+    keys = bucket["bucket"][0].as_py() << 32 | sightings["hash"][which].astype(np.int64)
+    later = first[number[which]] != which
+    counted = {"key": pa.array(keys, mask=later), "count": pa.array(counts[which], mask=later)}
     return pa.table({name: sightings[name][which] for name in (*_DOCUMENT, "place")} | counted)
 
 

@@ -139,7 +139,8 @@ class SortedSegments:
         width = min(_WINDOWS_PER_PIECE, self.window)
         shift = np.where(frequent[which], back - back % width, 0)
         pieces = run_offsets(which, shift)
-        which, shift, nearest, farthest = which[pieces[:-1]], shift[pieces[:-1]], back[pieces[:-1]], back[pieces[1:] - 1]
+        firsts, lasts = pieces[:-1], pieces[1:] - 1
+        which, shift, nearest, farthest = which[firsts], shift[firsts], back[firsts], back[lasts]
 
         texts = Ragged.of_bytes(self.rows["bytes"])
         key, old_start, anchor = (self.rows[name].to_numpy()[which] for name in ("key", "start", "anchor"))

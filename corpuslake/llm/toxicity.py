@@ -69,7 +69,8 @@ def _density_vectors(cues: np.ndarray, texts: pa.Array) -> pa.Array:
 
 def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that are most surprisingly common in the toxic texts, and the G statistic of each."""
-    among_toxic, among_all = (materialize_as_table(tally(texts, _terms_of_distinct_words, "bigint")) for texts in (toxic, unlabeled))
+    tallies = (tally(texts, _terms_of_distinct_words, "bigint") for texts in (toxic, unlabeled))
+    among_toxic, among_all = map(materialize_as_table, tallies)
     scale = F.try_divide(*(counts.agg(F.sum("n")).scalar() for counts in (among_toxic, among_all)))
     terms = among_toxic.where(F.col("n") >= _MIN_SIGHTINGS).join(among_all.toDF("value", "usual"), "value", "left")
     terms = terms.withColumn("expected", (F.coalesce("usual", F.lit(0)) + 0.5) * scale)

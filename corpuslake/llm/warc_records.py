@@ -92,7 +92,7 @@ class PageRecord:
         fields = dict(line.decode().split(": ", 1) for line in lines)
         if version != _VERSION or rest[int(fields["Content-Length"]) :] != _BLANK_LINE:
             raise ValueError("not a whole WARC 1.1 record")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (value and int(value) for value in map(fields.get, ("Page-ID", "Refers-To-Page-ID")))
         payload = rest[rest.index(_BLANK_LINE) + len(_BLANK_LINE) : -len(_BLANK_LINE)]
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         return cls(page_id, fields["WARC-Target-URI"], digest, refers_to, payload)
