@@ -32,7 +32,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select([F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+    columns = {name: F.col("others")[name].alias(name) for name in docs.columns} | {"text": F.col("text")}
+    return rows.select(*columns.values())
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows = remove_repeats(_wrapped(docs), window=100, whole_characters=True)
     was_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
-    rows = rows.where(~was_cut | (F.length("kept") > 0)).withColumn("text", F.when(was_cut, text).otherwise(F.col("text")))
+    rows = rows.withColumn("text", F.when(was_cut, text).otherwise(F.col("text"))).where(~was_cut | (text != ""))
     if "n_chars" in docs.columns:
         n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
         rows = rows.withColumn("others", F.col("others").withField("n_chars", n_chars))
