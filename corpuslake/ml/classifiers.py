@@ -11,7 +11,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import ClassificationModel, GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    ClassificationModel,
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +121,9 @@ def fit_logistic(
     rows: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
 ) -> Classifier:
     """A logistic regression with intercept; ``l1_share`` of the elastic-net penalty is on absolute values."""
-    estimator = LogisticRegression(family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations)
+    estimator = LogisticRegression(
+        family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations
+    )
     fitted = Classifier.fit(estimator, rows)
     return _checked(fitted, fitted.model.summary.totalIterations) if fitted.model else fitted
 
@@ -129,13 +137,15 @@ def fit_svm(rows: DataFrame, cost: float, max_iterations: int = MAX_ITERATIONS,
 
 def fit_forest(rows: DataFrame, trees: int, depth: int = 8) -> Classifier:
     """A random forest."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=MIN_LEAF_ROWS, seed=DEFAULT_SEED)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=MIN_LEAF_ROWS, seed=DEFAULT_SEED
+    )
     return Classifier.fit(forest, rows)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. Rows are drawn for each tree and features for each node; ``balanced`` weighs both classes equally."""
+    """How to boost. Rows are drawn per tree and features per node; ``balanced`` weighs both classes equally."""
 
     rounds: int
     depth: int

@@ -25,7 +25,8 @@ def best_centers(points: DataFrame, k: int, starts: int, max_iterations: int = 1
     distinct = materialize(count_by(points, "point"))
     if not (first := distinct.first()):
         return np.zeros((0, 0))
-    rows = training_layout(distinct, "point", k * len(first.point)).select(array_to_vector("point").alias("features"), "n")
+    laid_out = training_layout(distinct, "point", k * len(first.point))
+    rows = laid_out.select(array_to_vector("point").alias("features"), "n")
     run = partial(KMeans, k=k, initMode="random", weightCol="n", maxIter=max_iterations)
     with cached(rows):
         runs = {start: partial(run(seed=DEFAULT_SEED + start).fit, rows) for start in range(starts)}

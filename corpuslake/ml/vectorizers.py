@@ -49,4 +49,5 @@ def hashing_vectorizer(documents: DataFrame, width: int, min_documents: int) ->
     hashing = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts")
     buckets = hashing.transform(documents).select(F.explode(F.unwrap_udt("counts")["indices"]).alias("bucket"))
     filled = count_by(buckets, "bucket").where(F.col("n") >= min_documents).toArrow()["bucket"].to_pylist()
-    return PipelineModel([hashing, VectorSlicer(indices=sorted(filled) or [0], inputCol="counts", outputCol="features")])
+    slicer = VectorSlicer(indices=sorted(filled) or [0], inputCol="counts", outputCol="features")
+    return PipelineModel([hashing, slicer])

@@ -84,7 +84,8 @@ def to_wide(rows: DataFrame, known: DataFrame, max_columns: int = MAX_WIDE_COLUM
     gap = "int(cell.index - coalesce(get(cells, at - 1).index, -1) - 1)"
     filled = f"flatten(transform(cells, (cell, at) -> array_repeat(0, {gap}) || array(int(cell.n))))"
     dense = rows.withColumn("cells", F.expr(filled))
-    counts = (f"coalesce(get(cells, {at}), 0) AS `w{at + 1}_{term.replace('`', '``')}`" for at, term in enumerate(terms))
+    names = (f"w{number}_{term}".replace("`", "``") for number, term in enumerate(terms, 1))
+    counts = (f"coalesce(get(cells, {at}), 0) AS `{name}`" for at, name in enumerate(names))
     return dense.selectExpr(*rows.drop("cells").columns, *counts)
 
 

@@ -55,7 +55,8 @@ def word_columns_from_csv(
     counts = store.write("word_columns", to_wide(rows, known)).drop(*record)
 
     # Grouped, so that a table without rows has no summary instead of an undefined one.
-    summary = Summarizer.metrics("sum", "numNonZeros", "count").summary(array_to_vector(F.array("*").cast("array<int>")))
+    as_vector = array_to_vector(F.array("*").cast("array<int>"))
+    summary = Summarizer.metrics("sum", "numNonZeros", "count").summary(as_vector)
     figures = counts.groupBy(F.lit("all")).agg(summary.alias("of"))
     by_column = F.arrays_zip(vector_to_array("of.sum").alias("total"), vector_to_array("of.numNonZeros").alias("n"))
     columns = figures.select("of.count", F.posexplode(by_column).alias("index", "col"))

@@ -28,7 +28,9 @@ from corpuslake.sources.tables import read_spread
 from corpuslake.streaming.monthly_vocabulary import MonthlyVocabulary
 
 
-def bags_of_words(records: DataFrame, stop_words: WordList, min_count: int, store: Store) -> tuple[DataFrame, DataFrame]:
+def bags_of_words(
+    records: DataFrame, stop_words: WordList, min_count: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """Materialized reviews as their ``cells`` over the frequent informative words, and those words.
 
     Ages become numbers, and reviews without such a word are left out. Writes ``vocabulary``.

@@ -12,7 +12,7 @@ from corpuslake.sources.tables import SCHEMAS
 
 
 def import_postings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Read postings as ``posting_id``, ``category`` and ``jobtitle``, whatever their headers say, and code the category.
+    """Read ``posting_id``, ``category`` and ``jobtitle``, whatever the headers say, and code the category.
 
     Only an empty field is null; all other text stays as it is. ``category_code`` numbers the categories
     from 0 in code point order. Writes the typed ``postings`` and their ``category_levels``.

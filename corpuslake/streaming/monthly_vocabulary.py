@@ -45,7 +45,7 @@ class MonthlyVocabulary:
         return due & (F.col(instant) >= _end_of(months[-1])) if months else due
 
     def counts(self) -> DataFrame:
-        """Every word of the loaded months: ``n``, ``n_reviews``, and the month it ``entered``, null while it is rare."""
+        """Every loaded word: ``n``, ``n_reviews``, and the month it ``entered``, null while it is rare."""
         months = self.loaded_months()
         if not months:
             return small_table(self.store.spark, [], _SCHEMA)

@@ -29,6 +29,7 @@ RECORDS = (
     '-9.,"-0.7",1e3, kept as is ,"""",5\n',
     ",,,,,",
 )
+TAGGED = (None, [], [(None, "noun"), ("x", "?")], *[[("Good", "adjective"), ("ship", "noun")]] * 3)
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -112,7 +113,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "stop_words": [{"word": word, "list_name": name} for word, name in stop_words],
         "tagged_sentences": [
             {"sentence_id": number, "tokens": tokens and [dict(zip(("word", "word_class"), token)) for token in tokens]}
-            for number, tokens in enumerate([None, [], [(None, "noun"), ("x", "?")], *[[("Good", "adjective"), ("ship", "noun")]] * 3])
+            for number, tokens in enumerate(TAGGED)
         ],
         "embeddings": [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)],
         "employees": [

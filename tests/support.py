@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
+from corpuslake.plans.messages.tuning import BOOSTING_RANGES
 from corpuslake.sources.tables import SCHEMAS
 
 # Treats every table as too large to broadcast, and keeps small shuffles in many partitions.
@@ -40,7 +41,7 @@ SMALLER_MODELS = {
     "sms_boosted_scoring": {"rounds": 8},
     "sms_boosting_adaptive_search": {
         "waves": (4, 2, 2),
-        "ranges": {"rounds": (2, 10), "depth": (1, 4), "rate": (0.05, 0.8), "feature_share": (0.4, 1), "row_share": (0.3, 1)},
+        "ranges": BOOSTING_RANGES | {"rounds": (2, 10), "depth": (1, 4)},
     },
     "sms_boosting_grid_search": {
         "grid": {"rounds": (2, 5), "depth": (1, 3), "rate": (0.3,), "feature_share": (0.6,), "row_share": (0.5,)}

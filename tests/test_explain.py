@@ -60,7 +60,7 @@ def test_encoder_keeps_nulls_and_unseen_levels(spark):
 def test_encoder_keeps_three_hundred_levels_apart(spark):
     rows = spark.range(3000).selectExpr("string(id % 300) AS kind")
     vectors = [row.features for row in fit_encoder(rows, ["kind"]).transform(rows).collect()]
-    assert len({tuple(vector.indices) for vector in vectors}) == 300 and all(len(vector.indices) == 1 for vector in vectors)
+    assert {tuple(vector.indices) for vector in vectors} == set(zip(range(300)))
 
 
 def test_word_weights_recover_a_linear_model(spark):

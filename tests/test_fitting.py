@@ -24,7 +24,8 @@ Y = X[:, 0] - X[:, 1] + 3 * ((X[:, 2] > 2) ^ (X[:, 3] > 2)) + RANDOM.logistic(si
 
 
 def table_of(spark, features=X, actual=Y):
-    rows = spark.createDataFrame(pa.table({"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual}))
+    columns = {"id": np.arange(len(actual)), "features": to_lists(features), "actual": actual}
+    rows = spark.createDataFrame(pa.table(columns))
     return training_layout(rows, "id", features.shape[1])
 
 
@@ -41,7 +42,8 @@ def test_a_fit_ignores_how_its_input_is_partitioned(spark, store):
     boosting = Boosting(4, 3, 0.3, feature_share=0.7, row_share=0.6)
     one, other = (boosting.fit(training_layout(rows.repartition(parts), "id", 8000)) for parts in (2, 7))
     other.save(store, "trees")
-    assert np.array_equal(scores_of(one.with_margin(rows)), scores_of(Classifier.load(store, "trees").with_margin(rows)))
+    loaded = Classifier.load(store, "trees")
+    assert np.array_equal(scores_of(one.with_margin(rows)), scores_of(loaded.with_margin(rows)))
 
 
 def test_scores_by_size_are_those_of_smaller_ensembles(spark):
@@ -49,7 +51,8 @@ def test_scores_by_size_are_those_of_smaller_ensembles(spark):
     boosted, forest = Boosting(27, 1, 0.3).fit(rows), fit_forest(rows, 4)
     staged = boosted.scores_by_size(rows)
     assert scores_of(staged.where("trees = 27")) == pytest.approx(scores_of(boosted.with_margin(rows)))
-    assert scores_of(staged.where("trees = 3")) == pytest.approx(scores_of(Boosting(3, 1, 0.3).fit(rows).with_margin(rows)))
+    smaller = Boosting(3, 1, 0.3).fit(rows)
+    assert scores_of(staged.where("trees = 3")) == pytest.approx(scores_of(smaller.with_margin(rows)))
     votes = scores_of(forest.scores_by_size(rows).where("trees = 4"))
     assert votes / 4 == pytest.approx(scores_of(forest.with_probability(rows)))
 

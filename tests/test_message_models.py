@@ -82,7 +82,8 @@ def test_model_cutoffs_are_chosen_on_train_rows_and_judged_on_test_rows(spark, d
     relabeled = store.read("predictions").toPandas()
     test = check_split(relabeled)
     assert set(curves.tp + curves.fp + curves.fn + curves.tn) == {len(relabeled) - len(test)}
-    assert np.allclose(found.youden, [2 * balanced_accuracy(test.target, test[f"pred_{name}"]) - 1 for name in found.index])
+    reached = [2 * balanced_accuracy(test.target, test[f"pred_{name}"]) - 1 for name in found.index]
+    assert np.allclose(found.youden, reached)
 
 
 def test_term_classifiers(spark, data_dir, store, n_labeled):
@@ -127,14 +128,16 @@ def check_search(found, store, settings, folds):
 def test_svm_search(spark, data_dir, store):
     costs = model_size(messages.sms_svm_search).get("costs", COSTS)
     best = check_search(run_job(messages.sms_svm_search, spark, data_dir, store.root).toPandas(), store, len(costs), 30)
-    assert store.read_json("best_setting") == {"cost": best.cost} and store.read("fold_results").toPandas().converged.all()
+    assert store.read_json("best_setting") == {"cost": best.cost}
+    assert store.read("fold_results").toPandas().converged.all()
     assert len(Classifier.load(store, "best_model").model.coefficients) == 18
 
 
 def test_boosting_grid_search(spark, data_dir, store):
     grid = model_size(messages.sms_boosting_grid_search).get("grid", BOOSTING_GRID)
     found = run_job(messages.sms_boosting_grid_search, spark, data_dir, store.root).toPandas()
-    best, model = check_search(found, store, math.prod(map(len, grid.values())), 30), Classifier.load(store, "best_model").model
+    best = check_search(found, store, math.prod(map(len, grid.values())), 30)
+    model = Classifier.load(store, "best_model").model
     assert (model.getNumTrees, model.getMaxDepth()) == (best.rounds, best.depth)
 
 

@@ -175,7 +175,8 @@ def test_wide_form_fills_zeros(spark):
     documents = spark.createDataFrame([(1, ["id", "b", "id"]), (2, ["c"] * 3), (3, [])], "id int, terms array<string>")
     known = spark.createDataFrame(list(enumerate(["b", "c", "id"])), "index long, term string")
     wide = to_wide(vectorize(documents, known, "id"), known)
-    assert wide.columns == ["id", "w1_b", "w2_c", "w3_id"] and rows_of(wide) == [(1, 1, 0, 2), (2, 0, 3, 0), (3, 0, 0, 0)]
+    assert wide.columns == ["id", "w1_b", "w2_c", "w3_id"]
+    assert rows_of(wide) == [(1, 1, 0, 2), (2, 0, 3, 0), (3, 0, 0, 0)]
 
 
 def check_frequent(found, counts, min_share, error):
