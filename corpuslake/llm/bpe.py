@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from corpuslake.llm.merges import Merges
 from corpuslake.llm.pretokenize import split_words
