@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslake.runtime import small_table
+from corpuslake.functions.values import constant
 
 _DRAWS = 1 << 62
 
@@ -36,8 +36,7 @@ def sample_texts(examples: DataFrame, most: int, seed: int = 0) -> DataFrame:
     drawn = examples.where("label IS NOT NULL").select("label", "text", _draw("text", seed))
 
     def up_to(cutoffs: list[tuple[str, int]]) -> DataFrame:
-        table = small_table(examples.sparkSession, cutoffs, "label string, cutoff bigint")
-        return drawn.join(F.broadcast(table), "label").where("draw <= cutoff").drop("cutoff")
+        return drawn.where(F.col("draw") <= constant(dict(cutoffs), "map<string, bigint>")[F.col("label")])
 
     counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).take(most + 1)
     if len(counts) > most:
