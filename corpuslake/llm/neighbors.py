@@ -26,6 +26,8 @@ from corpuslake.runtime import materialize_as_table, parallelism, ship_package
 logger = logging.getLogger(__name__)
 
 _QUERIES_PER_BLOCK = 8192
+# A shard has at most about so many rows for each value of a substring.
+_ROWS_PER_KEY = 2
 # Standard deviations of the Hamming distance by which a ball exceeds the angle it must cover; the last takes all.
 _MARGINS = (1.25, 2.5, 5.0, math.inf)
 
@@ -46,7 +48,7 @@ class _Vectors:
 
     def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best of some rows, and their scores. Equal vectors score equally to the last bit, so ids decide."""
-        scores = (self.matrix[rows] * query).sum(axis=1)
+        scores = np.einsum("rd,d->r", self.matrix.take(rows, axis=0), query)
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return rows[order], scores[order]
 
@@ -78,7 +80,7 @@ def _probe_index(k: int, coder: BinaryCoder, margin: float, shard: _Vectors, blo
         while covered < needed:
             radius = min(needed, covered + 2 * index.tables)
             reached = np.zeros(index.size, bool)
-            reached[index.probe(code, radius, covered)] = True
+            reached.put(index.probe(code, radius, covered), True)
             new = np.flatnonzero(reached & (distances == far))
             distances[new] = index.distances(code, new)
             # The closest rows outside the ball are scored too: they show early how far it must grow.
@@ -102,8 +104,8 @@ class _Candidates:
 
     def nearest(self, queries: DataFrame, k: int, search: Callable[[_Vectors, _Vectors], Answers]) -> DataFrame:
         """Run ``search`` on every shard with every block of queries, and rank what it finds."""
-        shards, dimensions = self.shards, self.dimensions
-        blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), parallelism(queries.sparkSession) // shards, 1)
+        shards, dimensions, tasks = self.shards, self.dimensions, parallelism(queries.sparkSession)
+        blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), math.ceil(tasks / shards))
 
         def answer(tile: pa.Table) -> pa.Table:
             asks = tile["asks"].to_numpy()
@@ -120,7 +122,7 @@ class _Candidates:
         of_block = F.expr(f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1)) AS tile")
         tiles = self.rows.select("*", F.lit(False).alias("asks"), of_shard)
         tiles = tiles.union(queries.select("*", F.lit(True), of_block))
-        tiles = tiles.repartition(2 * shards * blocks, "tile")
+        tiles = tiles.withColumn("tile", F.col("tile").cast("int")).repartitionById(shards * blocks, "tile")
         found = tiles.groupBy("tile").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -156,7 +158,7 @@ def nearest_neighbors(
     """Each query's ``k`` nearest candidates found: ``query_id``, ``rank``, ``vec_id``, ``score`` and ``recall``.
 
     The score is the inner product of the given vectors in double precision. The rotation is learned from
-    at most ``rotation_sample`` candidates, and all are indexed, about ``2 ** substring_bits`` to a shard.
+    at most ``rotation_sample`` candidates, and all are indexed.
     ``recall`` is measured against brute force on ``recall_queries`` of the queries; while it is below
     ``min_recall``, the search is repeated with wider balls.
 
@@ -170,7 +172,7 @@ def nearest_neighbors(
     ship_package()
     queries, rows = _usable(queries, key, vector), _usable(candidates, key, vector)
     dimensions = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
-    indexed = _Candidates(rows, (rows.count() >> substring_bits) + 1, dimensions)
+    indexed = _Candidates(rows, rows.count() // (_ROWS_PER_KEY << substring_bits) + 1, dimensions)
     sample = sample_rows(rows, "id", rotation_sample).toArrow()
     coder = BinaryCoder.fit(_matrix(sample["vector"], dimensions), substrings, substring_bits)
 
