@@ -22,7 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from corpuslake.llm.hashing import HashFilter, hash_spans
 from corpuslake.llm.ragged import Ragged, offsets_of, run_offsets
-from corpuslake.llm.segments import SEGMENT, SortedSegments, anchor_length, cut_out, find_segments
+from corpuslake.llm.segments import (
+    SEGMENT,
+    SortedSegments,
+    anchor_length,
+    cut_out,
+    find_segments,
+    merge_repeats,
+    merge_spans,
+)
 from corpuslake.llm.texts import chunked_function, chunks, struct_of, unused_name, with_fields
 from corpuslake.operators.joins import shuffle_partitions
 from corpuslake.runtime import materialize_as_table, ship_package
@@ -128,10 +136,12 @@ class _Search:
     def sort_locally(self, frequent: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From documents and the places of their repeated anchors: repeats found, and segments still undecided."""
         for segments in _regrouped(self._segments(batches), _COMBINED_BYTES // self.window):
+            repeats = []
             for part in _sliced(segments.sort_by("key"), self.rows_per_sort):
                 found = SortedSegments.of(part, self.window)
-                yield found.repeats()
+                repeats.append(found.repeats())
                 yield found.undecided(frequent.may_hold(found.rows["key"].to_numpy()))
+            yield merge_repeats(pa.concat_batches(repeats))
 
     def sort_globally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows in order of their key: all repeats. Of a key that is cut in two, only fresh segments are held."""
@@ -153,11 +163,9 @@ class _Search:
 def _cut(whole_characters: bool, content: pa.Array, repeats: pa.Array) -> pa.Array:
     """Merge each text's sorted spans, given as ``start << 32 | end``, and cut them out."""
     texts, spans = Ragged.of_bytes(content), Ragged.of_lists(repeats)
-    owners = spans.owners
-    starts = texts.offsets[owners] + (spans.values >> 32)
-    ends = np.maximum.accumulate(texts.offsets[owners] + (spans.values & 0xFFFFFFFF))
-    runs = run_offsets(owners, np.cumsum(starts > np.roll(ends, 1)))
-    owners, starts, ends = owners[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+    first, ends = merge_spans(spans.owners, spans.values >> 32, spans.values & 0xFFFFFFFF)
+    owners = spans.owners[first]
+    starts, ends = texts.offsets[owners] + (spans.values[first] >> 32), texts.offsets[owners] + ends
     if whole_characters:
         mid_character = np.append(texts.values & 0xC0 == 0x80, False)
         mid_character[texts.offsets] = False

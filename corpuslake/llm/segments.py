@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from corpuslake.llm.hashing import PrefixHashes, hash_spans, mix
+from corpuslake.llm.hashing import PrefixHashes, hash_spans
 from corpuslake.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from corpuslake.llm.suffix_sort import Suffixes
 
@@ -69,6 +69,25 @@ def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return Ragged(data[ranges(starts, ends - starts)], offsets_of(ends - starts)).to_binary()
 
 
+def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of spans sorted by owner and start: which one opens each run of touching spans, and where that run ends."""
+    reach = np.maximum.accumulate(owners << 32 | ends) & _LOW_HALF
+    runs = run_offsets(owners, np.cumsum(starts > np.roll(reach, 1)))
+    return runs[:-1], reach[runs[1:] - 1]
+
+
+def _repeat_rows(doc_id: np.ndarray, version: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([doc_id, doc_id, version, start, start, end, pa.nulls(len(start), pa.binary())], SEGMENT)
+
+
+def merge_repeats(repeats: pa.RecordBatch) -> pa.RecordBatch:
+    """The same bytes in as few rows as possible."""
+    rows = repeats.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
+    doc_id, version, start, end = (rows[name].to_numpy() for name in ("doc_id", "version", "start", "end"))
+    first, end = merge_spans(Ragged(start, run_offsets(doc_id, version)).owners, start, end)
+    return _repeat_rows(doc_id[first], version[first], start[first], end)
+
+
 @dataclass(frozen=True)
 class SortedSegments:
     """Segments by key and place in the corpus, and which of their windows repeat an earlier one among them.
@@ -115,18 +134,13 @@ class SortedSegments:
             repeated[back, which] = place_number[which] > earliest
         return cls(rows, window, np.ascontiguousarray(repeated.T), np.ascontiguousarray((present & ~repeated).T))
 
-    def _rows(self, which: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-        document = {name: self.rows[name].take(which) for name in ("doc_id", "version")}
-        return pa.record_batch(document | columns, SEGMENT)
-
     def repeats(self) -> pa.RecordBatch:
         """For each segment with repeated windows, the span they cover; it has no gap, as all hold the anchor."""
         which = np.flatnonzero(self.repeated.any(axis=1))
         marks, anchor = self.repeated[which], self.rows["anchor"].to_numpy()[which]
         nearest, farthest = marks.argmax(axis=1), marks.shape[1] - 1 - marks[:, ::-1].argmax(axis=1)
-        key = mix(self.rows["doc_id"].to_numpy()[which].view(np.uint64)).view(np.int64)
-        start, end = anchor - farthest, anchor - nearest + self.window
-        return self._rows(which, key=key, start=start, anchor=start, end=end, bytes=pa.nulls(len(which), pa.binary()))
+        document = (self.rows[name].to_numpy()[which] for name in ("doc_id", "version"))
+        return _repeat_rows(*document, anchor - farthest, anchor - nearest + self.window)
 
     def undecided(self, frequent: np.ndarray) -> pa.RecordBatch:
         """The segments trimmed to their fresh windows, which may yet have an earlier copy elsewhere.
@@ -149,4 +163,5 @@ class SortedSegments:
         cores = (origin + anchor)[frequent[which]]
         key[frequent[which]] = hash_spans(texts.values, cores, cores + self.window - width + 1).view(np.int64)
         content = cut_out(texts.values, origin + start, origin + end)
-        return self._rows(which, key=key, start=start, anchor=anchor, end=end, bytes=content)
+        document = (self.rows[name].take(which) for name in ("doc_id", "version"))
+        return pa.record_batch([key, *document, start, anchor, end, content], SEGMENT)
