@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 MIN_LEAF_ROWS = 10
 MAX_ITERATIONS = 1000
 
+_HINGE_TOLERANCE = 1e-4
 _VALUES_WORTH_A_TASK = 1_000_000
 _MOST_VALUES_PER_TASK = 16_000_000
 _TREES_PER_PLAN = 25
@@ -118,20 +119,20 @@ def _checked(fitted: Classifier, iterations: int) -> Classifier:
 
 
 def fit_logistic(
-    rows: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS, **options: bool
 ) -> Classifier:
-    """A logistic regression with intercept; ``l1_share`` of the elastic-net penalty is on absolute values."""
+    """A logistic regression; ``l1_share`` of the elastic-net penalty is on absolute values."""
     estimator = LogisticRegression(
-        family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations
+        family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations, **options
     )
     fitted = Classifier.fit(estimator, rows)
     return _checked(fitted, fitted.model.summary.totalIterations) if fitted.model else fitted
 
 
-def fit_svm(rows: DataFrame, cost: float, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-4) -> Classifier:
+def fit_svm(rows: DataFrame, cost: float, max_iterations: int = MAX_ITERATIONS, **options: bool) -> Classifier:
     """Minimize ``cost`` times the summed hinge loss plus half the squared coefficients of the standardized features."""
-    estimator = LinearSVC(regParam=1 / (cost * max(rows.count(), 1)), maxIter=max_iterations, tol=tolerance)
-    fitted = Classifier.fit(estimator, rows)
+    penalty = 1 / (cost * max(rows.count(), 1))
+    fitted = Classifier.fit(LinearSVC(regParam=penalty, maxIter=max_iterations, tol=_HINGE_TOLERANCE, **options), rows)
     return _checked(fitted, fitted.model.summary().totalIterations) if fitted.model else fitted
 
 

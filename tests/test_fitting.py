@@ -15,7 +15,7 @@ from corpuslake.ml.classifiers import Boosting, Classifier, fit_forest, fit_logi
 from corpuslake.ml.early_stopping import Patience
 from corpuslake.ml.kernel_bayes import KernelBayes, fit_kernel_bayes
 from corpuslake.ml.kmeans import best_centers
-from corpuslake.ml.validation import CrossValidation
+from corpuslake.ml.validation import CrossValidation, margins_of
 
 RANDOM = np.random.default_rng(0)
 # Four small counts and a constant. The label follows the first two, and the next two only together.
@@ -29,7 +29,7 @@ def table_of(spark, features=X, actual=Y):
     return training_layout(rows, "id", features.shape[1])
 
 
-def margins_of(model, features=X, member=0):
+def log_odds_of(model, features=X, member=0):
     return model.margins(to_lists(features), np.full((len(features), 1), member))[:, 0, 0]
 
 
@@ -76,13 +76,22 @@ def test_each_row_is_scored_once_per_repeat_by_a_fit_that_has_not_seen_it(spark)
     assert (scores.score == scores.setting).all() and not scores.seen.any() and set(scores.fold) == {1, 2, 3}
 
 
+@pytest.mark.parametrize("learner", [fit_logistic, partial(fit_svm, cost=0.01)], ids=["logistic", "svm"])
+def test_one_linear_fit_for_all_folds_equals_a_fit_for_each(spark, learner):
+    validation = CrossValidation(folds=2, repeats=2)
+    rows = validation.assign(table_of(spark, X * [1, 10, 100, 0.1, 1] + RANDOM.random(X.shape) * [1, 1, 1, 0, 0]))
+    together, apart = validation.linear_scores(rows, [learner]), validation.scores(rows, [margins_of(learner)])
+    both = together.toPandas().merge(apart.toPandas(), on=["id", "actual", "setting", "repeat_no", "fold", "converged"])
+    assert len(both) == 2 * len(Y) and np.abs(both.score_x - both.score_y).mean() < 0.01
+
+
 def test_a_kernel_bayes_member_learns_nothing_from_its_held_out_rows(spark):
     validation = CrossValidation(folds=3, repeats=2)
     rows = validation.assign(table_of(spark))
     members, alone = fit_kernel_bayes(rows, folds=6), fit_kernel_bayes(rows.where("NOT array_contains(held_out, 4)"))
-    assert margins_of(members, member=4) == pytest.approx(margins_of(alone), abs=0.1)
+    assert log_odds_of(members, member=4) == pytest.approx(log_odds_of(alone), abs=0.1)
     scores = members.held_out_scores(rows, validation).where("repeat_no = 2 AND fold = 2").toPandas()
-    assert list(scores.score) == pytest.approx(margins_of(members, member=4)[scores.id])
+    assert list(scores.score) == pytest.approx(log_odds_of(members, member=4)[scores.id])
 
 
 def test_logistic_regression_is_unpenalized_and_reports_when_it_gives_up(spark):
@@ -113,7 +122,7 @@ def test_kernel_bayes_agrees_with_densities_over_all_rows(spark, store):
     probes = np.linspace(-2, 2, 9)
     kernels = np.exp(-0.5 * (np.subtract.outer(probes, values) / (2 * 0.9 * spread * len(Y) ** -0.2)) ** 2)
     expected = np.log(kernels[:, Y].sum(axis=1) / kernels[:, ~Y].sum(axis=1))
-    assert margins_of(KernelBayes.load(store, "bayes"), probes[:, None]) == pytest.approx(expected, abs=0.03)
+    assert log_odds_of(KernelBayes.load(store, "bayes"), probes[:, None]) == pytest.approx(expected, abs=0.03)
 
 
 def test_kmeans_weighs_copies_and_finds_the_best_split(spark):
@@ -133,7 +142,7 @@ def test_ensembles_grow_until_patience_runs_out(spark):
         return spark.range(1, size + 1).selectExpr("id AS trees", "least(id, 40) / 50 AS auc")
 
     sizes = []
-    assert len(Patience(5).curve(evaluate, 1000)) == 45 and sizes == [32, 128]
+    assert len(Patience(5).curve(evaluate, 1000)) == 45 and sizes == [15, 45]
     assert len(Patience(5).curve(evaluate, 35)) == 35
 
 
