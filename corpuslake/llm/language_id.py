@@ -33,7 +33,7 @@ _LEARNING_RATE = 0.5
 _STEPS, _BATCH = 1500, 16
 # An example is so many subwords, spread evenly over its whole text. Each step sees a random few of them, so
 # that long texts teach short ones too.
-_EXAMPLE_SUBWORDS, _GLIMPSES = 1024, (24, 64, 160)
+_EXAMPLE_SUBWORDS, _GLIMPSES = 1024, (8, 24, 64)
 _CALIBRATION_EVERY = 5
 _SNIPPET_SUBWORDS = (16, 32, 64, 128, 256)
 # The scales, and the numbers of subwords that earn half of a scale, among which calibration chooses.
