@@ -88,9 +88,10 @@ def _passages(texts: DataFrame, hits: DataFrame, seeds: DataFrame) -> DataFrame:
     wanted = materialize_as_table(zones.groupBy("digest").agg(F.collect_set(bounds).alias("bounds")))
     seeded = lookup(texts, wanted.select("digest"), "digest", "semi").distinct().join(wanted, "digest")
     worded = seeded.select("digest", "bounds", chunked_function(_word_lists, "array<bigint>")("text").alias("words"))
-    return worded.select("digest", "words", F.inline("bounds")).selectExpr(
+    passages = worded.select("digest", "words", F.inline("bounds")).selectExpr(
         "digest", "part", "first", "slice(words, first + 1, last - first) AS passage"
     )
+    return materialize_as_table(passages)
 
 
 def flag_contamination(

@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,8 +31,9 @@ from corpuslake.llm.segments import (
     merge_spans,
 )
 from corpuslake.llm.texts import chunked_function, chunks, struct_of, unused_name, with_fields
+from corpuslake.llm.workers import Batches, map_batches, regrouped, sliced
 from corpuslake.operators.joins import shuffle_partitions
-from corpuslake.runtime import materialize_as_table, ship_package
+from corpuslake.runtime import materialize_as_table
 
 _DOCUMENT = ["doc_id", "version"]
 # An anchor on its way to be counted. Its place packs its offset and the bytes of its segment before and after it.
@@ -41,28 +41,12 @@ _SIGHTING = np.dtype([("hash", "<u4"), ("place", "<i8"), ("weight", "<i4"), ("do
 _RESULT = "kept binary, removed array<struct<start: int, end: int>>"
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
+_SIGHTINGS_AT_ONCE = 1 << 18
 _COMBINED_BYTES = 16 << 20
 _SORTED_BYTES = 1 << 20
 _LONGEST_WINDOW = 4096
 
 
-def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least ``limit`` rows, but for the last."""
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= limit:
-            yield pa.concat_batches(held)
-            held, count = [], 0
-    if count:
-        yield pa.concat_batches(held)
-
-
-def _sliced(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, limit) for start in range(0, len(batch), limit))
-
-
 def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     """The sightings of one bucket's anchors that occur twice or more; one of each carries its key and count."""
     sightings = Ragged.of_bytes(bucket["sightings"].combine_chunks()).values.view(_SIGHTING)
@@ -91,7 +75,7 @@ class _Search:
         hashes = hash_spans(data, anchors, anchors + anchor_length(self.window))
         return (hashes % (self.buckets << 32)).view(np.int64)
 
-    def _sightings(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def _sightings(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         texts = Ragged.of_bytes(documents["bytes"])
         starts, anchors, ends = find_segments(texts, self.window)
         owners = np.searchsorted(texts.offsets, anchors, "right") - 1
@@ -100,31 +84,30 @@ class _Search:
         sightings["place"] = (anchors - texts.offsets[owners]) << 32 | (anchors - starts) << 16 | (ends - anchors)
         for name in _DOCUMENT:
             sightings[name] = documents[name].to_numpy()[owners]
-        return keys, sightings
+        return pa.record_batch({"key": keys, "sighting": Ragged(sightings, np.arange(len(keys) + 1)).to_binary()})
 
-    def sight_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sight_anchors(self, batches: Batches) -> Batches:
         """All anchors, packed by bucket.
 
         Of an anchor seen several times, one sighting goes to its bucket with their number as its
         weight. The rest are known to repeat; they have no weight and are dealt out evenly.
         """
-        for batch in batches:
-            for documents in (batch[part] for part in chunks(batch["bytes"], limit=_TEXT_BYTES_PER_BUCKET)):
-                found = [self._sightings(documents[part]) for part in chunks(documents["bytes"])]
-                keys, sightings = map(np.concatenate, zip(*found))
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                bucket = (sightings["version"] + sightings["doc_id"]) % self.buckets
-                bucket[first], sightings["weight"][first] = keys[first] >> 32, counts
-                order = np.argsort(bucket, kind="stable")
-                packs = run_offsets(bucket[order])
-                packed = Ragged(sightings.take(order), packs).to_binary()
-                yield pa.record_batch({"bucket": bucket[order[packs[:-1]]], "sightings": packed})
-
-    def _segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (self._sightings(batch[part]) for batch in batches for part in chunks(batch["bytes"]))
+        for group in regrouped(found, _SIGHTINGS_AT_ONCE):
+            keys, sightings = group["key"].to_numpy(), Ragged.of_bytes(group["sighting"]).values.view(_SIGHTING).copy()
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            bucket = (sightings["version"] + sightings["doc_id"]) % self.buckets
+            bucket[first], sightings["weight"][first] = keys[first] >> 32, counts
+            order = np.argsort(bucket, kind="stable")
+            packs = run_offsets(bucket[order])
+            packed = Ragged(sightings.take(order), packs).to_binary()
+            yield pa.record_batch({"bucket": bucket[order[packs[:-1]]], "sightings": packed})
+
+    def _segments(self, batches: Batches) -> Batches:
         for batch in batches:
             texts, places = Ragged.of_bytes(batch["bytes"]), Ragged.of_lists(batch["places"])
             wanted = pa.record_batch({"owner": places.owners, "place": places.values})
-            for part in _sliced(wanted, self.rows_per_sort):
+            for part in sliced(wanted, self.rows_per_sort):
                 owner, place = (column.to_numpy() for column in part.columns)
                 anchor, origin = place >> 32, texts.offsets[owner]
                 start, end = anchor - (place >> 16 & 0xFFFF), anchor + (place & 0xFFFF)
@@ -133,22 +116,22 @@ class _Search:
                 content = cut_out(texts.values, origin + start, origin + end)
                 yield pa.record_batch([keys, *document, start, anchor, end, content], SEGMENT)
 
-    def sort_locally(self, frequent: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_locally(self, frequent: HashFilter, batches: Batches) -> Batches:
         """From documents and the places of their repeated anchors: repeats found, and segments still undecided."""
-        for segments in _regrouped(self._segments(batches), _COMBINED_BYTES // self.window):
+        for segments in regrouped(self._segments(batches), _COMBINED_BYTES // self.window):
             repeats = []
-            for part in _sliced(segments.sort_by("key"), self.rows_per_sort):
+            for part in sliced(segments.sort_by("key"), self.rows_per_sort):
                 found = SortedSegments.of(part, self.window)
                 repeats.append(found.repeats())
                 yield found.undecided(frequent.may_hold(found.rows["key"].to_numpy()))
             yield merge_repeats(pa.concat_batches(repeats))
 
-    def sort_globally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_globally(self, batches: Batches) -> Batches:
         """From rows in order of their key: all repeats. Of a key that is cut in two, only fresh segments are held."""
         held, waiting = [], 0
         for batch in batches:
             yield batch.filter(batch["bytes"].is_null())
-            for part in _sliced(batch.filter(batch["bytes"].is_valid()), self.rows_per_sort // 4):
+            for part in sliced(batch.filter(batch["bytes"].is_valid()), self.rows_per_sort // 4):
                 held.append(part)
                 waiting += len(part)
                 if waiting >= max(self.rows_per_sort, len(held[0])):
@@ -206,7 +189,6 @@ def remove_repeats(
     """
     if not 1 <= window <= _LONGEST_WINDOW:
         raise ValueError(f"window must be between 1 and {_LONGEST_WINDOW} bytes")
-    ship_package()
     content = F.col(text).cast("string").cast("binary")
     others = documents.drop(text)
     corpus = documents.select(
@@ -219,7 +201,7 @@ def remove_repeats(
     total_bytes = corpus.agg(F.sum(F.length("bytes"))).first()[0] or 0
     search = _Search(window, max(4 * shuffle_partitions(documents.sparkSession), total_bytes // _TEXT_BYTES_PER_BUCKET))
     keyed = corpus.drop("others").where("doc_id IS NOT NULL")
-    buckets = keyed.mapInArrow(search.sight_anchors, "bucket bigint, sightings binary").groupBy("bucket")
+    buckets = map_batches(keyed, search.sight_anchors, "bucket bigint, sightings binary").groupBy("bucket")
     anchors = materialize_as_table(
         buckets.applyInArrow(_repeated_anchors, "doc_id bigint, version int, place bigint, key bigint, count bigint")
     )
@@ -228,8 +210,8 @@ def remove_repeats(
     # Both joins take all of the corpus on their left, so that Spark shuffles it once for the two.
     places = anchors.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("places"))
     schema = from_arrow_schema(SEGMENT)
-    undecided = corpus.join(places, _DOCUMENT, "left").mapInArrow(partial(search.sort_locally, frequent), schema)
-    found = undecided.repartition("key").sortWithinPartitions("key").mapInArrow(search.sort_globally, schema)
+    undecided = map_batches(corpus.join(places, _DOCUMENT, "left"), partial(search.sort_locally, frequent), schema)
+    found = map_batches(undecided.repartition("key").sortWithinPartitions("key"), search.sort_globally, schema)
     spans = found.groupBy(_DOCUMENT).agg(F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) + end)) AS spans"))
 
     result = unused_name(documents, "result")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
 
@@ -11,22 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.llm.texts import chunks
-from corpuslake.runtime import materialize_as_table, ship_package
+from corpuslake.llm.workers import Batches, map_batches, regrouped, sliced
+from corpuslake.runtime import materialize_as_table
 
-_COUNTED_BYTES = 16 << 20
+_COUNTED_AT_ONCE, _SENT_AT_ONCE = 1 << 21, 1 << 16
 
 
-def _count(find: Callable[[pa.Array], pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in (batch[0][part] for part in chunks(batch[0], limit=_COUNTED_BYTES)):
-            counts = pa.chunked_array([find(texts[part]) for part in chunks(texts)]).value_counts()
-            yield pa.record_batch(counts.flatten(), ["value", "n"])
+def _count(find: Callable[[pa.Array], pa.Array], batches: Batches) -> Batches:
+    found = (pa.record_batch({"value": find(batch[0][part])}) for batch in batches for part in chunks(batch[0]))
+    for values in regrouped(found, _COUNTED_AT_ONCE):
+        yield from sliced(pa.record_batch(values[0].value_counts().flatten(), ["value", "n"]), _SENT_AT_ONCE)
 
 
 def tally(texts: DataFrame, find: Callable[[pa.Array], pa.Array], value_type: str) -> DataFrame:
     """Each ``value`` that ``find`` gives for the only column of ``texts``, and how often it does, as ``n``."""
-    ship_package()
-    counts = texts.mapInArrow(partial(_count, find), f"value {value_type}, n bigint")
+    counts = map_batches(texts, partial(_count, find), f"value {value_type}, n bigint")
     return counts.groupBy("value").agg(F.sum("n").alias("n"))
 
 

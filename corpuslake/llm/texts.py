@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from corpuslake.functions.arrays import to_numpy
 from corpuslake.llm.hashing import hash_spans
 from corpuslake.llm.ragged import Ragged, slices
-from corpuslake.runtime import ship_package
+from corpuslake.llm.workers import prepare_workers, release_memory
 
 # Small enough for the working arrays of a chunk to stay in the processor's caches.
 CHUNK_BYTES = 1 << 18
@@ -63,13 +63,14 @@ def chunked_function(
     function: Callable[..., pa.Array], result_type: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function of texts or arrays whose working memory follows ``limit``, not the size of a batch."""
-    ship_package()
+    prepare_workers()
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in chunks(*columns, limit=limit):
                 yield function(*(column[part] for column in columns))
+        release_memory()
 
     # Catalyst copies deterministic calls into the filters that use them, which would run them twice.
     return F.arrow_udf(by_chunk, result_type).asNondeterministic()

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from corpuslake.llm.texts import chunks
 from corpuslake.llm.warc_records import RESPONSE, PageRecord, opening_record, target_uri
+from corpuslake.llm.workers import Batches, map_batches
 from corpuslake.operators.joins import lookup, shuffle_partitions
-from corpuslake.runtime import materialize_as_table, ship_package
+from corpuslake.runtime import materialize_as_table
 from corpuslake.sources import filesystem
 
 _PAGE_FIELDS = ("page_id", "url", "record_type", "payload_digest", "refers_to")
@@ -54,13 +55,13 @@ def _page_columns(records: list[PageRecord]) -> dict[str, pa.Array]:
     }
 
 
-def _page_records(batches: Iterator[pa.RecordBatch]) -> Iterator[list[PageRecord]]:
+def _page_records(batches: Batches) -> Iterator[list[PageRecord]]:
     for batch in batches:
         for part in chunks(batch["payload"], limit=_WRITE_BYTES):
             yield [PageRecord(**page | {"url": target_uri(page["url"])}) for page in batch[part].to_pylist()]
 
 
-def _write_files(uri: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(uri: str, date: str, file_bytes: int, batches: Batches) -> Batches:
     system, folder = _open_folder(uri)
     system.create_dir(folder)
     pending = _page_records(batches)
@@ -99,7 +100,6 @@ def write_archives(
     theirs is the least id. Other columns are ignored, and no pages give an empty index.
     """
     spark = pages.sparkSession
-    ship_package()
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     records = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
     records = records.withColumn("payload_digest", F.sha2("payload", 256))
@@ -111,7 +111,7 @@ def write_archives(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, filesystem.qualified(spark, f"{folder}/archives"), date, file_bytes)
-    records.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    map_batches(records, write, _INDEX).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -134,7 +134,7 @@ def coalesce_ranges(
         yield read
 
 
-def _read_ranges(uri: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(uri: str, max_gap: int, batches: Batches) -> Batches:
     system, folder = _open_folder(uri)
     places = (place for batch in batches for place in zip(*batch.to_pydict().values()))
     for name, of_file in groupby(places, itemgetter(0)):
@@ -157,12 +157,11 @@ def read_records(selected: DataFrame, folder: str, *, max_gap: int = 64 << 10) -
     Rows without a place select nothing, and a damaged record is an error.
     """
     spark = selected.sparkSession
-    ship_package()
     places = selected.selectExpr("file", "offset", "offset + length AS end").dropna().distinct()
     # A large file is shared out among tasks in stretches of a few reads.
     stretches = places.repartition(shuffle_partitions(spark), "file", F.expr(f"offset DIV {4 * _READ_BYTES}"))
     read = partial(_read_ranges, filesystem.qualified(spark, f"{folder}/archives"), max_gap)
-    return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, f"{_PAGE}, payload binary")
+    return map_batches(stretches.sortWithinPartitions("file", "offset"), read, f"{_PAGE}, payload binary")
 
 
 def with_responses(selected: DataFrame, index: DataFrame) -> DataFrame:
