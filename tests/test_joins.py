@@ -51,9 +51,6 @@ def test_word_list_keeps_order_and_repeats(spark, either_size):
 
 def test_projection_sums_known_terms_only(spark, either_size):
     vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.5, 2.0])], "term string, vector array<double>")
-    documents = spark.createDataFrame(
-        [(1, ["a", "x", "b"], [2.0, 9.0, 1.0]), (2, ["x"], [1.0]), (3, [], [])],
-        "id int, terms array<string>, weights array<double>",
-    )
-    found = project(documents, vectors, "id", 2).select("id", "vector", "known_weight")
-    assert rows_of(found) == [(1, [2.5, 2.0], 3.0), (2, [0.0, 0.0], 0.0), (3, [0.0, 0.0], 0.0)]
+    documents = spark.createDataFrame([(1, list("axbxa")), (2, ["x"]), (3, [])], "id int, terms array<string>")
+    found = project(documents, vectors, "id", 2).select("id", "vector", "n_known")
+    assert rows_of(found) == [(1, [2.5, 2.0], 3), (2, [0.0, 0.0], 0), (3, [0.0, 0.0], 0)]
