@@ -16,7 +16,7 @@ _BROADCASTS_PER_MODEL = 16
 
 
 def check_model_size(spark: SparkSession, numbers: int, what: str) -> None:
-    """Raise before Spark ML is asked to hold more on the driver, and to send more to executors, than is allowed."""
+    """Raise before Spark ML is asked to hold more in one process, or to send more to executors, than is allowed."""
     allowed = _BROADCASTS_PER_MODEL * broadcast_limit(spark)
     if 8 * numbers > allowed:
         raise ValueError(
