@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslake.runtime import new_folder, parallelism, ship_package, small_table
 from corpuslake.sources import filesystem
@@ -15,9 +20,11 @@ from corpuslake.sources import filesystem
 _LISTING = "file_name string, size bigint"
 _NAMES_PER_PAGE = 100_000
 _BYTES_PER_TASK = 128 << 20
-_BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 256 << 10
+# Names that Spark takes for hidden or unfinished files, or that Hadoop cannot open.
+_UNUSUAL_NAME = r"^[_.]|:|\._COPYING_$"
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -30,35 +37,50 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
-def read_documents(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
-    """One row per UTF-8 file in ``folder`` whose name ends in ``suffix``: ``file_name``, ``text``.
+def _read_ordinary(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The files that Spark's file source takes: those with some content and an ordinary name."""
+    pattern, ending = (_GLOB_CHARACTERS.sub(r"\\\g<0>", literal) for literal in (folder, suffix))
+    files = spark.read.load(pattern, "binaryFile", pathGlobFilter=f"*{ending}", recursiveFileLookup=True)
+    depth = len(PurePosixPath(urlsplit(filesystem.qualified(spark, folder)).path).parts)
+    on_top = F.regexp_count(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("/")) == depth
+    return files.where(on_top & ~F.col("_metadata.file_name").rlike(_UNUSUAL_NAME)).selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS text"
+    )
 
-    Line breaks and byte order marks are kept. Spark's whole-text reader passes over empty files
-    and names that start with ``_`` or ``.``, which would shift every later document number, so
-    the names are listed into a table page by page, and tasks of about equal bytes then read the files.
-    """
-    ship_package()
-    uri = filesystem.qualified(spark, folder)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_named(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         system, root = open_folder(uri)
-        pending, size = [], 0
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        for name in batch["file_name"].to_pylist():
             with system.open_input_file(f"{root}/{name}") as stream:
-                content = stream.readall()
-            pending.append({"file_name": name, "text": content.decode("utf-8", "replace")})
-            size += len(content)
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending)
+                yield pa.record_batch({"file_name": [name], "text": [stream.readall().decode("utf-8", "replace")]})
+
 
+def read_documents(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
+    """One row per UTF-8 file in ``folder`` whose name ends in ``suffix``: ``file_name``, ``text``.
+
+    Line breaks and byte order marks are kept, and subfolders are left out. Spark's file source reads
+    the contents. It passes over empty files and unusual names, which would shift every later document
+    number, so those alone are listed into a table page by page, and tasks read them by name.
+    """
+    documents = _read_ordinary(spark, folder, suffix)
+    passed_over = (
+        (name, size)
+        for name, size in filesystem.files_in(spark, folder)
+        if name.endswith(suffix) and (size == 0 or re.search(_UNUSUAL_NAME, name))
+    )
     names, cost = new_folder(spark, "listing"), 0
-    files = ((name, size) for name, size in filesystem.files_in(spark, folder) if name.endswith(suffix))
-    while (page := list(islice(files, _NAMES_PER_PAGE))) or not filesystem.exists(spark, names):
+    while page := list(islice(passed_over, _NAMES_PER_PAGE)):
         small_table(spark, page, _LISTING).coalesce(1).write.mode("append").parquet(names)
-        cost += sum(size + _OPEN_COST for _, size in page)
-    tasks = max(parallelism(spark), cost // _BYTES_PER_TASK)
-    listing = spark.read.schema(_LISTING).parquet(names).repartition(tasks, "file_name")
-    return listing.mapInArrow(read_files, "file_name string, text string")
+        cost += sum(size + _OPEN_COST for _, size in page if size)
+    if not filesystem.exists(spark, names):
+        return documents
+
+    listing = spark.read.schema(_LISTING).parquet(names)
+    documents = documents.union(listing.where("size = 0").selectExpr("file_name", "'' AS text"))
+    if not cost:
+        return documents
+    ship_package()
+    unusual = listing.where("size > 0").repartition(cost // _BYTES_PER_TASK + 1, "file_name")
+    read = partial(_read_named, filesystem.qualified(spark, folder))
+    return documents.union(unusual.mapInArrow(read, "file_name string, text string"))

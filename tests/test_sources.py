@@ -14,7 +14,8 @@ from corpuslake.plans.speeches.ingest import file_top_words, ingest_folder
 from corpuslake.runtime import shared_folder
 from corpuslake.sources.csv_files import read_csv, write_csv
 from corpuslake.sources.store import Store
-from tests.support import rows_of
+from corpuslake.sources.text_files import read_documents
+from tests.support import plan_of, rows_of
 
 FILES = {
     "b [1] (2)%20.txt": "\ufeffOne two\r\ntwo\n",
@@ -44,6 +45,24 @@ def test_folder_ingest_takes_every_text_file_whole_and_can_be_repeated(spark, tm
         ]
 
 
+def test_ordinary_files_are_read_by_spark_alone_and_subfolders_left_out(spark, tmp_path):
+    folder = tmp_path / "talks [2024] {a,b}"
+    (folder / "year=2023").mkdir(parents=True)
+    (folder / "year=2023" / "older.txt").write_text("left out")
+    (folder / "empty.txt").touch()
+    # The broken byte is made up for the test.
+    (folder / "a+b.txt").write_bytes(b"one \xff two")
+    documents = read_documents(spark, str(folder))
+    assert rows_of(documents) == [("a+b.txt", "one \ufffd two"), ("empty.txt", "")]
+    assert "binaryFile" in plan_of(documents) and "MapInArrow" not in plan_of(documents)
+
+    for name in ("_part=1.txt", "_metadata.txt", "at 10:30.txt"):
+        (folder / name).write_text(name)
+    assert rows_of(read_documents(spark, f"{folder}/").where("text = file_name").select("text")) == [
+        ("_metadata.txt",), ("_part=1.txt",), ("at 10:30.txt",)
+    ]
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert ingest_folder(spark, str(tmp_path)).isEmpty()
 
