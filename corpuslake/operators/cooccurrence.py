@@ -14,19 +14,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import to_numpy
 from corpuslake.functions.statistics import phi
-from corpuslake.operators.joins import lookup
+from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
 from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.vocabulary import vocabulary
-from corpuslake.runtime import materialize, parallelism, ship_package
+from corpuslake.runtime import materialize, materialize_as_table, parallelism, ship_package
 
 _CELLS_PER_SHARD = 2_000_000
 _PRODUCTS_PER_TILE = 500_000_000
 _PRODUCTS_PER_STEP = 1_000_000
+# Correlated terms meet in their prefixes this often, plus this share of the rarer one's documents.
+_MEETINGS, _MEETING_SHARE = 2, 0.1
+# The few terms in more than this share of all documents would do so by chance, so they are counted in full.
+_COMMON_SHARE = 0.05
+_TIERS_PER_DOUBLING = 16
 
 
 def _ordered_terms(cells: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -54,7 +59,8 @@ def _tile_sums(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     order = np.argsort(document_start + term, kind="stable")
     term = term[order]
     value = to_numpy(cells["value"])[order] if "value" in cells.column_names else None
-    own = np.flatnonzero(term % stripes == tile[0]["stripe"][0].as_py())
+    leads = to_numpy(cells["leads"])[order] if "leads" in cells.column_names else True
+    own = np.flatnonzero((term % stripes == tile[0]["stripe"][0].as_py()) & leads)
     own = own[np.argsort(term[own], kind="stable")]
     partners = np.searchsorted(document_start + term, document_start[own] + out_of_reach[term[own]]) - own - 1
 
@@ -76,8 +82,9 @@ def cross_products(documents: DataFrame, key: str) -> DataFrame:
 
     Each document has ``cells``, one struct per distinct ``term``. If cells have a ``value``,
     ``n`` sums the products of those instead. If they have a ``level`` and a ``reach`` at or above it,
-    both fixed per term, no term is paired with one whose level is beyond its reach. The documents
-    are read twice, so they should be materialized.
+    both fixed per term, no term is paired with one whose level is beyond its reach. If they have
+    ``leads``, a cell where that is false is never ``item1``, the lower of two by level and term.
+    The documents are read twice, so they should be materialized.
     """
     ship_package()
     documents = documents.select(key, "cells").where("size(cells) > 1")
@@ -90,8 +97,9 @@ def cross_products(documents: DataFrame, key: str) -> DataFrame:
     striped = documents.withColumn("stripe", F.expr(f"explode(sequence(0, {stripes - 1}))"))
     tile = (F.pmod(F.xxhash64(key), F.lit(shards)) * stripes + F.col("stripe")).cast("int")
     tiles = striped.repartitionById(shards * stripes, tile)
-    kind = "double" if "value" in documents.schema["cells"].dataType.elementType.names else "bigint"
-    sums = tiles.mapInArrow(partial(_tile_sums, stripes), f"item1 string, item2 string, n {kind}")
+    cell = documents.schema["cells"].dataType.elementType
+    item, kind = cell["term"].dataType.simpleString(), "double" if "value" in cell.names else "bigint"
+    sums = tiles.mapInArrow(partial(_tile_sums, stripes), f"item1 {item}, item2 {item}, n {kind}")
     # A shard gives each pair once.
     return sums if shards == 1 else sums.groupBy("item1", "item2").agg(F.sum("n").alias("n"))
 
@@ -102,30 +110,82 @@ def both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.expr(orders), *pairs.drop("item1", "item2").columns)
 
 
+def _numbered(terms: DataFrame) -> DataFrame:
+    """Give each term an ``id``, which stands for it while pairs are summed and shuffled."""
+    return materialize_as_table(terms.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _with_both(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the columns of the numbered ``terms`` for either item of a pair, with 1 or 2 after their names."""
+    small = fits_broadcast(terms)
+    for side in "12":
+        item = f"item{side}"
+        table = terms.toDF(*(item if name == "id" else name + side for name in terms.columns))
+        pairs = pairs.join(F.broadcast(table), item) if small else salted_join(materialize(pairs), table, [item])
+    return pairs
+
+
 def pair_counts(documents: DataFrame, key: str) -> DataFrame:
     """For each unordered pair of different values in the arrays ``terms``, the ``n`` documents holding both."""
-    cells = "transform(array_distinct(terms), term -> struct(term)) AS cells"
-    return cross_products(materialize(documents.select(key, F.expr(cells))), key)
+    documents = materialize(documents.select(key, F.array_distinct("terms").alias("terms")))
+    terms = _numbered(documents.select(F.explode("terms").alias("term")).distinct())
+    rows = vectorize(documents, terms, key).withColumn("cells", F.expr("transform(cells, c -> struct(c.id AS term))"))
+    return _with_both(cross_products(materialize(rows), key), terms).selectExpr("term1 AS item1", "term2 AS item2", "n")
+
+
+def _meetings(doc_count: str) -> Column:
+    return _MEETINGS + _MEETING_SHARE * F.col(doc_count)
+
+
+def _prefix_pairs(cells: DataFrame, total: int, threshold: float) -> DataFrame:
+    """Pairs of like support, the rarer term first, with the ``n`` documents that lie in the prefixes of both.
+
+    Documents are ordered by ``tier``, the long ones last. phi is at most the cosine, so a correlated
+    pair shares over ``threshold`` of its rarer term's documents, and over the square of that of the
+    other's. A term's prefix ends where too few are left for the first shared ones to be still ahead.
+    """
+    by_tier = cells.groupBy("id", "doc_count", "tier").count()
+    ahead = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("tier")))
+    common = F.col("doc_count") > _COMMON_SHARE * total
+    share = F.when(common, 1).otherwise((ahead + _meetings("doc_count")) / F.col("doc_count") + 1e-9)
+    prefixes = by_tier.withColumn("share", share).where(F.col("share") >= threshold**2)
+    prefixes = materialize(prefixes.select("id", "tier", (F.col("share") >= threshold).alias("leads")))
+
+    # The support whose odds are 1 / threshold² times the term's own, with room for rounding.
+    reach = f"doc_count * {total}D / (doc_count + {threshold**2}D * ({total} - doc_count)) + 1"
+    banded = F.expr(f"collect_list(struct(id AS term, double(doc_count) AS level, {reach} AS reach, leads)) AS cells")
+    openings = lookup(cells, prefixes, ["id", "tier"]).groupBy("document").agg(banded)
+    return cross_products(materialize(openings), "document")
+
+
+def _recounted(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Some materialized pairs, with ``n`` as the number of all documents that hold both items."""
+    items = ["item1", "item2"]
+    asked = lookup(cells.selectExpr("document", "id AS item1"), pairs.select(items), "item1")
+    shared = asked.join(cells.selectExpr("document", "id AS item2").hint("merge"), ["document", "item2"], "semi")
+    return shared.groupBy(items).agg(F.count("*").alias("n")).join(pairs.drop("n"), items)
 
 
 def correlated_terms(documents: DataFrame, key: str, min_count: int, threshold: float) -> DataFrame:
     """Unordered pairs whose presence in the arrays ``terms`` has ``phi`` above a threshold, with ``n_both``.
 
     Only terms that occur at least ``min_count`` times, and the documents holding one, take part.
-    phi is at most the square root of the ratio of two terms' odds of being in a document (Xiong
-    et al., 2004), so pairs of very unequal support are ruled out without being counted.
+    Two filters rule pairs out without counting them, and lose none. phi is at most the square root
+    of the ratio of two terms' odds of being in a document (Xiong et al., 2004), so supports must be
+    alike. And the terms must meet among the shortest of their documents (Bayardo et al., 2007).
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    support = materialize(vocabulary(documents).where(F.col("term_count") >= min_count).drop("term_count"))
-    present = materialize(vectorize(documents, support, key).where("size(cells) > 0"))
+    terms = _numbered(vocabulary(documents).where(F.col("term_count") >= min_count).drop("term_count"))
+    present = vectorize(documents, terms, key).where("size(cells) > 0")
+    present = materialize_as_table(present.select(F.monotonically_increasing_id().alias("document"), "cells"))
     total = present.count()
-
-    # The support whose odds are 1 / threshold² times the term's own, with room for rounding.
-    reach = f"c.doc_count * {total}D / (c.doc_count + {threshold**2}D * ({total} - c.doc_count)) + 1"
-    banded = f"transform(cells, c -> struct(c.term, double(c.doc_count) AS level, {reach} AS reach))"
-    pairs = cross_products(present.withColumn("cells", F.expr(banded)), key)
-    for side in "12":
-        pairs = lookup(pairs, support.toDF(f"item{side}", f"n{side}"), f"item{side}")
-    scored = pairs.withColumn("phi", phi("n", "n1", "n2", F.lit(total)))
-    return scored.where(F.col("phi") > threshold).selectExpr("item1", "item2", "n AS n_both", "phi")
+    cells = present.selectExpr("document", f"int({_TIERS_PER_DOUBLING} * log2(size(cells))) AS tier", "cells")
+    cells = cells.select("document", "tier", F.inline("cells")).select("document", "tier", "id", "doc_count")
+    strength = phi("n", "doc_count1", "doc_count2", F.lit(total))
+
+    # Any other correlated pair shares no document beyond its prefixes, so its count is complete.
+    promising = (F.col("doc_count1") <= _COMMON_SHARE * total) & (F.col("n") >= _meetings("doc_count1"))
+    candidates = _with_both(_prefix_pairs(cells, total, threshold), terms).where(promising | (strength > threshold))
+    scored = _recounted(materialize_as_table(candidates), cells).withColumn("phi", strength)
+    return scored.where(F.col("phi") > threshold).selectExpr("term1 AS item1", "term2 AS item2", "n AS n_both", "phi")

@@ -42,6 +42,21 @@ def test_pruning_by_support_loses_no_correlated_pair(spark, matrix, threshold):
     assert strong and found == [(pair, pytest.approx(correlations[*pair])) for pair in strong]
 
 
+def test_prefixes_lose_no_pair_that_meets_only_in_the_longest_documents(spark, either_size, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_COMMON_SHARE", 0.7)
+    present = np.arange(90) < np.arange(1, 91)[:, None]
+    late = np.zeros((90, 6), bool)
+    late[70:, :2] = late[:8, 0] = late[-1, 2:4] = late[-2:, 4:] = True
+    present = np.hstack([present[:, 1:], late])
+    rows = [np.flatnonzero(row).astype(str).tolist() for row in present]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc int, terms array<string>")
+    pairs = cooccurrence.correlated_terms(documents, "doc", 1, 0.77).collect()
+    found = sorted((sorted([int(pair.item1), int(pair.item2)]), pair.n_both) for pair in pairs)
+    strong = np.argwhere(np.triu(np.corrcoef(present.T), 1) > 0.77).tolist()
+    assert all(pair in strong for pair in ([89, 90], [91, 92], [93, 94]))
+    assert found == [(pair, present[:, pair].all(axis=1).sum()) for pair in strong]
+
+
 def test_components_of_a_scattered_chain_a_hub_and_a_loop(spark, either_size):
     chain = np.random.default_rng(1).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (2000, 2000)]
