@@ -25,12 +25,23 @@ def _count_numbers(lists: pa.Array, numbers: np.ndarray) -> SparseRows:
     return SparseRows(len(lists), cells >> 32, cells.astype(np.int32), counts)
 
 
+def _places(terms: pa.Array, ordered: pa.ChunkedArray) -> np.ndarray:
+    """Each term's place among the ``ordered`` ones, or -1. By binary search, so that no batch reads them all."""
+    distinct = pc.unique(terms).drop_null()
+    floor = np.zeros(len(distinct), np.int64)
+    for bit in reversed(range(len(ordered).bit_length())):
+        tried = np.minimum(floor + (1 << bit), len(ordered) - 1)
+        floor = np.where(to_numpy(pc.less_equal(ordered.take(tried), distinct)), tried, floor)
+    nearest = np.unique(floor)[: len(ordered)]
+    return np.append(nearest, -1)[to_numpy(pc.index_in(terms, ordered.take(nearest)).fill_null(-1))]
+
+
 def _vectorize_in_place(documents: DataFrame, known: DataFrame) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(known.toArrow().sort_by("term"))
+    shared = documents.sparkSession.sparkContext.broadcast(known.toArrow().sort_by("term").combine_chunks())
 
     def cells_of(terms: pa.Array) -> pa.Array:
         table = shared.value
-        counts = _count_numbers(terms, to_numpy(pc.index_in(terms.flatten(), table["term"]).fill_null(-1)))
+        counts = _count_numbers(terms, _places(terms.flatten(), table["term"]))
         described = [column.combine_chunks() for column in table.take(counts.column).columns]
         fields = [*described, counts.value, counts.normalized().value]
         return counts.by_row(pa.StructArray.from_arrays(fields, [*table.column_names, "n", "tf"]))
