@@ -15,7 +15,8 @@ from tests.support import NOTHING_FITS, settings_changed, write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
+    # A task that fails gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
