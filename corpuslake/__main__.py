@@ -2,72 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
-import json
-import logging
 from collections.abc import Sequence
-from typing import Any
 
+from corpuslake.command_line import run_command
 from corpuslake.plans.catalog import JOBS
-from corpuslake.runtime import build_session
-from corpuslake.sources.csv_files import write_csv
-from corpuslake.sources.store import Store
-
-
-def _parameter(text: str) -> tuple[str, Any]:
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="corpuslake", description="Corpus analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("--out", help="the folder for the result and what else the job writes; without it, rows are shown")
-    run.add_argument("--csv", action="store_true", help="write the result as CSV instead of Parquet")
-    run.add_argument(
-        "--set", action="append", type=_parameter, default=[], metavar="NAME=VALUE", help="a parameter of the job"
-    )
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
-    given = parser.parse_args(arguments)
-    if given.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job, parameters = JOBS[given.job], dict(given.set)
-    declared = inspect.signature(job).parameters
-    known = [name for name, parameter in declared.items() if parameter.kind is parameter.KEYWORD_ONLY]
-    if unknown := sorted(set(parameters) - set(known)):
-        parser.error(f"{given.job} has no parameter {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
-    if given.csv and not given.out:
-        parser.error("--csv needs --out")
-    if "out_dir" in declared:
-        parameters["out_dir"] = given.out
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("corpuslake").setLevel(logging.INFO)
-    spark = build_session()
-    result = job(spark, given.data_dir, **parameters)
-    if not given.out:
-        result.show(truncate=40)
-    elif given.csv:
-        with Store(spark, given.out).new_version("result") as path:
-            write_csv(result, path)
-    else:
-        Store(spark, given.out).write("result", result)
+    """List or run the analytics jobs."""
+    run_command("corpuslake", JOBS, arguments)
 
 
 if __name__ == "__main__":
