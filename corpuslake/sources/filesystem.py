@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """A :func:`qualified` folder as a task reaches it; Hadoop and Arrow spell some schemes differently."""
+    if uri.startswith("file:"):
+        return FileSystem.from_uri(unquote(re.sub("^file:/*", "/", uri)))
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = resolve(spark, path)

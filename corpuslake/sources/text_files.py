@@ -10,11 +10,10 @@ from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.runtime import new_folder, parallelism, ship_package, small_table
+from corpuslake.runtime import new_folder, ship_package, small_table
 from corpuslake.sources import filesystem
 
 _LISTING = "file_name string, size bigint"
@@ -27,11 +26,6 @@ _UNUSUAL_NAME = r"^[_.]|:|\._COPYING_$"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a Hadoop-style URI, for use inside tasks."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file of any size: ``text``. Tasks read their own byte ranges."""
     return spark.read.text(path).withColumnRenamed("value", "text")
@@ -50,7 +44,7 @@ def _read_ordinary(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 def _read_named(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        system, root = open_folder(uri)
+        system, root = filesystem.open_folder(uri)
         for name in batch["file_name"].to_pylist():
             with system.open_input_file(f"{root}/{name}") as stream:
                 yield pa.record_batch({"file_name": [name], "text": [stream.readall().decode("utf-8", "replace")]})
