@@ -10,17 +10,14 @@ the index rows of one attempt only, so the leftovers of a lost executor are neve
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +38,6 @@ _WRITE_BYTES = 4 << 20
 _READ_BYTES = 2 << 20
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The archives' folder as a task reaches it; Hadoop and Arrow spell some schemes differently."""
-    if uri.startswith("file:"):
-        return FileSystem.from_uri(unquote(re.sub("^file:/*", "/", uri)))
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _page_columns(records: list[PageRecord]) -> dict[str, pa.Array]:
     return {
         name: pa.array([getattr(record, name) for record in records], kind)
@@ -62,7 +52,7 @@ def _page_records(batches: Batches) -> Iterator[list[PageRecord]]:
 
 
 def _write_files(uri: str, date: str, file_bytes: int, batches: Batches) -> Batches:
-    system, folder = _open_folder(uri)
+    system, folder = filesystem.open_folder(uri)
     system.create_dir(folder)
     pending = _page_records(batches)
     records = next(pending, None)
@@ -135,7 +125,7 @@ def coalesce_ranges(
 
 
 def _read_ranges(uri: str, max_gap: int, batches: Batches) -> Batches:
-    system, folder = _open_folder(uri)
+    system, folder = filesystem.open_folder(uri)
     places = (place for batch in batches for place in zip(*batch.to_pydict().values()))
     for name, of_file in groupby(places, itemgetter(0)):
         with system.open_input_file(f"{folder}/{name}") as file:
