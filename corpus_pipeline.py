@@ -4,7 +4,7 @@ Each stage takes what the one before it kept, as read back from Parquet in the s
 executor never sets the run back by more than a stage. All but the last return the columns they were given.
 An empty table passes through every stage as an empty table.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR [--start-at STAGE]
 """
 
 from __future__ import annotations
@@ -95,12 +95,24 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Take the table ``documents`` of a folder through all stages. Writes each stage's result under its name."""
-    store = Store.for_job(spark, out_dir, "corpus_pipeline")
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, start_at: str | None = None) -> DataFrame:
+    """Take the table ``documents`` of a folder through all stages.
+
+    Writes each stage's result under its name, and ``report``: the rows that went into and came out of each
+    stage of this run. To go on after a run that broke off, or to redo the later stages for a new benchmark,
+    name the stage to ``start_at``; it takes the latest result of the one before it from ``out_dir``.
+    """
+    names = [name for name, _ in STAGES]
+    if start_at not in (None, *names):
+        raise ValueError(f"there is no stage {start_at}; the stages are {', '.join(names)}")
+    store, first = Store.for_job(spark, out_dir, "corpus_pipeline"), names.index(start_at or names[0])
+    docs = store.read(names[first - 1]) if first else jobs.read_table(spark, sf_dir, "documents")
+    sizes = [docs.count()]
+    for name, stage in STAGES[first:]:
         docs = store.write(name, stage(spark, docs, sf_dir))
+        sizes.append(docs.count())
+    report = list(zip(names[first:], sizes, sizes[1:]))
+    store.write_rows("report", report, "stage string, rows_in bigint, rows_out bigint")
     return docs
 
 
@@ -108,5 +120,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
     parser.add_argument("out_dir", help="the folder for the result of each stage")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="keep what the stages before this one have written")
     given = parser.parse_args()
-    run(build_session(), given.data_dir, out_dir=given.out_dir)
+    run(build_session(), given.data_dir, out_dir=given.out_dir, start_at=given.start_at)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpuslake.llm import jobs
+from corpuslake.llm.__main__ import main
 from corpuslake.plans.statements import statement
 from tests.llm.support import documents_of, edited, extras_survive, prose
 from tests.llm.test_tokens import library_ids
-from tests.support import assert_same_table
+from tests.support import assert_same_table, rows_of
 
 
 @pytest.mark.parametrize("job", [jobs.archived_pages, jobs.near_duplicate_components])
@@ -68,3 +69,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, store, tmp_path):
     assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in rows)
     encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).collect()
     assert [row.token_ids for row in encoded] == library_ids([texts[row.doc_id] for row in encoded])
+
+
+def test_a_run_goes_on_from_what_an_earlier_one_stored(spark, store, tmp_path):
+    item = prose(12, 1000)
+    spark.createDataFrame([(1, item)], jobs.SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    store.write("suffix_array_dedup", documents_of(spark, [(1, prose(50, 1)), (2, item), (3, None)]))
+    encoded = corpus_pipeline.run(spark, str(tmp_path), out_dir=store.root, start_at="benchmark_decontamination")
+    assert rows_of(encoded.select("doc_id", "token_ids")) == list(zip((1, 3), library_ids([prose(50, 1), None])))
+    assert rows_of(store.read("report")) == [("benchmark_decontamination", 3, 2), ("bpe_encoding", 2, 2)]
+    with pytest.raises(FileNotFoundError, match="language_id"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir=store.root, start_at="minhash_near_dedup")
+    with pytest.raises(ValueError, match="no stage"):
+        corpus_pipeline.run(spark, str(tmp_path), start_at="spelling")
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, store, capsys):
+    main(["list"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs.JOBS)
+    main(["run", "document_shards", small_dir, "--out", store.root, "--set", "shards=2"])
+    assert rows_of(store.read("result").select("shard").distinct()) == [("shard-00000",), ("shard-00001",)]
