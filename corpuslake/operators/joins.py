@@ -54,23 +54,26 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     can't be counted beforehand, so all its keys are cut.
     """
     keys = list(on)
+    # Longer than any name of either side, the working columns clash with none.
+    longest = max(map(len, [*rows.columns, *table.columns]))
+    size, pieces, salt = ("_" * longest + name for name in ("size", "pieces", "salt"))
     shares = 4 * shuffle_partitions(rows.sparkSession)
     if rows.isStreaming:
-        left, right = (side.withColumn("_pieces", F.lit(_STREAM_PIECES)) for side in (rows, table))
+        left, right = (side.withColumn(pieces, F.lit(_STREAM_PIECES)) for side in (rows, table))
     else:
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        pieces = F.ceil(F.col("_rows") * shares / counts.agg(F.sum("_rows")).scalar())
+        counts = rows.groupBy(*keys).agg(F.count("*").alias(size))
+        needed = F.ceil(F.col(size) * shares / counts.agg(F.sum(size)).scalar())
         # Fewer than `shares` keys can each exceed one share, which bounds this broadcast.
-        hot = F.broadcast(materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1")))
+        hot = F.broadcast(materialize(counts.select(*keys, needed.alias(pieces)).where(F.col(pieces) > 1)))
         left, right = (side.join(hot, keys, "left") for side in (rows, table))
 
     # A null key matches nothing, so its rows may go anywhere.
     unmatchable = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    ways = F.coalesce("_pieces", F.when(unmatchable, shares).otherwise(1))
+    ways = F.coalesce(pieces, F.when(unmatchable, shares).otherwise(1))
     hashable = ["`{}`".format(name.replace("`", "``")) for name, kind in rows.dtypes if "map<" not in kind]
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), ways)).drop("_pieces")
-    right = right.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_pieces, 1L) - 1))")).drop("_pieces")
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    left = left.withColumn(salt, F.pmod(F.xxhash64(*hashable), ways)).drop(pieces)
+    right = right.withColumn(salt, F.expr(f"explode(sequence(0L, coalesce({pieces}, 1L) - 1))")).drop(pieces)
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

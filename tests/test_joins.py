@@ -31,6 +31,11 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, table, nothing_fits):
     assert max(row["count"] for row in sizes.collect()) < 2000
 
 
+def test_salting_replaces_no_column(skewed, table, nothing_fits):
+    rows, other = skewed.withColumnRenamed("id", "_salt"), table.withColumnRenamed("value", "_pieces")
+    assert rows_of(lookup(rows, other, "key")) == rows_of(rows.join(other, "key"))
+
+
 def test_broadcast_follows_the_measured_size(spark, skewed, table):
     wide = spark.range(10).selectExpr("id AS key", "array_repeat(repeat('x', 1000), 10) AS texts")
     with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
