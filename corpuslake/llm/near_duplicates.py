@@ -8,6 +8,7 @@
    their rarest shingles, and the few pairs that pass it are confirmed too.
 
 So two similar documents that share any bucket end up in one component, however large that bucket is.
+A text goes by its id and a ``version``, its hash, so the many texts of an overused id are compared one by one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from corpuslake.operators.graphs import connected_components
 from corpuslake.operators.joins import lookup, salted_join
 from corpuslake.runtime import materialize_as_table
 
+_TEXT, _SRC, _DST = ["doc_id", "version"], ["src", "src_version"], ["dst", "dst_version"]
+
 
 def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
     return shingle_sets(texts, width).to_lists()
@@ -37,24 +40,26 @@ def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 
 def _stars(members: DataFrame, group: str) -> DataFrame:
-    """Each ``doc_id`` of a group but the least, with that one as its ``center``."""
-    ends = members.groupBy(group).agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last"))
-    joined = _with_summary(members, ends.where("center < last").drop("last"), group)
-    return materialize_as_table(joined.where("doc_id != center"))
+    """Each text of a group but its center, a text of the least ``doc_id``, with that center as ``dst``."""
+    ends = members.groupBy(group).agg(
+        F.min("doc_id").alias("dst"), F.min_by("version", "doc_id").alias("dst_version"), F.max("doc_id").alias("last")
+    )
+    joined = _with_summary(members, ends.where("dst < last").drop("last"), group)
+    return materialize_as_table(joined.where("doc_id != dst OR version != dst_version"))
 
 
 def _edges(stars: DataFrame) -> DataFrame:
-    return stars.selectExpr("doc_id AS src", "center AS dst")
+    return stars.select(*_TEXT, *_DST).toDF(*_SRC, *_DST)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    known = rows.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+    known = lookup(rows, components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 @dataclass(frozen=True)
 class _Comparison:
-    """Exact comparisons among the stored ``texts`` (``doc_id``, ``text``) of all documents that share a bucket."""
+    """Exact comparisons among the stored ``texts`` (``doc_id``, ``version``, ``text``) that share a bucket."""
 
     texts: DataFrame
     width: int
@@ -62,8 +67,8 @@ class _Comparison:
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``src``, ``dst``) that are similar enough. One ``dst`` may be in very many."""
-        halves = salted_join(pairs, self.texts.toDF("dst", "other"), ["dst"])
-        both = halves.join(self.texts.toDF("src", "text"), "src")
+        halves = salted_join(pairs, self.texts.toDF(*_DST, "other"), _DST)
+        both = halves.join(self.texts.toDF(*_SRC, "text"), _SRC)
         sizes = chunked_function(partial(overlaps, self.width), "intersection bigint, union bigint")("text", "other")
         enough = F.col("intersection") * self.similarity.denominator >= F.col("union") * self.similarity.numerator
         return materialize_as_table(with_fields(both, sizes).where(enough).select("src", "dst"))
@@ -76,21 +81,21 @@ class _Comparison:
         """
         part, whole = self.similarity.as_integer_ratio()
         to_set = chunked_function(partial(_shingle_lists, self.width), "array<bigint>")
-        sets = self.texts.join(members, "doc_id").select("doc_id", "component", to_set("text").alias("shingles"))
+        sets = self.texts.join(members, _TEXT).select(*_TEXT, "component", to_set("text").alias("shingles"))
         shingles = materialize_as_table(sets).selectExpr(
-            "doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+            *_TEXT, "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
         )
         spread = shingles.groupBy("shingle").agg(
             F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("crosses")
         )
         shared = _with_summary(shingles, spread.where("crosses").drop("crosses"), "shingle")
-        rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle"))
+        rest = F.row_number().over(Window.partitionBy(_TEXT).orderBy(F.desc("uses"), "shingle"))
         room = F.expr(f"rest * {part + whole}L DIV {part} - size")
         bounded = shared.withColumn("rest", rest).withColumn("room", room)
         return materialize_as_table(bounded.where(f"room * {whole} >= size * {part}").drop("uses", "rest"))
 
     def pairs_across(self, members: DataFrame) -> DataFrame:
-        """Pairs of ``members`` (``doc_id``, ``component``) that include all similar ones of different components.
+        """Pairs of ``members``, texts with a ``component``, that include all similar ones of different components.
 
         This is the prefix and position filter of Xiao et al. (2008). The members of a shingle's largest
         component are never paired with each other, so a huge group of near copies costs no pairs.
@@ -107,28 +112,30 @@ class _Comparison:
             "AND a.size <= b.room AND b.size <= a.room"
         )
         pairs = viable.where("component != largest").alias("a").join(viable.alias("b"), fit)
-        return materialize_as_table(pairs.selectExpr("b.doc_id AS src", "a.doc_id AS dst").distinct())
+        ends = pairs.select("b.doc_id", "b.version", "a.doc_id", "a.version").toDF(*_SRC, *_DST)
+        return materialize_as_table(ends.distinct())
 
 
 def _components(texts: DataFrame, sketches: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    copies = _stars(sketches.select("doc_id", "digest"), "digest")
+    copies = _stars(sketches.select(*_TEXT, "digest"), "digest")
     originals = sketches.join(copies, ["doc_id", "digest"], "anti")
-    members = _stars(originals.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
+    members = _stars(originals.select(*_TEXT, F.explode("buckets").alias("bucket")), "bucket")
     candidates = materialize_as_table(_edges(members).distinct())
 
-    involved = materialize_as_table(candidates.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
-    involved_texts = materialize_as_table(lookup(texts, involved, "doc_id", "semi").distinct())
+    involved = materialize_as_table(candidates.select(_SRC).union(candidates.select(_DST)).toDF(*_TEXT).distinct())
+    involved_texts = materialize_as_table(lookup(texts, involved, _TEXT, "semi").distinct())
     comparison = _Comparison(involved_texts, width, similarity)
-    components = materialize_as_table(connected_components(comparison.confirmed(candidates).union(_edges(copies))))
+    links = comparison.confirmed(candidates).union(_edges(copies).select("src", "dst"))
+    components = materialize_as_table(connected_components(links))
 
-    placed = materialize_as_table(_with_component(members.drop("center"), components))
+    placed = materialize_as_table(_with_component(members.drop(*_DST), components))
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    unsettled = materialize_as_table(_with_summary(placed, mixed, "bucket").select("doc_id", "component").distinct())
+    unsettled = materialize_as_table(_with_summary(placed, mixed, "bucket").select(*_TEXT, "component").distinct())
     if unsettled.isEmpty() or (pairs := comparison.pairs_across(unsettled)).isEmpty():
         return components
     if (links := comparison.confirmed(pairs)).isEmpty():
         return components
-    return connected_components(links.union(components))
+    return materialize_as_table(connected_components(links.union(components)))
 
 
 def near_duplicate_groups(
@@ -153,6 +160,7 @@ def near_duplicate_groups(
     if not (0 < similarity <= 1 and 0 < miss_rate < 1 and shingle_words > 0):
         raise ValueError("similarity must be in (0, 1], miss_rate in (0, 1) and shingle_words positive")
     texts = documents.select(F.col(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
+    texts = texts.select("doc_id", F.hash("text").alias("version"), "text")
     sketch = chunked_function(
         partial(Banding.for_similarity(similarity, miss_rate).sketch, shingle_words),
         "n_shingles bigint, digest binary, buckets array<bigint>",
@@ -170,11 +178,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least key of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    Of several rows with that key, the one with the least text stays. Rows without key all stay.
+    Of several rows with that key, the one with the least text stays. Rows without key all stay. Documents
+    are looked up only among the keys that go or repeat, and each task sends on one row of a repeated key.
     """
     groups = near_duplicate_groups(documents, similarity=similarity, shingle_words=shingle_words, key=key, text=text)
-    kept = groups.where("kept").select(F.col("doc_id").alias(key))
+    by_key = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    exceptions = materialize_as_table(by_key.where("NOT kept OR count > 1"))
+    alone = lookup(documents, exceptions.select("doc_id").toDF(key), key, "anti")
+    repeated = lookup(documents, exceptions.where("kept").select("doc_id").toDF(key), key, "semi")
     number = unused_name(documents, "number")
     in_order = Window.partitionBy(key).orderBy(F.asc_nulls_last(text))
-    firsts = documents.join(kept, key, "semi").withColumn(number, F.row_number().over(in_order))
-    return documents.where(F.col(key).isNull()).unionByName(firsts.where(F.col(number) == 1).drop(number))
+    firsts = repeated.withColumn(number, F.row_number().over(in_order)).where(F.col(number) == 1).drop(number)
+    return alone.union(firsts).to(documents.schema)
