@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -165,6 +165,16 @@ def _cut(whole_characters: bool, content: pa.Array, repeats: pa.Array) -> pa.Arr
     return struct_of(kept=kept.to_binary(), removed=removed)
 
 
+def _with_gathered(corpus: DataFrame, findings: DataFrame, gathered: Column) -> DataFrame:
+    """Each row of the corpus with an aggregate of its document's findings.
+
+    They are grouped by a struct, so the join gets a shuffle of its own on either side. Only then does
+    adaptive execution split the partition of a row that was delivered very many times.
+    """
+    by_document = findings.groupBy(F.struct(*_DOCUMENT).alias("document")).agg(gathered)
+    return corpus.join(by_document.select("document.*", by_document.columns[-1]), _DOCUMENT, "left")
+
+
 def remove_repeats(
     documents: DataFrame,
     *,
@@ -208,13 +218,13 @@ def remove_repeats(
     frequent = HashFilter.of(anchors.where(F.col("count") >= frequent_from).select("key"))
 
     # Both joins take all of the corpus on their left, so that Spark shuffles it once for the two.
-    places = anchors.groupBy(_DOCUMENT).agg(F.collect_set("place").alias("places"))
+    placed = _with_gathered(corpus, anchors, F.collect_set("place").alias("places"))
     schema = from_arrow_schema(SEGMENT)
-    undecided = map_batches(corpus.join(places, _DOCUMENT, "left"), partial(search.sort_locally, frequent), schema)
+    undecided = map_batches(placed, partial(search.sort_locally, frequent), schema)
     found = map_batches(undecided.repartition("key").sortWithinPartitions("key"), search.sort_globally, schema)
-    spans = found.groupBy(_DOCUMENT).agg(F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) + end)) AS spans"))
+    spans = F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) + end)) AS spans")
 
     result = unused_name(documents, "result")
     cut = chunked_function(partial(_cut, whole_characters), _RESULT)("bytes", "spans").alias(result)
-    rows = corpus.join(spans, _DOCUMENT, "left").select("others.*", F.col("bytes").cast("string").alias(text), cut)
+    rows = _with_gathered(corpus, found, spans).select("others.*", F.col("bytes").cast("string").alias(text), cut)
     return with_fields(rows, F.col(result)).drop(result)
