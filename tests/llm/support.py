@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
+
 SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "é", "ßa", "du", "pe")
 
 ODD_TEXTS = [
@@ -55,3 +58,13 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | Non
 
 def extras_survive(rows: Sequence) -> bool:
     return all(row[name] == name for row in rows for name in CLASHING)
+
+
+def stored(documents: DataFrame, folder: Path) -> DataFrame:
+    documents.write.parquet(str(folder / "documents"))
+    return documents.sparkSession.read.parquet(str(folder / "documents"))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The plan of a collected table, as it ran."""
+    return plan_of(frame).split("== Initial Plan ==")[0]
