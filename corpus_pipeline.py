@@ -26,14 +26,13 @@ from corpuslake.sources.store import Store
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text, with the other columns set aside in a struct where an operator's own can't replace them."""
-    others = docs.drop("text")
-    return docs.select("doc_id", "text", F.struct(others["*"]).alias("others"))
+    """The columns that only pass through are numbered instead of named, so that an operator's own replace none."""
+    used = ("doc_id", "text", "n_chars")
+    return docs.toDF(*(name if name in used else f"passing_{place}" for place, name in enumerate(docs.columns)))
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    columns = {name: F.col("others")[name].alias(name) for name in docs.columns} | {"text": F.col("text")}
-    return rows.select(*columns.values())
+    return rows.select(_wrapped(docs).columns).toDF(*docs.columns)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +62,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     was_cut, text = F.size("removed") > 0, F.col("kept").cast("string")
     rows = rows.withColumn("text", F.when(was_cut, text).otherwise(F.col("text"))).where(~was_cut | (text != ""))
     if "n_chars" in docs.columns:
-        n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
-        rows = rows.withColumn("others", F.col("others").withField("n_chars", n_chars))
+        rows = rows.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
     return _unwrapped(rows, docs)
 
 
