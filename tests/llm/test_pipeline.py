@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -13,7 +14,7 @@ import corpus_pipeline
 from corpuslake.llm import jobs
 from corpuslake.llm.__main__ import main
 from corpuslake.plans.statements import statement
-from tests.llm.support import documents_of, edited, extras_survive, prose
+from tests.llm.support import documents_of, edited, extras_survive, final_plan, prose, stored
 from tests.llm.test_tokens import library_ids
 from tests.support import assert_same_table, rows_of
 
@@ -89,3 +90,11 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, store, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs.JOBS)
     main(["run", "document_shards", small_dir, "--out", store.root, "--set", "shards=2"])
     assert rows_of(store.read("result").select("shard").distinct()) == [("shard-00000",), ("shard-00001",)]
+
+
+def test_the_stage_that_cuts_repeats_shuffles_its_texts_once(spark, tmp_path, nothing_fits):
+    documents = documents_of(spark, [(number, prose(60, number % 3)) for number in range(9)])
+    documents = stored(documents.selectExpr("*", "bigint(length(text)) AS n_chars"), tmp_path)
+    cut = corpus_pipeline.cut_repeated_strings(spark, documents, str(tmp_path))
+    assert sorted(row.doc_id for row in cut.collect()) == [0, 1, 2]
+    assert re.search(r"ReusedExchange .*bytes#", final_plan(cut))
