@@ -1,7 +1,7 @@
 """Finding copies of benchmark items in training texts, even when they have been edited.
 
-1. One pass finds where the word n-grams of the benchmark occur in the corpus, and they are counted.
-2. The rare ones are *seeds*. Each joins a passage of a text to a part of an item.
+1. One pass finds where the word n-grams of the benchmark occur in the corpus.
+2. All are *seeds*, however many texts have them. Each joins a passage of a text to a part of an item.
 3. Smith-Waterman alignment of the two decides; it forgives replaced, added and missing words.
 
 Texts go by a digest rather than an id, so all copies of one are aligned once.
@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.llm.alignment import MATCH, align
@@ -26,8 +26,6 @@ from corpuslake.runtime import materialize_as_table
 # Longer items are compared in half-overlapping parts of this many words, which bounds each alignment.
 PART_WORDS = 100
 
-# Beyond twice its part's median, a seed may be in this many texts, or this share of all, and in this many parts.
-_RARE_TEXTS, _RARE_SHARE, _RARE_PARTS = 20, 1e-5, 8
 _NGRAMS = "array<struct<ngram: bigint, position: int>>"
 
 
@@ -68,19 +66,6 @@ def _parts(benchmark: DataFrame, min_words: int) -> DataFrame:
     return materialize_as_table(distinct.withColumn("part", F.xxhash64("words")))
 
 
-def _rare_seeds(ngrams: DataFrame, hits: DataFrame, corpus_size: int) -> DataFrame:
-    """Rarity is judged within a part, so an item that has leaked into a third of the corpus keeps its seeds."""
-    in_texts = hits.groupBy("ngram").agg(F.count_distinct("digest").alias("n_texts"))
-    in_parts = ngrams.groupBy("ngram").agg(F.count_distinct("part").alias("n_parts"))
-    counts = materialize_as_table(in_parts.join(in_texts, "ngram", "left").fillna(0))
-    part = Window.partitionBy("part")
-    rare = (F.col("n_texts") <= 2 * F.median("n_texts").over(part) + max(_RARE_TEXTS, _RARE_SHARE * corpus_size)) & (
-        F.col("n_parts") <= 2 * F.median("n_parts").over(part) + _RARE_PARTS
-    )
-    seeds = ngrams.join(counts, "ngram").withColumn("rare", rare).where("rare AND n_texts > 0")
-    return materialize_as_table(seeds.selectExpr("ngram", "part", "length", "position AS in_part"))
-
-
 def _passages(texts: DataFrame, hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words around each seed, far enough to hold any copy of its ``part``. Near seeds share one passage."""
     zones = lookup(hits, seeds, "ngram").withColumn("zone", F.expr("int(floor((position - in_part) / length))"))
@@ -126,7 +111,7 @@ def flag_contamination(
     of_texts = chunked_function(partial(_ngrams_of_texts, seed_words, HashFilter.of(ngrams.select("ngram"))), _NGRAMS)
     hits = materialize_as_table(texts.withColumn("ngrams", of_texts("text")).select("digest", F.inline("ngrams")))
 
-    pairs = lookup(_passages(texts, hits, _rare_seeds(ngrams, hits, documents.count())), parts, "part")
+    pairs = lookup(_passages(texts, hits, ngrams.withColumnRenamed("position", "in_part")), parts, "part")
     aligned = with_fields(pairs, chunked_function(align, "points int, start int, end int", 1 << 16)("words", "passage"))
     copies = aligned.withColumn("score", F.col("points") / (MATCH * F.size("words"))).where(
         (F.col("score") >= min_score) & (F.col("points") >= MATCH * min_words)

@@ -55,6 +55,14 @@ def test_scores_equal_those_of_aligning_everything(spark, either_size):
         assert (row.contaminated, row.score) == ((True, pytest.approx(score)) if score >= 0.7 else (False, None))
 
 
+@pytest.mark.parametrize("copies", [21, 1000])
+def test_an_edited_copy_is_found_however_many_texts_share_it(spark, copies):
+    item = prose(30, 1)
+    texts = [f"{prose(20, 100 + number)} {edited(item, range(3, 30, 4))}" for number in range(copies)]
+    rows = flag_contamination(documents_of(spark, enumerate(texts)), benchmark_of(spark, [(1, item)])).collect()
+    assert [(row.item_id, row.score) for row in rows] == [(1, 0.65)] * copies
+
+
 def test_odd_rows_long_items_and_a_leak_in_most_texts(spark):
     item, long_item, nameless = prose(30, 1), prose(420, 2), prose(20, 3)
     shouted = item.upper().replace("SS", "ß")
