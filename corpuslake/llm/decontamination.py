@@ -1,8 +1,12 @@
 """Finding copies of benchmark items in training texts, even when they have been edited.
 
-1. One pass finds where the word n-grams of the benchmark occur in the corpus.
-2. All are *seeds*, however many texts have them. Each joins a passage of a text to a part of an item.
-3. Smith-Waterman alignment of the two decides; it forgives replaced, added and missing words.
+After its first word, an alignment gains points only from *pairs*: two matched words that stand side by side
+or one word apart, both in the item and in the text. So the pairs that a passage shares with an item bound its points.
+
+1. One pass counts how often the pairs of the benchmark occur in the corpus.
+2. The rarer pairs of each part of an item are its *seeds*, and a second pass finds them. The others are taken to
+   be in every passage, so a passage is ruled out only if it cannot hold a copy. Counts affect the work alone.
+3. Smith-Waterman alignment of passage and part decides; it forgives replaced, added and missing words.
 
 Texts go by a digest rather than an id, so all copies of one are aligned once.
 """
@@ -13,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslake.llm.alignment import MATCH, align
-from corpuslake.llm.hashing import HashFilter, PrefixHashes
+from corpuslake.llm.alignment import GAP, MATCH, MISMATCH, align
+from corpuslake.llm.hashing import HashFilter, mix
 from corpuslake.llm.ragged import Ragged
+from corpuslake.llm.tallies import tally
 from corpuslake.llm.texts import Words, chunked_function, struct_of, text_of, unused_name, with_fields
 from corpuslake.operators.joins import lookup
 from corpuslake.runtime import materialize_as_table
@@ -26,29 +31,41 @@ from corpuslake.runtime import materialize_as_table
 # Longer items are compared in half-overlapping parts of this many words, which bounds each alignment.
 PART_WORDS = 100
 
-_NGRAMS = "array<struct<ngram: bigint, position: int>>"
+# The least that an edit costs, and the longest step from one matched word to the next that still gains points.
+_EDIT = -max(MISMATCH, GAP)
+_MAX_STEP = 1 + (MATCH - 1) // _EDIT
+# Pairs that are not looked for may stand for this share of a copy's points. More means fewer hits but more alignments.
+_GRANTED_SHARE = 2 / 3
+_PAIRS = "array<struct<pair: bigint, position: int, step: int>>"
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
     return Words.of(texts).hashes().to_lists()
 
 
-def _ngrams(words: Ragged, width: int, wanted: HashFilter | None = None) -> pa.Array:
-    hashes = PrefixHashes(words.values.view(np.uint64)).of_windows(width).view(np.int64)
-    starts = np.flatnonzero(wanted.may_hold(hashes)) if wanted else np.arange(len(hashes))
+def _pairs(words: Ragged, wanted: HashFilter | None = None) -> pa.Array:
+    values = words.values.view(np.uint64)
+    firsts = mix(values)
+    hashes = np.column_stack([firsts + np.roll(values, -1 - skip) for skip in range(_MAX_STEP)]).ravel().view(np.int64)
+    places = np.flatnonzero(wanted.may_hold(hashes)) if wanted else np.arange(len(hashes))
+    starts, steps = places // _MAX_STEP, places % _MAX_STEP + 1
     owners = np.searchsorted(words.offsets, starts, "right") - 1
-    whole = starts + width <= words.offsets[owners + 1]
-    starts, owners = starts[whole], owners[whole]
-    found = struct_of(ngram=hashes[starts], position=(starts - words.offsets[owners]).astype(np.int32))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, words.offsets), pa.int32()), found)
+    whole = starts + steps < words.offsets[owners + 1]
+    positions = (starts - words.offsets[owners]).astype(np.int32)
+    found = struct_of(pair=hashes[places[whole]], position=positions[whole], step=steps[whole].astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts[whole], words.offsets), pa.int32()), found)
+
+
+def _pairs_of_parts(words: pa.Array) -> pa.Array:
+    return _pairs(Ragged.of_lists(words))
 
 
-def _ngrams_of_parts(width: int, words: pa.Array) -> pa.Array:
-    return _ngrams(Ragged.of_lists(words), width)
+def _pairs_of_texts(wanted: HashFilter, texts: pa.Array) -> pa.Array:
+    return _pairs(Words.of(texts).hashes(), wanted)
 
 
-def _ngrams_of_texts(width: int, wanted: HashFilter, texts: pa.Array) -> pa.Array:
-    return _ngrams(Words.of(texts).hashes(), width, wanted)
+def _pair_hashes(wanted: HashFilter, texts: pa.Array) -> pa.Array:
+    return _pairs_of_texts(wanted, texts).flatten().field("pair")
 
 
 def _digest(text: Column) -> Column:
@@ -66,10 +83,43 @@ def _parts(benchmark: DataFrame, min_words: int) -> DataFrame:
     return materialize_as_table(distinct.withColumn("part", F.xxhash64("words")))
 
 
-def _passages(texts: DataFrame, hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The words around each seed, far enough to hold any copy of its ``part``. Near seeds share one passage."""
-    zones = lookup(hits, seeds, "ngram").withColumn("zone", F.expr("int(floor((position - in_part) / length))"))
-    bounds = F.expr("struct(part, greatest(zone - 1, 0) * length AS first, (zone + 3) * length AS last)")
+def _seeds(parts: DataFrame, texts: DataFrame, min_points: Column) -> DataFrame:
+    """The pairs of each part, but for those that begin at its most common places.
+
+    A copy spans at most ``reach`` words, and gains at least ``needed`` points, always some, from these seeds.
+    """
+    of_parts = chunked_function(_pairs_of_parts, _PAIRS)("words").alias("pairs")
+    pairs = parts.select("part", F.size("words").alias("length"), min_points.alias("min_points"), of_parts)
+    pairs = materialize_as_table(pairs.select("part", "length", "min_points", F.inline("pairs")))
+    counts = tally(texts.select("text"), partial(_pair_hashes, HashFilter.of(pairs.select("pair"))), "bigint")
+    counted = pairs.join(counts.toDF("pair", "n"), "pair", "left")
+    counted = counted.withColumn("uses", F.sum("n").over(Window.partitionBy("part", "position")))
+    rank = F.dense_rank().over(Window.partitionBy("part").orderBy(F.desc_nulls_last("uses"), "position"))
+    granted = F.floor(_GRANTED_SHARE * (F.col("min_points") - MATCH) / MATCH)
+    seeds = counted.withColumns({"rank": rank, "granted": granted}).where("rank > granted")
+    return materialize_as_table(
+        seeds.selectExpr(
+            "pair",
+            "part",
+            "position AS in_part",
+            "step AS step_in_part",
+            f"min_points - {MATCH} * (granted + 1) AS needed",
+            f"int(length + ({MATCH} * length - min_points) DIV {_EDIT}) AS reach",
+        )
+    )
+
+
+def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The passages with enough seeds for a copy of a ``part``. They overlap by half, so one holds any copy whole."""
+    of_texts = chunked_function(partial(_pairs_of_texts, HashFilter.of(seeds.select("pair"))), _PAIRS)
+    hits = materialize_as_table(texts.withColumn("pairs", of_texts("text")).select("digest", F.inline("pairs")))
+    zone = F.expr("explode(sequence(int(greatest(position DIV reach - 1, 0)), int(position DIV reach)))")
+    gain = MATCH - _EDIT * (F.greatest("step", "step_in_part") - 1)
+    keys = ["digest", "part", "zone", "reach", "needed"]
+    placed = lookup(hits, seeds, "pair").withColumn("zone", zone)
+    gains = placed.groupBy(*keys, "in_part").agg(F.max(gain).alias("gain"))
+    zones = gains.groupBy(*keys).agg(F.sum("gain").alias("gain")).where("gain >= needed")
+    bounds = F.expr("struct(part, zone * reach AS first, (zone + 2) * reach AS last)")
     wanted = materialize_as_table(zones.groupBy("digest").agg(F.collect_set(bounds).alias("bounds")))
     seeded = lookup(texts, wanted.select("digest"), "digest", "semi").distinct().join(wanted, "digest")
     worded = seeded.select("digest", "bounds", chunked_function(_word_lists, "array<bigint>")("text").alias("words"))
@@ -84,7 +134,6 @@ def flag_contamination(
     benchmark: DataFrame,
     *,
     min_score: float = 0.5,
-    seed_words: int = 3,
     min_words: int = 6,
     text: str = "text",
 ) -> DataFrame:
@@ -94,25 +143,21 @@ def flag_contamination(
     points of a verbatim one, of the item or of a part of a long item. A score of 0.5 is thus reached by half
     of an item, or by all of it with every third word replaced. A copy needs ``min_score`` and the points
     of ``min_words`` words. ``first_word`` and ``last_word`` say where it stands, counting from 1.
+    Flags and scores are those of aligning every text with every part, however the edits are spread.
 
     Ties go to the least ``item_id``. A null or empty text is clean, and a clean row has nulls for its copy.
     An item that is null or under ``min_words`` matches nothing; one without id matches like any other.
     Repeated rows get the same result, and an empty benchmark leaves all clean. The five new columns
     replace any of the same name, and all others pass through.
     """
-    if not (0 < min_score <= 1 and 0 < seed_words <= min_words <= PART_WORDS):
-        raise ValueError(f"min_score must be in (0, 1], and 0 < seed_words <= min_words <= {PART_WORDS}")
+    if not (0 < min_score <= 1 and 2 <= min_words <= PART_WORDS):
+        raise ValueError(f"min_score must be in (0, 1], and min_words from 2 to {PART_WORDS}")
     parts = _parts(benchmark, min_words)
-    of_parts = chunked_function(partial(_ngrams_of_parts, seed_words), _NGRAMS)("words").alias("ngrams")
-    ngrams = parts.select("part", F.size("words").alias("length"), of_parts)
-    ngrams = materialize_as_table(ngrams.select("part", "length", F.inline("ngrams")))
-
     texts = documents.select(text_of(text).alias("text")).withColumn("digest", _digest(F.col("text")))
-    of_texts = chunked_function(partial(_ngrams_of_texts, seed_words, HashFilter.of(ngrams.select("ngram"))), _NGRAMS)
-    hits = materialize_as_table(texts.withColumn("ngrams", of_texts("text")).select("digest", F.inline("ngrams")))
+    min_points = F.greatest(F.floor(min_score * MATCH * F.size("words")), F.lit(MATCH * min_words))
 
-    pairs = lookup(_passages(texts, hits, ngrams.withColumnRenamed("position", "in_part")), parts, "part")
-    aligned = with_fields(pairs, chunked_function(align, "points int, start int, end int", 1 << 16)("words", "passage"))
+    sides = lookup(_passages(texts, _seeds(parts, texts, min_points)), parts, "part")
+    aligned = with_fields(sides, chunked_function(align, "points int, start int, end int", 1 << 16)("words", "passage"))
     copies = aligned.withColumn("score", F.col("points") / (MATCH * F.size("words"))).where(
         (F.col("score") >= min_score) & (F.col("points") >= MATCH * min_words)
     )

@@ -55,6 +55,29 @@ def test_scores_equal_those_of_aligning_everything(spark, either_size):
         assert (row.contaminated, row.score) == ((True, pytest.approx(score)) if score >= 0.7 else (False, None))
 
 
+@pytest.mark.parametrize("min_score", [0.3, 0.5])
+def test_densely_edited_copies_score_as_when_aligning_everything(spark, min_score):
+    chance, copies = random.Random(3), []
+    items = [*(prose(length, length).split() for length in (6, 14, 30)), chance.choices("abc", k=20)]
+    for words in items:
+        for every in (1, 2, 3):
+            for kept, added in ((0, 0), (0, 1), (1, 1), (1, 2)):
+                edits = ([word] * kept + ["other"] * added for word in words)
+                pieces = [edit if (at + 1) % every == 0 else [words[at]] for at, edit in enumerate(edits)]
+                copies.append(sum(pieces, []))
+        for _ in range(40):
+            ways = ([[word], [], ["other"], [word, "other"]] for word in words)
+            copies.append(sum((chance.choices(way, [6, 1, 1, 2])[0] for way in ways), []))
+    texts = [" ".join([prose(chance.randint(0, 130), seed), *copy]) for seed, copy in enumerate(copies, 100)]
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    rows = flag_contamination(documents_of(spark, enumerate(texts)), benchmark, min_score=min_score).collect()
+    assert 50 < sum(row.contaminated for row in rows) < len(rows) == len(texts)
+    for row in rows:
+        aligned = [(plain_points(words, row.text.split()), len(words)) for words in items]
+        score = max((points / (2 * length) for points, length in aligned if points >= 12), default=0)
+        assert (row.contaminated, row.score) == ((True, pytest.approx(score)) if score >= min_score else (False, None))
+
+
 @pytest.mark.parametrize("copies", [21, 1000])
 def test_an_edited_copy_is_found_however_many_texts_share_it(spark, copies):
     item = prose(30, 1)
