@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import SparseRows, to_numpy
-from corpuslake.llm.hashing import LOW_BYTES, eight_bytes, top_bits
+from corpuslake.llm.hashing import LOW_BYTES, HashFilter, eight_bytes, top_bits
 from corpuslake.llm.positive_unlabeled import fit_positive_unlabeled, sigmoid
 from corpuslake.llm.ragged import Ragged
 from corpuslake.llm.samples import sample_texts
 from corpuslake.llm.tallies import tally
 from corpuslake.llm.texts import Words, chunked_function, struct_of, text_of
+from corpuslake.ml.vectorizers import check_model_size
+from corpuslake.operators.joins import lookup
 from corpuslake.runtime import materialize_as_table
 from corpuslake.sources.store import Store
 
@@ -50,6 +52,12 @@ def _terms_of_distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(firsts[firsts != 0])
 
 
+def _wanted_terms(wanted: HashFilter, texts: pa.Array) -> pa.Array:
+    """The terms of distinct words, with 0 for those that are not wanted, so that they still add to the total."""
+    terms = to_numpy(_terms_of_distinct_words(texts))
+    return pa.array(terms * wanted.may_hold(terms))
+
+
 def _densities(cues: np.ndarray, texts: pa.Array) -> SparseRows:
     """How often per hundred words each text has each of the sorted ``cues``."""
     words = Words.of(texts)
@@ -67,17 +75,30 @@ def _density_vectors(cues: np.ndarray, texts: pa.Array) -> pa.Array:
     return struct_of(indices=rows.by_row(rows.column.astype(np.int32)), values=rows.by_row(rows.value))
 
 
-def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that are most surprisingly common in the toxic texts, and the G statistic of each."""
-    tallies = (tally(texts, _terms_of_distinct_words, "bigint") for texts in (toxic, unlabeled))
-    among_toxic, among_all = map(materialize_as_table, tallies)
+def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
+    """Each text once. Only those whose hash repeats are compared."""
+    texts = rows.select(text_of(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    repeated = materialize_as_table(texts.groupBy("hash").count().where("count > 1").select("hash"))
+    alone, copies = (lookup(texts, repeated, "hash", how).select("text") for how in ("anti", "semi"))
+    return alone.union(copies.distinct())
+
+
+def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that are surprisingly common in the toxic texts, sorted, and the G statistic of each."""
+    among_toxic = materialize_as_table(tally(toxic, _terms_of_distinct_words, "bigint"))
+    sighted = among_toxic.where(F.col("n") >= _MIN_SIGHTINGS)
+    wanted = HashFilter.of(sighted.select("value"))
+    among_all = materialize_as_table(tally(unlabeled, partial(_wanted_terms, wanted), "bigint"))
     scale = F.try_divide(*(counts.agg(F.sum("n")).scalar() for counts in (among_toxic, among_all)))
-    terms = among_toxic.where(F.col("n") >= _MIN_SIGHTINGS).join(among_all.toDF("value", "usual"), "value", "left")
+    terms = sighted.join(among_all.toDF("value", "usual"), "value", "left")
     terms = terms.withColumn("expected", (F.coalesce("usual", F.lit(0)) + 0.5) * scale)
     terms = terms.withColumn("surprise", F.expr("2 * (n * ln(n / expected) - n + expected)"))
     min_lift = _MIN_ODDS_RATIO / (1 - prior + _MIN_ODDS_RATIO * prior)
     cues = terms.where((F.col("surprise") >= _SIGNIFICANT) & (F.col("n") >= min_lift * F.col("expected")))
-    cues = cues.orderBy(F.desc("surprise"), "value").limit(max_cues).toArrow().sort_by("value")
+    cues = materialize_as_table(cues.select("value", "surprise"))
+    n_cues = cues.count()
+    check_model_size(cues.sparkSession, 8 * n_cues, f"fitting {n_cues} cues")
+    cues = cues.toArrow().sort_by("value")
     return cues["value"].to_numpy(), cues["surprise"].to_numpy()
 
 
@@ -97,11 +118,12 @@ class ToxicityModel:
         prior: float,
         *,
         max_examples: int = 20_000,
-        max_cues: int = 4096,
         seed: int = 0,
         text: str = "text",
     ) -> ToxicityModel:
-        """Learn from at most ``max_examples`` distinct whole texts of each table.
+        """Find the cues in all distinct whole texts, and weigh them on at most ``max_examples`` of each table.
+
+        Every cue is kept, and more than fit in memory raise an error. One that no weighed text has gets no weight.
 
         ``prior`` is the share of the unlabeled texts that are believed to be toxic. If there is nothing to
         learn, as from an empty table or a prior of 0 or 1, the model gives every text the prior.
@@ -113,12 +135,12 @@ class ToxicityModel:
             examples = rows.select(F.lit(label).alias("label"), text_of(text).alias("text"))
             return materialize_as_table(sample_texts(examples, max_examples, seed))
 
-        known, unknown = sample(toxic, "toxic"), sample(unlabeled, "unlabeled")
-        cues, surprise = _cues(known.select("text"), unknown.select("text"), prior, max_cues)
+        cues, surprise = _cues(_distinct_texts(toxic, text), _distinct_texts(unlabeled, text), prior)
         if not len(cues) or prior in (0, 1):
             with np.errstate(divide="ignore"):
                 return cls(cues[:0], np.zeros(0), float(np.log(prior) - np.log(1 - prior)))
 
+        known, unknown = sample(toxic, "toxic"), sample(unlabeled, "unlabeled")
         to_vector = chunked_function(partial(_density_vectors, cues), "indices array<int>, values array<double>")
         examples = known.union(unknown).select((F.col("label") == "toxic").alias("toxic"), "draw", to_vector("text"))
         positive, _, vectors = examples.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")]).columns

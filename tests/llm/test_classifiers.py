@@ -119,6 +119,17 @@ def test_toxicity_is_learned_without_clean_labels(spark, store):
     assert 0 <= min(row.score for row in rows) <= max(row.score for row in rows if row.text not in toxic) < 0.3
 
 
+def test_all_cues_are_found_in_all_distinct_texts_whatever_the_sample(spark):
+    # Fifty groups of a hundred made-up insults. Each has four digits, and is two terms: a word and a beginning.
+    insults = [" ".join(f"{number:04}" for number in range(group, 5000, 50)) for group in range(50)]
+    toxic = [f"{insults[number % 50]} {'.' * number}" for number in range(200)]
+    unlabeled = documents_of(spark, enumerate([*toxic, *(prose(300, seed) for seed in range(800))]))
+    known = documents_of(spark, enumerate([*toxic, *["one text delivered again and again"] * 9]))
+    whole, sampled = (ToxicityModel.fit(known, unlabeled, 0.2, max_examples=most) for most in (1000, 20))
+    assert len(whole.cues) == 10_000 and np.array_equal(sampled.cues, whole.cues)
+    assert min(whole.predict(pa.array(insults)).to_pylist()) >= 0.7
+
+
 @pytest.mark.parametrize("prior", [0.0, 0.25, 1.0])
 def test_with_nothing_to_learn_every_text_gets_the_prior(spark, prior):
     documents = documents_of(spark, enumerate(ODD_TEXTS))
