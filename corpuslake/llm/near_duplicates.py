@@ -118,7 +118,7 @@ class _Comparison:
 
 def _components(texts: DataFrame, sketches: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     copies = _stars(sketches.select(*_TEXT, "digest"), "digest")
-    originals = sketches.join(copies, ["doc_id", "digest"], "anti")
+    originals = sketches.join(copies, [*_TEXT, "digest"], "anti")
     members = _stars(originals.select(*_TEXT, F.explode("buckets").alias("bucket")), "bucket")
     candidates = materialize_as_table(_edges(members).distinct())
 

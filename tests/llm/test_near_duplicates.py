@@ -69,6 +69,13 @@ def test_no_link_within_a_bucket_is_lost_to_its_star(spark, nothing_fits):
     assert all(truth[number] == truth[first] for number, first in enumerate(component))
 
 
+def test_a_set_that_its_least_id_has_in_two_spellings_keeps_its_near_copies(spark):
+    text = prose(120, 1, ["ka", "lo", "mi", "ne"])
+    documents = documents_of(spark, [(1, text), (1, text.upper()), (2, text), (3, edited(text, [60]))])
+    groups = sorted((row.doc_id, row.component_id) for row in near_duplicate_groups(documents).collect())
+    assert groups == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     one, other = prose(40, 1), prose(40, 2)
     rows = [(None, one), (None, one), (3, one), (3, one), (4, one), (4, other), (5, other), (6, None)]
