@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.tokens import WORD_PATTERN, matches
 from corpuslake.ml.classifiers import training_layout
+from corpuslake.ml.vectorizers import check_model_size
 from corpuslake.sources.store import Store
 
 WORD_CLASSES = ("noun", "verb", "adjective", "adverb", "other")
 
 _ENDING_LENGTHS = (1, 2, 3, 4)
 _PENALTY = 0.01
+_MIN_SIGHTINGS = 2
+# A clue takes the room of its text, and for each class that of a weight and of the twenty numbers that L-BFGS recalls.
+_NUMBERS_PER_CLUE = 8 + 21 * len(WORD_CLASSES)
 
 
 def _described(sentences: DataFrame, *kept: str) -> DataFrame:
@@ -47,7 +51,10 @@ class Tagger:
 
     @classmethod
     def fit(cls, sentences: DataFrame) -> Tagger:
-        """Learn from ``tokens``, arrays of ``word`` and ``word_class``. A token of no known class is only context."""
+        """Learn from ``tokens``, arrays of ``word`` and ``word_class``. A token of no known class is only context.
+
+        Every repeated clue is learned, and more than fit in memory raise an error.
+        """
         tokens = sentences.selectExpr(
             "transform(tokens, token -> lower(coalesce(token.word, ''))) AS tokens", "tokens.word_class AS classes"
         )
@@ -56,7 +63,11 @@ class Tagger:
         examples = _described(tokens.withColumn("label", label).where("label >= 0"), "label")
         if examples.limit(2).count() < 2:
             return cls(PipelineModel([]))
-        counter = CountVectorizer(inputCol="clues", outputCol="features", minDF=2).fit(examples)
+        sightings = examples.select(F.explode("clues").alias("clue")).groupBy("clue").count()
+        n_clues = sightings.where(F.col("count") >= _MIN_SIGHTINGS).count()
+        check_model_size(sentences.sparkSession, _NUMBERS_PER_CLUE * n_clues, f"a tagger of {n_clues} clues")
+        vectorizer = CountVectorizer(inputCol="clues", outputCol="features", minDF=_MIN_SIGHTINGS, vocabSize=n_clues)
+        counter = vectorizer.fit(examples)
         distinct = training_layout(counter.transform(examples.groupBy("clues", "label").count()), "clues", 64)
         learner = LogisticRegression(family="multinomial", regParam=_PENALTY, weightCol="count", tol=1e-4)
         return cls(PipelineModel([counter, learner.fit(distinct)]))
