@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.llm import warc
+from corpuslake.llm import mixing, warc
 from corpuslake.llm.bpe import BpeTokenizer
 from corpuslake.llm.decontamination import flag_contamination
-from corpuslake.llm.language_id import LanguageModel
+from corpuslake.llm.language_id import UNDETERMINED, LanguageModel
 from corpuslake.llm.near_duplicates import near_duplicate_groups
 from corpuslake.llm.neighbors import nearest_neighbors
+from corpuslake.llm.phrase_counts import count_phrases
+from corpuslake.llm.phrases import best_phrases, drop_nested, score_phrases
 from corpuslake.llm.repeats import remove_repeats
 from corpuslake.llm.sharding import assign_shards, shard_names, write_shards
+from corpuslake.llm.token_alignment import TokenAligner
 from corpuslake.llm.token_counts import UnigramVocabulary, count_tokens
+from corpuslake.llm.tokenizer_pair import TokenizerPair
 from corpuslake.llm.toxicity import ToxicityModel
-from corpuslake.operators.joins import lookup
+from corpuslake.operators.joins import lookup, salted_join
 from corpuslake.runtime import materialize_as_table
 from corpuslake.sources import filesystem, tables
 from corpuslake.sources.store import Store
@@ -30,7 +35,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-BPE_FILE, UNIGRAM_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BPE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,7 +111,7 @@ def token_digests() -> list[Column]:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Count the pieces of every document under the vocabulary and scores of a SentencePiece model."""
-    content = filesystem.read_bytes(spark, model_file or tokenizer_path(UNIGRAM_FILE))
+    content = filesystem.read_bytes(spark, model_file or tokenizer_path(PIECE_FILE))
     counted = count_tokens(read_table(spark, data_dir, "documents"), UnigramVocabulary.from_sentencepiece(content))
     return counted.select("doc_id", "n_tokens")
 
@@ -156,6 +161,77 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 20, query
     return nearest_neighbors(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
 
 
+def mixed_sources(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Sequence[float] = (5, 2, 1),
+    scale: float = 1.5,
+    max_repeats: float = 2.0,
+    seed: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Mix the sources, which take ``weights`` in turn, to 150% of their words, and tell how many each document gave.
+
+    Writes the ``sources`` with their targets and rates, and the ``mix`` itself, from which ``taken`` is read.
+    """
+    store = Store.for_job(spark, out_dir, "mixed_sources")
+    documents = read_table(spark, data_dir, "documents").withColumn("text_hash", F.xxhash64("text"))
+    document = F.struct("doc_id", "text_hash", "source").alias("document")
+    sizes = materialize_as_table(documents.select(document, mixing.word_count("text").alias("size")))
+    sources = mixing.weigh_in_turn(mixing.source_sizes(sizes, source="document.source"), weights)
+    sources = store.write("sources", mixing.repetition_rates(sources, scale=scale, max_repeats=max_repeats))
+    mixed = store.write("mix", mixing.mix(documents, sources, key=("doc_id", "text_hash"), seed=seed))
+
+    counted = salted_join(sizes, mixed.groupBy(document).agg(F.max("copy").alias("copies")), ["document"], "left")
+    targets = sources.select(F.struct("source").alias("of"), "source_size", "target")
+    return lookup(counted.withColumn("of", F.struct("document.source")), targets, "of").selectExpr(
+        "document.doc_id", "size", "source_size", "target", "size * coalesce(copies, 0) AS taken", "document.source"
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bpe_file: str | None = None,
+    piece_file: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and tell how usual its links are.
+
+    Writes both sides' ``tokens``, and ``link_counts``: in how many documents each pair of ids is linked.
+    """
+    store = Store.for_job(spark, out_dir, "tokenizer_alignment")
+    pair = TokenizerPair.load(spark, bpe_file or tokenizer_path(BPE_FILE), piece_file or tokenizer_path(PIECE_FILE))
+    documents = read_table(spark, data_dir, "documents").withColumn("row", F.monotonically_increasing_id())
+    tokens = store.write("tokens", pair.encode(documents).select("row", "doc_id", "a_ids", "b_ids"))
+    aligner = TokenAligner(*pair.token_lengths)
+    support = aligner.link_support(tokens, store.write("link_counts", aligner.link_counts(tokens)), "row")
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "a_links"}
+    sizes = (F.size(column).cast("bigint").alias(name) for name, column in lists.items())
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    joined = aligner.align(tokens).select("row", "doc_id", *sizes, digest).join(support.hint("merge"), "row")
+    return joined.select("doc_id", *lists, "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 30, k: int = 2000, out_dir: str | None = None
+) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best.
+
+    A phrase occurs ``a`` times among its language's ``n`` words, and the parts of its weakest cut ``l`` and ``r``
+    times. Writes ``phrase_counts``, those of all frequent words and phrases.
+    """
+    documents = read_table(spark, data_dir, "documents").fillna(UNDETERMINED, "lang")
+    counts = count_phrases(documents, min_count=min_count, group="lang")
+    counts = Store.for_job(spark, out_dir, "phrase_collocations").write("phrase_counts", counts)
+    scored = materialize_as_table(score_phrases(materialize_as_table(drop_nested(counts)), counts))
+    return best_phrases(scored, k).selectExpr(
+        "group AS lang", "rank", "phrase", "occurrences AS a", "`left` AS l", "`right` AS r", "total AS n", "score"
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -169,5 +245,8 @@ JOBS = {
         unigram_token_counts,
         document_shards,
         nearest_embeddings,
+        mixed_sources,
+        tokenizer_alignment,
+        phrase_collocations,
     )
 }

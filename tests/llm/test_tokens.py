@@ -45,7 +45,7 @@ def merges() -> Merges:
 
 
 def library_counts(texts: list[str | None]) -> list[int]:
-    pieces = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.UNIGRAM_FILE)))
+    pieces = SentencePieceProcessor(model_file=str(tokenizer_file(jobs.PIECE_FILE)))
     library = models.Unigram([(pieces.id_to_piece(n), pieces.get_score(n)) for n in range(len(pieces))], 0, True)
     return [len(library.tokenize(pieces.normalize(text or ""))) for text in texts]
 
@@ -121,7 +121,7 @@ def test_ties_and_unknown_characters_count_as_in_the_library(seed, byte_fallback
 
 def test_counts_with_odd_rows(spark):
     texts = [*ODD_TEXTS, *jumbles(500), prose(80_000, 1)]
-    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(jobs.UNIGRAM_FILE).read_bytes())
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(jobs.PIECE_FILE).read_bytes())
     documents = documents_of(spark, [*enumerate(texts), (None, "no id"), (4, "a")]).selectExpr("*", "'' AS n_tokens")
     rows = count_tokens(documents, vocabulary).collect()
     assert len(rows) == len(texts) + 2 and extras_survive(rows)
