@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from corpuslake.operators.sampling import DEFAULT_SEED
+from corpuslake.ml.ensembles import first_trees, with_running_scores
+from corpuslake.operators.sampling import DEFAULT_SEED, random_split
 from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 
@@ -35,7 +36,8 @@ MAX_ITERATIONS = 1000
 _HINGE_TOLERANCE = 1e-4
 _VALUES_WORTH_A_TASK = 1_000_000
 _MOST_VALUES_PER_TASK = 16_000_000
-_TREES_PER_PLAN = 25
+# Early stopping asks each round to lower the loss by this share, times the rate, so that all rates get equally far.
+_MIN_GAIN = 0.01
 
 
 def training_layout(rows: DataFrame, key: str, width: int) -> DataFrame:
@@ -44,7 +46,9 @@ def training_layout(rows: DataFrame, key: str, width: int) -> DataFrame:
     Spark ML samples by position, so this is what makes a fit the same on any cluster and for any input files.
     """
     values = rows.count() * width
-    partitions = max(1, math.isqrt(values // _VALUES_WORTH_A_TASK), math.ceil(values / _MOST_VALUES_PER_TASK))
+    # Every pass waits for its last task, and a power of two leaves no short last wave on most machines.
+    worthwhile = 1 << max(math.isqrt(values // _VALUES_WORTH_A_TASK).bit_length() - 1, 0)
+    partitions = max(worthwhile, math.ceil(values / _MOST_VALUES_PER_TASK))
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
@@ -83,19 +87,23 @@ class Classifier:
         """Add the probability of yes."""
         return self._with_output(rows, "probability", name, 0.5)
 
+    @property
+    def n_trees(self) -> int:
+        """The size of a tree ensemble."""
+        return self.model.getNumTrees if self.model else 0
+
     def scores_by_size(self, rows: DataFrame) -> DataFrame:
         """Of a tree ensemble: each row once for each number of ``trees``, with the ``score`` that so many add up to."""
         others = rows.drop("features").columns
         if self.model is None:
             return rows.select(*others, F.lit(1).alias("trees"), F.lit(0.0).alias("score"))
-        rows = _with_vectors(rows.select(F.struct(*others).alias("row"), "features", F.lit([0.0]).alias("sums")))
-        for number, (tree, weight) in enumerate(zip(self.model.trees, self.model.treeWeights), 1):
-            vote = vector_to_array("probability")[1] if isinstance(tree, ClassificationModel) else F.col("prediction")
-            sums = F.concat("sums", F.array(F.element_at("sums", -1) + weight * vote))
-            rows = tree.transform(rows).select("row", "features", sums.alias("sums"))
-            if number % _TREES_PER_PLAN == 0:
-                rows = materialize(rows)
-        return rows.select("row.*", F.posexplode_outer("sums").alias("trees", "score")).where("trees > 0")
+        wrapped = _with_vectors(rows.select(F.struct(*others).alias("row"), "features"))
+        sizes = with_running_scores(self.model, wrapped, "scores").select("row", F.posexplode_outer("scores"))
+        return sizes.selectExpr("row.*", "pos + 1 AS trees", "col AS score")
+
+    def after_rounds(self, rounds: int) -> Classifier:
+        """Of boosted trees: the classifier that a fit of fewer rounds would have given."""
+        return Classifier(first_trees(self.model, rounds)) if rounds < self.n_trees else self
 
     def save(self, store: Store, name: str) -> None:
         """Write the model in Spark's own format, as a pipeline of one stage."""
@@ -146,7 +154,11 @@ def fit_forest(rows: DataFrame, trees: int, depth: int = 8) -> Classifier:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. Rows are drawn per tree and features per node; ``balanced`` weighs both classes equally."""
+    """How to boost. Rows are drawn per tree and features per node; ``balanced`` weighs both classes equally.
+
+    With a ``stopping_share``, so many rows are held back by a hash of their ``id``, and ``rounds`` is a ceiling:
+    the fit ends before the first tree that hardly lowers their loss. Too few rows to split get a single tree.
+    """
 
     rounds: int
     depth: int
@@ -154,6 +166,9 @@ class Boosting:
     feature_share: float = 1.0
     row_share: float = 1.0
     balanced: bool = False
+    stopping_share: float = 0.0
+    min_leaf_rows: int = MIN_LEAF_ROWS
+    histogram_mb: int = 256
 
     def fit(self, rows: DataFrame) -> Classifier:
         """Gradient-boosted trees under log loss. Their margin is half the log odds."""
@@ -163,11 +178,19 @@ class Boosting:
             stepSize=self.rate,
             featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
-            minInstancesPerNode=MIN_LEAF_ROWS,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxMemoryInMB=self.histogram_mb,
             seed=DEFAULT_SEED,
         )
         if self.balanced:
             yes, no = rows.selectExpr("count_if(actual)", "count_if(NOT actual)").first()
             rows = rows.withColumn("weight", (yes + no) / 2 / F.when(F.col("actual"), yes).otherwise(no))
             estimator.setWeightCol("weight")
+        if self.stopping_share:
+            parts = {"held_back": self.stopping_share, "learned": 1 - self.stopping_share}
+            rows = rows.withColumn("held_back", random_split("id", parts) == "held_back")
+            if rows.selectExpr("any(held_back) AND NOT every(held_back)").first()[0]:
+                estimator.setParams(validationIndicatorCol="held_back", validationTol=_MIN_GAIN * self.rate)
+            else:
+                estimator.setMaxIter(1)
         return Classifier.fit(estimator, rows)
