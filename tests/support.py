@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
-from corpuslake.plans.messages.tuning import BOOSTING_RANGES
 from corpuslake.sources.tables import SCHEMAS
 
 # Treats every table as too large to broadcast, and keeps small shuffles in many partitions.
@@ -39,10 +38,7 @@ SMALLER_MODELS = {
     "review_liked_tf_idf_model": {"rounds": 12},
     "sms_balanced_scoring": {"max_rounds": 32},
     "sms_boosted_scoring": {"rounds": 8},
-    "sms_boosting_adaptive_search": {
-        "waves": (4, 2, 2),
-        "ranges": BOOSTING_RANGES | {"rounds": (2, 10), "depth": (1, 4)},
-    },
+    "sms_boosting_adaptive_search": {"waves": (4, 2, 2)},
     "sms_boosting_grid_search": {
         "grid": {"rounds": (2, 5), "depth": (1, 3), "rate": (0.3,), "feature_share": (0.6,), "row_share": (0.5,)}
     },

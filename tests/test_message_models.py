@@ -9,6 +9,7 @@ import pytest
 
 from corpuslake.ml.classifiers import Classifier
 from corpuslake.ml.kernel_bayes import KernelBayes
+from corpuslake.ml.validation import CrossValidation
 from corpuslake.plans import messages
 from corpuslake.plans.messages.tuning import BOOSTING_GRID, COSTS
 from corpuslake.plans.statements import statement
@@ -141,13 +142,18 @@ def test_boosting_grid_search(spark, data_dir, store):
     assert (model.getNumTrees, model.getMaxDepth()) == (best.rounds, best.depth)
 
 
-def test_boosting_adaptive_search(spark, data_dir, store):
-    opening, *guided = model_size(messages.sms_boosting_adaptive_search).get("waves", (10, 20))
-    found = run_job(messages.sms_boosting_adaptive_search, spark, data_dir, store.root).toPandas()
-    check_search(found, store, opening + sum(guided), 5)
+def test_boosting_adaptive_search_runs_all_its_trials_and_only_once(spark, data_dir, store, monkeypatch):
+    found = messages.sms_boosting_adaptive_search(spark, data_dir, store.root).toPandas()
+    best = check_search(found, store, 30, 5)
     phases = found.groupby("phase").auc
-    assert dict(phases.size()) == {"opening": opening, "guided": sum(guided)}
+    assert dict(phases.size()) == {"opening": 10, "guided": 20}
     assert phases.mean()["guided"] > phases.mean()["opening"]
+    by_trial = store.read("fold_results").toPandas().groupby("trial").mean()
+    assert np.allclose(by_trial.auc, found.auc) and np.allclose(by_trial.rounds, found.rounds, atol=0.5)
+    assert Classifier.load(store, "best_model").n_trees == store.read_json("best_setting")["rounds"] == best.rounds
+
+    monkeypatch.delattr(CrossValidation, "scores")
+    assert messages.sms_boosting_adaptive_search(spark, data_dir, store.root).toPandas().equals(found)
 
 
 def test_nearest_neighbors(spark, data_dir, points):
