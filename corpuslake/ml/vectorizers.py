@@ -15,9 +15,14 @@ from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 _BROADCASTS_PER_MODEL = 16
 
 
+def model_bytes(spark: SparkSession) -> int:
+    """The most that a model may take in one process."""
+    return _BROADCASTS_PER_MODEL * broadcast_limit(spark)
+
+
 def check_model_size(spark: SparkSession, numbers: int, what: str) -> None:
     """Raise before Spark ML is asked to hold more in one process, or to send more to executors, than is allowed."""
-    allowed = _BROADCASTS_PER_MODEL * broadcast_limit(spark)
+    allowed = model_bytes(spark)
     if 8 * numbers > allowed:
         raise ValueError(
             f"{what} would take {8 * numbers} bytes, and {allowed} are allowed: "

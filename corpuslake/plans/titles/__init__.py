@@ -5,6 +5,7 @@ from corpuslake.plans.titles.categories import (
     job_title_tokens,
     job_title_vectors,
     job_word_synonyms,
+    job_word_vectors,
 )
 
 __all__ = [
@@ -12,4 +13,5 @@ __all__ = [
     "job_title_tokens",
     "job_title_vectors",
     "job_word_synonyms",
+    "job_word_vectors",
 ]

@@ -139,8 +139,10 @@ def batch_function(function: Callable[..., pa.Array], result_type: str) -> Calla
     return F.arrow_udf(on_batch, result_type).asNondeterministic()
 
 
-def side_by_side(spark: SparkSession, tasks: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Any]:
-    """Run independent chains of short Spark jobs at the same time, so that they fill each other's gaps."""
-    with ThreadPoolExecutor(_MOST_SIDE_BY_SIDE) as pool:
+def side_by_side(
+    spark: SparkSession, tasks: Mapping[Hashable, Callable[[], Any]], most: int = _MOST_SIDE_BY_SIDE
+) -> dict[Hashable, Any]:
+    """Run independent chains of short Spark jobs, ``most`` at a time, so that they fill each other's gaps."""
+    with ThreadPoolExecutor(most) as pool:
         targets = [inheritable_thread_target(spark)(task) for task in tasks.values()]
         return dict(zip(tasks, pool.map(lambda target: target(), targets)))
