@@ -16,14 +16,16 @@ from corpuslake.sources.store import Store
 from corpuslake.sources.text_files import read_documents, read_lines
 
 
-def ingest_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load a folder of ``.txt`` transcripts as documents numbered from 1 in file name order.
+def ingest_folder(
+    spark: SparkSession, folder: str, out_dir: str | None = None, *, recursive: bool = False
+) -> DataFrame:
+    """Load a folder of ``.txt`` transcripts, or a whole tree, as documents numbered from 1 in file name order.
 
     Writes ``documents`` and ``words``, one row per word occurrence. Returns each document's
     numbers of characters, words and distinct words.
     """
     store = Store.for_job(spark, out_dir, "ingest_folder")
-    files = materialize(read_documents(spark, folder))
+    files = materialize(read_documents(spark, folder, recursive=recursive))
     # Only the names are sorted; the texts get their numbers by a join.
     numbers = number_rows(files.select("file_name"), ["file_name"], "speech_no")
     documents = store.write("documents", files.join(numbers, "file_name").select("speech_no", "file_name", "text"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -44,15 +43,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and size of each file in a folder of any size, fetched a page at a time."""
-    system, location = resolve(spark, folder)
-    listing = system.listStatusIterator(location)
-    while listing.hasNext():
-        if (status := listing.next()).isFile():
-            yield status.getPath().getName(), status.getLen()
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small new file, making its folder if needed."""
     system, location = resolve(spark, path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
@@ -13,17 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.runtime import new_folder, ship_package, small_table
+from corpuslake.runtime import ship_package
 from corpuslake.sources import filesystem
+from corpuslake.sources.manifest import file_manifest
+
+# Spark's file source keeps an index of all its files on the driver.
+MAX_INDEXED_FILES = 100_000
 
-_LISTING = "file_name string, size bigint"
-_NAMES_PER_PAGE = 100_000
 _BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 256 << 10
 # Names that Spark takes for hidden or unfinished files, or that Hadoop cannot open.
 _UNUSUAL_NAME = r"^[_.]|:|\._COPYING_$"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_TEXT = "make_valid_utf8(string(content)) AS text"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,44 +39,47 @@ def _read_ordinary(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     files = spark.read.load(pattern, "binaryFile", pathGlobFilter=f"*{ending}", recursiveFileLookup=True)
     depth = len(PurePosixPath(urlsplit(filesystem.qualified(spark, folder)).path).parts)
     on_top = F.regexp_count(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("/")) == depth
-    return files.where(on_top & ~F.col("_metadata.file_name").rlike(_UNUSUAL_NAME)).selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS text"
-    )
+    ordinary = files.where(on_top & ~F.col("_metadata.file_name").rlike(_UNUSUAL_NAME))
+    return ordinary.selectExpr("substring_index(path, '/', -1) AS file_name", _TEXT)
 
 
 def _read_named(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = filesystem.open_folder(uri)
     for batch in batches:
-        system, root = filesystem.open_folder(uri)
         for name in batch["file_name"].to_pylist():
             with system.open_input_file(f"{root}/{name}") as stream:
-                yield pa.record_batch({"file_name": [name], "text": [stream.readall().decode("utf-8", "replace")]})
-
-
-def read_documents(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
-    """One row per UTF-8 file in ``folder`` whose name ends in ``suffix``: ``file_name``, ``text``.
+                yield pa.record_batch({"file_name": [name], "content": [stream.readall()]})
 
-    Line breaks and byte order marks are kept, and subfolders are left out. Spark's file source reads
-    the contents. It passes over empty files and unusual names, which would shift every later document
-    number, so those alone are listed into a table page by page, and tasks read them by name.
-    """
-    documents = _read_ordinary(spark, folder, suffix)
-    passed_over = (
-        (name, size)
-        for name, size in filesystem.files_in(spark, folder)
-        if name.endswith(suffix) and (size == 0 or re.search(_UNUSUAL_NAME, name))
-    )
-    names, cost = new_folder(spark, "listing"), 0
-    while page := list(islice(passed_over, _NAMES_PER_PAGE)):
-        small_table(spark, page, _LISTING).coalesce(1).write.mode("append").parquet(names)
-        cost += sum(size + _OPEN_COST for _, size in page if size)
-    if not filesystem.exists(spark, names):
-        return documents
 
-    listing = spark.read.schema(_LISTING).parquet(names)
-    documents = documents.union(listing.where("size = 0").selectExpr("file_name", "'' AS text"))
-    if not cost:
+def read_listed(manifest: DataFrame, folder: str) -> DataFrame:
+    """The ``file_name`` and ``text`` of any rows of a folder's :func:`file_manifest`, read by name in even tasks."""
+    spark, filled = manifest.sparkSession, manifest.where("size > 0")
+    documents = manifest.where("size = 0").selectExpr("file_name", "'' AS text")
+    if not (cost := filled.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0]):
         return documents
     ship_package()
-    unusual = listing.where("size > 0").repartition(cost // _BYTES_PER_TASK + 1, "file_name")
     read = partial(_read_named, filesystem.qualified(spark, folder))
-    return documents.union(unusual.mapInArrow(read, "file_name string, text string"))
+    tasks = filled.repartition(cost // _BYTES_PER_TASK + 1, "file_name")
+    return documents.union(tasks.mapInArrow(read, "file_name string, content binary").selectExpr("file_name", _TEXT))
+
+
+def read_documents(
+    spark: SparkSession,
+    folder: str,
+    suffix: str = ".txt",
+    *,
+    recursive: bool = False,
+    max_indexed_files: int = MAX_INDEXED_FILES,
+) -> DataFrame:
+    """One row per UTF-8 file in ``folder`` whose name ends in ``suffix``: ``file_name``, ``text``.
+
+    Line breaks and byte order marks are kept. Subfolders are left out unless ``recursive``, and then a name is the
+    path below ``folder``. Executors list the files. Spark's file source reads a flat folder of up to
+    ``max_indexed_files``, but for the empty files and unusual names that it passes over. All else is read by name.
+    """
+    manifest = file_manifest(spark, folder, recursive=recursive)
+    wanted = manifest.where(F.col("file_name").endswith(suffix))
+    if recursive or manifest.count() > max_indexed_files:
+        return read_listed(wanted, folder)
+    passed_over = wanted.where((F.col("size") == 0) | F.col("file_name").rlike(_UNUSUAL_NAME))
+    return _read_ordinary(spark, folder, suffix).union(read_listed(passed_over, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 
 from corpuslake.__main__ import main
@@ -12,7 +13,9 @@ from corpuslake.plans.catalog import JOBS
 from corpuslake.plans.reviews import review_csv_ingest
 from corpuslake.plans.speeches.ingest import file_top_words, ingest_folder
 from corpuslake.runtime import shared_folder
+from corpuslake.sources import manifest
 from corpuslake.sources.csv_files import read_csv, write_csv
+from corpuslake.sources.manifest import file_manifest
 from corpuslake.sources.store import Store
 from corpuslake.sources.text_files import read_documents
 from tests.support import plan_of, rows_of
@@ -63,6 +66,46 @@ def test_ordinary_files_are_read_by_spark_alone_and_subfolders_left_out(spark, t
     ]
 
 
+def test_executors_list_a_tree_with_its_empty_and_hidden_files(spark, tmp_path):
+    folder = tmp_path / "my talks"
+    files = {f"{place}{name}": text for place in ("", "_2023/", "2024/may=1/.deep/") for name, text in FILES.items()}
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    (folder / "nothing").mkdir()
+    as_on_other_systems = manifest._entries(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "my talks/")
+    assert dict(as_on_other_systems) == dict(manifest._entries(LocalFileSystem(), str(folder)))
+
+    (folder / "loop").symlink_to(folder)
+    sizes = sorted((name, len(text.encode())) for name, text in files.items())
+    assert rows_of(file_manifest(spark, str(folder), recursive=True)) == sizes
+    assert rows_of(file_manifest(spark, str(folder))) == [row for row in sizes if "/" not in row[0]]
+    texts = sorted((name, text) for name, text in files.items() if name.endswith(".txt"))
+    assert rows_of(read_documents(spark, str(folder), recursive=True)) == texts
+    numbered = ingest_folder(spark, str(folder), recursive=True).select("speech_no", "file_name")
+    assert rows_of(numbered) == list(enumerate(dict(texts), 1))
+    with pytest.raises(FileNotFoundError):
+        file_manifest(spark, str(tmp_path / "missing"))
+
+
+def test_a_large_folder_gives_the_same_documents_without_an_index_or_a_call_per_file(spark, tmp_path, monkeypatch):
+    def calls_and_documents(**options):
+        with monkeypatch.context() as patch:
+            calls, client = [], spark.sparkContext._gateway._gateway_client
+            send = client.send_command
+            patch.setattr(client, "send_command", lambda *given, **named: calls.append(1) or send(*given, **named))
+            documents = read_documents(spark, str(tmp_path), **options)
+        return len(calls), documents
+
+    # The broken byte is made up for the test.
+    contents = {name: text.encode() for name, text in FILES.items()} | {"broken.txt": b"one \xff two"}
+    for name, content in (contents | {f"{number}.txt": b"x" * (number % 2) for number in range(5000)}).items():
+        (tmp_path / name).write_bytes(content)
+    (calls, indexed), (fewer_calls, by_name) = calls_and_documents(), calls_and_documents(max_indexed_files=100)
+    assert max(calls, fewer_calls) < 2500 and "binaryFile" not in plan_of(by_name)
+    assert rows_of(by_name) == rows_of(indexed) and by_name.count() == 5005
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert ingest_folder(spark, str(tmp_path)).isEmpty()
 
