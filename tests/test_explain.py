@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpuslake.ml.explain import Explainer
-from corpuslake.ml.explain_text import explain_words
+from corpuslake.ml.explain_text import Masks, altered_copies, explain_words, local_weights
 from corpuslake.ml.tabular import fit_encoder
 from tests.support import rows_of
 
@@ -78,3 +80,35 @@ def test_word_weights_recover_a_linear_model(spark):
     assert list(np.sign(found.weight[:4])) == [1, -1, 1, 1]
     assert found.p_label[1, 1] == pytest.approx(1 / (1 + np.exp(-2.2)))
     assert found.p_without[1, 1] == pytest.approx(1 / (1 + np.exp(0.8)))
+
+
+def test_masks_worked_out_again_are_those_of_the_copies_and_give_the_exact_ridge_fit(spark):
+    words = [f"w{number}" for number in range(300)]
+    frame = spark.createDataFrame([(1, words + words[:9])], "id int, tokens array<string>")
+    copies = altered_copies(frame.selectExpr("*", "tokens AS terms"), "id", 256, seed=3).toArrow().sort_by("copy")
+    masks = Masks.of(copies)
+    kept = np.vstack([block for _, block in masks])
+    assert kept.shape == (901, 300) and kept[0].all()
+    assert np.array_equal(kept, [np.isin(words, terms) for terms in copies["terms"].to_pylist()])
+
+    p = 1 / (1 + np.exp(-kept @ np.random.default_rng(0).normal(0, 0.2, 300)))
+    closeness = np.exp(-0.5 * ((1 - np.sqrt(kept.mean(axis=1))) / 0.25) ** 2)
+    design = np.column_stack([kept, np.ones(len(kept))])
+    products = design.T @ (design * closeness[:, None]) + np.diag([0.01] * 300 + [0])
+    exact = np.linalg.solve(products, design.T @ (closeness * p))[:-1]
+    assert local_weights(masks, p) == pytest.approx(exact, abs=2e-5)
+
+
+@pytest.mark.slow
+def test_twenty_thousand_words_are_weighed_in_a_few_megabytes():
+    random = np.random.default_rng(0)
+    salts, factors, shifts = (random.integers(2**32, size=size, dtype=np.uint32) for size in (20_000, 60_000, 60_000))
+    masks = Masks(salts, factors, shifts, (2**32 * (1 - np.sqrt(random.random(60_000)))).astype(np.uint32))
+    effects = np.zeros(20_000)
+    effects[[7, 19_999]] = 0.3, -0.1
+    p = np.concatenate([0.5 + kept @ effects for _, kept in masks])
+    tracemalloc.start()
+    weights = local_weights(masks, p)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20 and weights == pytest.approx(effects, abs=1e-3)
