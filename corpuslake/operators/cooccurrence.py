@@ -21,6 +21,7 @@ from corpuslake.functions.arrays import to_numpy
 from corpuslake.functions.statistics import phi
 from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
 from corpuslake.operators.matrices import vectorize
+from corpuslake.operators.postings import shared_documents
 from corpuslake.operators.vocabulary import vocabulary
 from corpuslake.runtime import materialize, materialize_as_table, parallelism, ship_package
 
@@ -125,9 +126,15 @@ def _with_both(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     return pairs
 
 
+def most_pairs(documents: DataFrame) -> float:
+    """About the most ordered pairs that the arrays ``terms`` can make: by their lengths, or by their vocabulary."""
+    terms = documents.selectExpr("posexplode(array_distinct(terms)) AS (pos, term)")
+    return terms.selectExpr("least(sum(2D * pos), pow(approx_count_distinct(term), 2))").first()[0]
+
+
 def pair_counts(documents: DataFrame, key: str) -> DataFrame:
-    """For each unordered pair of different values in the arrays ``terms``, the ``n`` documents holding both."""
-    documents = materialize(documents.select(key, F.array_distinct("terms").alias("terms")))
+    """For each unordered pair of different values in the stored arrays ``terms``, the ``n`` documents holding both."""
+    documents = documents.select(key, "terms")
     terms = _numbered(documents.select(F.explode("terms").alias("term")).distinct())
     rows = vectorize(documents, terms, key).withColumn("cells", F.expr("transform(cells, c -> struct(c.id AS term))"))
     return _with_both(cross_products(materialize(rows), key), terms).selectExpr("term1 AS item1", "term2 AS item2", "n")
@@ -158,14 +165,6 @@ def _prefix_pairs(cells: DataFrame, total: int, threshold: float) -> DataFrame:
     return cross_products(materialize(openings), "document")
 
 
-def _recounted(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Some materialized pairs, with ``n`` as the number of all documents that hold both items."""
-    items = ["item1", "item2"]
-    asked = lookup(cells.selectExpr("document", "id AS item1"), pairs.select(items), "item1")
-    shared = asked.join(cells.selectExpr("document", "id AS item2").hint("merge"), ["document", "item2"], "semi")
-    return shared.groupBy(items).agg(F.count("*").alias("n")).join(pairs.drop("n"), items)
-
-
 def correlated_terms(documents: DataFrame, key: str, min_count: int, threshold: float) -> DataFrame:
     """Unordered pairs whose presence in the arrays ``terms`` has ``phi`` above a threshold, with ``n_both``.
 
@@ -173,6 +172,7 @@ def correlated_terms(documents: DataFrame, key: str, min_count: int, threshold:
     Two filters rule pairs out without counting them, and lose none. phi is at most the square root
     of the ratio of two terms' odds of being in a document (Xiong et al., 2004), so supports must be
     alike. And the terms must meet among the shortest of their documents (Bayardo et al., 2007).
+    The pairs that are left are counted exactly on bitmaps of their terms' documents.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -187,5 +187,6 @@ def correlated_terms(documents: DataFrame, key: str, min_count: int, threshold:
     # Any other correlated pair shares no document beyond its prefixes, so its count is complete.
     promising = (F.col("doc_count1") <= _COMMON_SHARE * total) & (F.col("n") >= _meetings("doc_count1"))
     candidates = _with_both(_prefix_pairs(cells, total, threshold), terms).where(promising | (strength > threshold))
-    scored = _recounted(materialize_as_table(candidates), cells).withColumn("phi", strength)
+    candidates = materialize_as_table(candidates.drop("n"))
+    scored = shared_documents(candidates, cells).join(candidates, ["item1", "item2"]).withColumn("phi", strength)
     return scored.where(F.col("phi") > threshold).selectExpr("term1 AS item1", "term2 AS item2", "n AS n_both", "phi")

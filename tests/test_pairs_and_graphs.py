@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from corpuslake.operators import cooccurrence, graphs
+from corpuslake.operators import cooccurrence, graphs, postings
 from corpuslake.operators.neighbors import METRICS, approximate_neighbors, nearest_neighbors
 from corpuslake.plans.documents import approx_nearest_vectors
 from tests.support import read_pandas, rows_of, settings_changed
@@ -57,6 +57,20 @@ def test_prefixes_lose_no_pair_that_meets_only_in_the_longest_documents(spark, e
     assert found == [(pair, present[:, pair].all(axis=1).sum()) for pair in strong]
 
 
+def test_bitmaps_count_shared_documents_over_many_blocks_and_stripes(spark, matrix, either_size, monkeypatch):
+    monkeypatch.setattr(postings, "_WORDS_PER_BLOCK", 2)
+    monkeypatch.setattr(postings, "_PAIRS_PER_TILE", 300)
+    # Documents come in runs, as the partitions of a table number them. Term 40 is in none.
+    numbers, present = np.arange(120) % 70 * 3 + (np.arange(120) // 70 << 33), np.pad(matrix > 0, [(0, 0), (0, 1)])
+    cells = [(int(numbers[row]), int(term)) for row, term in np.argwhere(present)]
+    pairs = [(first, second) for first in range(41) for second in range(41) if (first + 2 * second) % 3]
+    found = postings.shared_documents(
+        spark.createDataFrame(pairs, "item1 long, item2 long"), spark.createDataFrame(cells, "document long, id long")
+    )
+    shared = present.T.astype(int) @ present
+    assert rows_of(found) == [(*pair, shared[pair]) for pair in pairs if shared[pair]]
+
+
 def test_components_of_a_scattered_chain_a_hub_and_a_loop(spark, either_size):
     chain = np.random.default_rng(1).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (2000, 2000)]
