@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.operators.cooccurrence import both_orders, correlated_terms, pair_counts
+from corpuslake.operators.cooccurrence import both_orders, correlated_terms, most_pairs, pair_counts
 from corpuslake.operators.frequency import count_by
 from corpuslake.plans.speeches.inputs import KEY, word_arrays
 from corpuslake.plans.word_lists import all_stop_words
+from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 
-_PAIR_BUCKETS = 16
+_PAIRS_PER_BUCKET = 20_000_000
+# Up to so many buckets, every task writes a file to each. Beyond that, pairs are first gathered by bucket.
+_MOST_FILES_PER_TASK = 16
 
 
 def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(_PAIR_BUCKETS))
+    return F.pmod(F.hash(word), "n_buckets")
 
 
 def companions(word_pairs: DataFrame, word: str) -> DataFrame:
     """Look a word up in a stored pair table. Only its bucket is opened, and of that only the pages that hold it."""
-    return word_pairs.where((F.col("bucket") == _bucket(F.lit(word))) & (F.col("item1") == word)).drop("bucket")
+    found = word_pairs.where((F.col("bucket") == _bucket(F.lit(word))) & (F.col("item1") == word))
+    return found.drop("n_buckets", "bucket")
 
 
 def word_pair_counts(
@@ -28,13 +34,19 @@ def word_pair_counts(
 ) -> DataFrame:
     """The companions of one content word, with the number of speeches they share with it.
 
-    Writes ``word_pairs``, the symmetric table of all content words that share a speech, and
-    answers from it; :func:`companions` looks up further words there.
+    Writes ``word_pairs``, the symmetric table of all content words that share a speech, in as many buckets as
+    its size calls for, and answers from it; :func:`companions` looks up further words there.
     """
     store = Store.for_job(spark, out_dir, "word_pair_counts")
-    content = all_stop_words(spark, data_dir).drop_from_arrays(word_arrays(spark, data_dir), KEY, "terms")
-    pairs = both_orders(pair_counts(content, KEY)).withColumn("bucket", _bucket(F.col("item1")))
-    return companions(store.write("word_pairs", pairs.sortWithinPartitions("bucket", "item1"), ["bucket"]), word)
+    distinct = word_arrays(spark, data_dir).withColumn("terms", F.array_distinct("terms"))
+    content = materialize(all_stop_words(spark, data_dir).drop_from_arrays(distinct, KEY, "terms"))
+    n_buckets = max(math.ceil(most_pairs(content) / _PAIRS_PER_BUCKET), 1)
+    pairs = both_orders(pair_counts(content, KEY)).withColumn("n_buckets", F.lit(n_buckets))
+    pairs = pairs.withColumn("bucket", _bucket(F.col("item1")))
+    if n_buckets > _MOST_FILES_PER_TASK:
+        pairs = pairs.hint("rebalance", F.col("bucket"))
+    folders = ["n_buckets", "bucket"]
+    return companions(store.write("word_pairs", pairs.sortWithinPartitions(*folders, "item1"), folders), word)
 
 
 def word_phi_graph(
