@@ -82,21 +82,30 @@ def expand(matrix: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     return lookup(cells, dictionary.select("index", "term"), "index").select(key, "term", "n")
 
 
+def wide_name(index: int, term: str) -> str:
+    """The name of a term's count column, quoted for Spark.
+
+    It is like ``w1_able``, by number and term, so that it clashes neither with other columns nor with terms that
+    Spark would take for the same.
+    """
+    return "`{}`".format(f"w{index + 1}_{term}".replace("`", "``"))
+
+
 def to_wide(rows: DataFrame, known: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """Replace the ``cells`` of a :func:`vectorize` result by one zero-filled count column per term.
+    """Replace the ``cells`` of a :func:`vectorize` result by one zero-filled count column per ``known`` term.
 
-    ``known`` numbers the terms by ``index`` from 0. Columns are named like ``w1_able``, by number and term,
-    so that they clash neither with other columns nor with terms that Spark would take for the same.
+    The vocabulary numbers its terms by ``index`` from 0, in code point order, and ``known`` is any run of them.
     """
-    terms = [term for _, term in sorted(known.select("index", "term").take(max_columns + 1))]
+    terms = sorted(known.select("index", "term").take(max_columns + 1))
     if len(terms) > max_columns:
-        raise ValueError(f"more than {max_columns} terms: keep this matrix as sparse rows")
+        raise ValueError(f"more than {max_columns} terms: keep this matrix as sparse rows or as a WideTable")
+    first = terms[0][0] if terms else 0
+    own = F.filter("cells", lambda cell: cell["index"].between(first, first + len(terms) - 1))
     # Each count follows the zeros that lie between it and the cell before.
-    gap = "int(cell.index - coalesce(get(cells, at - 1).index, -1) - 1)"
+    gap = f"int(cell.index - coalesce(get(cells, at - 1).index + 1, {first}))"
     filled = f"flatten(transform(cells, (cell, at) -> array_repeat(0, {gap}) || array(int(cell.n))))"
-    dense = rows.withColumn("cells", F.expr(filled))
-    names = (f"w{number}_{term}".replace("`", "``") for number, term in enumerate(terms, 1))
-    counts = (f"coalesce(get(cells, {at}), 0) AS `{name}`" for at, name in enumerate(names))
+    dense = rows.withColumn("cells", own).withColumn("cells", F.expr(filled))
+    counts = (f"coalesce(get(cells, {index - first}), 0) AS {wide_name(index, term)}" for index, term in terms)
     return dense.selectExpr(*rows.drop("cells").columns, *counts)
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.operators.matrices import to_wide
+from corpuslake.operators.wide_tables import WideTable
 from corpuslake.operators.word_lists import WordList
 from corpuslake.plans.reviews.inputs import KEY, MIN_COUNT
 from corpuslake.plans.reviews.vocabulary import bags_of_words
@@ -46,24 +44,13 @@ def word_columns_from_csv(
 ) -> DataFrame:
     """Read CSV files of reviews and store a modeling table with one count column per frequent informative word.
 
-    Writes ``vocabulary`` and ``word_columns``. Returns the figures of each word's column as stored: its
-    ``total``, and the numbers of reviews with the word and without it.
+    Writes ``vocabulary``, and ``word_columns`` as a :class:`WideTable` of any width. Returns the figures of each
+    word's column as stored: its ``total``, and the numbers of reviews with the word and without it.
     """
     store, record = Store.for_job(spark, out_dir, "word_columns_from_csv"), (KEY, "clothing_id", "age", "rating")
     records = materialize(read_csv(spark, folder, SCHEMAS["reviews"]).select(*record, "review_text").distinct())
     rows, known = bags_of_words(records, stop_words, min_count, store)
-    counts = store.write("word_columns", to_wide(rows, known)).drop(*record)
-
-    # Grouped, so that a table without rows has no summary instead of an undefined one.
-    as_vector = array_to_vector(F.array("*").cast("array<int>"))
-    summary = Summarizer.metrics("sum", "numNonZeros", "count").summary(as_vector)
-    figures = counts.groupBy(F.lit("all")).agg(summary.alias("of"))
-    by_column = F.arrays_zip(vector_to_array("of.sum").alias("total"), vector_to_array("of.numNonZeros").alias("n"))
-    columns = figures.select("of.count", F.posexplode(by_column).alias("index", "col"))
-    return columns.join(known, "index").selectExpr(
-        "term AS word",
-        "int(index) + 1 AS column_no",
-        "bigint(round(col.total)) AS total",
-        "bigint(col.n) AS n_reviews",
-        "count - n_reviews AS n_zero",
+    figures = WideTable.write(store, "word_columns", materialize(rows), known, KEY).figures()
+    return figures.selectExpr(
+        "term AS word", "int(index) + 1 AS column_no", "total", "n_positive AS n_reviews", "n_zero"
     )
