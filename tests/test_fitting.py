@@ -76,13 +76,17 @@ def test_each_row_is_scored_once_per_repeat_by_a_fit_that_has_not_seen_it(spark)
     assert (scores.score == scores.setting).all() and not scores.seen.any() and set(scores.fold) == {1, 2, 3}
 
 
-@pytest.mark.parametrize("learner", [fit_logistic, partial(fit_svm, cost=0.01)], ids=["logistic", "svm"])
-def test_one_linear_fit_for_all_folds_equals_a_fit_for_each(spark, learner):
+@pytest.mark.parametrize(
+    ("learner", "tolerance"),
+    [(fit_logistic, 0.01), (partial(fit_svm, cost=0.01), 0.01), (partial(fit_svm, cost=5), 0.02)],
+    ids=["logistic", "soft svm", "hard svm"],
+)
+def test_one_linear_fit_for_all_folds_equals_a_fit_for_each(spark, learner, tolerance):
     validation = CrossValidation(folds=2, repeats=2)
     rows = validation.assign(table_of(spark, X * [1, 10, 100, 0.1, 1] + RANDOM.random(X.shape) * [1, 1, 1, 0, 0]))
     together, apart = validation.linear_scores(rows, [learner]), validation.scores(rows, [margins_of(learner)])
     both = together.toPandas().merge(apart.toPandas(), on=["id", "actual", "setting", "repeat_no", "fold", "converged"])
-    assert len(both) == 2 * len(Y) and np.abs(both.score_x - both.score_y).mean() < 0.01
+    assert len(both) == 2 * len(Y) and np.abs(both.score_x - both.score_y).mean() < tolerance
 
 
 def test_a_kernel_bayes_member_learns_nothing_from_its_held_out_rows(spark):
