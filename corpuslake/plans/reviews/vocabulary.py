@@ -14,6 +14,7 @@ from corpuslake.functions.values import utc_month, whole_number
 from corpuslake.ml.word_classes import Tagger
 from corpuslake.operators.collocations import collocation_test
 from corpuslake.operators.frequency import count_by, log_histogram
+from corpuslake.operators.joins import lookup
 from corpuslake.operators.matrices import vectorize
 from corpuslake.operators.sketches import distinct_so_far, frequent_items
 from corpuslake.operators.tokenize import bigram_rows, informative, word_rows, words_in_context
@@ -28,6 +29,11 @@ from corpuslake.sources.tables import read_spread
 from corpuslake.streaming.monthly_vocabulary import MonthlyVocabulary
 
 
+def _frequent_words(records: DataFrame, stop_words: WordList, min_count: int) -> DataFrame:
+    tokens = informative(word_rows(records, "review_text"), stop_words, "word")
+    return count_by(tokens, F.col("word").alias("term")).where(F.col("n") >= min_count)
+
+
 def bags_of_words(
     records: DataFrame, stop_words: WordList, min_count: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
@@ -35,9 +41,7 @@ def bags_of_words(
 
     Ages become numbers, and reviews without such a word are left out. Writes ``vocabulary``.
     """
-    tokens = informative(word_rows(records, "review_text"), stop_words, "word")
-    frequent = count_by(tokens, F.col("word").alias("term")).where(F.col("n") >= min_count)
-    known = store.write("vocabulary", numbered(frequent)).drop("n")
+    known = store.write("vocabulary", numbered(_frequent_words(records, stop_words, min_count))).drop("n")
     typed = records.withColumns({"age": whole_number("age"), "terms": words("review_text")}).drop("review_text")
     return vectorize(typed, known, KEY).where("size(cells) > 0"), known
 
@@ -79,15 +83,19 @@ def review_collocations(
     return tested
 
 
-def review_word_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each occurrence of an informative word, tagged as noun, verb, adjective, adverb or other.
+def review_word_classes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Each occurrence of a frequent informative word, tagged as noun, verb, adjective, adverb or other.
 
     The tagger learns from the table ``tagged_sentences``, and is written as ``tagger``.
     """
     tagger = Tagger.fit(read_spread(spark, data_dir, "tagged_sentences"))
     tagger.save(Store.for_job(spark, out_dir, "review_word_classes"))
-    tagged = tagger.tag(reviews(spark, data_dir, "review_text"), KEY, "review_text")
-    return informative(tagged, all_stop_words(spark, data_dir), "word")
+    records = materialize(reviews(spark, data_dir, "review_text"))
+    known = materialize(_frequent_words(records, all_stop_words(spark, data_dir), min_count).selectExpr("term AS word"))
+    tagged = tagger.tag(records, KEY, "review_text")
+    return lookup(tagged, known, "word", "semi").select(tagged.columns)
 
 
 def frequency_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
