@@ -14,6 +14,8 @@ from corpuslake.functions.tokens import distinct_sentences, is_informative, tall
 from corpuslake.functions.values import ColumnOrName
 from corpuslake.operators.word_lists import WordList
 
+MIN_STEM_LENGTH = 3
+
 
 def _others(documents: DataFrame, text: str) -> list[str]:
     return [column for column in documents.columns if column != text]
@@ -74,8 +76,14 @@ def term_counts(documents: DataFrame, key: str, terms: ColumnOrName, name: str =
     return documents.select(key, F.inline(tally(terms)).alias(name, "n", "tf"))
 
 
-def stem_arrays(documents: DataFrame, key: str, text: str, stop_words: WordList, min_length: int = 3) -> DataFrame:
+def clean_arrays(documents: DataFrame, key: str, text: str, stop_words: WordList) -> DataFrame:
+    """Replace the text by the array ``terms``: its cleaned words that are no stop words."""
+    return stop_words.drop_from_arrays(documents.withColumn("terms", clean_words(text)).drop(text), key, "terms")
+
+
+def stem_arrays(
+    documents: DataFrame, key: str, text: str, stop_words: WordList, min_length: int = MIN_STEM_LENGTH
+) -> DataFrame:
     """Replace the text by the array ``terms``: the stems of its cleaned words that are no stop words."""
-    cleaned = stop_words.drop_from_arrays(documents.withColumn("terms", clean_words(text)).drop(text), key, "terms")
-    stems = cleaned.withColumn("terms", all_stemmed("terms"))
+    stems = clean_arrays(documents, key, text, stop_words).withColumn("terms", all_stemmed("terms"))
     return stems.withColumn("terms", F.expr(f"filter(terms, term -> length(term) >= {min_length})"))

@@ -17,7 +17,7 @@ from corpuslake.plans.speeches.frequency import (
     word_share_by_speech,
     zipf_curve,
 )
-from corpuslake.plans.speeches.matrices import sparse_matrix_round_trip, speech_term_matrix
+from corpuslake.plans.speeches.matrices import sparse_matrix_round_trip, speech_stem_completion, speech_term_matrix
 from corpuslake.plans.speeches.sentiment import (
     emotion_totals,
     lexicon_coverage,
@@ -27,6 +27,7 @@ from corpuslake.plans.speeches.sentiment import (
     speech_sentiment_report,
     top_sentiment_words,
 )
+from corpuslake.plans.speeches.topics import speech_topic_model
 from corpuslake.plans.speeches.word_pairs import word_pair_counts, word_phi_graph
 
 __all__ = [
@@ -43,9 +44,11 @@ __all__ = [
     "speech_lengths",
     "speech_sentences",
     "speech_sentiment_report",
+    "speech_stem_completion",
     "speech_term_matrix",
     "speech_tf_idf_report",
     "speech_tokens",
+    "speech_topic_model",
     "top_bigrams_by_speech",
     "top_content_words",
     "top_sentiment_words",

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslake.operators.frequency import row_count
+from corpuslake.functions.stemming import stemmed
+from corpuslake.operators.completion import complete_stems
+from corpuslake.operators.frequency import count_by, row_count
+from corpuslake.operators.joins import lookup
 from corpuslake.operators.matrices import expand, vectorize
-from corpuslake.operators.tokenize import stem_arrays, term_counts
+from corpuslake.operators.tokenize import MIN_STEM_LENGTH, clean_arrays, stem_arrays, term_counts
 from corpuslake.operators.vocabulary import numbered
 from corpuslake.plans.speeches.inputs import KEY, speeches, word_arrays, word_totals
 from corpuslake.plans.word_lists import basic_stop_words
+from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 from corpuslake.sources.tables import read_table
 
@@ -32,6 +36,23 @@ def speech_term_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     return matrix
 
 
+def speech_stem_completion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each term of the stemmed matrix with its count, completed to the most frequent word that begins with it.
+
+    Any cleaned word of the speeches may complete a term, whatever its own stem. Writes that ``dictionary``, the
+    ``completions``, and the ``matrix`` with each term's completion.
+    """
+    store = Store.for_job(spark, out_dir, "speech_stem_completion")
+    corpus = speeches(spark, data_dir), KEY, "text", basic_stop_words(spark, data_dir, SPOKEN_FILLERS)
+    dictionary = store.write("dictionary", count_by(clean_arrays(*corpus).selectExpr("explode(terms) AS word"), "word"))
+    stems = dictionary.withColumn("term", stemmed("word")).where(F.length("term") >= MIN_STEM_LENGTH)
+    totals = materialize(stems.groupBy("term").agg(F.sum("n").alias("n")))
+    completions = store.write("completions", complete_stems(totals, dictionary))
+    cells = lookup(term_counts(stem_arrays(*corpus), KEY, "terms"), completions.select("term", "completion"), "term")
+    store.write("matrix", cells.select(KEY, "term", "completion", "n"))
+    return completions
+
+
 def sparse_matrix_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each speech's word counts as a sparse row over a dictionary of all words.
 

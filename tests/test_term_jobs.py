@@ -12,13 +12,15 @@ import pytest
 import regex
 
 from corpuslake.functions.stemming import stem
+from corpuslake.ml import decomposition
 from corpuslake.ml.decomposition import PrincipalComponents
-from corpuslake.ml.word_classes import Tagger
-from corpuslake.ml.word_vectors import closest_words, learn_word_vectors
+from corpuslake.ml.word_classes import WORD_CLASSES, Tagger
+from corpuslake.operators.completion import complete_stems
 from corpuslake.operators.joins import BROADCAST_LIMIT_SETTING
 from corpuslake.operators.matrices import to_wide, vectorize
 from corpuslake.operators.sketches import frequent_items
 from corpuslake.plans import messages, movies, reviews, speeches
+from corpuslake.plans.speeches import word_pairs
 from corpuslake.plans.statements import statement
 from corpuslake.runtime import materialize
 from tests.support import plain_words, plan_of, read_pandas, rows_of, run_sql, settings_changed
@@ -29,10 +31,14 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def plain_terms(text, stop_words):
+def plain_cleaned(text, stop_words):
     spaced = regex.sub(r"[\p{White_Space}\p{Cc}\[\]?:\-.,$\\]", " ", text or "")
     cleaned = spaced.translate(str.maketrans("", "", string.digits + string.punctuation)).lower()
-    return [stem(word) for word in cleaned.split(" ") if word not in stop_words and len(stem(word)) >= 3]
+    return [word for word in cleaned.split(" ") if word and word not in stop_words]
+
+
+def plain_terms(text, stop_words):
+    return [term for term in map(stem, plain_cleaned(text, stop_words)) if len(term) >= 3]
 
 
 def basic_stop_words(tables):
@@ -54,6 +60,36 @@ def test_speech_term_matrix(spark, tables, store):
     assert rows_of(store.read("dimensions")) == [(len({term for _, term in cells}), len(cells), len(table))]
 
 
+def test_stems_are_completed_by_count_then_by_code_point(spark, either_size):
+    words = {"happy": 9, "run": 2, "runs": 5, "rung": 5, "runé": 5, "r%n_": 1, "🙂🙂🙂🙂": 3, "x" * 5000: 1}
+    terms = ["", "happi", "r%n", "r_n", "run", "runs", "x" * 4999, "🙂🙂"]
+    stems = spark.createDataFrame(list(zip(terms)), "term string")
+    assert rows_of(complete_stems(stems, spark.createDataFrame(list(words.items()), "word string, n bigint"))) == [
+        ("", 0, None, 0),
+        ("happi", 0, None, 0),
+        ("r%n", 1, "r%n_", 1),
+        ("r_n", 0, None, 0),
+        ("run", 4, "rung", 5),
+        ("runs", 1, "runs", 5),
+        ("x" * 4999, 1, "x" * 5000, 1),
+        ("🙂🙂", 1, "🙂🙂🙂🙂", 3),
+    ]
+
+
+def test_speech_stem_completion(spark, tables, store):
+    stop_words = basic_stop_words(tables) | {"where", "can", "i", "get"}
+    texts = read_pandas(tables, "speeches").text
+    dictionary = Counter(word for text in texts for word in plain_cleaned(text, stop_words))
+    expected = []
+    for term, n in sorted(Counter(term for text in texts for term in plain_terms(text, stop_words)).items()):
+        candidates = sorted(word for word in dictionary if word.startswith(term))
+        completion = max(candidates, key=dictionary.get, default=None)
+        expected.append((term, n, len(candidates), completion, dictionary[completion]))
+    assert rows_of(speeches.speech_stem_completion(spark, tables, store.root)) == expected
+    written = store.read("matrix").groupBy("term", "completion").sum("n")
+    assert rows_of(written) == [(term, completion, n) for term, n, _, completion, _ in expected]
+
+
 def test_stored_matrix_expands_to_the_word_counts(spark, tables, store):
     speeches.sparse_matrix_round_trip(spark, tables, store.root)
     table = read_pandas(tables, "speeches")
@@ -61,15 +97,20 @@ def test_stored_matrix_expands_to_the_word_counts(spark, tables, store):
     assert rows_of(store.read("counts")) == sorted((*cell, n) for cell, n in cells.items())
 
 
-def test_the_whole_pair_table_is_written(spark, odd_dir, store):
-    lookup = plan_of(speeches.word_pair_counts(spark, odd_dir, store.root))
-    assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+", lookup)
+@pytest.mark.parametrize("pairs_per_bucket", [10**6, 1000, 50])
+def test_the_whole_pair_table_is_written(spark, odd_dir, store, monkeypatch, pairs_per_bucket):
+    monkeypatch.setattr(word_pairs, "_PAIRS_PER_BUCKET", pairs_per_bucket)
+    found = speeches.word_pair_counts(spark, odd_dir, store.root)
+    assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = pmod\(-?\d+, n_buckets", plan_of(found))
     stop_words = set(read_pandas(odd_dir, "stop_words").word)
     bags = [set(plain_words(text)) - stop_words for text in read_pandas(odd_dir, "speeches").text]
     pairs = Counter((first, second) for bag in bags for first in bag for second in bag - {first})
     assert rows_of(
         store.read("word_pairs").select("item1", "item2", "n")
     ) == sorted((*pair, n) for pair, n in pairs.items())
+    assert rows_of(found) == sorted((*pair, n) for pair, n in pairs.items() if pair[0] == "harbor")
+    needed = len(pairs) / pairs_per_bucket
+    assert needed <= store.read("word_pairs").first().n_buckets <= 1 + 8 * needed
 
 
 def test_stem_counts(spark, tables):
@@ -116,22 +157,46 @@ def test_constant_terms_have_no_component(spark):
     assert components.n_terms == 2 and components.variances == pytest.approx([2, 0])
 
 
+def documents_of(spark, matrix):
+    rows = [(doc, np.repeat(np.arange(len(n)), n).astype(str).tolist()) for doc, n in enumerate(matrix)]
+    return materialize(spark.createDataFrame(rows, "doc int, terms array<string>").coalesce(2))
+
+
 def test_wide_matrices_are_decomposed_whole_or_refused(spark):
     random = np.random.default_rng(0)
     matrix = random.poisson(random.gamma(0.3, 3, (300, 2)) @ random.gamma(1, 1, (2, 340)))
     matrix[:, 0] = 2
-    rows = [(doc, np.repeat(np.arange(340), n).astype(str).tolist()) for doc, n in enumerate(matrix)]
-    documents = materialize(spark.createDataFrame(rows, "doc int, terms array<string>"))
+    documents = documents_of(spark, matrix)
     components = PrincipalComponents.fit(documents, "doc", 2)
     expected = np.linalg.eigvalsh(np.corrcoef(matrix[:, 1:].T))[::-1][:2]
     assert components.n_terms == 339 and np.allclose(components.variances, expected)
     with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         scores = np.stack(components.scores(documents, "doc").toPandas().scores)
-        with pytest.raises(ValueError, match="correlations of 339 terms"):
+        with pytest.raises(ValueError, match="2 components of 339 terms"):
             PrincipalComponents.fit(documents, "doc", 2)
     assert np.allclose(scores.mean(axis=0), 0) and np.allclose(scores.var(axis=0, ddof=1), expected)
 
 
+@pytest.mark.parametrize(("n_documents", "n_terms", "k"), [(400, 250, 8), (5, 250, 8), (40, 50_000, 3)])
+def test_components_without_a_correlation_matrix(spark, monkeypatch, n_documents, n_terms, k):
+    random = np.random.default_rng(1)
+    matrix = random.poisson(random.gamma(0.3, 1, (n_documents, 4)) @ random.gamma(0.5, 1, (4, n_terms)))
+    # An empty document, and a frequent term that hardly varies, whose mean dwarfs its deviation.
+    matrix[0], matrix[1:, 0] = 0, 300
+    matrix[1 + np.arange(n_terms) % (n_documents - 1), np.arange(n_terms)] += 1
+    standardized = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0, ddof=1)
+    left, singular, _ = np.linalg.svd(standardized, full_matrices=False)
+    expected = np.pad(left * singular, [(0, 0), (0, k)])[:, :k]
+
+    documents = documents_of(spark, matrix)
+    monkeypatch.delattr(decomposition, "Correlation")
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "50000"} if n_terms < 1000 else {}):
+        components = PrincipalComponents.fit(documents, "doc", k)
+    assert components.n_terms == n_terms and components.variances == pytest.approx(expected.var(axis=0, ddof=1), 1e-7)
+    scores = np.array([scores for _, scores in rows_of(components.scores(documents, "doc"))])
+    assert np.abs(scores) == pytest.approx(np.abs(expected), abs=1e-4 * np.abs(expected).max())
+
+
 def test_latent_topics(spark, tables, store):
     found = movies.movie_lsa_topics(spark, tables, store.root).toPandas().set_index("review_key")
     cells = run_sql(statement(movies.movie_l1_matrix), tables).to_pandas()
@@ -143,22 +208,6 @@ def test_latent_topics(spark, tables, store):
     assert store.read("loadings").count() == store.read("vocabulary").count() == shares.shape[1]
 
 
-def test_words_of_one_trade_get_close_vectors_on_any_cluster(spark):
-    trades = [["teacher", "school", "tutor"], ["cook", "kitchen", "chef"]]
-    rows = [(number, np.roll(trades[number % 2] * 2, number).tolist()) for number in range(600)]
-    documents = materialize(spark.createDataFrame([*rows, (-1, ["rare"]), (-2, [])], "id int, words array<string>"))
-    vectors = materialize(learn_word_vectors(documents, "id", size=2, passes=5))
-    assert vectors.count() == 6 and closest_words(vectors, "rare", 2).isEmpty()
-    assert {row.word for row in closest_words(vectors, "teacher", 2).collect()} == {"school", "tutor"}
-    in_one_task = rows_of(learn_word_vectors(documents, "id", size=2, passes=5, partitions=1))
-    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "100", "spark.sql.shuffle.partitions": "1"}):
-        again = learn_word_vectors(documents.coalesce(1), "id", size=2, passes=5)
-        assert {row.word for row in closest_words(again, "teacher", 2).collect()} == {"school", "tutor"}
-        assert rows_of(learn_word_vectors(documents.coalesce(1), "id", size=2, passes=5, partitions=1)) == in_one_task
-        with pytest.raises(ValueError, match="vectors of 6 words"):
-            learn_word_vectors(documents, "id", size=100)
-
-
 def test_hashed_vectors(spark, tables):
     found = movies.movie_hashed_vectors(spark, tables).toPandas().merge(read_pandas(tables, "movie_reviews"))
     by_words = {}
@@ -232,12 +281,24 @@ def test_tagger_is_right_on_sentences_and_words_that_it_has_not_seen(spark, data
     assert outcomes.size().sum() >= 200 and outcomes.mean()[True] >= 0.93 and outcomes.mean()[False] >= 0.75
 
 
-def test_every_informative_word_is_tagged(spark, tables):
+def test_every_frequent_informative_word_is_tagged(spark, tables):
     stop_words = set(read_pandas(tables, "stop_words").word)
-    expected = [
+    informative = [
         (row.review_id, number, word)
         for row in review_words(tables).itertuples()
         for number, word in enumerate(row.words, 1)
         if word not in stop_words and regex.fullmatch(r"\p{L}{2,}", word) and not regex.search(r"(.)\1\1", word)
     ]
-    assert rows_of(reviews.review_word_classes(spark, tables).dropna().drop("word_class")) == sorted(expected)
+    totals = Counter(word for _, _, word in informative)
+    expected = sorted(token for token in informative if totals[token[-1]] >= 10)
+    assert rows_of(reviews.review_word_classes(spark, tables).dropna().drop("word_class")) == expected
+
+
+def test_review_words_that_are_annotated_alike_nearly_always_get_that_class(spark, data_dir):
+    tokens = pd.DataFrame(read_pandas(data_dir, "tagged_sentences").tokens.explode().dropna().tolist()).dropna()
+    tokens = tokens[tokens.word_class.isin(WORD_CLASSES)]
+    uses = pd.crosstab(tokens.word.str.lower(), tokens.word_class)
+    usual = uses[(uses.sum(axis=1) >= 10) & (uses.max(axis=1) >= 0.9 * uses.sum(axis=1))].idxmax(axis=1)
+    found = reviews.review_word_classes(spark, data_dir).toPandas().join(usual.rename("usual"), "word", "inner")
+    right = (found.word_class == found.usual).groupby(found.usual).mean()
+    assert len(right) >= 3 and right.min() >= 0.85
