@@ -19,20 +19,24 @@ import pyarrow.compute as pc
 from corpuslake.functions.arrays import to_lists
 from corpuslake.llm.hashing import PrefixHashes, mix
 from corpuslake.llm.ragged import Ragged, offsets_of, ranges, run_offsets
-from corpuslake.llm.texts import Words, struct_of, translate
+from corpuslake.llm.texts import Words, by_pieces, struct_of, translate
 
 _IN_WORD = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _MOST_BINS = 512
 
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    lowered = Ragged.of_bytes(pc.ascii_lower(texts))
+    return Words.of_runs(lowered, translate(lowered.values, _IN_WORD).view(bool)).hashes()
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words.
 
     Words are parted by ASCII white space, and A to Z are lower-cased. A text with fewer words is one
     shingle, and a text without words has none.
     """
-    lowered = Ragged.of_bytes(pc.ascii_lower(texts))
-    words = Words.of_runs(lowered, translate(lowered.values, _IN_WORD).view(bool)).hashes()
+    words = by_pieces(_word_hashes, texts)
     widths = np.minimum(words.lengths, width)
     counts = np.where(widths > 0, words.lengths - widths + 1, 0)
     starts = ranges(words.offsets[:-1], counts)

@@ -31,6 +31,7 @@ SEGMENT = pa.schema(
 )
 
 _WINDOWS_PER_PIECE = 4
+_WINDOWS_AT_ONCE = 1 << 19
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -48,15 +49,24 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def find_segments(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, anchor and end of all segments, as positions in ``texts.values``. Each window is in just one."""
+def _anchor_runs(data: np.ndarray, first: int, window: int) -> np.ndarray:
+    """Among a bounded number of windows from ``first`` on: each one that brings a new anchor, and that anchor."""
     length = anchor_length(window)
-    hashes = PrefixHashes(texts.values).of_windows(length)
+    hashes = PrefixHashes(data[first : first + _WINDOWS_AT_ONCE + window - 1]).of_windows(length)
     # With the position in the low half, a minimum also says where it is, and ties go to the left.
     placed = (hashes & ~np.uint64(_LOW_HALF)) | np.arange(len(hashes), dtype=np.uint64)
     least = _sliding_minimum(placed, window - length + 1)
-    runs = run_offsets(least)
-    anchors = (least[runs[:-1]] & _LOW_HALF).astype(np.int64)
+    runs = run_offsets(least)[:-1]
+    return first + np.array([runs, (least[runs] & _LOW_HALF).astype(np.int64)])
+
+
+def find_segments(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, anchor and end of all segments, as positions in ``texts.values``. Each window is in just one."""
+    n_windows = max(len(texts.values) - window + 1, 0)
+    steps = range(0, n_windows + 1, _WINDOWS_AT_ONCE)
+    firsts, anchors = np.hstack([_anchor_runs(texts.values, first, window) for first in steps])
+    changes = run_offsets(anchors)[:-1]
+    runs, anchors = np.append(firsts[changes], n_windows), anchors[changes]
     owners = np.searchsorted(texts.offsets, anchors, "right") - 1
     starts = np.maximum(runs[:-1], texts.offsets[owners])
     ends = np.minimum(runs[1:] - 1 + window, texts.offsets[owners + 1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import to_numpy
 from corpuslake.llm.hashing import hash_spans
-from corpuslake.llm.ragged import Ragged, slices
+from corpuslake.llm.ragged import Ragged, offsets_of, slices
 from corpuslake.llm.workers import prepare_workers, release_memory
 
 # Small enough for the working arrays of a chunk to stay in the processor's caches.
 CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 64
 _UNCLASSIFIED = 255
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def text_of(column: str) -> Column:
@@ -50,6 +52,8 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.Array:
 
 
 def _sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.zeros(len(column), np.int64)
     lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
     return to_numpy(lengths.fill_null(0)).astype(np.int64)
 
@@ -76,6 +80,22 @@ def chunked_function(
     return F.arrow_udf(by_chunk, result_type).asNondeterministic()
 
 
+def by_pieces(function: Callable[[pa.Array], Ragged], texts: pa.Array, cut: re.Pattern = _WHITE_SPACE) -> Ragged:
+    """What ``function`` finds in each text, for which it gets a long one in pieces that begin where ``cut`` matches."""
+    content, borders = Ragged.of_bytes(texts), []
+    for long in np.flatnonzero(content.lengths > 2 * CHUNK_BYTES):
+        place, end = content.offsets[long : long + 2]
+        while match := cut.search(content.values, place + CHUNK_BYTES, end):
+            borders.append(place := match.start())
+    if not borders:
+        return function(texts)
+    pieces = Ragged(content.values, np.sort(np.append(content.offsets, borders))).to_binary().view(pa.string())
+    found = [function(pieces[part]) for part in chunks(pieces)]
+    firsts = np.arange(len(content.offsets)) + np.searchsorted(borders, content.offsets)
+    offsets = offsets_of(np.concatenate([part.lengths for part in found]))
+    return Ragged(np.concatenate([part.values for part in found]), offsets[firsts])
+
+
 def translate(data: np.ndarray, table: bytes) -> np.ndarray:
     """Each byte replaced by its entry in a table of 256."""
     return np.frombuffer(bytearray(data).translate(table), np.uint8)
@@ -90,6 +110,14 @@ class CharacterClasses:
         self._ascii = bytes(classify(chr(point)) for point in range(128)).ljust(256, b"\0")
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
+        if len(data) <= 2 * CHUNK_BYTES:
+            return self._of_characters(data)
+        cuts = np.arange(CHUNK_BYTES, len(data), CHUNK_BYTES)
+        for _ in range(3):
+            cuts -= data[cuts] & 0xC0 == 0x80
+        return np.concatenate([self._of_characters(part) for part in np.split(data, cuts)])
+
+    def _of_characters(self, data: np.ndarray) -> np.ndarray:
         leads = np.flatnonzero(data >= 0xC0)
         sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
         points = data[leads] & (0x7F >> sizes)
@@ -104,14 +132,22 @@ class CharacterClasses:
         return classes
 
 
-SEPARATOR, LETTER, MARK, NUMBER = range(4)
+SEPARATOR, LETTER, MARK, NUMBER, UNSPACED = range(5)
+
+# How the Unicode names of the characters begin whose scripts put no spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 def _category(character: str) -> int:
     return {"L": LETTER, "M": MARK, "N": NUMBER}.get(unicodedata.category(character)[0], SEPARATOR)
 
 
-categories = CharacterClasses(_category)
+def _category_or_unspaced(character: str) -> int:
+    category = _category(character)
+    return UNSPACED if category and unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else category
+
+
+categories, _word_categories = CharacterClasses(_category), CharacterClasses(_category_or_unspaced)
 
 
 @dataclass(frozen=True)
@@ -124,20 +160,28 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of_runs(cls, texts: Ragged, inside: np.ndarray) -> Words:
-        """The longest runs of bytes for which ``inside`` holds, within each text."""
+    def of_runs(cls, texts: Ragged, inside: np.ndarray, alone: np.ndarray | None = None) -> Words:
+        """The longest runs of bytes within each text that are ``inside``, but for characters that stand ``alone``."""
         border = np.zeros(len(inside) + 1, bool)
         border[texts.offsets] = True
         border[1:-1] |= inside[1:] != inside[:-1]
+        if alone is not None and alone.any():
+            border[1:-1] |= (alone[1:] | alone[:-1]) & (texts.values[1:] & 0xC0 != 0x80)
         starts, ends = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside) + 1
         return cls(texts.values, starts, ends, np.searchsorted(starts, texts.offsets))
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """The lower-cased runs of letters, accents and digits."""
+        """The lower-cased runs of letters, accents and digits. In a script without spaces, each character is one."""
         lowered = Ragged.of_bytes(pc.utf8_lower(texts))
-        return cls.of_runs(lowered, categories(lowered.values) != SEPARATOR)
+        kinds = _word_categories(lowered.values)
+        return cls.of_runs(lowered, kinds != SEPARATOR, kinds == UNSPACED)
 
     def hashes(self) -> Ragged:
         """Each text as the hashes of its words."""
         return Ragged(hash_spans(self.data, self.starts, self.ends), self.offsets)
+
+
+def word_hashes(texts: pa.Array) -> Ragged:
+    """Each text as the hashes of its :class:`Words`."""
+    return by_pieces(lambda pieces: Words.of(pieces).hashes(), texts)
