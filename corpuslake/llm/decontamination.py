@@ -7,6 +7,7 @@ or one word apart, both in the item and in the text. So the pairs that a passage
 2. The rarer pairs of each part of an item are its *seeds*, and a second pass finds them. The others are taken to
    be in every passage, so a passage is ruled out only if it cannot hold a copy. Counts affect the work alone.
 3. Smith-Waterman alignment of passage and part decides; it forgives replaced, added and missing words.
+4. The parts that a text has of one item are put together again, to tell how much of the whole it holds.
 
 Texts go by a digest rather than an id, so all copies of one are aligned once.
 """
@@ -24,7 +25,7 @@ from corpuslake.llm.alignment import GAP, MATCH, MISMATCH, align
 from corpuslake.llm.hashing import HashFilter, mix
 from corpuslake.llm.ragged import Ragged
 from corpuslake.llm.tallies import tally
-from corpuslake.llm.texts import Words, chunked_function, struct_of, text_of, unused_name, with_fields
+from corpuslake.llm.texts import chunked_function, struct_of, text_of, unused_name, with_fields, word_hashes
 from corpuslake.operators.joins import lookup
 from corpuslake.runtime import materialize_as_table
 
@@ -40,62 +41,73 @@ _PAIRS = "array<struct<pair: bigint, position: int, step: int>>"
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
-    return Words.of(texts).hashes().to_lists()
+    return word_hashes(texts).to_lists()
 
 
-def _pairs(words: Ragged, wanted: HashFilter | None = None) -> pa.Array:
+def _pairs(words: Ragged, steps: range, wanted: HashFilter | None = None) -> pa.Array:
+    """The pairs of words that are so many ``steps`` apart. At step 0, a word is paired with itself."""
     values = words.values.view(np.uint64)
     firsts = mix(values)
-    hashes = np.column_stack([firsts + np.roll(values, -1 - skip) for skip in range(_MAX_STEP)]).ravel().view(np.int64)
+    hashes = np.column_stack([firsts + np.roll(values, -step) for step in steps]).ravel().view(np.int64)
     places = np.flatnonzero(wanted.may_hold(hashes)) if wanted else np.arange(len(hashes))
-    starts, steps = places // _MAX_STEP, places % _MAX_STEP + 1
+    starts, step = places // len(steps), places % len(steps) + steps.start
     owners = np.searchsorted(words.offsets, starts, "right") - 1
-    whole = starts + steps < words.offsets[owners + 1]
+    whole = starts + step < words.offsets[owners + 1]
     positions = (starts - words.offsets[owners]).astype(np.int32)
-    found = struct_of(pair=hashes[places[whole]], position=positions[whole], step=steps[whole].astype(np.int32))
+    found = struct_of(pair=hashes[places[whole]], position=positions[whole], step=step[whole].astype(np.int32))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts[whole], words.offsets), pa.int32()), found)
 
 
-def _pairs_of_parts(words: pa.Array) -> pa.Array:
-    return _pairs(Ragged.of_lists(words))
+def _pairs_of_parts(steps: range, words: pa.Array) -> pa.Array:
+    return _pairs(Ragged.of_lists(words), steps)
 
 
-def _pairs_of_texts(wanted: HashFilter, texts: pa.Array) -> pa.Array:
-    return _pairs(Words.of(texts).hashes(), wanted)
+def _pairs_of_texts(steps: range, wanted: HashFilter, texts: pa.Array) -> pa.Array:
+    return _pairs(word_hashes(texts), steps, wanted)
 
 
-def _pair_hashes(wanted: HashFilter, texts: pa.Array) -> pa.Array:
-    return _pairs_of_texts(wanted, texts).flatten().field("pair")
+def _pair_hashes(steps: range, wanted: HashFilter, texts: pa.Array) -> pa.Array:
+    return _pairs_of_texts(steps, wanted, texts).flatten().field("pair")
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def _parts(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """The distinct parts of all items: a ``part`` hash, its ``words``, and the least ``item_id`` that has it."""
+def _contents(benchmark: DataFrame) -> DataFrame:
+    """The parts of all items: ``item_id``, an ``item`` hash, a ``start``, and its ``words`` with a ``part`` hash."""
     words = chunked_function(_word_lists, "array<bigint>")(text_of("text"))
-    items = benchmark.select("item_id", words.alias("words")).where(F.size("words") >= min_words)
+    items = benchmark.select("item_id", words.alias("words")).where("size(words) > 0")
     last, step = F.greatest(F.size("words") - PART_WORDS, F.lit(0)), PART_WORDS // 2
-    parts = items.withColumn("start", F.explode(F.sequence(F.lit(0), last + step - 1, F.lit(step))))
+    starts = F.explode(F.sequence(F.lit(0), last + step - 1, F.lit(step)))
+    parts = items.withColumn("item", F.xxhash64("words")).withColumn("start", starts)
     parts = parts.withColumn("words", F.slice("words", F.least("start", last) + 1, PART_WORDS))
-    distinct = parts.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return materialize_as_table(distinct.withColumn("part", F.xxhash64("words")))
+    return materialize_as_table(parts.withColumn("part", F.xxhash64("words")))
 
 
-def _seeds(parts: DataFrame, texts: DataFrame, min_points: Column) -> DataFrame:
+def _distinct_parts(contents: DataFrame, min_score: float, verbatim_below: int) -> DataFrame:
+    """Each ``part`` with its ``words``, the ``min_points`` of a copy, and the least of the items that have it."""
+    least = F.expr("min(struct(item_id IS NULL, item_id, item)) AS least")
+    full, share = MATCH * F.size("words"), F.when(F.size("words") < verbatim_below, 1.0).otherwise(min_score)
+    min_points = F.ceil(share * full - 1e-9).alias("min_points")
+    parts = contents.groupBy("part", "words").agg(least)
+    return materialize_as_table(parts.select("part", "words", min_points, "least.item_id", "least.item"))
+
+
+def _seeds(parts: DataFrame, texts: DataFrame, steps: range) -> DataFrame:
     """The pairs of each part, but for those that begin at its most common places.
 
-    A copy spans at most ``reach`` words, and gains at least ``needed`` points, always some, from these seeds.
+    A copy spans at most ``reach`` words, holds one of these seeds, and gains at least ``needed`` points from them.
     """
-    of_parts = chunked_function(_pairs_of_parts, _PAIRS)("words").alias("pairs")
-    pairs = parts.select("part", F.size("words").alias("length"), min_points.alias("min_points"), of_parts)
-    pairs = materialize_as_table(pairs.select("part", "length", "min_points", F.inline("pairs")))
-    counts = tally(texts.select("text"), partial(_pair_hashes, HashFilter.of(pairs.select("pair"))), "bigint")
+    of_parts = chunked_function(partial(_pairs_of_parts, steps), _PAIRS)("words").alias("pairs")
+    pairs = parts.select("part", F.size("words").alias("length"), "min_points", of_parts)
+    pairs = pairs.select("part", "length", "min_points", F.inline("pairs"))
+    pairs = materialize_as_table(pairs.where(f"step > 0 OR min_points <= {MATCH}"))
+    counts = tally(texts.select("text"), partial(_pair_hashes, steps, HashFilter.of(pairs.select("pair"))), "bigint")
     counted = pairs.join(counts.toDF("pair", "n"), "pair", "left")
     counted = counted.withColumn("uses", F.sum("n").over(Window.partitionBy("part", "position")))
     rank = F.dense_rank().over(Window.partitionBy("part").orderBy(F.desc_nulls_last("uses"), "position"))
-    granted = F.floor(_GRANTED_SHARE * (F.col("min_points") - MATCH) / MATCH)
+    granted = F.floor(_GRANTED_SHARE * F.greatest(F.col("min_points") - MATCH, F.lit(0)) / MATCH)
     seeds = counted.withColumns({"rank": rank, "granted": granted}).where("rank > granted")
     return materialize_as_table(
         seeds.selectExpr(
@@ -109,9 +121,9 @@ def _seeds(parts: DataFrame, texts: DataFrame, min_points: Column) -> DataFrame:
     )
 
 
-def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+def _passages(texts: DataFrame, seeds: DataFrame, steps: range) -> DataFrame:
     """The passages with enough seeds for a copy of a ``part``. They overlap by half, so one holds any copy whole."""
-    of_texts = chunked_function(partial(_pairs_of_texts, HashFilter.of(seeds.select("pair"))), _PAIRS)
+    of_texts = chunked_function(partial(_pairs_of_texts, steps, HashFilter.of(seeds.select("pair"))), _PAIRS)
     hits = materialize_as_table(texts.withColumn("pairs", of_texts("text")).select("digest", F.inline("pairs")))
     zone = F.expr("explode(sequence(int(greatest(position DIV reach - 1, 0)), int(position DIV reach)))")
     gain = MATCH - _EDIT * (F.greatest("step", "step_in_part") - 1)
@@ -129,45 +141,71 @@ def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     return materialize_as_table(passages)
 
 
+def _with_item_scores(copies: DataFrame, contents: DataFrame) -> DataFrame:
+    """To each text's best copy of an ``item``, add the mean score of all that item's parts, 0 for one it lacks."""
+    best = F.expr("min_by(struct(score, first_word, last_word), struct(-score, first_word, last_word)) AS best")
+    items = copies.groupBy("digest", "item_id", "item").agg(best)
+    asked = lookup(materialize_as_table(items), contents.select("item", "start", "part").distinct(), "item")
+    scored = asked.join(copies.groupBy("digest", "part").agg(F.max("score").alias("score")), ["digest", "part"], "left")
+    # Decimals add up to the same in any order.
+    mean = F.expr("double(avg(CAST(coalesce(score, 0) AS DECIMAL(18, 17)))) AS item_score")
+    return scored.groupBy(items.columns).agg(mean).select("digest", "item_id", "best.*", "item_score")
+
+
+def wordless_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of a benchmark that no text can be a copy of, since their ``text`` has no letter or digit."""
+    return benchmark.where(F.size(chunked_function(_word_lists, "array<bigint>")(text_of("text"))) == 0)
+
+
 def flag_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
     min_score: float = 0.5,
-    min_words: int = 6,
+    verbatim_below: int = 6,
     text: str = "text",
 ) -> DataFrame:
     """``documents`` with ``contaminated``, and for such a document its closest copy of an item (``item_id``, ``text``).
 
-    Words are compared without case and punctuation. The ``score`` of a copy is its alignment's share of the
-    points of a verbatim one, of the item or of a part of a long item. A score of 0.5 is thus reached by half
-    of an item, or by all of it with every third word replaced. A copy needs ``min_score`` and the points
-    of ``min_words`` words. ``first_word`` and ``last_word`` say where it stands, counting from 1.
+    Words are compared without case and punctuation, and scripts without spaces character by character. The
+    ``score`` of a copy is its alignment's share of the points of a verbatim one, of the item or of a part of a long
+    item. A score of 0.5 is thus reached by half of an item, or by all of it with every third word replaced. A copy
+    needs ``min_score``, or must be verbatim if the item has fewer words than ``verbatim_below``. ``first_word`` and
+    ``last_word`` say where it stands, counting from 1. ``item_score`` is the mean score of all the item's parts,
+    those without a copy as 0, so it tells a tenth of a long item from all of it.
     Flags and scores are those of aligning every text with every part, however the edits are spread.
 
-    Ties go to the least ``item_id``. A null or empty text is clean, and a clean row has nulls for its copy.
-    An item that is null or under ``min_words`` matches nothing; one without id matches like any other.
-    Repeated rows get the same result, and an empty benchmark leaves all clean. The five new columns
+    Ties go to the higher ``item_score``, then to the least ``item_id``. A null or empty text is clean, and a clean
+    row has nulls for its copy. Every item takes part, with or without id, but for the :func:`wordless_items`.
+    Repeated rows get the same result, and an empty benchmark leaves all clean. The six new columns
     replace any of the same name, and all others pass through.
     """
-    if not (0 < min_score <= 1 and 2 <= min_words <= PART_WORDS):
-        raise ValueError(f"min_score must be in (0, 1], and min_words from 2 to {PART_WORDS}")
-    parts = _parts(benchmark, min_words)
+    if not (0 < min_score <= 1 and verbatim_below <= PART_WORDS):
+        raise ValueError(f"min_score must be in (0, 1], and verbatim_below at most {PART_WORDS}")
+    contents = _contents(benchmark)
+    parts = _distinct_parts(contents, min_score, verbatim_below)
     texts = documents.select(text_of(text).alias("text")).withColumn("digest", _digest(F.col("text")))
-    min_points = F.greatest(F.floor(min_score * MATCH * F.size("words")), F.lit(MATCH * min_words))
+    # Single words are looked for only if one of them can be a copy.
+    steps = range(1 if parts.where(F.col("min_points") <= MATCH).isEmpty() else 0, _MAX_STEP + 1)
 
-    sides = lookup(_passages(texts, _seeds(parts, texts, min_points)), parts, "part")
+    sides = lookup(_passages(texts, _seeds(parts, texts, steps), steps), parts, "part")
     aligned = with_fields(sides, chunked_function(align, "points int, start int, end int", 1 << 16)("words", "passage"))
-    copies = aligned.withColumn("score", F.col("points") / (MATCH * F.size("words"))).where(
-        (F.col("score") >= min_score) & (F.col("points") >= MATCH * min_words)
+    copies = aligned.where("points >= min_points").selectExpr(
+        "digest",
+        "part",
+        "item_id",
+        "item",
+        f"points / ({MATCH} * size(words)) AS score",
+        "first + start + 1 AS first_word",
+        "first + end AS last_word",
     )
     digest, copy = unused_name(documents, "digest"), unused_name(documents, "copy")
     closest = F.expr(
-        "min_by(struct(true AS contaminated, item_id, score,"
-        " first + start + 1 AS first_word, first + end AS last_word),"
-        " struct(-score, item_id IS NULL, item_id, first + start))"
+        "min_by(struct(true AS contaminated, item_id, score, first_word, last_word, item_score),"
+        " struct(-score, -item_score, item_id IS NULL, item_id, first_word, last_word))"
     )
-    found = materialize_as_table(copies.groupBy(F.col("digest").alias(digest)).agg(closest.alias(copy)))
+    by_text = _with_item_scores(materialize_as_table(copies), contents).groupBy(F.col("digest").alias(digest))
+    found = materialize_as_table(by_text.agg(closest.alias(copy)))
     keyed = documents.withColumn(digest, _digest(text_of(text)))
     flagged = with_fields(lookup(keyed, found, digest, "left"), F.col(copy))
     return flagged.withColumn("contaminated", F.col(copy).isNotNull()).drop(digest, copy)

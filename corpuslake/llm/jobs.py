@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpuslake.llm import mixing, warc
 from corpuslake.llm.bpe import BpeTokenizer
-from corpuslake.llm.decontamination import flag_contamination
+from corpuslake.llm.decontamination import flag_contamination, wordless_items
 from corpuslake.llm.language_id import UNDETERMINED, LanguageModel
 from corpuslake.llm.near_duplicates import near_duplicate_groups
 from corpuslake.llm.neighbors import nearest_neighbors
@@ -116,9 +116,15 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, *, model_file: str
     return counted.select("doc_id", "n_tokens")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, *, min_score: float = 0.5) -> DataFrame:
-    """Tell for every document whether it holds a copy of a benchmark item, and if so of which and where."""
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, *, min_score: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Tell for every document whether it holds a copy of a benchmark item, and if so of which and where.
+
+    Writes ``wordless_items``, the only ones that are not looked for.
+    """
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    Store.for_job(spark, out_dir, "benchmark_contamination").write("wordless_items", wordless_items(benchmark))
     return flag_contamination(documents.select("doc_id", "text"), benchmark, min_score=min_score).drop("text")
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from corpuslake.llm import jobs
 from corpuslake.llm.alignment import align
-from corpuslake.llm.decontamination import flag_contamination
+from corpuslake.llm.decontamination import flag_contamination, wordless_items
 from tests.llm.support import ODD_TEXTS, documents_of, edited, extras_survive, prose
 from tests.support import read_pandas
 
@@ -55,7 +55,7 @@ def test_scores_equal_those_of_aligning_everything(spark, either_size):
         assert (row.contaminated, row.score) == ((True, pytest.approx(score)) if score >= 0.7 else (False, None))
 
 
-@pytest.mark.parametrize("min_score", [0.3, 0.5])
+@pytest.mark.parametrize("min_score", [0.15, 0.3, 0.5])
 def test_densely_edited_copies_score_as_when_aligning_everything(spark, min_score):
     chance, copies = random.Random(3), []
     items = [*(prose(length, length).split() for length in (6, 14, 30)), chance.choices("abc", k=20)]
@@ -73,8 +73,7 @@ def test_densely_edited_copies_score_as_when_aligning_everything(spark, min_scor
     rows = flag_contamination(documents_of(spark, enumerate(texts)), benchmark, min_score=min_score).collect()
     assert 50 < sum(row.contaminated for row in rows) < len(rows) == len(texts)
     for row in rows:
-        aligned = [(plain_points(words, row.text.split()), len(words)) for words in items]
-        score = max((points / (2 * length) for points, length in aligned if points >= 12), default=0)
+        score = max(plain_points(words, row.text.split()) / (2 * len(words)) for words in items)
         assert (row.contaminated, row.score) == ((True, pytest.approx(score)) if score >= min_score else (False, None))
 
 
@@ -89,7 +88,7 @@ def test_an_edited_copy_is_found_however_many_texts_share_it(spark, copies):
 def test_odd_rows_long_items_and_a_leak_in_most_texts(spark):
     item, long_item, nameless = prose(30, 1), prose(420, 2), prose(20, 3)
     shouted = item.upper().replace("SS", "ß")
-    items = [(5, item), (5, item), (2, shouted), (6, long_item), (None, nameless), (7, None), (8, "a")]
+    items = [(5, item), (5, item), (2, shouted), (6, long_item), (None, nameless), (7, None), (8, "?!")]
     planted = {
         1001: (f"{prose(40_000, 4)} {item.replace(' ', ', ')}!", 2),
         1002: (" ".join(long_item.split()[200:290]), 6),
@@ -107,6 +106,34 @@ def test_odd_rows_long_items_and_a_leak_in_most_texts(spark):
     assert flag_contamination(documents, benchmark_of(spark, [])).where("contaminated").isEmpty()
 
 
+def test_short_and_unspaced_items_are_found_and_only_wordless_ones_left_out(spark):
+    problem = "小明有五个苹果，吃了两个，还剩几个？"
+    items = ["Who wrote the silver lantern?", problem, "seven herons stood in the shallow ford", "zq81x", None, " ?! "]
+    planted = {
+        "A quiz asks: who wrote The Silver Lantern, and when": (0, 1.0),
+        "who wrote the golden lantern": (None, None),
+        f"练习题三{problem}答案见下页": (1, 1.0),
+        "第2题小明有六个苹果吃了两个还剩几个abc": (1, 0.9),
+        "so seven herons slept in the shallow ford again": (2, 11 / 14),
+        "the code is ZQ81X.": (3, 1.0),
+        "zq81xy 苹果": (None, None),
+    }
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    rows = flag_contamination(documents_of(spark, enumerate(planted)), benchmark).collect()
+    assert {row.text: (row.item_id, row.score) for row in rows} == planted
+    assert sorted(row.item_id for row in wordless_items(benchmark).collect()) == [4, 5]
+
+
+def test_a_tenth_of_a_long_item_is_told_from_all_of_it(spark):
+    item, short = prose(1000, 1).split(), prose(20, 2)
+    texts = [item, item[:500], item[300:400], [*item[300:400], short], [edited(" ".join(item), range(5, 1000, 10))]]
+    documents = documents_of(spark, enumerate(f"{prose(80, 3)} {' '.join(words)}" for words in texts))
+    found = flag_contamination(documents, benchmark_of(spark, [(1, " ".join(item)), (2, short)])).toPandas()
+    found = found.sort_values("doc_id")
+    assert list(found.item_id) == [1, 1, 1, 2, 1] and list(found.score) == [1, 1, 1, 1, 0.85]
+    assert list(found.item_score) == pytest.approx([1, 0.5, 0.1, 1, 0.85], abs=0.01)
+
+
 def test_job_finds_verbatim_items_and_leaves_unrelated_texts_alone(spark, data_dir):
     def runs(text: str | None) -> set[tuple[str, ...]]:
         words = re.findall(r"[^\W_]+", (text or "").lower())
