@@ -1,12 +1,12 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017).
 
-Spark draws a bounded sample and turns each text into a fixed number of its subwords, the small model
-is fitted to these by stochastic gradient descent, and every document is then scored where it lies.
+Spark stores a bounded sample of labeled texts, and for each epoch draws fresh subwords from the whole of each.
+The small model is fitted to these by stochastic gradient descent, and every document is then scored where it lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import to_lists, to_matrix
-from corpuslake.llm.hashing import LOW_BYTES, eight_bytes, top_bits
-from corpuslake.llm.ragged import Ragged, offsets_of, ranges
+from corpuslake.functions.arrays import to_lists, to_matrix, to_numpy
+from corpuslake.llm.hashing import LOW_BYTES, eight_bytes, mix, top_bits
+from corpuslake.llm.ragged import Ragged, offsets_of, ranges, slices
 from corpuslake.llm.samples import sample_texts
 from corpuslake.llm.texts import LETTER, MARK, categories, chunked_function, struct_of, text_of, with_fields
+from corpuslake.runtime import materialize_as_table
 from corpuslake.sources.store import Store
 
 UNDETERMINED = "und"
@@ -29,13 +30,17 @@ _SUBWORD_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS = 18
 _DIMENSIONS = 16
 
+_PIECE_BYTES = 1 << 17
+
 _LEARNING_RATE = 0.5
-_STEPS, _BATCH = 1500, 16
-# An example is so many subwords, spread evenly over its whole text. Each step sees a random few of them, so
-# that long texts teach short ones too.
-_EXAMPLE_SUBWORDS, _GLIMPSES = 1024, (8, 24, 64)
+# An epoch shows each text at each size of glimpse, but has at least so many steps.
+_MIN_STEPS, _BATCH = 600, 16
+# It draws so many subwords from each whole text. A step sees a few of them, so that long texts teach short ones too.
+_DRAWN_SUBWORDS, _GLIMPSES = 256, (8, 24, 64)
+# The rate is halved whenever the held-back loss has not fallen by this much, and the fit has settled the third time.
+_MIN_GAIN, _STALLS = 0.005, 3
 _CALIBRATION_EVERY = 5
-_SNIPPET_SUBWORDS = (16, 32, 64, 128, 256)
+_SNIPPET_BYTES = (4, 8, 16, 32, 64)
 # The scales, and the numbers of subwords that earn half of a scale, among which calibration chooses.
 _SCALES, _HALF_TRUSTS = np.geomspace(0.25, 4, 17), (8, 16, 32, 64, 128, 256)
 
@@ -49,17 +54,23 @@ def _letters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     inside = (kinds == LETTER) | (kinds == MARK)
     wanted = inside | np.roll(inside, 1)
     wanted[padded.offsets[:-1]] = True
-    words = Ragged(np.where(inside, padded.values, np.uint8(ord(" "))), padded.offsets).keep(wanted)
+    lengths = np.fromiter(map(np.count_nonzero, Ragged(wanted, padded.offsets)), np.int64)
+    words = Ragged(np.where(inside, padded.values, np.uint8(ord(" ")))[wanted], offsets_of(lengths))
     return words, np.logical_or.reduceat(kinds == LETTER, padded.offsets[:-1])
 
 
-def _subwords(texts: Ragged) -> Iterator[np.ndarray]:
-    """For each length of subword, the bucket of the one at each position; 0 where it would leave its text."""
-    blocks = eight_bytes(texts.values).copy()
+def _buckets(blocks: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """The buckets, from 1, of the subwords that these blocks of eight bytes begin with."""
+    return top_bits(blocks & LOW_BYTES[lengths], _BUCKET_BITS) + 1
+
+
+def _subwords(texts: Ragged, start: int, end: int) -> Iterator[np.ndarray]:
+    """For each length of subword, the bucket of the one at each of these positions; 0 where it would leave its text."""
+    blocks = eight_bytes(texts.values[start : end + 8])[: end - start].copy()
     for length in _SUBWORD_BYTES:
-        buckets = top_bits(blocks & LOW_BYTES[length], _BUCKET_BITS) + 1
-        for step in range(1, length):
-            buckets[np.maximum(texts.offsets[1:] - step, texts.offsets[:-1])] = 0
+        buckets = _buckets(blocks, length)
+        leaving = np.maximum(texts.offsets[1:] - np.arange(1, length)[:, None], texts.offsets[:-1])
+        buckets[leaving[(start <= leaving) & (leaving < end)] - start] = 0
         yield buckets
 
 
@@ -67,17 +78,27 @@ def _subword_counts(texts: Ragged) -> np.ndarray:
     return sum(np.maximum(texts.lengths - length + 1, 0) for length in _SUBWORD_BYTES)
 
 
-def _examples(column: pa.Array) -> pa.Array:
-    """Of each text: its number of subwords, an even selection of them, and those of a few words in its middle."""
+def _examples(column: pa.Array, seeds: pa.Array) -> pa.Array:
+    """Of each text: its number of subwords, some drawn from all of it, and those of a few words in its middle."""
     texts, has_letter = _letters(column)
-    in_order = np.column_stack(list(_subwords(texts))).astype(np.int32)
-    found, sizes = np.append(in_order[in_order > 0], np.int32(0)), _subword_counts(texts)
-    starts = offsets_of(sizes)[:-1]
-    spread = (np.arange(_EXAMPLE_SUBWORDS) + np.random.default_rng(0).random(_EXAMPLE_SUBWORDS)) / _EXAMPLE_SUBWORDS
-    selection = found[starts[:, None] + (sizes[:, None] * spread).astype(np.int64)]
-    lengths = np.minimum(np.take(_SNIPPET_SUBWORDS, texts.lengths, mode="wrap"), sizes - sizes // 2)
-    snippets = Ragged(found[ranges(starts + sizes // 2, lengths)], offsets_of(lengths))
-    return struct_of(usable=has_letter, size=sizes, subwords=to_lists(selection), snippet=snippets.to_lists())
+    blocks, starts, sizes = eight_bytes(texts.values), texts.offsets[:-1, None], texts.lengths[:, None]
+    lengths = np.minimum(np.resize(_SUBWORD_BYTES, _DRAWN_SUBWORDS), sizes)
+    draws = mix(to_numpy(seeds).view(np.uint64)[:, None] + np.arange(_DRAWN_SUBWORDS, dtype=np.uint64)) >> 1
+    drawn = _buckets(blocks[starts + draws.view(np.int64) % (sizes - lengths + 1)], lengths)
+
+    steps = np.arange(_DRAWN_SUBWORDS) // len(_SUBWORD_BYTES)
+    places = np.maximum(sizes // 2 - 1, 0) + steps
+    within = (steps < np.take(_SNIPPET_BYTES, sizes % len(_SNIPPET_BYTES))) & (places + lengths <= sizes)
+    middle = _buckets(blocks[(starts + places)[within]], lengths[within]).astype(np.int32)
+    snippets = Ragged(middle, offsets_of(within.sum(axis=1))).to_lists()
+    subwords = to_lists(drawn.astype(np.int32))
+    return struct_of(usable=has_letter, size=_subword_counts(texts), subwords=subwords, snippet=snippets)
+
+
+def _draw_examples(sample: DataFrame, epoch: int) -> pa.Table:
+    """One epoch's examples of the texts that have a letter, always in the same order, by ``label``."""
+    drawn = with_fields(sample, chunked_function(_examples, _EXAMPLE)("text", F.xxhash64("draw", F.lit(epoch))))
+    return drawn.where("usable").drop("text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -85,22 +106,42 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _descend(examples: np.ndarray, labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and softmax weights. Embeddings start at zero, so a subword never seen says nothing."""
-    random = np.random.default_rng(seed)
-    embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, _DIMENSIONS), np.float32)
-    weights = random.normal(size=(_DIMENSIONS, classes)).astype(np.float32)
-    chances = 1 / np.bincount(labels)[labels]
-    for step, batch in enumerate(random.choice(len(examples), (_STEPS, _BATCH), p=chances / chances.sum())):
-        size, rate = _GLIMPSES[step % len(_GLIMPSES)], _LEARNING_RATE * (1 - step / _STEPS)
-        buckets = examples[batch[:, None], random.integers(_EXAMPLE_SUBWORDS, size=(_BATCH, size))]
-        hidden = embeddings[buckets].mean(axis=1)
-        errors = _softmax(hidden @ weights)
-        errors[np.arange(_BATCH), labels[batch]] -= 1
-        cells = buckets[:, :, None] * _DIMENSIONS + np.arange(_DIMENSIONS)
-        np.subtract.at(embeddings.ravel(), cells.ravel(), np.tile(rate / size * errors @ weights.T, size).ravel())
-        weights -= rate / _BATCH * hidden.T @ errors
-    return embeddings, weights
+class _Descent:
+    """Embeddings and softmax weights in training. Embeddings start at zero, so a subword never seen says nothing."""
+
+    def __init__(self, classes: int, seed: int) -> None:
+        self._random = np.random.default_rng(seed)
+        self.embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, _DIMENSIONS), np.float32)
+        self.weights = self._random.normal(size=(_DIMENSIONS, classes)).astype(np.float32)
+
+    def _epoch(self, examples: np.ndarray, labels: np.ndarray, rate: float) -> None:
+        chances, steps = 1 / np.bincount(labels)[labels], max(len(_GLIMPSES) * len(labels) // _BATCH, _MIN_STEPS)
+        for step, batch in enumerate(self._random.choice(len(labels), (steps, _BATCH), p=chances / chances.sum())):
+            size = _GLIMPSES[step % len(_GLIMPSES)]
+            buckets = examples[batch[:, None], self._random.integers(_DRAWN_SUBWORDS, size=(_BATCH, size))]
+            hidden = self.embeddings[buckets].mean(axis=1)
+            errors = _softmax(hidden @ self.weights)
+            errors[np.arange(_BATCH), labels[batch]] -= 1
+            cells, changes = buckets[:, :, None] * _DIMENSIONS + np.arange(_DIMENSIONS), errors @ self.weights.T
+            np.subtract.at(self.embeddings.ravel(), cells.ravel(), np.tile(rate / size * changes, size).ravel())
+            self.weights -= rate / _BATCH * hidden.T @ errors
+
+    def _loss(self, examples: np.ndarray, labels: np.ndarray) -> float:
+        hidden = np.concatenate([self.embeddings[examples[:, :size]].mean(axis=1) for size in _GLIMPSES])
+        right = _softmax(hidden @ self.weights)[np.arange(len(hidden)), np.tile(labels, len(_GLIMPSES))]
+        return -np.log(right + 1e-9).mean()
+
+    def settle(self, draw: Callable[[int], np.ndarray], labels: np.ndarray, held_back: np.ndarray, most: int) -> None:
+        """Descend until the loss stalls on the texts held back, or on all if none is. ``draw`` gives their subwords."""
+        judges = held_back if held_back.any() else ~held_back
+        judged, least, stalls = draw(0)[judges], np.inf, 0
+        for epoch in range(1, most + 1):
+            self._epoch(draw(epoch)[~held_back], labels[~held_back], _LEARNING_RATE / 2**stalls)
+            loss = self._loss(judged, labels[judges])
+            least, stalls = min(least, loss), stalls + int(loss > least - _MIN_GAIN)
+            if stalls == _STALLS:
+                return
+        raise RuntimeError(f"the language model has not settled in {most} epochs")
 
 
 @dataclass(frozen=True)
@@ -125,6 +166,7 @@ class LanguageModel:
         labeled: DataFrame,
         *,
         max_examples: int = 4000,
+        max_epochs: int = 1000,
         precision: float = 0.9,
         seed: int = 0,
         text: str = "text",
@@ -132,23 +174,25 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from at most ``max_examples`` distinct whole texts, shared evenly among the labels.
 
-        Every fifth is held back, to calibrate the scores and to find the least score at which
-        ``precision`` of the accepted texts are right. Rows without label or letter teach nothing; if all
-        are such, the model knows no language and rejects everything.
+        Every fifth is held back, to tell when to stop, to calibrate the scores and to find the least score at which
+        ``precision`` of the accepted texts are right. It is an error if their loss still falls after ``max_epochs``.
+        Rows without label or letter teach nothing; if all are such, the model knows no language and rejects all.
         """
         examples = labeled.select(F.col(label).cast("string").alias("label"), text_of(text).alias("text"))
-        sample = with_fields(sample_texts(examples, max_examples, seed), chunked_function(_examples, _EXAMPLE)("text"))
-        sample = sample.where("usable").drop("text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
-        if not len(sample):
+        stored = materialize_as_table(sample_texts(examples, max_examples, seed))
+        if not len(sample := _draw_examples(stored, 0)):
             return cls(np.array([UNDETERMINED]), np.zeros((1, (1 << _BUCKET_BITS) + 1), np.float32), np.zeros((1, 1)))
         languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
         held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_EVERY == 0
 
-        learned = to_matrix(sample["subwords"].filter(~held_back).combine_chunks())
-        embeddings, weights = _descend(learned, labels[~held_back], len(languages), seed)
+        def draw(epoch: int) -> np.ndarray:
+            return to_matrix((_draw_examples(stored, epoch) if epoch else sample)["subwords"].combine_chunks())
+
+        descent = _Descent(len(languages), seed)
+        descent.settle(draw, labels, held_back, max_epochs)
         # Only the directions that the softmax reads are kept, each as one row: no more than there are languages.
-        directions, weights = np.linalg.qr(weights)
-        model = cls(languages, directions.T @ embeddings.T, weights)
+        directions, weights = np.linalg.qr(descent.weights)
+        model = cls(languages, directions.T @ descent.embeddings.T, weights)
         return model._calibrated(sample.filter(held_back), labels[held_back], precision) if held_back.any() else model
 
     def _probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -173,14 +217,23 @@ class LanguageModel:
         familiar = [np.mean(self.embeddings[0, buckets] != 0) for buckets in wholes]
         return replace(model, min_score=max(self.min_score, needed), min_familiar=np.quantile(familiar, 0.05) / 2)
 
+    def _sums(self, texts: Ragged) -> np.ndarray:
+        """Per text, the sums of its subwords' embeddings and, in a last row, how many of them were seen in training."""
+        counts = -(-texts.lengths // _PIECE_BYTES)
+        starts = np.repeat(texts.offsets[:-1], counts) + _PIECE_BYTES * ranges(np.zeros_like(counts), counts)
+        bounds, sums = np.append(starts, len(texts.values)), np.zeros((len(self.embeddings) + 1, len(starts)))
+        for run in slices(np.diff(bounds), _PIECE_BYTES):
+            places = starts[run] - bounds[run.start]
+            for buckets in _subwords(texts, bounds[run.start], bounds[run.stop]):
+                values = [direction.take(buckets) for direction in self.embeddings]
+                sums[:-1, run] += [np.add.reduceat(direction, places) for direction in values]
+                sums[-1, run] += np.add.reduceat(values[0] != 0, places, dtype=np.int32)
+        return np.add.reduceat(sums, offsets_of(counts)[:-1], axis=1)
+
     def predict(self, column: pa.Array) -> pa.Array:
-        """The ``lang_pred``, ``score`` and ``rejected`` of each text."""
+        """The ``lang_pred``, ``score`` and ``rejected`` of each text. A long one is added up piece by piece."""
         texts, has_letter = _letters(column)
-        sums, seen, starts = np.zeros((len(self.embeddings), len(texts))), np.zeros(len(texts)), texts.offsets[:-1]
-        for buckets in _subwords(texts):
-            values = [direction.take(buckets) for direction in self.embeddings]
-            sums += [np.add.reduceat(direction, starts) for direction in values]
-            seen += np.add.reduceat(values[0] != 0, starts, dtype=np.int32)
+        sums, (seen,) = np.split(self._sums(texts), [-1])
         sizes = np.maximum(_subword_counts(texts), 1)
         probabilities = self._probabilities((sums / sizes).T, sizes)
         language = np.where(has_letter, self.languages[probabilities.argmax(axis=1)], UNDETERMINED)
