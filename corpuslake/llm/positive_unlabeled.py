@@ -4,16 +4,31 @@ Unlabeled rows are a mix in which ``prior`` are positive. The loss on the negati
 labeled is therefore the loss of calling all unlabeled rows negative, less ``prior`` times that of
 calling the positives so. That estimate falls below zero only when the model overfits the positives;
 then, instead of descending further, a step is taken to raise it again.
+
+The risk is that of all rows. So that not every step needs a pass over them, a few rows at hand tell how it
+changes between two passes (Johnson and Zhang, 2013). They steer the descent, but not where it comes to rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from corpuslake.functions.arrays import SparseRows
 
 # The step size and the two decay rates of Adam.
 _RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.2, 0.9, 0.99
+# Passes come twice as often when the risk was foreseen less well than this, and else half as often, within bounds.
+_FORESEEN, _FEWEST_STEPS, _MOST_STEPS = 0.002, 4, 32
+# Even the surest row is negative this often. That bounds its loss, so a prior that is a little too high
+# cannot pay for false alarms with ever larger margins.
+_DOUBT = 0.01
+# Losses and slopes are whole multiples of this, so that they add up to the same in any order.
+_UNIT = 2.0**-20
+
+# From the weights, followed by the intercept, to the result of summed_losses for some rows.
+Losses = Callable[[np.ndarray], np.ndarray]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -21,35 +36,54 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def risks(margins: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float, float]:
-    """The estimated logistic loss on positives and that on negatives, before the latter is held at zero."""
-    as_positive, as_negative = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-    return prior * as_positive[positive].mean(), as_negative[~positive].mean() - prior * as_negative[positive].mean()
+def summed_losses(rows: SparseRows, positive: np.ndarray, copies: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """What rows that are ``positive`` or else unlabeled add to the risk, each standing for so many ``copies``.
+
+    The columns are for positives called positive, positives called negative and unlabeled rows called negative.
+    Each has the slope of its loss by every parameter, then the loss itself, and then the number of rows.
+    """
+    margins = rows.times(parameters[:-1, None])[:, 0] + parameters[-1]
+    members, ceiling = (np.array([positive, positive, ~positive]) * copies).T, margins + np.log(_DOUBT)
+
+    def by_column(as_positive: np.ndarray, as_negative: np.ndarray) -> np.ndarray:
+        return members * np.rint(np.column_stack([as_positive, as_negative, as_negative]) / _UNIT) * _UNIT
+
+    slopes = by_column(-sigmoid(-margins), sigmoid(margins) - sigmoid(ceiling))
+    losses = by_column(np.logaddexp(0, -margins), np.logaddexp(0, margins) - np.logaddexp(0, ceiling))
+    by_weight = rows.transposed(len(parameters) - 1).times(slopes)
+    return np.vstack([by_weight, *(values.sum(axis=0) for values in (slopes, losses, members))])
+
+
+def risks(sums: np.ndarray, prior: float) -> np.ndarray:
+    """The estimated loss on positives, and that on negatives before it is held at zero: each after its slopes."""
+    as_positive, as_negative, unlabeled = (sums[:-1] / np.maximum(sums[-1], 1)).T
+    return np.array([prior * as_positive, unlabeled - prior * as_negative])
 
 
 def fit_positive_unlabeled(
-    rows: SparseRows, positive: np.ndarray, prior: float, penalties: np.ndarray, steps: int = 400
+    at_hand: Losses, prior: float, penalties: np.ndarray, of_all: Losses | None = None, steps: int = 400
 ) -> tuple[np.ndarray, float]:
-    """The weights and the intercept, for rows that are known to be ``positive`` or else unlabeled.
+    """The weights and the intercept. ``of_all`` is needed unless the rows ``at_hand`` are all that there are.
 
     Features are evidence for the positive class, so weights stay at or above zero. Each adds to the
     risk its own entry of ``penalties`` times its size.
     """
-    width = len(penalties)
-    columns = rows.transposed(width)
-    shares = np.where(positive, prior / positive.sum(), 1 / (~positive).sum())
-    parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
-    mean, square = np.zeros((2, width + 1))
+    parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
+    mean, square = np.zeros((2, len(parameters)))
+    correction, interval, next_pass = 0.0, _FEWEST_STEPS, 1
     for step in range(1, steps + 1):
-        weights = parameters[:-1]
-        margins = rows.times(weights[:, None])[:, 0] + parameters[-1]
-        of_negatives = shares * np.where(positive, -1, 1) * sigmoid(margins)
-        overfitted = risks(margins, positive, prior)[1] < 0
-        slopes = -of_negatives if overfitted else of_negatives - shares * positive * sigmoid(-margins)
-        gradient = np.append(columns.times(slopes[:, None])[:, 0] + penalties, slopes.sum())
+        estimate = risks(at_hand(parameters), prior)
+        if of_all and step == next_pass:
+            error = risks(of_all(parameters), prior) - estimate - correction
+            foreseen = np.abs(error[:, -1]).sum() < _FORESEEN
+            interval = min(2 * interval, _MOST_STEPS) if foreseen else max(interval // 2, _FEWEST_STEPS)
+            correction, next_pass = correction + error, step + interval
+        of_positives, of_negatives = estimate + correction
+        slopes = -of_negatives if of_negatives[-1] < 0 else of_positives + of_negatives
+        gradient = slopes[:-1] + np.append(penalties, 0)
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
         direction = mean / (1 - _MEAN_DECAY**step) / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-12)
-        parameters -= _RATE * (1 - step / steps) * direction
-        np.maximum(weights, 0, out=weights)
+        parameters -= _RATE * (1 - step / steps) ** 2 * direction
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])

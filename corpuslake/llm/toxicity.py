@@ -1,8 +1,8 @@
 """Toxicity scores learned from confirmed toxic texts and a corpus that nobody has labeled.
 
 No text is ever taken to be clean. Spark finds the *cues*: words and beginnings of words that are much
-more common in the toxic texts than in the corpus. A small classifier of how densely a text uses them
-is then fitted by :mod:`corpuslake.llm.positive_unlabeled`, and every document is scored where it lies.
+more common in the toxic texts than in the corpus. A text is as toxic as the passage in which its cues weigh most.
+Their weights are fitted on all texts by :mod:`corpuslake.llm.positive_unlabeled`, and each is scored where it lies.
 """
 
 from __future__ import annotations
@@ -17,38 +17,48 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import SparseRows, to_numpy
 from corpuslake.llm.hashing import LOW_BYTES, HashFilter, eight_bytes, top_bits
-from corpuslake.llm.positive_unlabeled import fit_positive_unlabeled, sigmoid
-from corpuslake.llm.ragged import Ragged
-from corpuslake.llm.samples import sample_texts
+from corpuslake.llm.positive_unlabeled import fit_positive_unlabeled, sigmoid, summed_losses
+from corpuslake.llm.ragged import Ragged, offsets_of, ranges
 from corpuslake.llm.tallies import tally
-from corpuslake.llm.texts import Words, chunked_function, struct_of, text_of
+from corpuslake.llm.texts import Words, by_pieces, chunked_function, struct_of, text_of
+from corpuslake.llm.workers import Batches, map_batches
 from corpuslake.ml.vectorizers import check_model_size
 from corpuslake.operators.joins import lookup
 from corpuslake.runtime import materialize_as_table
 from corpuslake.sources.store import Store
 
+PASSAGE_WORDS = 200
+
 _BEGINNING_BYTES = (4, 5, 6, 7)
-# Counts are divided by a text's words plus this many, so that one cue does not decide a very short text.
-_PADDING_WORDS = 20
+# Passages are compared in whole multiples of this weight, so that the choice never depends on the texts around.
+_UNIT = 2.0**-24
+# Texts with more cues than this count in every pass, but are not among those that are kept at hand.
+_MOST_CUES_AT_HAND = 500
 # A weight costs as much as the loss of so many toxic texts, divided by how surprising its cue is.
 _PENALTY = 2
 _SIEVE_BITS = 18
 # A cue is seen so often in toxic texts, too often for chance (chi-squared at 1%), and multiplies the odds by this.
 _MIN_SIGHTINGS, _SIGNIFICANT, _MIN_ODDS_RATIO = 3, 6.63, 4
+_SIGHTINGS = "cues array<int>, reach array<int>"
 
 
-def _terms(words: Words) -> np.ndarray:
+def _terms(texts: pa.Array) -> Ragged:
     """A row of 64-bit numbers for each word: itself and its beginnings, 0 where it is too short for one."""
+    words = Words.of(texts)
     blocks, lengths = eight_bytes(words.data)[words.starts], words.ends - words.starts
     beginnings = [(blocks & LOW_BYTES[size]) * (lengths >= size) for size in _BEGINNING_BYTES]
-    return np.column_stack([words.hashes().values, *beginnings]).view(np.int64)
+    return Ragged(np.column_stack([words.hashes().values, *beginnings]).view(np.int64), words.offsets)
+
+
+def _once_each(terms: Ragged) -> Ragged:
+    first = np.zeros(len(terms.values), bool)
+    first[np.unique(terms.values[:, 0] + terms.owners, return_index=True)[1]] = True
+    return terms.keep(first)
 
 
 def _terms_of_distinct_words(texts: pa.Array) -> pa.Array:
     """A word counts once in a text however often it stands there, and a beginning once for each word with it."""
-    words = Words.of(texts)
-    terms = Ragged(_terms(words), words.offsets)
-    firsts = terms.values[np.unique(terms.values[:, 0] + terms.owners, return_index=True)[1]]
+    firsts = _once_each(by_pieces(lambda pieces: _once_each(_terms(pieces)), texts)).values
     return pa.array(firsts[firsts != 0])
 
 
@@ -58,21 +68,78 @@ def _wanted_terms(wanted: HashFilter, texts: pa.Array) -> pa.Array:
     return pa.array(terms * wanted.may_hold(terms))
 
 
-def _densities(cues: np.ndarray, texts: pa.Array) -> SparseRows:
-    """How often per hundred words each text has each of the sorted ``cues``."""
-    words = Words.of(texts)
-    terms, sizes = Ragged(_terms(words).ravel(), words.offsets * (1 + len(_BEGINNING_BYTES))), np.diff(words.offsets)
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+def _cue_numbers(cues: np.ndarray, texts: pa.Array) -> Ragged:
+    """Like :func:`_terms`, with each term's place among the sorted ``cues``, or -1."""
+    terms, sieve = _terms(texts), np.zeros(1 << _SIEVE_BITS, bool)
     sieve[top_bits(cues.view(np.uint64), _SIEVE_BITS)] = True
-    terms = terms.keep(sieve[top_bits(terms.values.view(np.uint64), _SIEVE_BITS)])
-    columns = np.searchsorted(cues[:-1], terms.values)
-    cells, counts = np.unique((terms.owners << 32 | columns)[cues[columns] == terms.values], return_counts=True)
-    return SparseRows(len(texts), cells >> 32, cells & 0xFFFFFFFF, 100 * counts / (sizes[cells >> 32] + _PADDING_WORDS))
+    likely, numbers = sieve[top_bits(terms.values.view(np.uint64), _SIEVE_BITS)], np.full(terms.values.shape, -1, "i4")
+    places = np.searchsorted(cues[:-1], terms.values[likely])
+    numbers[likely] = np.where(cues[places] == terms.values[likely], places, -1)
+    return Ragged(numbers, terms.offsets)
+
+
+@dataclass(frozen=True)
+class _Sightings:
+    """Each text's ``cues`` in order. The passage that begins at one holds the next ``reach`` of them, itself too."""
+
+    cues: Ragged
+    reach: np.ndarray
+
+    @classmethod
+    def in_texts(cls, cues: np.ndarray, texts: pa.Array) -> _Sightings:
+        numbers = by_pieces(partial(_cue_numbers, cues), texts)
+        words, terms = np.nonzero(numbers.values >= 0)
+        found = Ragged(numbers.values[words, terms], np.searchsorted(words, numbers.offsets))
+        places = words + PASSAGE_WORDS * found.owners
+        return cls(found, np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(places)))
 
+    def to_struct(self) -> pa.Array:
+        return struct_of(cues=self.cues.to_lists(), reach=Ragged(self.reach.astype("i4"), self.cues.offsets).to_lists())
 
-def _density_vectors(cues: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows = _densities(cues, texts)
-    return struct_of(indices=rows.by_row(rows.column.astype(np.int32)), values=rows.by_row(rows.value))
+    def worst_passages(self, weights: np.ndarray) -> SparseRows:
+        """The cues of each text's heaviest passage; of equally heavy ones, the one with most, and then the first."""
+        so_far = offsets_of((weights / _UNIT + 1).astype(np.int64)[self.cues.values])
+        sums, filled = so_far[np.arange(len(self.reach)) + self.reach] - so_far[:-1], np.flatnonzero(self.cues.lengths)
+        heaviest = np.repeat(np.maximum.reduceat(sums, self.cues.offsets[filled]), self.cues.lengths[filled])
+        starts = np.flatnonzero(sums == heaviest)
+        starts = starts[np.searchsorted(starts, self.cues.offsets[filled])]
+        columns = self.cues.values[ranges(starts, self.reach[starts])]
+        return SparseRows(len(self.cues), np.repeat(filled, self.reach[starts]), columns, np.ones(len(columns)))
+
+
+def _losses(examples: pa.RecordBatch, parameters: np.ndarray) -> np.ndarray:
+    sightings = _Sightings(Ragged.of_lists(examples["cues"]), to_numpy(examples["reach"].flatten()))
+    toxic, copies = (to_numpy(examples[name]) for name in ("toxic", "count"))
+    return summed_losses(sightings.worst_passages(parameters[:-1]), toxic, copies, parameters)
+
+
+def _losses_of_all(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """One pass over the stored examples. Each task sends on its sums for the cues that it has met."""
+
+    def add_up(batches: Batches) -> Batches:
+        sums = np.ravel(sum((_losses(batch, parameters) for batch in batches), 0.0))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "sum": sums[sums != 0]})
+
+    totals = map_batches(examples, add_up, "place bigint, sum double").groupBy("place").sum("sum").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), 3 * (len(parameters) + 2)).reshape(-1, 3)
+
+
+def _examples(toxic: DataFrame, unlabeled: DataFrame, cues: np.ndarray) -> DataFrame:
+    """The sightings of both tables, stored. Texts whose sightings are equal are one row, with their ``count``."""
+    find = chunked_function(lambda texts: _Sightings.in_texts(cues, texts).to_struct(), _SIGHTINGS)
+    texts = toxic.withColumn("toxic", F.lit(True)).union(unlabeled.withColumn("toxic", F.lit(False)))
+    sighted = texts.select("toxic", find("text").alias("found")).select("toxic", "found.*")
+    return materialize_as_table(sighted.groupBy(sighted.columns).count())
+
+
+def _at_hand(examples: DataFrame, most: int, seed: int) -> pa.RecordBatch:
+    """About ``most`` examples that stand for all: each is drawn in proportion to its count, and counts for more."""
+    n_rows, n_texts = examples.selectExpr("count(*)", "sum(count)").first()
+    every = -(-n_texts // most) if n_rows > most else 1
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "cues", "reach"), F.lit(every)) < F.col("count")
+    sample = examples.where(drawn & (F.size("cues") <= _MOST_CUES_AT_HAND))
+    table = sample.withColumn("count", F.greatest("count", F.lit(every))).toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
 
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
@@ -104,7 +171,7 @@ def _cues(toxic: DataFrame, unlabeled: DataFrame, prior: float) -> tuple[np.ndar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``intercept`` plus the ``weights`` of its ``cues`` per hundred words."""
+    """The log-odds of a text are ``intercept`` plus the most ``weights`` of ``cues`` in any 200 words in a row."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -117,46 +184,45 @@ class ToxicityModel:
         unlabeled: DataFrame,
         prior: float,
         *,
-        max_examples: int = 20_000,
+        max_examples: int = 10_000,
         seed: int = 0,
         text: str = "text",
     ) -> ToxicityModel:
-        """Find the cues in all distinct whole texts, and weigh them on at most ``max_examples`` of each table.
+        """Find the cues in all distinct whole texts, and weigh them on all of these too.
 
-        Every cue is kept, and more than fit in memory raise an error. One that no weighed text has gets no weight.
+        Every cue is kept, and more than fit in memory raise an error. The cues of about ``max_examples`` texts
+        of each table are kept at hand, to steer between the passes over all.
 
         ``prior`` is the share of the unlabeled texts that are believed to be toxic. If there is nothing to
         learn, as from an empty table or a prior of 0 or 1, the model gives every text the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior is a share, not {prior}")
-
-        def sample(rows: DataFrame, label: str) -> DataFrame:
-            examples = rows.select(F.lit(label).alias("label"), text_of(text).alias("text"))
-            return materialize_as_table(sample_texts(examples, max_examples, seed))
-
-        cues, surprise = _cues(_distinct_texts(toxic, text), _distinct_texts(unlabeled, text), prior)
+        toxic, unlabeled = _distinct_texts(toxic, text), _distinct_texts(unlabeled, text)
+        cues, surprise = _cues(toxic, unlabeled, prior)
         if not len(cues) or prior in (0, 1):
             with np.errstate(divide="ignore"):
                 return cls(cues[:0], np.zeros(0), float(np.log(prior) - np.log(1 - prior)))
 
-        known, unknown = sample(toxic, "toxic"), sample(unlabeled, "unlabeled")
-        to_vector = chunked_function(partial(_density_vectors, cues), "indices array<int>, values array<double>")
-        examples = known.union(unknown).select((F.col("label") == "toxic").alias("toxic"), "draw", to_vector("text"))
-        positive, _, vectors = examples.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")]).columns
-        rows = SparseRows.from_arrow(vectors.combine_chunks())
-        penalties = _PENALTY * prior / to_numpy(positive).sum() / surprise
-        return cls(cues, *fit_positive_unlabeled(rows, to_numpy(positive), prior, penalties))
+        examples = _examples(toxic, unlabeled, cues)
+        n_rows, n_toxic = examples.selectExpr("count(*)", "sum(count) FILTER (WHERE toxic)").first()
+        sides = (examples.where("toxic"), examples.where("NOT toxic"))
+        at_hand = pa.concat_batches([_at_hand(side, max_examples, seed) for side in sides])
+        of_all = partial(_losses_of_all, examples) if len(at_hand) < n_rows else None
+        penalties = _PENALTY * prior / n_toxic / surprise
+        return cls(cues, *fit_positive_unlabeled(partial(_losses, at_hand), prior, penalties, of_all))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(sigmoid(_densities(self.cues, texts).times(self.weights[:, None])[:, 0] + self.intercept))
+        passages = _Sightings.in_texts(self.cues, texts).worst_passages(self.weights)
+        return pa.array(sigmoid(passages.times(self.weights[:, None])[:, 0] + self.intercept))
 
     def score(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
         """``documents`` with the ``score`` of each whole text, from 0 to 1, without a shuffle.
 
-        A null or empty text has no cue and gets the lowest score. Each row is scored by itself, so repeated
-        rows and empty tables stay as they are. A column called ``score`` is replaced; others pass through.
+        No amount of clean text hides a toxic passage, and a very long text is read in pieces. A null or empty
+        one has no cue and gets the lowest score. Each row is scored by itself, so repeated rows and empty tables
+        stay as they are. A column called ``score`` is replaced; others pass through.
         """
         return documents.withColumn("score", chunked_function(self.predict, "double")(text_of(text)))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import SparseRows
-from corpuslake.llm import jobs
+from corpuslake.llm import jobs, language_id
 from corpuslake.llm.language_id import LanguageModel
-from corpuslake.llm.positive_unlabeled import fit_positive_unlabeled, risks, sigmoid
+from corpuslake.llm.positive_unlabeled import fit_positive_unlabeled, risks, sigmoid, summed_losses
 from corpuslake.llm.samples import sample_texts
-from corpuslake.llm.toxicity import ToxicityModel
+from corpuslake.llm.texts import word_hashes
+from corpuslake.llm.toxicity import PASSAGE_WORDS, ToxicityModel
 from tests.llm.support import ODD_TEXTS, documents_of, extras_survive, made_up_words, prose
 from tests.support import plain_auc, read_pandas, rows_of
 
@@ -85,6 +88,43 @@ def test_language_models_from_few_rows(labeled, language_model):
     assert (tuple(nothing.values()), tuple(one.values())) == (("und", 0.0, True), ("aa", 1.0, False))
 
 
+def test_a_hundred_languages_are_learned_for_as_long_as_they_take(spark):
+    chance, syllables = random.Random(0), [first + second for first in "bdfgklmnprstvz" for second in "aeiouäé"]
+    languages = {f"l{number}": chance.sample(syllables, 12) for number in range(100)}
+    rows = [(prose(60, chance.random(), own), lang) for _ in range(50) for lang, own in languages.items()]
+    labeled = spark.createDataFrame(rows[:4000], "text string, lang string")
+    texts, expected = zip(*rows[4000:])
+    found = pd.DataFrame(LanguageModel.fit(labeled).predict(pa.array(texts)).to_pylist())
+    assert (found.lang_pred == list(expected)).mean() > 0.97 and found.rejected.mean() < 0.02
+    with pytest.raises(RuntimeError, match="not settled in 3 epochs"):
+        LanguageModel.fit(labeled, max_epochs=3)
+
+
+def plain_buckets(text):
+    words = "".join(letter if letter.isalpha() or letter == "\u0301" else " " for letter in text).split()
+    spaced = " ".join(["", *words, ""]).encode()
+    subwords = (spaced[start : start + size] for size in (2, 3, 4, 5) for start in range(len(spaced) - size + 1))
+    return [1 + (int.from_bytes(subword, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 46) for subword in subwords]
+
+
+def test_language_scores_equal_those_of_each_whole_text_by_itself(language_model, monkeypatch):
+    monkeypatch.setattr(language_id, "_PIECE_BYTES", 50)
+    texts = ["a", "ka, lo!", "e\u0301 漢字 42", *(prose(size, size, ["ka", "lo", "mi", "жа"]) for size in range(1, 40))]
+    model = language_model
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        buckets = plain_buckets(text)
+        trust = model.scale * len(buckets) / (len(buckets) + model.half_trust)
+        odds = np.exp(model.embeddings[:, buckets].astype(float).mean(axis=1) @ model.weights * trust)
+        assert found["lang_pred"] == model.languages[odds.argmax()]
+        assert found["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
+def test_epochs_draw_their_subwords_from_all_of_a_text():
+    text = prose(400, 1)
+    drawn = language_id._examples(pa.array([text] * 800), pa.array(np.arange(800) << 20)).field("subwords")
+    assert set(drawn.flatten().to_pylist()) == set(plain_buckets(text)) and len(set(plain_buckets(text))) > 1024
+
+
 def test_language_job_is_right_on_held_out_documents(spark, data_dir):
     found = jobs.document_languages(spark, data_dir).toPandas().merge(read_pandas(data_dir, "documents"))
     assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in found.doc_id]
@@ -96,14 +136,51 @@ def test_the_prior_corrects_for_positives_among_the_unlabeled():
     has_feature = np.concatenate([np.arange(1000) < 900, np.arange(1000) < 270 + 70])
     which, positive = np.flatnonzero(has_feature), np.arange(2000) < 1000
     rows = SparseRows(2000, which, 0 * which, np.ones(len(which)))
-    weights, intercept = fit_positive_unlabeled(rows, positive, 0.3, np.zeros(1))
+    weights, intercept = fit_positive_unlabeled(partial(summed_losses, rows, positive, 1), 0.3, np.zeros(1))
     assert sigmoid(intercept + np.append(0, weights)) == pytest.approx([30 / 660, 270 / 340], abs=0.01)
 
 
 def test_memorizing_the_positives_earns_no_negative_risk():
     own, positive = np.arange(20), np.arange(200) < 20
-    weights, intercept = fit_positive_unlabeled(SparseRows(200, own, own, np.ones(20)), positive, 0.3, np.zeros(20))
-    assert risks(np.append(weights, np.zeros(180)) + intercept, positive, 0.3)[1] == pytest.approx(0, abs=0.01)
+    losses = partial(summed_losses, SparseRows(200, own, own, np.ones(20)), positive, 1)
+    parameters = np.append(*fit_positive_unlabeled(losses, 0.3, np.zeros(20)))
+    assert risks(losses(parameters), 0.3)[1, -1] == pytest.approx(0, abs=0.01)
+
+
+def test_risks_and_their_slopes_equal_the_plain_formula():
+    def plain_risks(parameters):
+        p = sigmoid(features @ parameters[:-1] + parameters[-1]).repeat(copies)
+        known, as_negative = positive.repeat(copies), -np.log(1 - 0.99 * p)
+        return np.array([-0.3 * np.log(p[known]).mean(), as_negative[~known].mean() - 0.3 * as_negative[known].mean()])
+
+    chance = np.random.default_rng(0)
+    features, positive, copies = chance.poisson(0.7, (50, 4)), np.arange(50) < 10, chance.integers(1, 5, 50)
+    rows, at = SparseRows(50, *features.nonzero(), features[features > 0]), np.array([0.5, 3, 0, 1, -2])
+    slopes = [(plain_risks(at + step) - plain_risks(at - step)) / 2e-5 for step in 1e-5 * np.eye(5)]
+    found = risks(summed_losses(rows, positive, copies, at), 0.3)
+    assert found == pytest.approx(np.column_stack([*slopes, plain_risks(at)]), abs=1e-5)
+
+
+def test_a_score_is_that_of_the_heaviest_passage():
+    chance, weights = random.Random(0), dict(zip(INSULTS, (0.25, 0.5, 0.0, 1.125)))
+    cues = word_hashes(pa.array(INSULTS)).values.view(np.int64)
+    model = ToxicityModel(np.sort(cues), np.array(list(weights.values()))[np.argsort(cues)], -4.0)
+    texts = [" ".join(chance.choices([*INSULTS, "fine"], [1, 1, 1, 1, 150], k=size)) for size in range(0, 900, 30)]
+    texts += [f"fopwick, {'so ' * gap}FOPWICK" for gap in (PASSAGE_WORDS - 2, PASSAGE_WORDS - 1)]
+    for text, score in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        own = [weights.get(word, 0) for word in re.findall(r"\w+", text.lower())]
+        heaviest = max(sum(own[start : start + PASSAGE_WORDS]) for start in range(len(own) + 1))
+        assert score == pytest.approx(1 / (1 + np.exp(4 - heaviest)))
+
+
+def test_all_unlabeled_texts_are_weighed_however_few_are_at_hand(spark):
+    # An insult by itself is harmless, but the few texts that show this are hardly among those at hand.
+    harmless = [f"{prose(60, seed)} {INSULTS[seed % 4]}" for seed in range(2000, 2060)]
+    unlabeled = [*(rude(seed) if seed % 5 == 0 else prose(60, seed) for seed in range(1000)), *harmless]
+    tables = documents_of(spark, enumerate(map(rude, range(0, 1000, 10)))), documents_of(spark, enumerate(unlabeled))
+    whole, guided = (ToxicityModel.fit(*tables, 200 / 1060, max_examples=most) for most in (10_000, 8))
+    scores = [np.array(model.predict(pa.array(unlabeled))) for model in (whole, guided)]
+    assert scores[1] == pytest.approx(scores[0], abs=0.1) and scores[1][-60:].max() < 0.3
 
 
 def test_toxicity_is_learned_without_clean_labels(spark, store):
@@ -111,7 +188,8 @@ def test_toxicity_is_learned_without_clean_labels(spark, store):
     known = documents_of(spark, [*enumerate(map(rude, range(60))), (None, None)])
     ToxicityModel.fit(known, documents_of(spark, enumerate([*unlabeled, *ODD_TEXTS])), 0.2).save(store, "model")
     toxic = [*map(rude, range(1000, 1050)), " ".join([prose(5000, 1), *map(rude, range(2000, 3000))])]
-    clean = [*ODD_TEXTS, *(prose(60, seed) for seed in range(1100, 1150))]
+    toxic += [f"{prose(size, 2)} {rude(size)} {prose(5000, 3)}" for size in (0, 170, 5000, 100_000)]
+    clean = [*ODD_TEXTS, *(prose(60, seed) for seed in range(1100, 1150)), prose(100_000, 4)]
     documents = documents_of(spark, [*enumerate([*toxic, *clean]), (None, toxic[0]), (None, toxic[0])])
     rows = ToxicityModel.load(store, "model").score(documents.selectExpr("*", "'x' AS score")).collect()
     assert len(rows) == documents.count() and extras_survive(rows)
