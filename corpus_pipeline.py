@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpuslake.llm import jobs
 from corpuslake.llm.bpe import BpeTokenizer
 from corpuslake.llm.decontamination import flag_contamination
-from corpuslake.llm.language_id import LanguageModel
+from corpuslake.llm.language_id import UNDETERMINED, LanguageModel
 from corpuslake.llm.near_duplicates import drop_near_duplicates
 from corpuslake.llm.repeats import remove_repeats
 from corpuslake.runtime import build_session
@@ -38,10 +38,13 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from ``lang`` and drop the documents that the model rejects.
 
-    Null and letterless texts go. A document without ``lang`` is judged like any other, but if none has
-    one, nothing can be identified and all go. Repeated rows stay or go together.
+    Null and letterless texts go. A document without ``lang`` is judged like any other, but it is an error if there
+    are texts with letters and none of them has one, since all would go. Repeated rows stay or go together.
     """
-    return _unwrapped(LanguageModel.fit(docs).identify(_wrapped(docs)).where("NOT rejected"), docs)
+    model = LanguageModel.fit(docs)
+    if list(model.languages) == [UNDETERMINED] and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has both a lang and a letter, so there is no language to learn")
+    return _unwrapped(model.identify(_wrapped(docs)).where("NOT rejected"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
