@@ -32,7 +32,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
         results = pool.map(lambda job: job(spark, str(tmp_path)).collect(), [corpus_pipeline.run, *jobs.JOBS.values()])
-        assert list(results) == [[]] * 11
+        assert list(results) == [[]] * (1 + len(jobs.JOBS))
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, store, tmp_path):
@@ -72,6 +72,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, store, tmp_path):
     assert [row.token_ids for row in encoded] == library_ids([texts[row.doc_id] for row in encoded])
 
 
+def test_a_corpus_without_any_language_is_an_error_rather_than_dropped(spark):
+    unlabeled = documents_of(spark, [(1, "words"), (2, None)]).selectExpr("*", "if(doc_id = 2, 'aa', NULL) AS lang")
+    with pytest.raises(ValueError, match="no language to learn"):
+        corpus_pipeline.keep_identified_languages(spark, unlabeled, "")
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_strings])
+def test_deduplicating_stages_keep_null_and_blank_texts(spark, tmp_path, stage):
+    rows = [(1, None), (2, None), (3, ""), (4, ""), (5, " "), (6, prose(60, 1))]
+    kept = stage(spark, stored(documents_of(spark, [*rows, (7, prose(60, 1))]), tmp_path), "")
+    assert rows_of(kept.select("doc_id", "text")) == rows
+
+
 def test_a_run_goes_on_from_what_an_earlier_one_stored(spark, store, tmp_path):
     item = prose(12, 1000)
     spark.createDataFrame([(1, item)], jobs.SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
