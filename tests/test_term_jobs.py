@@ -101,7 +101,8 @@ def test_stored_matrix_expands_to_the_word_counts(spark, tables, store):
 def test_the_whole_pair_table_is_written(spark, odd_dir, store, monkeypatch, pairs_per_bucket):
     monkeypatch.setattr(word_pairs, "_PAIRS_PER_BUCKET", pairs_per_bucket)
     found = speeches.word_pair_counts(spark, odd_dir, store.root)
-    assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = pmod\(-?\d+, n_buckets", plan_of(found))
+    with settings_changed(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = pmod\(-?\d+, n_buckets", plan_of(found))
     stop_words = set(read_pandas(odd_dir, "stop_words").word)
     bags = [set(plain_words(text)) - stop_words for text in read_pandas(odd_dir, "speeches").text]
     pairs = Counter((first, second) for bag in bags for first in bag for second in bag - {first})
