@@ -67,7 +67,3 @@ def run_command(program: str, jobs: Mapping[str, Callable], arguments: Sequence[
             write_csv(result, path)
     else:
         Store(spark, given.out).write("result", result)
-
-
-if __name__ == "__main__":
-    main()

@@ -25,7 +25,7 @@ def degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded run of edges by links from its vertices to the least one they reach in it."""
     while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         edges = pa.Table.from_batches(run)
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     kind = edges.schema["src"].dataType.simpleString()
 
     def contracted(links: DataFrame) -> DataFrame:
-        shortcuts = links.mapInArrow(_contract, f"src {kind}, dst {kind}")
+        shortcuts = links.mapInArrow(contract, f"src {kind}, dst {kind}")
         return materialize_as_table(shortcuts.where("src != dst").distinct())
 
     links = contracted(edges)
