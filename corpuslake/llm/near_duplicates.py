@@ -4,8 +4,8 @@
 2. Each member of a bucket is compared with the bucket's first document only: a bucket of n gives
    n - 1 candidates. These are confirmed on the full sets, and the links joined into components.
 3. A star misses a link between two members that are both unlike its center. That can only matter in a
-   bucket whose members ended up in different components. Those members go through an exact filter on
-   their rarest shingles, and the few pairs that pass it are confirmed too.
+   bucket whose members ended up in different components. Those members are compared exactly in bounded
+   tiles (see :mod:`corpuslake.llm.set_tiles`), which give only the links that join two components.
 
 So two similar documents that share any bucket end up in one component, however large that bucket is.
 A text goes by its id and a ``version``, its hash, so the many texts of an overused id are compared one by one.
@@ -13,7 +13,6 @@ A text goes by its id and a ``version``, its hash, so the many texts of an overu
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslake.llm.minhash import Banding, overlaps, shingle_sets
+from corpuslake.llm.set_tiles import links_across
 from corpuslake.llm.texts import chunked_function, text_of, unused_name, with_fields
 from corpuslake.operators.graphs import connected_components
 from corpuslake.operators.joins import lookup, salted_join
@@ -57,63 +57,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-@dataclass(frozen=True)
-class _Comparison:
-    """Exact comparisons among the stored ``texts`` (``doc_id``, ``version``, ``text``) that share a bucket."""
-
-    texts: DataFrame
-    width: int
-    similarity: Fraction
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (``src``, ``dst``) that are similar enough. One ``dst`` may be in very many."""
-        halves = salted_join(pairs, self.texts.toDF(*_DST, "other"), _DST)
-        both = halves.join(self.texts.toDF(*_SRC, "text"), _SRC)
-        sizes = chunked_function(partial(overlaps, self.width), "intersection bigint, union bigint")("text", "other")
-        enough = F.col("intersection") * self.similarity.denominator >= F.col("union") * self.similarity.numerator
-        return materialize_as_table(with_fields(both, sizes).where(enough).select("src", "dst"))
-
-    def _openings(self, members: DataFrame) -> DataFrame:
-        """The shingles of each member that can be the rarest one it shares with a similar member.
-
-        If a shingle is the rarest that two sets share, they share at most the ``rest`` from there on.
-        That bounds the size of a partner, as ``room``, and rules out all but a set's first shingles.
-        """
-        part, whole = self.similarity.as_integer_ratio()
-        to_set = chunked_function(partial(_shingle_lists, self.width), "array<bigint>")
-        sets = self.texts.join(members, _TEXT).select(*_TEXT, "component", to_set("text").alias("shingles"))
-        shingles = materialize_as_table(sets).selectExpr(
-            *_TEXT, "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
-        )
-        spread = shingles.groupBy("shingle").agg(
-            F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("crosses")
-        )
-        shared = _with_summary(shingles, spread.where("crosses").drop("crosses"), "shingle")
-        rest = F.row_number().over(Window.partitionBy(_TEXT).orderBy(F.desc("uses"), "shingle"))
-        room = F.expr(f"rest * {part + whole}L DIV {part} - size")
-        bounded = shared.withColumn("rest", rest).withColumn("room", room)
-        return materialize_as_table(bounded.where(f"room * {whole} >= size * {part}").drop("uses", "rest"))
-
-    def pairs_across(self, members: DataFrame) -> DataFrame:
-        """Pairs of ``members``, texts with a ``component``, that include all similar ones of different components.
-
-        This is the prefix and position filter of Xiao et al. (2008). The members of a shingle's largest
-        component are never paired with each other, so a huge group of near copies costs no pairs.
-        """
-        openings = self._openings(members)
-        sides = openings.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-        contested = sides.groupBy("shingle").agg(
-            F.count("*").alias("sides"), F.max_by("component", "n").alias("largest"), F.min("size").alias("smallest")
-        )
-        viable = _with_summary(openings, contested.where("sides > 1"), "shingle").where("room >= smallest")
-        viable = materialize_as_table(viable)
-        fit = F.expr(
-            "a.shingle = b.shingle AND (b.component = b.largest OR a.component < b.component) "
-            "AND a.size <= b.room AND b.size <= a.room"
-        )
-        pairs = viable.where("component != largest").alias("a").join(viable.alias("b"), fit)
-        ends = pairs.select("b.doc_id", "b.version", "a.doc_id", "a.version").toDF(*_SRC, *_DST)
-        return materialize_as_table(ends.distinct())
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Those of the pairs (``src``, ``dst``) whose stored texts are similar enough. One ``dst`` may be in very many."""
+    both = salted_join(pairs, texts.toDF(*_DST, "other"), _DST).join(texts.toDF(*_SRC, "text"), _SRC)
+    sizes = chunked_function(partial(overlaps, width), "intersection bigint, union bigint")("text", "other")
+    enough = F.col("intersection") * similarity.denominator >= F.col("union") * similarity.numerator
+    return materialize_as_table(with_fields(both, sizes).where(enough).select("src", "dst"))
 
 
 def _components(texts: DataFrame, sketches: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -124,16 +73,15 @@ def _components(texts: DataFrame, sketches: DataFrame, width: int, similarity: F
 
     involved = materialize_as_table(candidates.select(_SRC).union(candidates.select(_DST)).toDF(*_TEXT).distinct())
     involved_texts = materialize_as_table(lookup(texts, involved, _TEXT, "semi").distinct())
-    comparison = _Comparison(involved_texts, width, similarity)
-    links = comparison.confirmed(candidates).union(_edges(copies).select("src", "dst"))
+    links = _confirmed(candidates, involved_texts, width, similarity).union(_edges(copies).select("src", "dst"))
     components = materialize_as_table(connected_components(links))
 
     placed = materialize_as_table(_with_component(members.drop(*_DST), components))
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     unsettled = materialize_as_table(_with_summary(placed, mixed, "bucket").select(*_TEXT, "component").distinct())
-    if unsettled.isEmpty() or (pairs := comparison.pairs_across(unsettled)).isEmpty():
-        return components
-    if (links := comparison.confirmed(pairs)).isEmpty():
+    to_set = chunked_function(partial(_shingle_lists, width), "array<bigint>")
+    sets = involved_texts.join(unsettled, _TEXT).select("component", to_set("text").alias("shingles"))
+    if unsettled.isEmpty() or (links := links_across(sets, similarity)).isEmpty():
         return components
     return materialize_as_table(connected_components(links.union(components)))
 

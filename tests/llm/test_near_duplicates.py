@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpuslake.llm import set_tiles
 from corpuslake.llm.minhash import Banding, shingle_sets, signatures
 from corpuslake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from corpuslake.operators.graphs import connected_components
 from tests.llm.support import ODD_TEXTS, documents_of, edited, extras_survive, prose
 from tests.support import rows_of
 
@@ -69,6 +72,34 @@ def test_no_link_within_a_bucket_is_lost_to_its_star(spark, nothing_fits):
     assert all(truth[number] == truth[first] for number, first in enumerate(component))
 
 
+def template_pages(count: int) -> list[str]:
+    """Pages of 400 words that differ only in twenty slots of three values each, so that no shingle is rare."""
+    chance, words = random.Random(count), prose(400, 1).split()
+    return [
+        " ".join(f"{word}{chance.randrange(3)}" if at % 20 == 10 else word for at, word in enumerate(words))
+        for _ in range(count)
+    ]
+
+
+def test_intersections_of_common_and_of_rare_shingles(monkeypatch):
+    monkeypatch.setattr(set_tiles, "_CELLS_PER_PRODUCT", 10_000)
+    texts = [*template_pages(40), *(prose(30 + seed % 7, seed // 3) for seed in range(90)), ""]
+    found = set_tiles.intersections(*(shingle_sets(pa.array(side), 5) for side in (texts[::2], texts[1:])))
+    assert found.tolist() == [[len(plain_set(one) & plain_set(other)) for other in texts[1:]] for one in texts[::2]]
+
+
+def test_pages_of_one_template_keep_every_link_and_travel_once_per_block(spark, either_size, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_SETS_PER_BLOCK", 150)
+    visits, find_visits = [], set_tiles._visits
+    monkeypatch.setattr(set_tiles, "_visits", lambda openings: visits.append(find_visits(openings)) or visits[0])
+    texts = [*template_pages(500), *family(5, 60)]
+    sets = pa.table({"component": np.arange(len(texts)), "shingles": shingle_sets(pa.array(texts), 5).to_lists()})
+    links = set_tiles.links_across(spark.createDataFrame(sets), Fraction(82, 100))
+    expected = [(number, component) for number, _, component, kept in plain_groups(texts, 82) if not kept]
+    assert 300 < len(expected) and rows_of(connected_components(links).where("vertex != component")) == expected
+    assert visits[0].count() <= 4 * len(texts) and links.count() <= 4 * len(texts)
+
+
 def test_a_set_that_its_least_id_has_in_two_spellings_keeps_its_near_copies(spark):
     text = prose(120, 1, ["ka", "lo", "mi", "ne"])
     documents = documents_of(spark, [(1, text), (1, text.upper()), (2, text), (3, edited(text, [60]))])
