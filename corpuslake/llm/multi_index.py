@@ -12,7 +12,7 @@ from functools import cache
 
 import numpy as np
 
-from corpuslake.llm.ragged import offsets_of, ranges
+from corpuslake.llm.ragged import Ragged, offsets_of, ranges
 
 _ROTATION_ROUNDS = 20
 
@@ -66,26 +66,26 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray, substring_bits: int) -> None:
         self.size, self.tables = codes.shape
         self.bits, self._substring_bits = self.tables * substring_bits, substring_bits
-        keys = self._keys(codes).ravel()
+        keys = (np.arange(self.tables) << substring_bits | codes).ravel()
         self._counts = np.bincount(keys, minlength=self.tables << substring_bits).astype(np.int32)
         self._starts = offsets_of(self._counts).astype(np.int32)
-        self._rows = (np.argsort(keys, kind="stable") // self.tables).astype(np.int32)
+        self._rows = np.argsort(codes.T, kind="stable").ravel().astype(np.int32)
         self._words = _machine_words(codes)
 
-    def _keys(self, codes: np.ndarray) -> np.ndarray:
-        return np.arange(self.tables) << self._substring_bits | codes
-
-    def probe(self, code: np.ndarray, radius: int, covered: int = -1) -> np.ndarray:
-        """Rows, some repeated, that together with those probed for radius ``covered`` include all within ``radius``.
+    def probe(self, codes: np.ndarray, radius: int) -> Ragged:
+        """For each code, distinct rows that together with those of all smaller radii include all within ``radius``.
 
         Each further bit of radius looks into one more table, at one more flip than before.
         """
-        keys, steps = self._keys(code), range(covered + 1, radius + 1)
-        rings = (divmod(step, self.tables) for step in steps)
-        probes = np.concatenate([keys[table] ^ _flips(self._substring_bits, count) for count, table in rings])
-        return self._rows[ranges(self._starts[probes], self._counts[probes])]
-
-    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The Hamming distance from a code to each of these rows."""
-        own = _machine_words(code[None])
-        return np.bitwise_count(self._words.take(rows, axis=1) ^ own).sum(axis=0, dtype=np.int32)
+        count, table = divmod(radius, self.tables)
+        keys = table << self._substring_bits | codes[:, table, None] ^ _flips(self._substring_bits, count)
+        counts = self._counts.take(keys)
+        rows = self._rows.take(ranges(self._starts.take(keys.ravel()), counts.ravel()))
+        return Ragged(rows, offsets_of(counts.sum(axis=1)))
+
+    def distances(self, codes: np.ndarray, rows: Ragged) -> np.ndarray:
+        """The Hamming distance from each code to each of its rows."""
+        distances, places = np.zeros(len(rows.values), np.int32), rows.values.astype(np.intp)
+        for theirs, own in zip(self._words, _machine_words(codes)):
+            distances += np.bitwise_count(theirs.take(places) ^ np.repeat(own, rows.lengths))
+        return distances

@@ -1,15 +1,15 @@
 """Approximate nearest neighbors by inner product: multi-index hashing, then reranking on the floats.
 
-Candidates are dealt into shards of a bounded size and queries into blocks. A task indexes one shard
-and answers one block, and Spark merges each query's best. There is no fixed radius and no cap on
-candidates: a query widens its Hamming ball until a better neighbor outside it has become unlikely.
+Candidates are dealt into shards of a bounded size. A task indexes one shard and then takes the queries block by
+block, and Spark merges each query's best. There is no fixed radius and no cap on candidates: a query widens
+its Hamming ball until a better neighbor outside it has become unlikely.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,19 +21,21 @@ from pyspark.sql import functions as F
 from corpuslake.llm.multi_index import BinaryCoder, MultiIndex
 from corpuslake.llm.ragged import Ragged
 from corpuslake.llm.samples import sample_rows
-from corpuslake.runtime import materialize_as_table, parallelism, ship_package
+from corpuslake.llm.workers import Batches, map_batches, sliced
+from corpuslake.runtime import materialize_as_table, parallelism
 
 logger = logging.getLogger(__name__)
 
-_QUERIES_PER_BLOCK = 8192
+_QUERIES_PER_BLOCK = 64
+_SCORED_AT_ONCE = 1 << 9
 # A shard has at most about so many rows for each value of a substring.
 _ROWS_PER_KEY = 2
 # Standard deviations of the Hamming distance by which a ball exceeds the angle it must cover; the last takes all.
 _MARGINS = (1.25, 2.5, 5.0, math.inf)
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    rows = Ragged.of_lists(vectors.combine_chunks())
+def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    rows = Ragged.of_lists(vectors)
     matrix = np.zeros((len(rows), dimensions))
     matrix[np.arange(dimensions) < rows.lengths[:, None]] = rows.values
     return matrix
@@ -46,52 +48,94 @@ class _Vectors:
     ids: np.ndarray
     matrix: np.ndarray
 
-    def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best of some rows, and their scores. Equal vectors score equally to the last bit, so ids decide."""
-        scores = np.einsum("rd,d->r", self.matrix.take(rows, axis=0), query)
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, dimensions: int) -> _Vectors:
+        return cls(rows["id"].to_numpy(), _matrix(rows["vector"], dimensions))
 
 
-# For each query of a block, the best rows of a shard and their scores.
-Answers = Iterator[tuple[np.ndarray, np.ndarray]]
+class _Leaders:
+    """The ``k`` best rows of a shard so far, for each query of a block. An open place has the score minus infinity."""
 
+    def __init__(self, shard: _Vectors, block: _Vectors, k: int) -> None:
+        self.shard, self.block = shard, block
+        self.ids, self.scores = np.zeros((len(block.ids), k), np.int64), np.full((len(block.ids), k), -np.inf)
 
-def _compare_all(k: int, shard: _Vectors, block: _Vectors) -> Answers:
-    for query_id, query in zip(block.ids, block.matrix):
-        rough = np.where(shard.ids == query_id, -np.inf, shard.matrix @ query)
-        cutoff = np.partition(rough, -k)[-k] if k < len(rough) else -np.inf
-        yield shard.best(query, np.flatnonzero((rough >= cutoff - 1e-9 * abs(cutoff)) & (shard.ids != query_id)), k)
+    def offer(self, queries: np.ndarray, rows: np.ndarray) -> None:
+        """Score pairs that were not offered before. Equal vectors score equally to the last bit, so ids decide."""
+        ids, scores = self.shard.ids[rows], np.zeros(len(rows))
+        for start in range(0, len(rows), _SCORED_AT_ONCE):
+            part = slice(start, start + _SCORED_AT_ONCE)
+            sides = self.shard.matrix.take(rows[part], axis=0), self.block.matrix.take(queries[part], axis=0)
+            scores[part] = np.einsum("pd,pd->p", *sides)
+        rivals = (scores >= self.scores[queries, -1]) & (ids != self.block.ids[queries])
+        changed, k = np.unique(queries[rivals]), self.ids.shape[1]
+        queries = np.append(np.repeat(changed, k), queries[rivals])
+        ids, scores = np.append(self.ids[changed], ids[rivals]), np.append(self.scores[changed], scores[rivals])
+        order = np.lexsort((ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
+    def to_batch(self) -> pa.RecordBatch:
+        filled = self.scores > -np.inf
+        query_ids = np.repeat(self.block.ids, filled.sum(axis=1))
+        return pa.record_batch({"query_id": query_ids, "vec_id": self.ids[filled], "score": self.scores[filled]})
 
-def _radius(cosine: float, bits: int, margin: float) -> int:
+
+# Is given a shard once, and then fills the leaders of one block after another.
+Search = Callable[[_Vectors], Callable[[_Leaders], None]]
+
+
+def _compare_all(shard: _Vectors) -> Callable[[_Leaders], None]:
+    def search(leaders: _Leaders) -> None:
+        rough = np.where(leaders.block.ids[:, None] == shard.ids, -np.inf, leaders.block.matrix @ shard.matrix.T)
+        last = max(len(shard.ids) - leaders.ids.shape[1], 0)
+        cutoffs = np.partition(rough, last)[:, last, None]
+        leaders.offer(*np.nonzero(rough >= cutoffs - 1e-9 * np.abs(cutoffs)))
+
+    return search
+
+
+def _radii(cosines: np.ndarray, bits: int, margin: float) -> np.ndarray:
     """A bit differs as often as a plane falls between two vectors, so the distance at an angle is about binomial."""
-    share = math.acos(min(max(cosine, -1), 1)) / math.pi
-    return math.ceil(min(bits * share + margin * math.sqrt(bits * share * (1 - share) + 1), bits))
+    shares = np.arccos(np.clip(cosines, -1, 1)) / np.pi
+    return np.ceil(np.minimum(bits * shares + margin * np.sqrt(bits * shares * (1 - shares) + 1), bits)).astype("i4")
 
 
-def _probe_index(k: int, coder: BinaryCoder, margin: float, shard: _Vectors, block: _Vectors) -> Answers:
+def _probe_index(coder: BinaryCoder, margin: float, shard: _Vectors) -> Callable[[_Leaders], None]:
     index, norms = MultiIndex(coder.encode(shard.matrix), coder.substring_bits), np.linalg.norm(shard.matrix, axis=1)
-    shortest, longest, far = norms.min(), norms.max(), index.bits + 1
-    for query_id, query, code in zip(block.ids, block.matrix, coder.encode(block.matrix)):
-        # Rows that no probe has reached yet are far, and the query's own are beyond that.
-        distances = (shard.ids == query_id) + np.int32(far)
-        rows, covered, needed = np.zeros(0, np.int64), -1, index.bits
-        while covered < needed:
-            radius = min(needed, covered + 2 * index.tables)
-            reached = np.zeros(index.size, bool)
-            reached.put(index.probe(code, radius, covered), True)
-            new = np.flatnonzero(reached & (distances == far))
-            distances[new] = index.distances(code, new)
-            # The closest rows outside the ball are scored too: they show early how far it must grow.
-            promising = new[np.argpartition(distances[new], 2 * k)[: 2 * k]] if 2 * k < len(new) else new
-            scored = (distances > covered) & (distances <= radius)
-            scored[rows] = scored[promising] = True
-            (rows, scores), covered = shard.best(query, np.flatnonzero(scored), k), radius
-            if len(rows) == k:
-                reach = np.linalg.norm(query) * (longest if scores[-1] > 0 else shortest)
-                needed = _radius(scores[-1] / reach, index.bits, margin)
-        yield rows, scores
+    shortest, longest = norms.min(), norms.max()
+
+    def search(leaders: _Leaders) -> None:
+        codes, lengths = coder.encode(leaders.block.matrix), np.linalg.norm(leaders.block.matrix, axis=1)
+        reached = np.zeros(len(codes) * index.size, bool)
+        for radius in range(index.bits + 1):
+            weakest = leaders.scores[:, -1]
+            needed = _radii(weakest / lengths / np.where(weakest > 0, longest, shortest), index.bits, margin)
+            if not len(asking := np.flatnonzero(needed >= radius)):
+                return
+            probed = index.probe(codes[asking], radius)
+            pairs = np.repeat(asking * index.size, probed.lengths) + probed.values
+            new = probed.keep(~reached.take(pairs))
+            reached[pairs] = True
+            within = new.keep(index.distances(codes[asking], new) <= np.repeat(needed[asking], new.lengths))
+            leaders.offer(asking[within.owners], within.values)
+
+    return search
+
+
+def _answer(search: Search, k: int, dimensions: int, batches: Batches) -> Batches:
+    """From a shard's rows, followed by the queries, the best rows for each query."""
+    held, fill = [], None
+    for batch in batches:
+        asks = batch["asks"].to_numpy(zero_copy_only=False)
+        held += [] if asks.all() else [batch.filter(~asks)]
+        if not (held and asks.any()):
+            continue
+        if fill is None:
+            fill = search(shard := _Vectors.of(pa.concat_batches(held), dimensions))
+        for block in sliced(batch.filter(asks), _QUERIES_PER_BLOCK):
+            fill(leaders := _Leaders(shard, _Vectors.of(block, dimensions), k))
+            yield leaders.to_batch()
 
 
 @dataclass(frozen=True)
@@ -102,28 +146,17 @@ class _Candidates:
     shards: int
     dimensions: int
 
-    def nearest(self, queries: DataFrame, k: int, search: Callable[[_Vectors, _Vectors], Answers]) -> DataFrame:
-        """Run ``search`` on every shard with every block of queries, and rank what it finds."""
-        shards, dimensions, tasks = self.shards, self.dimensions, parallelism(queries.sparkSession)
-        blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), math.ceil(tasks / shards))
-
-        def answer(tile: pa.Table) -> pa.Table:
-            asks = tile["asks"].to_numpy()
-            sides = (tile.filter(side) for side in (~asks, asks))
-            shard, block = (_Vectors(side["id"].to_numpy(), _matrix(side["vector"], dimensions)) for side in sides)
-            if asks.all() or not asks.any():
-                return pa.table({"query_id": block.ids[:0], "vec_id": shard.ids[:0], "score": np.zeros(0)})
-            rows, scores = zip(*search(shard, block))
-            found = {"vec_id": shard.ids[np.concatenate(rows)], "score": np.concatenate(scores)}
-            return pa.table({"query_id": np.repeat(block.ids, list(map(len, rows)))} | found)
-
-        shard, block = f"pmod(xxhash64(id), {shards})", f"pmod(xxhash64(id, 1), {blocks})"
-        of_shard = F.expr(f"explode(sequence({shard}, {shards * blocks - 1}, {shards})) AS tile")
-        of_block = F.expr(f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1)) AS tile")
-        tiles = self.rows.select("*", F.lit(False).alias("asks"), of_shard)
-        tiles = tiles.union(queries.select("*", F.lit(True), of_block))
-        tiles = tiles.withColumn("tile", F.col("tile").cast("int")).repartitionById(shards * blocks, "tile")
-        found = tiles.groupBy("tile").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
+    def nearest(self, queries: DataFrame, k: int, search: Search) -> DataFrame:
+        """Run ``search`` on every shard, and rank what it finds. Only cores that are left over share a shard."""
+        shards, sharing = self.shards, math.ceil(parallelism(queries.sparkSession) / self.shards)
+        shard, part = f"pmod(xxhash64(id), {shards})", f"pmod(xxhash64(id, 1), {sharing})"
+        of_shard = F.expr(f"explode(sequence({shard}, {shards * sharing - 1}, {shards})) AS task")
+        of_query = F.expr(f"explode(sequence({part} * {shards}, ({part} + 1) * {shards} - 1)) AS task")
+        tasks = self.rows.select("*", F.lit(False).alias("asks"), of_shard)
+        tasks = tasks.union(queries.select("*", F.lit(True), of_query))
+        tasks = tasks.repartitionById(shards * sharing, F.col("task").cast("int")).sortWithinPartitions("asks")
+        answer = partial(_answer, search, k, self.dimensions)
+        found = map_batches(tasks, answer, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return materialize_as_table(ranked.where(F.col("rank") <= k))
@@ -169,17 +202,16 @@ def nearest_neighbors(
     """
     if k < 1 or substrings < 1 or not 1 <= substring_bits <= 16:
         raise ValueError("k and substrings must be positive, and substring_bits between 1 and 16")
-    ship_package()
     queries, rows = _usable(queries, key, vector), _usable(candidates, key, vector)
     dimensions = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
     indexed = _Candidates(rows, rows.count() // (_ROWS_PER_KEY << substring_bits) + 1, dimensions)
     sample = sample_rows(rows, "id", rotation_sample).toArrow()
-    coder = BinaryCoder.fit(_matrix(sample["vector"], dimensions), substrings, substring_bits)
+    coder = BinaryCoder.fit(_matrix(sample["vector"].combine_chunks(), dimensions), substrings, substring_bits)
 
     probes = materialize_as_table(sample_rows(queries, "id", recall_queries, seed=1))
-    exact = indexed.nearest(probes, k, partial(_compare_all, k))
+    exact = indexed.nearest(probes, k, _compare_all)
     for margin in _MARGINS:
-        found = indexed.nearest(queries, k, partial(_probe_index, k, coder, margin))
+        found = indexed.nearest(queries, k, partial(_probe_index, coder, margin))
         measured = recall(found, exact)
         logger.info("recall %.3f with a margin of %s", measured, margin)
         if measured >= min_recall:

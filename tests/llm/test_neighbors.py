@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from corpuslake.llm import jobs
+from corpuslake.functions.arrays import to_lists
+from corpuslake.llm import jobs, neighbors
 from corpuslake.llm.multi_index import BinaryCoder, MultiIndex
 from corpuslake.llm.neighbors import nearest_neighbors
+from corpuslake.llm.ragged import Ragged
 from tests.support import read_pandas, rows_of
 
 
@@ -30,13 +35,35 @@ def assert_finds_most(found, ids: np.ndarray, matrix: np.ndarray, k: int) -> Non
 def test_probing_reaches_every_code_within_each_radius():
     codes = np.random.default_rng(1).integers(0, 1 << 7, (3000, 3)).astype(np.uint16)
     index, everything = MultiIndex(codes, 7), np.arange(3000)
-    for code in codes[:20]:
-        distances, reached = np.bitwise_count(codes ^ code).sum(axis=1), set()
-        assert index.distances(code, everything).tolist() == distances.tolist()
-        for radius in range(index.bits + 1):
-            reached |= set(index.probe(code, radius, radius - 1))
-            assert set(everything[distances <= radius]) <= reached == set(index.probe(code, radius))
-        assert len(index.probe(code, 2)) < 150
+    distances, reached = np.bitwise_count(codes[:20, None] ^ codes).sum(axis=2), np.zeros((20, 3000), int)
+    all_rows = Ragged(np.tile(everything, 20), 3000 * np.arange(21))
+    assert np.array_equal(index.distances(codes[:20], all_rows), distances.ravel())
+    for radius in range(index.bits + 1):
+        rows = index.probe(codes[:20], radius)
+        reached[rows.owners, rows.values] += 1
+        assert reached[distances <= radius].all() and all(len(set(own)) == len(own) for own in rows)
+        assert radius > 2 or reached.sum(axis=1).max() < 150
+
+
+def test_a_shard_is_indexed_once_and_clustered_queries_reach_little_of_it(monkeypatch):
+    class CountingIndex(MultiIndex):
+        def distances(self, codes, rows):
+            reached[self] = reached.get(self, 0) + len(rows.values)
+            return super().distances(codes, rows)
+
+    random, reached = np.random.default_rng(5), {}
+    monkeypatch.setattr(neighbors, "MultiIndex", CountingIndex)
+    matrix = random.normal(size=(20_000, 32)) + 3 * random.normal(size=(200, 32)).repeat(100, axis=0)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    ids = np.append(np.arange(20_000), np.arange(0, 20_000, 50))
+    rows = pa.table({"id": ids, "vector": to_lists(matrix[ids]), "asks": np.arange(len(ids)) >= 20_000})
+    by_index = partial(neighbors._probe_index, BinaryCoder.fit(matrix[::9], 20, 14), 1.25)
+    found, exact = (
+        pa.Table.from_batches(neighbors._answer(search, 10, 32, iter(rows.to_batches(150)))).to_pandas()
+        for search in (by_index, neighbors._compare_all)
+    )
+    assert len(exact) == 4000 and len(found.merge(exact)) >= 0.95 * len(exact)
+    assert len(reached) == 1 and sum(reached.values()) < 0.1 * 400 * 20_000
 
 
 def test_the_learned_rotation_brings_vectors_closer_to_their_signs():
