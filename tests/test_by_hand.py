@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from math import exp, log, pi, sqrt
+from itertools import zip_longest
+from math import asin, exp, log, pi, sqrt
 
 import pytest
 
-from corpuslake.plans import messages, reviews, speeches
+from corpuslake.plans import documents, messages, reviews, speeches, validation
 from tests.support import rows_of, write_tables
 
 LEXICON = [
@@ -19,20 +20,35 @@ LEXICON = [
     ("bad", "valence", None, -3),
     ("plain", "valence", None, 0),
 ]
+# The first case is delivered twice, and the last model has no case with both a usable label and score.
+CASES = [
+    dict(zip(("case_id", "actual", "p_svm", "p_boost", "p_bayes", "p_logit"), row))
+    for row in (
+        *[(1, "yes", 0.9, 1.0, 0.6, None)] * 2,
+        (2, "yes", 0.5, 0.8, 1.0, 1.5),
+        (3, "no", 0.7, float("nan"), 0.0, -1.0),
+        (4, "no", 0.2, None, 0.0, None),
+        (5, "YES", 0.9, 0.9, 0.9, 0.9),
+    )
+]
+
+
+def sheet(*texts, targets=()):
+    numbered = enumerate(zip_longest(texts, targets), 1)
+    return [{"message_id": number, "message": text, "target": target} for number, (text, target) in numbered]
 
 
 @pytest.fixture
 def result(spark, tmp_path):
     def run(job, *texts, review_texts=(), **tables):
-        folder = write_tables(
-            tmp_path,
-            speeches=[{"speech_id": number, "text": text} for number, text in enumerate(texts, 1)],
-            reviews=[{"review_id": number, "review_text": text} for number, text in enumerate(review_texts)] * 2,
-            sentiment_lexicon=[dict(zip(("word", "lexicon", "sentiment", "score"), row)) for row in LEXICON],
-            stop_words=[{"word": "the", "list_name": "basic"}],
-            **tables,
-        )
-        return [pytest.approx(row) for row in rows_of(job(spark, folder))]
+        usual = {
+            "speeches": [{"speech_id": number, "text": text} for number, text in enumerate(texts, 1)],
+            "reviews": [{"review_id": number, "review_text": text} for number, text in enumerate(review_texts)] * 2,
+            "sentiment_lexicon": [dict(zip(("word", "lexicon", "sentiment", "score"), row)) for row in LEXICON],
+            "stop_words": [{"word": "the", "list_name": "basic"}],
+        }
+        folder = write_tables(tmp_path, **usual | tables)
+        return [pytest.approx(row) if float in map(type, row) else row for row in rows_of(job(spark, folder))]
 
     return run
 
@@ -99,3 +115,130 @@ def test_negation_reaches_across_marks_but_not_across_speeches(result):
         ("no", "plain", 0, 1, 0),
         ("not", "good", 3, 2, 6),
     ]
+
+
+def test_shares_correlate_only_over_three_words_that_vary(result):
+    # In the first speech, x is 1, 2, 3 sixths and y is 6, 3, 2 sixths. With one degree of freedom, t is Cauchy.
+    r = -4 / sqrt(2 * 26 / 3)
+    assert result(speeches.speech_frequency_report, "a b c the", "b c c", "the") == [
+        (1, 3, r, 1 - 2 * asin(-r) / pi),
+        (2, 2, None, None),
+    ]
+
+
+def test_words_that_tie_share_their_place_beyond_the_tenth(result):
+    assert result(speeches.top_words_by_speech, "A a a the " + "b c d e f g h i j k l " * 2 + "m", None) == [
+        (1, "a", 3, 1),
+        *((1, word, 2, 2) for word in "bcdefghijkl"),
+    ]
+
+
+def test_a_stop_word_parts_bigrams_and_punctuation_does_not(result):
+    assert result(speeches.bigram_tf_idf, "red, sail the red sail now", "red sail", "red the sail") == [
+        (1, "red sail", 2, 2 / 3, 0.0, 0.0),
+        (1, "sail now", 1, 1 / 3, log(2), log(2) / 3),
+        (2, "red sail", 1, 1.0, 0.0, 0.0),
+    ]
+
+
+def test_an_edge_needs_over_twenty_uses_and_a_loop_counts_in_both_degrees(result):
+    texts = "ho " * 22, "ho hum the " * 21, "so ho the " * 20
+    assert result(speeches.bigram_graph, *texts) == [("ho", "ho", 21, 2, 1), ("ho", "hum", 21, 2, 1)]
+
+
+def test_a_word_counts_for_each_of_its_sentiments_but_once_for_its_lexicon(result):
+    text = "Good, good fine bad the"
+    assert result(speeches.emotion_totals, text) == [("joy", 2), ("negative", 1)]
+    assert result(speeches.top_sentiment_words, text) == [
+        ("fine", "negative", 1), ("fine", "positive", 1), ("good", "positive", 2)
+    ]
+    assert result(speeches.lexicon_coverage, text) == [
+        ("emotion", 2, 2, 2, 3, 0.6), ("polarity", 3, 2, 2, 3, 0.6), ("valence", 3, 3, 2, 3, 0.6)
+    ]
+
+
+def test_cloud_weights_are_against_the_top_term_of_their_length(result):
+    copies = [{"doc_id": number, "text": "Sea, sea the sea sky"} for number in range(2)]
+    assert result(documents.word_cloud_counts, documents=copies) == [
+        ("sea", 1, 6, 1.0), ("sea sea", 2, 2, 1.0), ("sea sky", 2, 2, 1.0), ("sky", 1, 2, 1 / 3)
+    ]
+
+
+def test_an_articles_reviews_are_pooled(result):
+    texts = [(1, "warm wool"), (1, "Wool x sooo"), (2, "warm"), (3, "NA"), (None, "wool")]
+    rows = [{"review_id": at, "clothing_id": item, "review_text": text} for at, (item, text) in enumerate(texts)]
+    assert result(reviews.clothing_keywords, reviews=rows * 2) == [
+        (1, "warm", 1, 0.0), (1, "wool", 2, 2 / 3 * log(2)), (2, "warm", 1, 0.0)
+    ]
+
+
+def test_a_bag_holds_the_informative_words_that_occur_ten_times(result):
+    texts = ["wool " * 9 + "silk " * 10, "Wool " + "lace " * 9, "the sooo x " * 10]
+    assert result(reviews.review_bag_of_words, review_texts=texts) == [
+        (0, None, None, None, ["silk", "wool"], [10, 9]),
+        (1, None, None, None, ["wool"], [1]),
+    ]
+
+
+def test_weights_come_from_the_labeled_sheet_alone(result):
+    sheets = {"sms_train": sheet("hi win", "hi call", "hi call"), "sms_score": sheet("hi win win call new", "hi new")}
+    assert result(messages.tf_idf_fit_apply, **sheets) == [
+        (1, "call", 1 / 3, log(3 / 2) / 3, log(4 / 3) / 3),
+        (1, "win", 2 / 3, 2 / 3 * log(3), 2 / 3 * log(2)),
+    ]
+
+
+def test_a_first_message_without_target_still_drops_its_repeats(result):
+    train = sheet("Hi", "hi", "b", "c", targets=[None, "yes", "Yes", "yes"])
+    assert result(messages.sms_class_balance, sms_train=train) == [
+        ("kept", "Yes", 1, 0.5), ("kept", "yes", 1, 0.5), ("raw", "Yes", 1, 1 / 3), ("raw", "yes", 2, 2 / 3)
+    ]
+
+
+def test_z_scores_follow_the_labeled_sheet_and_are_null_for_its_constants(result):
+    found = result(messages.sms_center_scale, sms_train=sheet("a", "aa", "aaa", "A"), sms_score=sheet("A b c!"))
+    expected = [("score", 1, 4.0), ("train", 1, -1.0), ("train", 2, 0.0), ("train", 3, 1.0)]
+    assert found == [(*row, None, None, None, None) for row in expected]
+
+
+def test_log_counts_are_normalized_over_both_sheets(result):
+    assert result(messages.sms_normalized_features, sms_train=sheet("É!"), sms_score=sheet("Abc")) == [
+        (origin, 1, f"n_{name}", raw, side * sign / sqrt(2))
+        for origin, side, counts in (("score", 1, (1, 3, 0, 0, 1)), ("train", -1, (0, 2, 1, 1, 1)))
+        for name, raw, sign in zip(("caps", "chars", "nonascii", "puncts", "words"), counts, (1, 1, -1, -1, 0))
+    ]
+
+
+def test_message_sentiment_ignores_negation(result):
+    sheets = {"sms_train": sheet("not good, GOOD, fine"), "sms_score": sheet("bad", None)}
+    assert result(messages.sms_sentiment_features, **sheets) == [
+        ("score", 1, -3, 0), ("score", 2, 0, 0), ("train", 1, 6, 2)
+    ]
+
+
+def test_features_correlate_where_both_are_known(result):
+    found = result(messages.sms_feature_correlation, sms_train=sheet("", "a!", "a b!", "x", targets=["yes"] * 3))
+    expected = [("n_chars", "n_words", 3, 1.0), ("n_puncts", "n_chars", 3, sqrt(3) / 2), ("rpc", "n_chars", 2, -1.0)]
+    assert len(found) == 64 and all(row in found for row in [*expected, ("n_caps", "n_caps", 3, None)])
+
+
+def test_a_score_of_one_half_says_no(result):
+    assert result(validation.confusion_metrics, scored_cases=CASES) == [
+        ("bayes", 2, 0, 0, 2, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("boost", 2, 0, 0, 0, 1.0, 1.0, None, 1.0, None, None),
+        ("logit", 0, 0, 0, 0, *[None] * 6),
+        ("svm", 1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5, 0.0, 0.5),
+    ]
+
+
+def test_two_votes_against_two_say_no(result):
+    assert result(validation.majority_vote, scored_cases=CASES) == [
+        (1, 3, "yes", True), (2, 2, "no", False), (3, 1, "no", True), (4, 0, "no", True), (5, 4, "yes", None)
+    ]
+
+
+def test_residual_deciles_lie_between_the_cases(result):
+    ends = {"bayes": (0.0, 0.4), "boost": (0.0, 0.2), "svm": (0.1, 0.5)}
+    assert result(validation.residual_quantiles, scored_cases=CASES[:3]) == [
+        (model, pct, low + (high - low) * pct / 100) for model, (low, high) in ends.items() for pct in range(0, 101, 10)
+    ]

@@ -26,7 +26,7 @@ def test_planted_themes_are_found_and_a_saved_model_mixes_new_documents(spark, s
     found = TopicModel.load(store).mixes(spark.createDataFrame(fresh, schema), n_top=4).toPandas().sort_values("id")
     assert list(found.id) == [0, 1, 2, 3] and list(found.n_words) == [20, 20, 20, 80]
     assert list(map(set, found.top_words)) == list(map(set, [*THEMES, THEMES[0]]))
-    assert found.shares.iloc[3][found.topic[:3] - 1] == pytest.approx([0.75, 0.25, 0], abs=0.02)
+    assert np.take(found.shares.iloc[3], found.topic[:3] - 1) == pytest.approx([0.75, 0.25, 0], abs=0.02)
 
 
 def test_topics_that_do_not_fit_are_refused(spark, nothing_fits):
