@@ -184,13 +184,16 @@ def _merged(filters: Iterable[pa.StructScalar]) -> Counts:
 def _frequent_ngrams(texts: DataFrame, common: Broadcast, merging: _Merging, min_count: int) -> DataFrame:
     schema, tasks = from_arrow_schema(_FILTERS), max(parallelism(texts.sparkSession), 1 << merging.bits >> 1)
 
-    def merged(filters: DataFrame, merge: partial, result: object) -> DataFrame:
-        return filters.repartition(tasks, *_ADDRESS).groupBy(*_ADDRESS).applyInArrow(lambda rows: merge(rows), result)
+    def merged(filters: DataFrame, depth: int, merge: partial, result: object) -> DataFrame:
+        # Dealt in turn, not by a hash, the equal merges make equal tasks.
+        task = F.expr(f"int((shiftleft(shard, {merging.bits - depth}) + lane) % {tasks})")
+        dealt = filters.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", *_ADDRESS).applyInArrow(lambda rows: merge(rows), result)
 
     filters = map_batches(texts, partial(merging.count, common), schema)
     for depth in range(merging.limits.fan_bits, merging.bits, merging.limits.fan_bits):
-        filters = merged(filters, partial(merging.merge_and_split, depth), schema)
-    return merged(filters, partial(merging.frequent, min_count), "ids array<bigint>, occurrences bigint")
+        filters = merged(filters, depth, partial(merging.merge_and_split, depth), schema)
+    return merged(filters, merging.bits, partial(merging.frequent, min_count), "ids array<bigint>, occurrences bigint")
 
 
 def count_phrases(
