@@ -14,7 +14,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +51,7 @@ def _common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _written_ids(size: int) -> pa.Array:
-    return pa.array([f"{number}{mark}" for number in range(size) for mark in _MARKS])
+    return pa.array([f"{number}{mark}" for number in range(size) for mark in _MARKS], pa.large_binary())
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,8 @@ class Alignment:
 
     def written(self, vocabulary: int) -> pa.Array:
         """Each text's groups in the form ``a1,a2|b1;a3|b2,b3``."""
-        entries = [np.zeros(0, np.int32)]
+        borders = self.a.offsets + self.b.offsets
+        content, offsets = bytearray(), np.zeros_like(borders)
         for a_cuts, b_cuts in self._slices():
             sizes = np.column_stack([np.diff(a_cuts), np.diff(b_cuts)]).ravel()
             of_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
@@ -110,17 +110,21 @@ class Alignment:
             ids[of_a], ids[~of_a] = self.a.values[a_cuts[0] : a_cuts[-1]], self.b.values[b_cuts[0] : b_cuts[-1]]
             ids *= len(_MARKS)
             ids[np.cumsum(sizes) - 1] += np.tile(np.int32([_MARKS.index("|"), _MARKS.index(";")]), len(a_cuts) - 1)
-            entries.append(ids)
-        texts = Ragged(np.concatenate(entries), self.a.offsets + self.b.offsets)
-        texts.values[texts.offsets[1:][texts.lengths > 0] - 1] += _MARKS.index("") - _MARKS.index(";")
-        marked = _written_ids(vocabulary).take(texts.values)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(texts.offsets, pa.int32()), marked), "")
+            ends = borders - a_cuts[0] - b_cuts[0]
+            here = (ends > 0) & (ends <= len(ids))
+            ids[ends[here] - 1] += _MARKS.index("") - _MARKS.index(";")
+            marked = Ragged.of_bytes(_written_ids(vocabulary).take(ids))
+            offsets[here] = len(content) + marked.offsets[ends[here]]
+            content += marked.values.data
+        return Ragged(np.frombuffer(content, np.uint8), offsets).to_binary().view(pa.string())
 
 
 def _within_texts(places: np.ndarray, tokens: Ragged, side: str) -> pa.Array:
     """Sorted places among all tokens as one array per text, counted from its first token."""
-    by_text = Ragged(places, np.searchsorted(places, tokens.offsets, side))
-    return Ragged(places - np.repeat(tokens.offsets[:-1].astype(np.int32), by_text.lengths), by_text.offsets).to_lists()
+    firsts = tokens.offsets.astype(np.int32)
+    by_text = Ragged(places, np.searchsorted(places, firsts, side))
+    shifts = np.repeat(firsts[:-1], by_text.lengths)
+    return Ragged(np.subtract(places, shifts, out=shifts), by_text.offsets).to_lists()
 
 
 def _pair() -> Column:
@@ -153,12 +157,15 @@ class TokenAligner:
 
     def _align(self, a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
         aligned = self.alignment(a_ids, b_ids)
-        in_a, in_b = map(np.concatenate, zip(*aligned.links()))
+        a_links, b_links = (
+            _within_texts(np.concatenate(places), tokens, "left")
+            for places, tokens in zip(zip(*aligned.links()), (aligned.a, aligned.b))
+        )
         return struct_of(
             a_cuts=_within_texts(aligned.a_cuts[1:], aligned.a, "right"),
             b_cuts=_within_texts(aligned.b_cuts[1:], aligned.b, "right"),
-            a_links=_within_texts(in_a, aligned.a, "left"),
-            b_links=_within_texts(in_b, aligned.b, "left"),
+            a_links=a_links,
+            b_links=b_links,
             groups=aligned.written(max(len(self.a_lengths), len(self.b_lengths))),
         )
 

@@ -23,7 +23,7 @@ from corpuslake.sources import filesystem
 
 _SPACE_MARK = "▁"
 _CHUNK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 16 << 20
 _IDS = pa.list_(pa.int32())
 _ENCODED = pa.schema({"word": pa.binary(), "a_ids": _IDS, "b_ids": _IDS, "lossless": pa.bool_()})
 
@@ -96,25 +96,26 @@ class TokenizerPair:
 
 
 class _Encoder:
-    """A worker's encoder. It remembers words until its room is used up; the frequent ones come early."""
+    """A worker's encoder. Until its room is used up, it remembers the words that a batch has more than once."""
 
     def __init__(self, pair: TokenizerPair) -> None:
         self._pair = pair
         self._remembered = pa.RecordBatch.from_pylist([], _ENCODED)
 
-    def _encoded(self, distinct: pa.Array) -> pa.RecordBatch:
+    def _encoded(self, distinct: pa.Array, uses: np.ndarray) -> pa.RecordBatch:
         places = to_numpy(pc.index_in(distinct, self._remembered["word"]).fill_null(-1)).copy()
-        new = distinct.filter(places < 0)
+        new, worthwhile = distinct.filter(places < 0), uses[places < 0] > 1
         places[places < 0] = len(self._remembered) + np.arange(len(new))
         known = pa.concat_batches([self._remembered, *(self._pair.encode_words(new[part]) for part in chunks(new))])
-        if known.nbytes <= _REMEMBERED_BYTES:
-            self._remembered = known
+        if self._remembered.nbytes < _REMEMBERED_BYTES:
+            self._remembered = known.filter(np.append(np.ones(len(self._remembered), bool), worthwhile))
         return known.take(places)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, offsets = _spaced_words(texts)
         words = words.dictionary_encode()
-        encoded, numbers = self._encoded(words.dictionary), Ragged(to_numpy(words.indices), offsets)
+        numbers = Ragged(to_numpy(words.indices), offsets)
+        encoded = self._encoded(words.dictionary, np.bincount(numbers.values))
         lossy = Ragged(~to_numpy(encoded["lossless"])[numbers.values], offsets).sums() > 0
         if lossy.any():
             numbers = numbers.keep(np.repeat(~lossy, numbers.lengths))

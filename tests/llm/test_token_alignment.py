@@ -108,6 +108,14 @@ def test_a_pair_counts_once_in_a_text_that_is_aligned_in_parts(monkeypatch):
     assert [list(of_text) for of_text in pairs] == [[0, 1], [1]] and list(links) == [10, 5, 2]
 
 
+def test_groups_are_written_alike_wherever_a_part_ends(monkeypatch):
+    aligner, times = TokenAligner(np.array([2]), np.array([1, 2])), [0, 3, 0, 0, 1, 2, 0]
+    aligned = aligner.alignment(pa.array([[0, 0] * n for n in times]), pa.array([[0, 0, 1] * n for n in times]))
+    for groups in range(1, 14):
+        monkeypatch.setattr(token_alignment, "_GROUPS_AT_ONCE", groups)
+        assert aligned.written(2).to_pylist() == [";".join(["0|0,0;0|1"] * n) for n in times]
+
+
 def test_support_is_the_same_however_few_pairs_are_broadcast(spark, pair):
     documents = documents_of(spark, enumerate([None, *(prose(40, seed) for seed in range(60))]))
     tokens, aligner = materialize_as_table(pair.encode(documents)), TokenAligner(*pair.token_lengths)
