@@ -15,6 +15,7 @@ from corpuslake.operators.joins import lookup
 from corpuslake.runtime import materialize, materialize_as_table, ship_package
 
 _BATCHES_PER_CONTRACTION = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -62,6 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need about
     log(n) repetitions even on a long chain. In between, each task shortcuts the edges it holds.
+    The edges are read several times, so they should be stored.
     """
     ship_package()
     edges = edges.select("src", "dst")
@@ -71,7 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         shortcuts = links.mapInArrow(contract, f"src {kind}, dst {kind}")
         return materialize_as_table(shortcuts.where("src != dst").distinct())
 
-    links = contracted(edges)
+    # The more of a component one task holds, the fewer repetitions it needs, so thin partitions are merged.
+    links = contracted(edges.coalesce(edges.count() // _EDGES_PER_TASK + 1))
     while not _are_stars(links):
         links = contracted(_small_star(contracted(_large_star(links))))
     ends = edges.selectExpr("explode(array(src, dst)) AS vertex").selectExpr("vertex", "vertex AS component")
