@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from corpuslake.llm.ragged import Ragged, offsets_of
 from corpuslake.operators.graphs import contract
-from corpuslake.operators.joins import lookup
+from corpuslake.operators.joins import salted_join
 from corpuslake.operators.ordering import running_sums
 from corpuslake.runtime import materialize_as_table
 
 _SHINGLES_PER_BLOCK, _SETS_PER_BLOCK = 1 << 20, 2500
 _CELLS_PER_PRODUCT = 1 << 21
-# A shingle goes into the matrix product if at least one in so many of a tile's pairs share it.
+# A shingle goes into the matrix product if more than one in so many of a tile's pairs share it.
 _DENSE_FROM = 128
 
 
@@ -35,7 +35,7 @@ def intersections(left: Ragged, right: Ragged) -> np.ndarray:
     distinct, numbers = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
     left, right = Ragged(numbers[: len(left.values)], left.offsets), Ragged(numbers[len(left.values) :], right.offsets)
     in_left, in_right = (np.bincount(side.values, minlength=len(distinct)) for side in (left, right))
-    dense = _DENSE_FROM * in_left * in_right >= len(left) * len(right)
+    dense = _DENSE_FROM * in_left * in_right > len(left) * len(right)
     columns, shared = np.where(dense, np.cumsum(dense) - 1, -1), np.zeros((len(left), len(right)), np.int32)
 
     def as_matrix(sets: Ragged, first: int, last: int) -> np.ndarray:
@@ -76,7 +76,7 @@ def _openings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     spread = shingles.groupBy("shingle").agg(
         F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("crosses")
     )
-    shared = lookup(shingles, materialize_as_table(spread.where("crosses").drop("crosses")), "shingle")
+    shared = shingles.join(materialize_as_table(spread.where("crosses").drop("crosses")).hint("merge"), "shingle")
     rest = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("uses"), "shingle"))
     bounded = shared.withColumn("rest", rest).withColumn("room", F.expr(f"rest * {part + whole}L DIV {part} - size"))
     return materialize_as_table(bounded.where(f"room * {whole} >= size * {part}").drop("uses", "rest"))
@@ -85,12 +85,12 @@ def _openings(sets: DataFrame, similarity: Fraction) -> DataFrame:
 def _blocks(sets: DataFrame) -> DataFrame:
     """Each ``set`` with its ``block``. They are ordered by their least hashes, which alike sets mostly share."""
     weight = f"greatest(size(shingles), {_SHINGLES_PER_BLOCK // _SETS_PER_BLOCK}) AS weight"
-    weighed = materialize_as_table(sets.selectExpr("set", "slice(shingles, 1, 3) AS least", weight))
+    weighed = sets.selectExpr("set", "slice(shingles, 1, 3) AS least", weight)
     summed = running_sums(weighed, ["least", "set"], ["weight"])
     return summed.selectExpr("set", f"(weight_so_far - weight) DIV {_SHINGLES_PER_BLOCK} AS block")
 
 
-def _visits(openings: DataFrame) -> DataFrame:
+def _visits(openings: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``set`` with its ``block``, and every ``other`` that may hold a partner of it.
 
     The sets of a shingle's largest component look only for those outside it, so a huge group of near copies
@@ -98,13 +98,13 @@ def _visits(openings: DataFrame) -> DataFrame:
     """
     sides = openings.groupBy("shingle", "component").count().groupBy("shingle")
     contested = sides.agg(F.count("*").alias("sides"), F.max_by("component", "count").alias("largest"))
-    askers = lookup(openings, materialize_as_table(contested.where("sides > 1")), "shingle")
-    askers = askers.withColumn("outside", F.expr("component != largest"))
+    askers = openings.join(materialize_as_table(contested.where("sides > 1")).hint("merge"), "shingle")
+    askers = materialize_as_table(askers.join(blocks, "set").withColumn("outside", F.expr("component != largest")))
     offered = askers.withColumn("outside", F.expr("explode(if(outside, array(true, false), array(true)))"))
     offers = offered.groupBy("shingle", "outside", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("room").alias("most_room")
     )
-    met = lookup(askers, materialize_as_table(offers), ["shingle", "outside"])
+    met = salted_join(askers, offers, ["shingle", "outside"])
     return met.where("smallest <= room AND size <= most_room").select("set", "block", "other").distinct()
 
 
@@ -116,9 +116,7 @@ def links_across(members: DataFrame, similarity: Fraction) -> DataFrame:
     sets = materialize_as_table(members.withColumn("set", F.monotonically_increasing_id()))
     if (openings := _openings(sets, similarity)).isEmpty():
         return openings.selectExpr("component AS src", "component AS dst")
-    viable = sets.join(openings.select("set").distinct(), "set", "semi")
-    visits = _visits(materialize_as_table(openings.join(_blocks(viable), "set")))
-    sent = sets.join(materialize_as_table(visits), "set")
+    sent = sets.join(_visits(openings, _blocks(sets)).hint("merge"), "set")
     tiles = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = tiles.groupBy("low", "high").applyInArrow(
         lambda blocks, tile: _tile_links(similarity, blocks, tile), "src bigint, dst bigint"

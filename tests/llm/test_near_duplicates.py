@@ -86,12 +86,14 @@ def test_intersections_of_common_and_of_rare_shingles(monkeypatch):
     texts = [*template_pages(40), *(prose(30 + seed % 7, seed // 3) for seed in range(90)), ""]
     found = set_tiles.intersections(*(shingle_sets(pa.array(side), 5) for side in (texts[::2], texts[1:])))
     assert found.tolist() == [[len(plain_set(one) & plain_set(other)) for other in texts[1:]] for one in texts[::2]]
+    some, none = (shingle_sets(pa.array(side, pa.string()), 5) for side in (texts[:3], []))
+    assert set_tiles.intersections(some, none).shape == set_tiles.intersections(none, some).T.shape == (3, 0)
 
 
 def test_pages_of_one_template_keep_every_link_and_travel_once_per_block(spark, either_size, monkeypatch):
     monkeypatch.setattr(set_tiles, "_SETS_PER_BLOCK", 150)
     visits, find_visits = [], set_tiles._visits
-    monkeypatch.setattr(set_tiles, "_visits", lambda openings: visits.append(find_visits(openings)) or visits[0])
+    monkeypatch.setattr(set_tiles, "_visits", lambda *tables: visits.append(find_visits(*tables)) or visits[0])
     texts = [*template_pages(500), *family(5, 60)]
     sets = pa.table({"component": np.arange(len(texts)), "shingles": shingle_sets(pa.array(texts), 5).to_lists()})
     links = set_tiles.links_across(spark.createDataFrame(sets), Fraction(82, 100))
