@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType
 from corpuslake.ml.ensembles import first_trees, with_running_scores
 from corpuslake.operators.sampling import DEFAULT_SEED, random_split
 from corpuslake.runtime import materialize
+from corpuslake.sources import filesystem
 from corpuslake.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ logger = logging.getLogger(__name__)
 MIN_LEAF_ROWS = 10
 MAX_ITERATIONS = 1000
 
+_NOT_CONVERGED = "NOT_CONVERGED"
 _HINGE_TOLERANCE = 1e-4
 _VALUES_WORTH_A_TASK = 1_000_000
 _MOST_VALUES_PER_TASK = 16_000_000
@@ -52,6 +54,27 @@ def training_layout(rows: DataFrame, key: str, width: int) -> DataFrame:
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
+def save_fitted(store: Store, name: str, pipeline: PipelineModel, converged: bool) -> None:
+    """Write a pipeline. One whose fit has not converged gets the empty file ``NOT_CONVERGED`` in its folder."""
+    with store.new_version(name) as path:
+        pipeline.save(path)
+        if not converged:
+            filesystem.write_bytes(store.spark, f"{path}/{_NOT_CONVERGED}", b"")
+
+
+def load_fitted(store: Store, name: str) -> tuple[PipelineModel, bool]:
+    """A pipeline written by :func:`save_fitted`, and whether its fit converged."""
+    path = store.path(name)
+    return PipelineModel.load(path), not filesystem.exists(store.spark, f"{path}/{_NOT_CONVERGED}")
+
+
+def has_converged(model: ClassificationModel, iterations: int) -> bool:
+    """Whether a fit of so many iterations ended by itself. One that ran into its limit is logged."""
+    if iterations >= model.getMaxIter():
+        logger.warning("%s has not converged in %d iterations", type(model).__name__, iterations)
+    return iterations < model.getMaxIter()
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     is_array = isinstance(rows.schema["features"].dataType, ArrayType)
     return rows.withColumn("features", array_to_vector("features")) if is_array else rows
@@ -106,26 +129,19 @@ class Classifier:
         return Classifier(first_trees(self.model, rounds)) if rounds < self.n_trees else self
 
     def save(self, store: Store, name: str) -> None:
-        """Write the model in Spark's own format, as a pipeline of one stage."""
-        with store.new_version(name) as path:
-            PipelineModel([self.model] if self.model else []).save(path)
+        """Write the model in Spark's own format, as a pipeline of one stage, and whether it converged."""
+        save_fitted(store, name, PipelineModel([self.model] if self.model else []), self.converged)
 
     @classmethod
     def load(cls, store: Store, name: str) -> Classifier:
         """Read a classifier written by :meth:`save`."""
-        return cls(next(iter(PipelineModel.load(store.path(name)).stages), None))
+        pipeline, converged = load_fitted(store, name)
+        return cls(next(iter(pipeline.stages), None), converged)
 
 
 Learner = Callable[[DataFrame], Classifier]
 
 
-def _checked(fitted: Classifier, iterations: int) -> Classifier:
-    if iterations < fitted.model.getMaxIter():
-        return fitted
-    logger.warning("%s has not converged in %d iterations", type(fitted.model).__name__, iterations)
-    return Classifier(fitted.model, converged=False)
-
-
 def fit_logistic(
     rows: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = MAX_ITERATIONS, **options: bool
 ) -> Classifier:
@@ -133,15 +149,16 @@ def fit_logistic(
     estimator = LogisticRegression(
         family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations, **options
     )
-    fitted = Classifier.fit(estimator, rows)
-    return _checked(fitted, fitted.model.summary.totalIterations) if fitted.model else fitted
+    model = Classifier.fit(estimator, rows).model
+    return Classifier(model, model is None or has_converged(model, model.summary.totalIterations))
 
 
 def fit_svm(rows: DataFrame, cost: float, max_iterations: int = MAX_ITERATIONS, **options: bool) -> Classifier:
     """Minimize ``cost`` times the summed hinge loss plus half the squared coefficients of the standardized features."""
     penalty = 1 / (cost * max(rows.count(), 1))
-    fitted = Classifier.fit(LinearSVC(regParam=penalty, maxIter=max_iterations, tol=_HINGE_TOLERANCE, **options), rows)
-    return _checked(fitted, fitted.model.summary().totalIterations) if fitted.model else fitted
+    estimator = LinearSVC(regParam=penalty, maxIter=max_iterations, tol=_HINGE_TOLERANCE, **options)
+    model = Classifier.fit(estimator, rows).model
+    return Classifier(model, model is None or has_converged(model, model.summary().totalIterations))
 
 
 def fit_forest(rows: DataFrame, trees: int, depth: int = 8) -> Classifier:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslake.functions.tokens import WORD_PATTERN, matches
-from corpuslake.ml.classifiers import training_layout
+from corpuslake.ml.classifiers import MAX_ITERATIONS, has_converged, load_fitted, save_fitted, training_layout
 from corpuslake.ml.vectorizers import check_model_size
 from corpuslake.sources.store import Store
 
@@ -48,9 +48,10 @@ class Tagger:
     """A fitted ``model``. With next to nothing to learn from there is none, and every word is a noun."""
 
     model: PipelineModel
+    converged: bool = True
 
     @classmethod
-    def fit(cls, sentences: DataFrame) -> Tagger:
+    def fit(cls, sentences: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Tagger:
         """Learn from ``tokens``, arrays of ``word`` and ``word_class``. A token of no known class is only context.
 
         Every repeated clue is learned, and more than fit in memory raise an error.
@@ -70,7 +71,8 @@ class Tagger:
         counter = vectorizer.fit(examples)
         distinct = training_layout(counter.transform(examples.groupBy("clues", "label").count()), "clues", 64)
         learner = LogisticRegression(family="multinomial", regParam=_PENALTY, weightCol="count", tol=1e-4)
-        return cls(PipelineModel([counter, learner.fit(distinct)]))
+        fitted = learner.setMaxIter(max_iterations).fit(distinct)
+        return cls(PipelineModel([counter, fitted]), has_converged(fitted, fitted.summary.totalIterations))
 
     def tag(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """``key``, ``word_no``, ``word`` and ``word_class`` for each word occurrence. No document moves."""
@@ -82,11 +84,10 @@ class Tagger:
         return tagged.select(key, "word_no", "word", F.lit(list(WORD_CLASSES))[number].alias("word_class"))
 
     def save(self, store: Store, name: str = "tagger") -> None:
-        """Write the model in Spark's own format."""
-        with store.new_version(name) as path:
-            self.model.save(path)
+        """Write the model in Spark's own format, and whether it converged."""
+        save_fitted(store, name, self.model, self.converged)
 
     @classmethod
     def load(cls, store: Store, name: str = "tagger") -> Tagger:
         """Read a tagger written by :meth:`save`."""
-        return cls(PipelineModel.load(store.path(name)))
+        return cls(*load_fitted(store, name))

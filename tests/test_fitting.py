@@ -98,11 +98,12 @@ def test_a_kernel_bayes_member_learns_nothing_from_its_held_out_rows(spark):
     assert list(scores.score) == pytest.approx(log_odds_of(members, member=4)[scores.id])
 
 
-def test_logistic_regression_is_unpenalized_and_reports_when_it_gives_up(spark):
+def test_logistic_regression_is_unpenalized_and_reports_when_it_gives_up(spark, store):
     rows = table_of(spark)
     fitted = fit_logistic(rows)
     assert (scores_of(fitted.with_probability(rows)) - Y) @ X / len(Y) == pytest.approx(0, abs=1e-4)
-    assert fitted.converged and not fit_logistic(rows, max_iterations=2).converged
+    fit_logistic(rows, max_iterations=2).save(store, "hasty")
+    assert fitted.converged and not Classifier.load(store, "hasty").converged
 
 
 def test_logistic_regression_copes_with_repeated_features_and_separable_classes(spark):

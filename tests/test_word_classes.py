@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 
-from corpuslake.ml import word_classes
 from corpuslake.ml.word_classes import Tagger
 
 
@@ -18,10 +14,9 @@ def sentences_twice(spark, count: int):
     return spark.range(2 * count).selectExpr(f"transform(sequence(0, 9), at -> {token}) AS tokens")
 
 
-def test_no_repeated_clue_is_left_out_of_a_large_vocabulary(spark, monkeypatch):
+def test_no_repeated_clue_is_left_out_of_a_large_vocabulary(spark):
     # The vocabulary is settled before the solver's first step.
-    monkeypatch.setattr(word_classes, "LogisticRegression", partial(LogisticRegression, maxIter=1))
-    counter, learner = Tagger.fit(sentences_twice(spark, 4500)).model.stages
+    counter, learner = Tagger.fit(sentences_twice(spark, 4500), max_iterations=1).model.stages
     assert learner.numFeatures > CountVectorizer().getVocabSize()
     own_words = spark.range(45_000).selectExpr("collect_list(concat('2:w', id DIV 10, 'x', id % 10)) AS clues")
     assert counter.transform(own_words).first().features.numNonzeros() == 45_000
@@ -30,3 +25,9 @@ def test_no_repeated_clue_is_left_out_of_a_large_vocabulary(spark, monkeypatch):
 def test_a_tagger_that_does_not_fit_raises(spark, nothing_fits):
     with pytest.raises(ValueError, match="a tagger of"):
         Tagger.fit(sentences_twice(spark, 2))
+
+
+def test_a_saved_tagger_tells_whether_its_fit_converged(spark, store):
+    for max_iterations in (2, 1000):
+        Tagger.fit(sentences_twice(spark, 5), max_iterations).save(store)
+        assert Tagger.load(store).converged == (max_iterations > 2)
