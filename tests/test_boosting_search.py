@@ -1,4 +1,4 @@
-"""Stopping early, cutting boosted trees back, and searches that go on from their log."""
+"""Stopping early, cutting boosted trees back, and searches that mind their cost and go on from their log."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslake.ml.adaptive_search import next_points, opening_points
 from corpuslake.ml.boosting_search import BoostingSearch
 from corpuslake.ml.classifiers import Boosting, Classifier
 from corpuslake.ml.early_stopping import Patience
@@ -67,6 +68,47 @@ def test_an_ensemble_grows_to_its_ceiling_without_a_fit_just_below_it(spark):
     assert len(Patience(20).curve(evaluate, 500)) == 500 and sizes == [60, 500]
 
 
+def tenfold_along_the_first_axis(points):
+    return 10.0 ** points[:, 0]
+
+
+def thirty_trials(quality, cost, seed):
+    random = np.random.default_rng(seed)
+    tried = opening_points(10, 3, random, cost)
+    for size in (7, 7, 6):
+        tried = np.vstack([tried, next_points(tried, quality(tried), size, random, cost)])
+    return tried
+
+
+def test_opening_trials_lie_further_apart_where_they_cost_more():
+    costly, *others = np.sort(opening_points(10, 3, np.random.default_rng(0), tenfold_along_the_first_axis), axis=0).T
+    middles, cheapness_so_far = np.arange(0.05, 1, 0.1), (1 - 0.1**costly) / 0.9
+    assert np.abs(np.array([cheapness_so_far, *others]) - middles).max() < 0.07
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_search_pays_less_for_the_same_result_where_cost_buys_nothing(seed):
+    def quality(points):
+        return -((points[:, 1:] - 0.3) ** 2).sum(axis=1)
+
+    thrifty, blind = (thirty_trials(quality, cost, seed) for cost in (tenfold_along_the_first_axis, None))
+    assert tenfold_along_the_first_axis(thrifty).sum() < 0.7 * tenfold_along_the_first_axis(blind).sum()
+    assert quality(thrifty).max() > -0.01 and len(np.unique(thrifty, axis=0)) == 30
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_search_still_finds_a_best_setting_that_is_expensive(seed):
+    def quality(points):
+        return -((points - [0.85, 0.3, 0.6]) ** 2).sum(axis=1)
+
+    assert quality(thirty_trials(quality, tenfold_along_the_first_axis, seed)).max() > -0.02
+
+
+def test_equal_results_still_give_distinct_trials():
+    tried = thirty_trials(lambda points: np.full(len(points), 0.5), tenfold_along_the_first_axis, 0)
+    assert len(np.unique(tried, axis=0)) == 30
+
+
 def test_a_log_evaluates_each_setting_once_for_the_same_rows_and_conditions(spark, store):
     def evaluate(settings):
         asked.extend(setting["depth"] for setting in settings)
