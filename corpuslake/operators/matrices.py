@@ -82,13 +82,18 @@ def expand(matrix: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     return lookup(cells, dictionary.select("index", "term"), "index").select(key, "term", "n")
 
 
-def wide_name(index: int, term: str) -> str:
-    """The name of a term's count column, quoted for Spark.
+def column_name(index: int, term: str) -> str:
+    """The name of a term's count column.
 
     It is like ``w1_able``, by number and term, so that it clashes neither with other columns nor with terms that
     Spark would take for the same.
     """
-    return "`{}`".format(f"w{index + 1}_{term}".replace("`", "``"))
+    return f"w{index + 1}_{term}"
+
+
+def wide_name(index: int, term: str) -> str:
+    """The :func:`column_name`, quoted for Spark."""
+    return "`{}`".format(column_name(index, term).replace("`", "``"))
 
 
 def to_wide(rows: DataFrame, known: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:

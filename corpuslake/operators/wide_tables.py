@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslake.operators.matrices import to_wide, wide_name
+from corpuslake.operators.wide_files import FIGURES, column_figures, write_groups
 from corpuslake.runtime import new_folder, side_by_side, small_table
 from corpuslake.sources import filesystem
 from corpuslake.sources.store import Store
 
 GROUP_WIDTH = 1000
 
-_FIGURES = "index bigint, total bigint, n_positive bigint, n_zero bigint"
+_MOST_CELLS_ROW_BY_ROW = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class WideTable:
     """A stored table of ``n_terms`` count columns, ``group_width`` to a group.
 
     Group 0 begins with the rows' other columns, so a narrow table is just that one. Later ones begin with ``key``.
+    A large table is written and added up column by column, as ``n_files`` to a group, wherever Arrow can reach it.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class WideTable:
     key: str
     n_terms: int
     group_width: int
+    n_files: int | None = None
 
     @classmethod
     def write(
@@ -53,10 +56,14 @@ class WideTable:
                 terms = known.where(F.expr(f"index div {group_width}") == number)
                 to_wide(rows.select(key, "cells") if number else rows, terms).write.parquet(table._folder(number))
 
-            side_by_side(store.spark, {number: partial(write_group, number) for number in table.groups})
             known.selectExpr("bigint(index)", "term").write.parquet(f"{path}/terms")
+            terms = filesystem.qualified(store.spark, f"{path}/terms")
+            if rows.count() * table.n_terms > _MOST_CELLS_ROW_BY_ROW and filesystem.tasks_can_open(terms):
+                layout["n_files"] = write_groups(rows, key, terms, table._uris(), group_width)
+            else:
+                side_by_side(store.spark, {number: partial(write_group, number) for number in table.groups})
             filesystem.write_bytes(store.spark, f"{path}/layout.json", json.dumps(layout).encode())
-        return table
+        return cls(store.spark, path, **layout)
 
     @classmethod
     def open(cls, store: Store, name: str) -> WideTable:
@@ -77,6 +84,9 @@ class WideTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/group-{number:05d}"
 
+    def _uris(self) -> list[str]:
+        return [filesystem.qualified(self.spark, self._folder(number)) for number in self.groups]
+
     def group(self, number: int) -> DataFrame:
         """One group as it is stored."""
         return self.spark.read.parquet(self._folder(number))
@@ -110,10 +120,13 @@ class WideTable:
 
     def figures(self) -> DataFrame:
         """Each stored column's ``index``, ``term`` and ``total``, and its cells: ``n_positive`` and ``n_zero``."""
+        if self.n_files:
+            figures = column_figures(self.spark, self._uris(), self.n_files, self.n_terms, self.group_width)
+            return self.terms.join(figures, "index")
         folder = new_folder(self.spark, "figures")
 
         def add_up(number: int) -> None:
             self._figures_of(number).write.parquet(f"{folder}/group={number}")
 
         side_by_side(self.spark, {number: partial(add_up, number) for number in self.groups})
-        return self.terms.join(self.spark.read.schema(_FIGURES).parquet(folder).drop("group"), "index")
+        return self.terms.join(self.spark.read.schema(FIGURES).parquet(folder).drop("group"), "index")

@@ -97,3 +97,15 @@ def test_postings_are_imported_as_written_and_their_categories_coded(spark, stor
         (6, "NA", 0, "x"),
     ]
     assert rows_of(store.read("category_levels")) == [("NA", 0), ("Trades", 1), ("trades", 2), ("école", 3)]
+
+
+def test_a_large_table_is_stored_and_added_up_without_making_wide_rows(spark, table, store, monkeypatch):
+    monkeypatch.setattr("corpuslake.operators.wide_tables._MOST_CELLS_ROW_BY_ROW", 0)
+    monkeypatch.delattr("corpuslake.operators.wide_tables.to_wide")
+    rows = [(number, "own", np.repeat(TERMS, counts).tolist()) for number, counts in enumerate(COUNTS)]
+    cells = vectorize(spark.createDataFrame(rows, "id int, note string, terms array<string>"), table.terms, "id")
+    WideTable.write(store, "large", materialize(cells), table.terms, "id", group_width=3)
+    large = WideTable.open(store, "large")
+    assert [large.group(number).dtypes for number in large.groups] == [table.group(n).dtypes for n in table.groups]
+    assert rows_of(large.select(TERMS)) == rows_of(table.select(TERMS))
+    assert rows_of(large.figures()) == rows_of(table.figures())
