@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from corpuslake.ml.classifiers import Boosting
+from corpuslake.ml.row_blocks import SEPARATE_FITS_SETTING
 from corpuslake.ml.text_classifiers import CategoryClassifier, TextClassifier
 from corpuslake.ml.tree_memory import TREE_MEMORY_SETTING, TreeBudget
 from corpuslake.plans import reviews
@@ -53,3 +54,15 @@ def test_two_hundred_categories_are_told_apart(spark):
         (200, None, None),
         (201, "c030", pytest.approx(yes / (170 * yes + 30 * no))),
     ]
+
+
+def test_many_texts_stay_sparse_and_get_the_same_trees(spark):
+    counts = np.random.default_rng(0).poisson(0.5, (900, 8))
+    words = [" ".join(np.repeat(list("abcdefg"), own[:7])) for own in counts]
+    liked = (counts @ [2, -2, 1, -1, 1, 0, 0, 2] > 1).tolist()
+    rows = materialize(spark.createDataFrame(zip(range(900), liked, words), "id int, actual boolean, text string"))
+    dense = TextClassifier.fit_hashed(rows, "id", Boosting(4, 3, 0.3))
+    with settings_changed(spark, {SEPARATE_FITS_SETTING: "0", TREE_MEMORY_SETTING: "1"}):
+        sparse = TextClassifier.fit_hashed(rows, "id", Boosting(4, 3, 0.3))
+    found, expected = (np.array(rows_of(model.score(rows).select("id", "p"))) for model in (sparse, dense))
+    assert found == pytest.approx(expected, abs=1e-5)
