@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.arrays import to_numpy
 from corpuslake.functions.statistics import phi
-from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
+from corpuslake.operators.joins import fits_broadcast, lookup, salted_join, shuffle_partitions
 from corpuslake.operators.matrices import vectorize
+from corpuslake.operators.partner_lists import merged_lists, tile_lists
 from corpuslake.operators.postings import shared_documents
 from corpuslake.operators.vocabulary import vocabulary
 from corpuslake.runtime import materialize, materialize_as_table, parallelism, ship_package
@@ -78,6 +79,20 @@ def _tile_sums(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch([*map(names.take, np.divmod(pairs, len(names))), sums], ["item1", "item2", "n"])
 
 
+def _tiles(documents: DataFrame, key: str) -> tuple[DataFrame, int, int]:
+    """The documents with two ``cells`` or more in one partition per tile, and the numbers of shards and stripes."""
+    documents = documents.select(key, "cells").where("size(cells) > 1")
+    sizes = documents.selectExpr("double(size(cells)) AS k").selectExpr("sum(k)", "sum(k * k)", "max(k * k)")
+    n_cells, n_products, longest = (size or 1 for size in sizes.collect()[0])
+    shards = math.ceil(n_cells / _CELLS_PER_SHARD)
+    per_shard = (n_products / shards + longest) / 2
+    stripes = math.ceil(max(parallelism(documents.sparkSession) / shards, per_shard / _PRODUCTS_PER_TILE))
+
+    striped = documents.withColumn("stripe", F.expr(f"explode(sequence(0, {stripes - 1}))"))
+    tile = (F.pmod(F.xxhash64(key), F.lit(shards)) * stripes + F.col("stripe")).cast("int")
+    return striped.repartitionById(shards * stripes, tile), shards, stripes
+
+
 def cross_products(documents: DataFrame, key: str) -> DataFrame:
     """One row per unordered pair (``item1``, ``item2``) of terms that share a document, with their count ``n``.
 
@@ -88,16 +103,7 @@ def cross_products(documents: DataFrame, key: str) -> DataFrame:
     The documents are read twice, so they should be materialized.
     """
     ship_package()
-    documents = documents.select(key, "cells").where("size(cells) > 1")
-    sizes = documents.selectExpr("double(size(cells)) AS k").selectExpr("sum(k)", "sum(k * k)", "max(k * k)")
-    n_cells, n_products, longest = (size or 1 for size in sizes.collect()[0])
-    shards = math.ceil(n_cells / _CELLS_PER_SHARD)
-    per_shard = (n_products / shards + longest) / 2
-    stripes = math.ceil(max(parallelism(documents.sparkSession) / shards, per_shard / _PRODUCTS_PER_TILE))
-
-    striped = documents.withColumn("stripe", F.expr(f"explode(sequence(0, {stripes - 1}))"))
-    tile = (F.pmod(F.xxhash64(key), F.lit(shards)) * stripes + F.col("stripe")).cast("int")
-    tiles = striped.repartitionById(shards * stripes, tile)
+    tiles, shards, stripes = _tiles(documents, key)
     cell = documents.schema["cells"].dataType.elementType
     item, kind = cell["term"].dataType.simpleString(), "double" if "value" in cell.names else "bigint"
     sums = tiles.mapInArrow(partial(_tile_sums, stripes), f"item1 {item}, item2 {item}, n {kind}")
@@ -132,12 +138,27 @@ def most_pairs(documents: DataFrame) -> float:
     return terms.selectExpr("least(sum(2D * pos), pow(approx_count_distinct(term), 2))").first()[0]
 
 
-def pair_counts(documents: DataFrame, key: str) -> DataFrame:
-    """For each unordered pair of different values in the stored arrays ``terms``, the ``n`` documents holding both."""
+def pair_counts(documents: DataFrame, key: str, symmetric: bool = False, partitions: int | None = None) -> DataFrame:
+    """For each unordered pair of different values in the stored arrays ``terms``, the ``n`` documents holding both.
+
+    A ``symmetric`` table has each pair in both orders. Pairs are shuffled once, as a packed list per term and shard,
+    into so many ``partitions`` by the hash of ``item1``. They stay there if the terms are few enough to broadcast.
+    """
+    ship_package()
     documents = documents.select(key, "terms")
     terms = _numbered(documents.select(F.explode("terms").alias("term")).distinct())
-    rows = vectorize(documents, terms, key).withColumn("cells", F.expr("transform(cells, c -> struct(c.id AS term))"))
-    return _with_both(cross_products(materialize(rows), key), terms).selectExpr("term1 AS item1", "term2 AS item2", "n")
+    rows = materialize(vectorize(documents, terms, key).withColumn("cells", F.col("cells.id")))
+    tiles, _, stripes = _tiles(rows, key)
+    lists = tiles.mapInArrow(partial(tile_lists, stripes, symmetric), "id bigint, partners binary")
+    small = fits_broadcast(terms)
+
+    def named(rows: DataFrame, item: str) -> DataFrame:
+        table = terms.withColumnRenamed("term", item)
+        return rows.join(F.broadcast(table), "id") if small else salted_join(materialize(rows), table, ["id"])
+
+    gathered = named(lists, "item1").repartition(partitions or shuffle_partitions(documents.sparkSession), "item1")
+    pairs = gathered.sortWithinPartitions("item1").mapInArrow(merged_lists, "item1 string, id bigint, n bigint")
+    return named(pairs, "item2").select("item1", "item2", "n")
 
 
 def _meetings(doc_count: str) -> Column:

@@ -11,12 +11,12 @@ from corpuslake.operators.cooccurrence import both_orders, correlated_terms, mos
 from corpuslake.operators.frequency import count_by
 from corpuslake.plans.speeches.inputs import KEY, word_arrays
 from corpuslake.plans.word_lists import all_stop_words
-from corpuslake.runtime import materialize
+from corpuslake.runtime import materialize, parallelism
 from corpuslake.sources.store import Store
 
 _PAIRS_PER_BUCKET = 20_000_000
-# Up to so many buckets, every task writes a file to each. Beyond that, pairs are first gathered by bucket.
-_MOST_FILES_PER_TASK = 16
+# So many pairs are sorted in memory.
+_PAIRS_PER_TASK = 4_000_000
 
 
 def _bucket(word: Column) -> Column:
@@ -41,10 +41,10 @@ def word_pair_counts(
     distinct = word_arrays(spark, data_dir).withColumn("terms", F.array_distinct("terms"))
     content = materialize(all_stop_words(spark, data_dir).drop_from_arrays(distinct, KEY, "terms"))
     n_buckets = max(math.ceil(most_pairs(content) / _PAIRS_PER_BUCKET), 1)
-    pairs = both_orders(pair_counts(content, KEY)).withColumn("n_buckets", F.lit(n_buckets))
+    # Tasks and buckets follow the same hash, so with a multiple of the buckets each task writes to one of them.
+    tasks = n_buckets * max(_PAIRS_PER_BUCKET // _PAIRS_PER_TASK, math.ceil(parallelism(spark) / n_buckets))
+    pairs = pair_counts(content, KEY, symmetric=True, partitions=tasks).withColumn("n_buckets", F.lit(n_buckets))
     pairs = pairs.withColumn("bucket", _bucket(F.col("item1")))
-    if n_buckets > _MOST_FILES_PER_TASK:
-        pairs = pairs.hint("rebalance", F.col("bucket"))
     folders = ["n_buckets", "bucket"]
     return companions(store.write("word_pairs", pairs.sortWithinPartitions(*folders, "item1"), folders), word)
 
