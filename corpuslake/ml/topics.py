@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,7 +52,7 @@ class TopicModel:
             return cls(PipelineModel([]))
         counter = term_counter(known.select("term").toArrow().sort_by("term")["term"].to_pylist())
         counts = materialize(counter.transform(documents).select(key, "counts"))
-        rows = training_layout(counts, key, _STEPS_PER_DOCUMENT * k * n_cells // counts.count())
+        rows = training_layout(counts, key, math.ceil(n_cells / counts.count()), _STEPS_PER_DOCUMENT * k)
         learner = partial(
             LDA,
             featuresCol="counts",
