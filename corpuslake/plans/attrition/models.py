@@ -26,6 +26,9 @@ SPLIT_CHANCES = {"train": 0.7, "valid": 0.15, "test": 0.15}
 MAX_TREES = 1000
 PATIENCE = Patience(checks=10, min_gain=0.005)
 
+# A forest keeps a count per row and tree, and each of its passes reads a row's values for dozens of trees.
+_STEPS_PER_VALUE = 16
+
 
 def labeled_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees known to have left (``label`` 1) or stayed (0), with their ``split`` and predictors."""
@@ -59,7 +62,7 @@ class AttritionModels:
     def fit(cls, employees: DataFrame) -> AttritionModels:
         """Learn from the ``train`` rows; the ``valid`` rows only say when to stop adding trees."""
         predictors = predictors_of(employees)
-        seen = training_layout(employees.where("split != 'test'"), KEY, len(predictors))
+        seen = training_layout(employees.where("split != 'test'"), KEY, len(predictors), _STEPS_PER_VALUE)
         encoder = fit_encoder(seen.where("split = 'train'"), predictors)
         with cached(encoder.transform(seen).selectExpr("split", "label = 1 AS actual", "features")) as encoded:
             train, valid = (encoded.where(F.col("split") == name) for name in ("train", "valid"))
