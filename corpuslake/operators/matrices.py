@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslake.functions.arrays import SparseRows, to_numpy
+from corpuslake.functions.arrays import SparseRows, short_runs, to_numpy
 from corpuslake.functions.tokens import tally
 from corpuslake.functions.values import ColumnOrName
 from corpuslake.operators.joins import fits_broadcast, lookup, salted_join
 from corpuslake.operators.tokenize import term_counts
-from corpuslake.runtime import batch_function
+from corpuslake.runtime import ship_package
 
 MAX_WIDE_COLUMNS = 20_000
 
+_TERMS_PER_RUN = 200_000
+
 
 def _count_numbers(lists: pa.Array, numbers: np.ndarray) -> SparseRows:
     """How often each number occurs in each list, given one number per element; negative ones don't count."""
@@ -46,8 +50,13 @@ def _vectorize_in_place(documents: DataFrame, known: DataFrame) -> DataFrame:
         fields = [*described, counts.value, counts.normalized().value]
         return counts.by_row(pa.StructArray.from_arrays(fields, [*table.column_names, "n", "tf"]))
 
+    def run_by_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (cells_of(run) for terms in batches for run in short_runs(terms, _TERMS_PER_RUN))
+
+    ship_package()
     fields = ", ".join(f"{name}: {kind}" for name, kind in [*known.dtypes, ("n", "bigint"), ("tf", "double")])
-    return documents.withColumn("cells", batch_function(cells_of, f"array<struct<{fields}>>")("terms"))
+    counted = F.arrow_udf(run_by_run, f"array<struct<{fields}>>").asNondeterministic()
+    return documents.withColumn("cells", counted("terms"))
 
 
 def _vectorize_by_join(documents: DataFrame, known: DataFrame, key: str) -> DataFrame:
