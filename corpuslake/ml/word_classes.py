@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from corpuslake.functions.tokens import WORD_PATTERN, matches
 from corpuslake.ml.classifiers import MAX_ITERATIONS, has_converged, load_fitted, save_fitted, training_layout
+from corpuslake.ml.striped_softmax import fit_in_stripes
 from corpuslake.ml.vectorizers import check_model_size
+from corpuslake.runtime import materialize
 from corpuslake.sources.store import Store
 
 WORD_CLASSES = ("noun", "verb", "adjective", "adverb", "other")
@@ -24,8 +26,10 @@ WORD_CLASSES = ("noun", "verb", "adjective", "adverb", "other")
 _ENDING_LENGTHS = (1, 2, 3, 4)
 _PENALTY = 0.01
 _MIN_SIGHTINGS = 2
-# A clue takes the room of its text, and for each class that of a weight and of the twenty numbers that L-BFGS recalls.
-_NUMBERS_PER_CLUE = 8 + 21 * len(WORD_CLASSES)
+# A clue takes the room of its text, and for each class that of a weight, of its gradient and of a copy in transit.
+_NUMBERS_PER_CLUE = 8 + 3 * len(WORD_CLASSES)
+# Spark's solver sends the driver a gradient over all clues in each iteration; for so many, that is 2 MB.
+_MOST_CLUES_THROUGH_DRIVER = 50_000
 
 
 def _described(sentences: DataFrame, *kept: str) -> DataFrame:
@@ -69,10 +73,15 @@ class Tagger:
         check_model_size(sentences.sparkSession, _NUMBERS_PER_CLUE * n_clues, f"a tagger of {n_clues} clues")
         vectorizer = CountVectorizer(inputCol="clues", outputCol="features", minDF=_MIN_SIGHTINGS, vocabSize=n_clues)
         counter = vectorizer.fit(examples)
-        distinct = training_layout(counter.transform(examples.groupBy("clues", "label").count()), "clues", 64)
+        distinct = counter.transform(examples.groupBy("clues", "label").count())
         learner = LogisticRegression(family="multinomial", regParam=_PENALTY, weightCol="count", tol=1e-4)
-        fitted = learner.setMaxIter(max_iterations).fit(distinct)
-        return cls(PipelineModel([counter, fitted]), has_converged(fitted, fitted.summary.totalIterations))
+        learner.setMaxIter(max_iterations)
+        if n_clues > _MOST_CLUES_THROUGH_DRIVER:
+            fitted, iterations = fit_in_stripes(learner, materialize(distinct.drop("clues")), n_clues)
+        else:
+            fitted = learner.fit(training_layout(distinct, "clues", 64))
+            iterations = fitted.summary.totalIterations
+        return cls(PipelineModel([counter, fitted]), has_converged(fitted, iterations))
 
     def tag(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """``key``, ``word_no``, ``word`` and ``word_class`` for each word occurrence. No document moves."""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 
-from corpuslake.ml.word_classes import Tagger
+from corpuslake.ml import word_classes
+from corpuslake.ml.word_classes import WORD_CLASSES, Tagger
+from corpuslake.runtime import materialize
+from tests.support import rows_of
 
 
 def sentences_twice(spark, count: int):
@@ -31,3 +36,26 @@ def test_a_saved_tagger_tells_whether_its_fit_converged(spark, store):
     for max_iterations in (2, 1000):
         Tagger.fit(sentences_twice(spark, 5), max_iterations).save(store)
         assert Tagger.load(store).converged == (max_iterations > 2)
+
+
+def test_many_clues_are_learned_off_the_driver_with_the_same_weights(spark, store, monkeypatch):
+    random = np.random.default_rng(0)
+    words = random.zipf(1.4, (300, 4)) % 60
+    classes = np.where(random.random(words.shape) < 0.9, words, words + 1) % len(WORD_CLASSES)
+    rows = [([(f"w{word}", WORD_CLASSES[kind]) for word, kind in zip(*own)],) for own in zip(words, classes)]
+    sentences = materialize(spark.createDataFrame(rows, "tokens array<struct<word: string, word_class: string>>"))
+    expected = Tagger.fit(sentences)
+    monkeypatch.setattr(word_classes, "_MOST_CLUES_THROUGH_DRIVER", 0, raising=False)
+    monkeypatch.setattr(LogisticRegression, "fit", None)
+    monkeypatch.setattr("corpuslake.ml.row_blocks.parallelism", lambda _: 2)
+    Tagger.fit(sentences).save(store)
+    found = Tagger.load(store)
+
+    def weights(tagger: Tagger) -> np.ndarray:
+        counter, learner = tagger.model.stages
+        by_clue = learner.coefficientMatrix.toArray().T[np.argsort(counter.vocabulary)]
+        return np.vstack([by_clue, learner.interceptVector.toArray()])
+
+    assert found.converged and weights(found) == pytest.approx(weights(expected), abs=0.01)
+    texts = spark.range(70).selectExpr("id", "concat('w', id, ' w', id % 7, ' unseen') AS text")
+    assert rows_of(found.tag(texts, "id", "text")) == rows_of(expected.tag(texts, "id", "text"))
