@@ -46,9 +46,24 @@ def _fit_boost(rows: DataFrame, rounds: int) -> Classifier:
     return Boosting(rounds, depth=3, rate=0.2, feature_share=0.8, row_share=0.8).fit(rows)
 
 
-def _until_stalled(fit: Callable[[DataFrame, int], Classifier], train: DataFrame, valid: DataFrame) -> Classifier:
-    curve = PATIENCE.curve(lambda size: score_quality(fit(train, size).scores_by_size(valid), ["trees"]), MAX_TREES)
-    return fit(train, len(curve))
+def _trees_until_stalled(fit: Callable[[int], Classifier], valid: DataFrame) -> int:
+    return len(PATIENCE.curve(lambda size: PATIENCE.aucs_until_stop(fit(size).scores_by_size(valid), size), MAX_TREES))
+
+
+def _forest_until_stalled(train: DataFrame, valid: DataFrame) -> Classifier:
+    return fit_forest(train, _trees_until_stalled(partial(fit_forest, train), valid))
+
+
+def _boost_until_stalled(train: DataFrame, valid: DataFrame) -> Classifier:
+    """A shorter fit would grow the same first trees again, so the longest one is cut back."""
+    fitted = []
+
+    def fit(rounds: int) -> Classifier:
+        fitted.append(_fit_boost(train, rounds))
+        return fitted[-1]
+
+    rounds = _trees_until_stalled(fit, valid)
+    return fitted[-1].after_rounds(rounds)
 
 
 @dataclass(frozen=True)
@@ -68,8 +83,8 @@ class AttritionModels:
             train, valid = (encoded.where(F.col("split") == name) for name in ("train", "valid"))
             fits = {
                 "linear": partial(fit_logistic, train, penalty=0.002, l1_share=0.5),
-                "forest": partial(_until_stalled, fit_forest, train, valid),
-                "boost": partial(_until_stalled, _fit_boost, train, valid),
+                "forest": partial(_forest_until_stalled, train, valid),
+                "boost": partial(_boost_until_stalled, train, valid),
             }
             return cls(encoder, side_by_side(employees.sparkSession, fits))
 
